@@ -1,0 +1,22 @@
+"""A many-to-many join whose large groups are shared among tasks."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.scaling.sizing import task_count
+
+TILE_ROWS = 256
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, member: str) -> DataFrame:
+    """Inner-join on ``key``, with each group's right side cut into tiles of about ``TILE_ROWS`` rows.
+
+    Both sides carry ``size``, the number of right rows in the group; ``member`` tells those rows apart.
+    Adaptive execution only sees a join's input, so it would leave a group with a huge output in one task.
+    """
+    tiles = F.ceil(F.col(size) / TILE_ROWS)
+    tasks = task_count(left.sparkSession)
+    left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    right = right.withColumn("_tile", F.pmod(F.xxhash64(member), tiles)).drop(size)
+    on = [key, "_tile"]
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on).drop("_tile")
