@@ -18,7 +18,7 @@ def join_address(first_line: Column | str, second_line: Column | str) -> Column:
 
 def address_key(address: Column | str) -> Column:
     """The upper-cased ASCII letters and digits of an address, so that punctuation and case don't tell it apart."""
-    return F.upper(F.regexp_replace(address, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(address, "[^A-Za-z0-9]", ""))
 
 
 def format_zip(zip_code: Column | str) -> Column:
@@ -32,7 +32,7 @@ def format_zip(zip_code: Column | str) -> Column:
 def format_phone(phone: Column | str) -> Column:
     """The digits without leading zeros. Text without digits stays as it is."""
     phone = or_empty(phone)
-    return F.when(phone.rlike("[0-9]"), _as_number(F.regexp_replace(phone, "[^0-9]+", ""))).otherwise(phone)
+    return F.when(phone.rlike("[0-9]"), _as_number(F.regexp_replace(phone, "[^0-9]", ""))).otherwise(phone)
 
 
 def format_prefixed_phone(phone: Column | str) -> Column:

@@ -3,7 +3,7 @@
 Spark's CSV source binds one schema and one encoding to a scan and cannot report an unclosed quote. Partner
 files need both decided per file, so the text is taken apart with string functions instead. Records follow
 RFC 4180 and end in LF or CRLF. A lone CR, a quote inside an unquoted cell and text after a closing quote are
-data. All quantifiers are possessive, which keeps matching linear and off the stack however long a cell is.
+data. Groups repeat possessively, which keeps matching linear and off the stack however long a cell is.
 """
 
 from collections.abc import Sequence
@@ -20,10 +20,10 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _QUOTED = f'"{_QUOTED_TEXT}"'
 # A quote opens a quoted section only at the start of a cell.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|(?<=[^,\n])"|\r(?!\n))++'
 _RECORD_END = r"(?:\r?\n|\z)"
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
 
@@ -43,7 +43,7 @@ def decode(content: Column, encoding: Column, starts_file: Column) -> Column:
     text = content.cast("string")
     return (
         F.when(encoding == LATIN_1, F.decode(content, LATIN_1))
-        .when(starts_file & text.startswith("﻿"), F.substr(content, F.lit(4)).cast("string"))
+        .when(starts_file & text.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(4)).cast("string"))
         .otherwise(text)
     )
 
@@ -66,7 +66,7 @@ def first_record(text: Column) -> Column:
 def split_cells(record: Column) -> Column:
     """The cells of one record, unquoted and untrimmed."""
     # The pattern strips plain quotes itself, so only a cell with further quotes or text is unquoted afterwards.
-    cell = rf'\G(?:"(?=[^"]*+",))?+((?<=")[^"]*+|(?:{_QUOTED})?+[^,]*+)"?,'
+    cell = rf'\G(?:"(?=[^"]*",))?+((?<=")[^"]*|(?:{_QUOTED})?+[^,]*)"?,'
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(cell), 1)
     return F.when(record.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(record, ","))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.text import consists_of
+
 # The sales-channel markers: a leading S, and four tags that may stand anywhere.
 CHANNEL_MARKERS = "^S|-R|-S|-P|-FBA"
 # A value that starts like this is a label, not an article.
@@ -11,7 +13,7 @@ LABEL_PREFIX = "SKU "
 
 def is_valid_sku(sku: Column | str) -> Column:
     """Whether the SKU holds only ASCII letters, digits, '/' and '-', apart from the spaces that cleaning deletes."""
-    return ~F.rlike(sku, F.lit("[^A-Za-z0-9/ -]"))
+    return consists_of(sku, "A-Za-z0-9/ -")
 
 
 def base_sku(sku: Column | str) -> Column:
@@ -22,7 +24,7 @@ def base_sku(sku: Column | str) -> Column:
 def parse_quantity(text: Column | str) -> Column:
     """Optionally signed ASCII digits as a 64-bit integer; null for anything else, such as '2.0'."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(r"\A\s*+[+-]?[0-9]++\s*+\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A\s*[+-]?\d+\s*\z"), text.try_cast("bigint"))
 
 
 def describe_items(items: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -16,9 +16,20 @@ def without_spaces(text: Column | str) -> Column:
     return F.replace(text, F.lit(" "))
 
 
+def consists_of(text: Column | str, characters: str) -> Column:
+    """Whether the text holds only the characters of a regular expression class, such as ``A-Z``."""
+    return F.rlike(text, F.lit(rf"\A(?>[{characters}]*)\z"))
+
+
+def keep_only(text: Column | str, characters: str) -> Column:
+    """The text without any other characters. Most text is clean already, which is much cheaper to test."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(consists_of(text, characters), text).otherwise(F.regexp_replace(text, f"[^{characters}]", ""))
+
+
 def ascii_letters(text: Column | str) -> Column:
     """Only the ASCII letters of the text; '' for null."""
-    return F.regexp_replace(or_empty(text), "[^A-Za-z]+", "")
+    return keep_only(or_empty(text), "A-Za-z")
 
 
 def spelling(text: Column | str) -> Column:
@@ -29,13 +40,14 @@ def spelling(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of cased letters: ``o'neil 3rd`` becomes ``O'Neil 3Rd``; '' for null."""
     text = or_empty(text)
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    # initcap alone starts no word after an apostrophe or digit, but is right and much cheaper for plain words.
-    return F.when(text.rlike("[^A-Za-z ]"), F.array_join(F.transform(runs, F.initcap), "")).otherwise(F.initcap(text))
+    # initcap starts no word after an apostrophe or a digit, so it is lent a space after each such character.
+    spaced = F.regexp_replace(text, _UNCASED, "$0 ")
+    capitalised = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    return F.when(text.rlike(r"\A(?>[A-Z][a-z]*)?\z"), text).otherwise(capitalised)
 
 
 def clean_city(city: Column | str, keep_spaces: bool = True) -> Column:
     """Keep ASCII letters (and spaces), and title-case a name that was written in capitals only."""
     city = or_empty(city)
-    kept = F.regexp_replace(city, "[^A-Za-z ]+" if keep_spaces else "[^A-Za-z]+", "")
+    kept = keep_only(city, "A-Za-z " if keep_spaces else "A-Za-z")
     return F.when(city.rlike("[a-z]"), kept).otherwise(F.initcap(kept))

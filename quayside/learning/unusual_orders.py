@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.items import base_sku
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 
 KINDS = ("article", "quantity", "destination")
@@ -37,12 +37,12 @@ def learn_habits(orders: DataFrame, items: DataFrame) -> DataFrame:
         .where(f"n_seen >= {MIN_HISTORY}")
         .selectExpr("profile", "kind", "count", "(n_as_rare + 1) / (n_seen + 1) AS chance")
     )
-    return materialize(counts.join(broadcast_if_few(chances), ["profile", "kind", "count"]).drop("count"))
+    return materialize(counts.join(chances, ["profile", "kind", "count"]).drop("count"))
 
 
 def score_orders(orders: DataFrame, items: DataFrame, habits: DataFrame, max_chance: float = MAX_CHANCE) -> DataFrame:
     """For each incoming order: its least chance per kind, whether it ``is_held``, and for which trait (``reason``)."""
-    fallbacks = broadcast_if_few(habits.where("trait IS NULL").selectExpr("profile", "kind", "chance AS unseen_chance"))
+    fallbacks = broadcast_if_small(habits.where("trait IS NULL").selectExpr("profile", "kind", "chance AS unseen_chance"))
     traits = (
         _traits(orders, items)
         .withColumn("profile", F.col("partner_id").cast("string"))

@@ -13,7 +13,7 @@ from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items
 from quayside.operators.routing import UNABLE, route_orders
 from quayside.operators.rules import ItemRule, Rule
 from quayside.scaling.scratch import materialize, materialize_numbered
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small, matching_rows
 from quayside.schemas import NUMBER
 
 # What becomes of an order, besides being 'unable' to ship.
@@ -102,7 +102,7 @@ def admit_orders(
         F.expr("NOT bool_or(is_allowed) AS is_emptied"),
         F.min(F.when(F.col("is_allowed"), _first_broken_index(constraints, on_items=True))).alias("item_breaks"),
     )
-    findings = broadcast_if_few(findings.where("is_emptied OR item_breaks IS NOT NULL"))
+    findings = broadcast_if_small(materialize(findings.where("is_emptied OR item_breaks IS NOT NULL")))
     return OrderBook(_with_outcome(orders, findings, constraints), _with_outcome(items, findings, constraints).drop("route"))
 
 
@@ -114,9 +114,8 @@ def _first_broken_index(constraints: Sequence[Rule], on_items: bool) -> Column:
 def _mark_known(orders: DataFrame, known_orders: DataFrame | None) -> DataFrame:
     if known_orders is None:
         return orders.withColumn("is_known", F.lit(False))
-    incoming = broadcast_if_few(orders.select(NUMBER), orders.count())
-    known = known_orders.join(incoming, NUMBER, "left_semi").selectExpr(NUMBER, "true AS is_known").distinct()
-    return orders.join(broadcast_if_few(known), NUMBER, "left")
+    known = matching_rows(known_orders, orders.select(NUMBER)).selectExpr(NUMBER, "true AS is_known").distinct()
+    return orders.join(broadcast_if_small(materialize(known)), NUMBER, "left")
 
 
 def _with_outcome(rows: DataFrame, findings: DataFrame, constraints: Sequence[Rule]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.csv_text import MISSING_MARKERS, cell_value
 from quayside.functions.text import without_spaces
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import CANONICAL_COLUMNS
 from quayside.sources.csv_files import explode_records
 
@@ -31,13 +31,16 @@ def column_positions(layouts: DataFrame, key: str, variants: DataFrame) -> DataF
 
     The best-ranked spelling that is present wins, then the canonical name itself; the leftmost if it is repeated.
     """
+    canonical = f"array{CANONICAL_COLUMNS}"
     names = layouts.selectExpr(key, "posexplode(header) AS (index, name)").join(variants, "name", "left")
-    choices = (
-        f"coalesce(min_by(index, (rank, index)) FILTER (WHERE canonical = '{column}'), "
-        f"min(index) FILTER (WHERE name = '{column}'))"
-        for column in CANONICAL_COLUMNS
+    candidates = names.groupBy(key).agg(
+        F.expr("sort_array(collect_list(struct(rank, index, canonical)) FILTER (WHERE rank IS NOT NULL)) AS mapped"),
+        F.expr(f"sort_array(collect_list(struct(index, name)) FILTER (WHERE name IN {CANONICAL_COLUMNS})) AS own"),
     )
-    return names.groupBy(key).agg(F.expr(f"array({', '.join(choices)}) AS positions"))
+    choice = """coalesce(
+        get(filter(mapped, cell -> cell.canonical = wanted), 0).index,
+        get(filter(own, cell -> cell.name = wanted), 0).index)"""
+    return candidates.selectExpr(key, f"transform({canonical}, wanted -> {choice}) AS positions")
 
 
 def canonical_lines(records: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -65,6 +68,6 @@ def standardize_columns(blocks: DataFrame, variants: DataFrame, markers: Sequenc
         )
     )
     positions = column_positions(with_rows.select("layout", "header").distinct(), "layout", variants)
-    records = explode_records(with_rows.join(broadcast_if_few(positions), "layout"), F.lit(True))
+    records = explode_records(with_rows.join(broadcast_if_small(materialize(positions)), "layout"), F.lit(True))
     lines = canonical_lines(records, markers).where("is_line")
     return lines.selectExpr("file_path", "row_no", "partner_id", *CANONICAL_COLUMNS)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from quayside.functions.items import describe_items
 from quayside.functions.sets import set_fingerprint
 from quayside.operators.lines import cleanse_recipients
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 
 BY_NUMBER = (NUMBER,)
@@ -20,6 +21,7 @@ BY_PARTNER_AND_NUMBER = ("partner_id", NUMBER)
 
 ITEMS_PER_PAGE = 10_000
 
+_TOTALS = ("count(*) AS n_items", "try_sum(quantity) AS total_quantity")
 _RAW_HEADER = (
     "partner_id",
     "run_time",
@@ -54,9 +56,19 @@ def fold_items(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.groupBy(*key, "sku").agg(F.expr("max_by(quantity, line_order) AS quantity"))
 
 
+def summarize_orders(lines: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`first_lines` together with :func:`item_totals`, from a single pass over the lines."""
+    wanted = ", ".join(name for name in columns if name not in key)
+    items = lines.groupBy(*key, "sku").agg(
+        F.expr(f"min(struct(line_order, {wanted})) AS line"), F.expr("max_by(quantity, line_order) AS quantity")
+    )
+    orders = items.groupBy(*key).agg(F.expr("min(line) AS line"), *map(F.expr, _TOTALS))
+    return orders.select(*key, "line.*", "n_items", "total_quantity").drop("line_order")
+
+
 def item_totals(items: DataFrame, key: Sequence[str]) -> DataFrame:
     """``n_items`` and ``total_quantity`` per order. A total beyond 64 bits is null and stops nothing."""
-    return items.groupBy(*key).agg(F.expr("count(*) AS n_items"), F.expr("try_sum(quantity) AS total_quantity"))
+    return items.groupBy(*key).agg(*map(F.expr, _TOTALS))
 
 
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -77,7 +89,7 @@ def nest_items(orders: DataFrame, items: DataFrame, key: Sequence[str], page_siz
     oversized = items.groupBy(*key).agg(F.ceil(F.count("*") / page_size).alias("n_pages")).where("n_pages > 1")
     pages = (
         items.withColumn("salt", F.xxhash64("sku", "quantity", F.spark_partition_id()))
-        .join(broadcast_if_few(oversized), key, "left")
+        .join(broadcast_if_small(materialize(oversized)), key, "left")
         .groupBy(*key, "n_pages", F.expr("pmod(salt, n_pages) AS page"))
         .agg(F.expr("sort_array(collect_list(struct(sku, quantity))) AS items"))
     )

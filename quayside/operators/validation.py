@@ -10,7 +10,7 @@ from quayside.operators.headers import canonical_lines, normalize_header
 from quayside.operators.partners import with_sender
 from quayside.operators.rules import Rule, first_broken
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import matching_rows
 from quayside.schemas import CANONICAL_COLUMNS, REQUIRED_COLUMNS
 from quayside.sources.csv_files import explode_records, read_blocks
 from quayside.sources.landing import CSV_SUFFIX
@@ -81,9 +81,7 @@ def file_verdicts(
         facts.append(F.expr("count_if(is_line AND reason IS NOT NULL) AS n_rejected"))
     files = materialize(lines.groupBy(*FILE_COLUMNS, "layout_problem").agg(*facts))
 
-    # The ledger holds all of history, so it is reduced to this run's names before anything is shuffled.
-    names = broadcast_if_few(files.select("file_name"), files.count())
-    recorded = ledger.join(names, "file_name", "left_semi").selectExpr("file_name", "true AS is_recorded").distinct()
+    recorded = matching_rows(ledger, files.select("file_name")).selectExpr("file_name", "true AS is_recorded").distinct()
     # A folder holds a name once, so a group of namesakes is no larger than the number of partners.
     namesakes = Window.partitionBy("file_name").orderBy(*precedence).rowsBetween(Window.unboundedPreceding, -1)
     is_taken = F.count_if(F.expr("layout_problem IS NULL AND content_problem IS NULL")).over(namesakes) > 0

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Config
@@ -20,7 +20,7 @@ from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.scratch import materialize, materialize_numbered
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import Store
@@ -56,13 +56,13 @@ DEFAULT_OPTIONS = ImportOptions()
 
 @dataclass
 class ImportRun:
-    """What one import makes of some uploads. Each part is computed on first use, and nothing is stored.
+    """What one import makes of the materialized :func:`read_records`. Each part is computed on first use.
 
     Without a ``run_time``, every file is a run of its own at the time it landed: its lines fold only among
     themselves, and the first file to arrive owns a name. All those runs are still computed together.
     """
 
-    uploads: DataFrame
+    records: DataFrame
     config: Config
     ledger: DataFrame
     run_time: datetime | None
@@ -73,18 +73,14 @@ class ImportRun:
     def files(self) -> DataFrame:
         """Every file with its verdict and a ``serial``."""
         precedence = validation.BY_PARTNER_NAME if self.run_time else validation.BY_ARRIVAL
-        verdicts = validation.file_verdicts(self._records, self.ledger, self.options.file_rules, precedence)
-        return materialize_numbered(verdicts.withColumn("run_time", self._clock()))
-
-    @cached_property
-    def n_valid_files(self) -> int:
-        return self.files.where("is_valid").count()
+        verdicts = validation.file_verdicts(self.records, self.ledger, self.options.file_rules, precedence)
+        return materialize_numbered(verdicts.withColumn("run_time", clock_text(self.run_time or F.col("landed_at"))))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The screened lines of the valid files."""
         valid = self.files.where("is_valid").selectExpr("file_path", "serial AS file_serial", "run_time")
-        return self._records.where("is_line").join(broadcast_if_few(valid, self.n_valid_files), "file_path")
+        return self.records.where("is_line").join(broadcast_if_small(valid), "file_path")
 
     @cached_property
     def accepted_lines(self) -> DataFrame:
@@ -122,15 +118,12 @@ class ImportRun:
             f"file_serial + {last_id} AS purchase_order_file_id", f"recorded_number AS {NUMBER}", "row_no"
         )
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        """The one pass over the files' bytes, from which verdicts, orders, rejects and file items are all drawn."""
-        blocks = validation.partner_blocks(self.uploads, self.config.folders)
-        gazetteer = self.config.multiword_gazetteer if self.options.multiword_places else self.config.gazetteer
-        return materialize(screen_lines(validation.template_lines(blocks, self.options.missing_markers), gazetteer))
 
-    def _clock(self) -> Column:
-        return clock_text(self.run_time or F.col("landed_at"))
+def read_records(uploads: DataFrame, config: Config, options: ImportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The one pass over the files' bytes, from which verdicts, orders, rejects and file items are all drawn."""
+    blocks = validation.partner_blocks(uploads, config.folders)
+    gazetteer = config.multiword_gazetteer if options.multiword_places else config.gazetteer
+    return screen_lines(validation.template_lines(blocks, options.missing_markers), gazetteer)
 
 
 def import_uploads(
@@ -147,17 +140,28 @@ def import_uploads(
     ``batch_id``: its files are not in the published ledger yet, so it doesn't take them for duplicates.
     Without a ``run_time`` each order comes from one file, which the table ``order_files`` names.
     """
-    if batch_id in store.batches():
-        return
+    if batch_id not in store.batches():
+        import_records(materialize(read_records(uploads, config, options)), config, store, run_time, batch_id, options)
+
+
+def import_records(
+    records: DataFrame,
+    config: Config,
+    store: Store,
+    run_time: datetime | None,
+    batch_id: str,
+    options: ImportOptions = DEFAULT_OPTIONS,
+) -> None:
+    """:func:`import_uploads` for files that have been read already."""
     known_orders = store.read("purchase_orders") if options.skip_known_numbers else None
-    run = ImportRun(uploads, config, store.read("file_ledger"), run_time, options, known_orders)
-    n_valid_files, last_order_id, last_file_id = run_together(
+    run = ImportRun(records, config, store.read("file_ledger"), run_time, options, known_orders)
+    all_refused, last_order_id, last_file_id = run_together(
         store.spark,
-        lambda: run.n_valid_files,
+        lambda: run.files.where("is_valid").isEmpty(),
         partial(store.last_id, "purchase_orders"),
         partial(store.last_id, "file_ledger"),
     )
-    if not n_valid_files:
+    if all_refused:
         store.commit(batch_id, {"dispositions": notices.dispositions(run.files)})
         return
     orders = {

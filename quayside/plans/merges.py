@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.admission import KNOWN, OrderBook
-from quayside.scaling.concurrency import run_together
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH, Store
@@ -33,11 +33,12 @@ def amend_orders(book: OrderBook, store: ParquetStore, batch_id: str) -> None:
     each id. History is scanned but not shuffled, and only the partitions that hold an amended order are rewritten.
     """
     orders = store.read("purchase_orders")
-    last_id, n_incoming = run_together(store.spark, lambda: store.last_id("purchase_orders"), book.orders.count)
+    last_id = store.last_id("purchase_orders")
     incoming = book.order_rows(last_id).withColumnRenamed("id", "new_id")
 
-    resent = orders.join(broadcast_if_few(incoming.select("new_id", *_ACCOUNT_AND_NUMBER), n_incoming), _ACCOUNT_AND_NUMBER)
-    targets = broadcast_if_few(resent.groupBy("new_id").agg(F.max(F.struct("date_added", "id", BATCH)).alias("target")))
+    resent = orders.join(broadcast_if_small(incoming.select("new_id", *_ACCOUNT_AND_NUMBER)), _ACCOUNT_AND_NUMBER)
+    latest = resent.groupBy("new_id").agg(F.max(F.struct("date_added", "id", BATCH)).alias("target"))
+    targets = broadcast_if_small(materialize(latest))
     touched = targets.agg(F.collect_set(f"target.{BATCH}")).first()[0]
 
     def merged(table: str, id_column: str, changes: DataFrame) -> DataFrame:

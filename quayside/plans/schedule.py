@@ -1,30 +1,35 @@
 """The import as a nightly job."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Config
-from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, import_uploads, undisposed
+from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, import_records, read_records, undisposed
+from quayside.scaling.scratch import scratch_folder
 from quayside.sinks.store import Store
+from quayside.sources.folders import Folder
 from quayside.sources.landing import uploads_from_table
 
 
-def import_day(
-    files: DataFrame, config: Config, store: Store, day: date, options: ImportOptions = DEFAULT_OPTIONS
+def import_by_day(
+    files: DataFrame, config: Config, store: Store, until: date = date.max, options: ImportOptions = DEFAULT_OPTIONS
 ) -> None:
-    """Import, as of the following midnight, the files that landed on ``day`` and that no run has disposed of.
+    """Import the files that no run has disposed of, in one run per day of landing up to ``until``, oldest first.
 
-    The day is the batch id, so running it again adds nothing.
+    A run takes place at the following midnight and reads the ledger that the runs before it wrote. However many
+    days are due, the backlog is parsed once. Without new files nothing is written, so the job can be repeated
+    at will; a file that turns up after its day was imported gets a further run for that day.
     """
-    midnight = datetime.combine(day + timedelta(days=1), time.min)
-    landed = files.where(f"landed_at >= TIMESTAMP_NTZ '{day}' AND landed_at < TIMESTAMP_NTZ '{midnight}'")
-    import_uploads(uploads_from_table(undisposed(landed, store)), config, store, midnight, day.isoformat(), options)
-
-
-def catch_up(files: DataFrame, config: Config, store: Store, options: ImportOptions = DEFAULT_OPTIONS) -> None:
-    """Run :func:`import_day` for each day on which files landed, oldest first. Each run reads the last one's ledger."""
-    days = files.agg(F.sort_array(F.collect_set(F.col("landed_at").cast("date")))).first()[0]
-    for day in days:
-        import_day(files, config, store, day, options)
+    day = F.col("landed_at").cast("date")
+    records = read_records(uploads_from_table(undisposed(files.where(day <= until), store)), config, options)
+    backlog = Folder(store.spark, scratch_folder(store.spark, "backlog"))
+    records.withColumn("day", day).write.partitionBy("day").parquet(backlog.path)
+
+    for folder in backlog.glob("day=*"):
+        name = folder.removeprefix("day=")
+        n_earlier = sum(batch_id.startswith(f"{name}.") for batch_id in store.batches())
+        landed = store.spark.read.schema(records.schema).parquet(f"{backlog.path}/{folder}")
+        midnight = datetime.fromisoformat(name) + timedelta(days=1)
+        import_records(landed, config, store, midnight, f"{name}.{n_earlier + 1}", options)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quayside.config import Config
 from quayside.functions.times import clock_text
 from quayside.operators.lines import accepted, cleanse_items, with_line_order
-from quayside.operators.orders import BY_NUMBER, first_lines, fold_items, item_totals
+from quayside.operators.orders import BY_NUMBER, summarize_orders
 from quayside.operators.partners import with_partner_name
 from quayside.operators.routing import route_orders
 from quayside.schemas import NUMBER
@@ -29,8 +29,7 @@ def foldable_lines(screened: DataFrame, run_time: datetime, partner_names: DataF
 
 def shipping_plan(lines: DataFrame, config: Config) -> DataFrame:
     """For each order of :func:`foldable_lines`: its destination, route, shipping account and size."""
-    destinations = first_lines(lines, BY_NUMBER, ("partner_id", "country_code", "state_code"))
-    orders = destinations.join(item_totals(fold_items(lines, BY_NUMBER), BY_NUMBER), NUMBER)
+    orders = summarize_orders(lines, BY_NUMBER, ("partner_id", "country_code", "state_code"))
     return route_orders(orders, config.excluded_states, config.accounts).selectExpr(
         NUMBER,
         "partner_id AS source_partner_id",

@@ -8,9 +8,9 @@ from quayside.config import Config
 from quayside.operators import validation
 from quayside.operators.admission import OrderBook, admit_orders
 from quayside.operators.lines import screen_lines
-from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, ImportRun
+from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, ImportRun, read_records
 from quayside.plans.staged_lines import foldable_lines
-from quayside.scaling.scratch import scratch_folder
+from quayside.scaling.scratch import materialize, scratch_folder
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
 from quayside.sources.landing import uploads_from_table
@@ -43,7 +43,8 @@ class Dataset:
         return validation.file_verdicts(validation.template_lines(self.partner_blocks()), self["file_ledger"])
 
     def import_run(self, options: ImportOptions = DEFAULT_OPTIONS) -> ImportRun:
-        return ImportRun(self.uploads(), self.config, self["file_ledger"], RUN_TIME, options)
+        records = materialize(read_records(self.uploads(), self.config, options))
+        return ImportRun(records, self.config, self["file_ledger"], RUN_TIME, options)
 
     def screened_lines(self) -> DataFrame:
         return screen_lines(self["order_lines"], self.config.gazetteer)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items, list_items, nest_items, with_item_totals
 from quayside.plans.import_run import import_landing_folder, import_uploads
 from quayside.plans.recovery import Interrupted, InterruptingStore
-from quayside.plans.schedule import catch_up
+from quayside.plans.schedule import import_by_day
 from quayside.queries.dataset import HISTORY, RUN, RUN_TIME, Dataset
 from quayside.reports import audits
 from quayside.scaling.scratch import materialize, scratch_folder
@@ -32,7 +32,7 @@ def import_orders_incremental(spark: SparkSession, data_dir: str, output: str |
     """Import the files night by night, carrying the ledger along, and list the orders of all runs."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output, "file_ledger")
-    catch_up(data["landing_files"], data.config, store)
+    import_by_day(data["landing_files"], data.config, store)
     return orders_with_totals(store).select(
         "date_added", NUMBER, "partner_id", "purchase_order_date", "address", "n_items", "total_quantity"
     )

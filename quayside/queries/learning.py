@@ -11,7 +11,7 @@ from quayside.queries.dataset import Dataset
 from quayside.reports.demand import sales
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small
 
 
 def learn_column_mapping(spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 30)) -> DataFrame:
@@ -19,7 +19,7 @@ def learn_column_mapping(spark: SparkSession, data_dir: str, train_before: date
     data = Dataset(spark, data_dir)
     blocks = materialize(data.partner_blocks())
     files = validation.file_verdicts(validation.template_lines(blocks), data["file_ledger"])
-    valid = broadcast_if_few(files.where("is_valid").select("file_path"))
+    valid = broadcast_if_small(materialize(files.where("is_valid").select("file_path")))
     values = columns.labelled_values(blocks.join(valid, "file_path", "left_semi"))
     is_past = F.col("landed_at").cast("date") < train_before
     return columns.predict(values.where(~is_past), columns.train(values.where(is_past)), "actual")

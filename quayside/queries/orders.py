@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.admission import QUARANTINED, TABLE_CONSTRAINTS, admit_orders
 from quayside.operators.allow_list import NOT_ALLOWED, mark_allowed
-from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, first_lines, fold_headers, fold_items, item_totals
+from quayside.operators.lines import cleanse_recipients
+from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, first_lines, fold_headers, fold_items, summarize_orders
 from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.plans.merges import append_orders
@@ -43,12 +44,9 @@ def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_per_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the accepted lines by partner and number, so that equal numbers of two partners stay apart."""
-    key = list(BY_PARTNER_AND_NUMBER)
-    lines = foldable_lines(Dataset(spark, data_dir).screened_lines(), RUN_TIME)
-    headers = fold_headers(lines, key, extra=["line_id"])
-    return headers.join(item_totals(fold_items(lines, key), key), key).selectExpr(
-        *key, "line_id AS first_line_id", "customer_first_name", "address", "zip", "n_items", "total_quantity"
-    )
+    lines = cleanse_recipients(foldable_lines(Dataset(spark, data_dir).screened_lines(), RUN_TIME), F.col("run_time"))
+    orders = summarize_orders(lines, BY_PARTNER_AND_NUMBER, ("line_id", "customer_first_name", "address", "zip"))
+    return orders.withColumnRenamed("line_id", "first_line_id")
 
 
 def route_shipping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

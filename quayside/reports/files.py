@@ -8,7 +8,7 @@ from quayside.operators.headers import normalize_header, standardize_columns
 from quayside.operators.lines import accepted, screen_lines
 from quayside.operators.validation import DUPLICATE, OFF_TEMPLATE, first_empty_column
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small, matching_rows
 from quayside.schemas import NUMBER
 
 
@@ -47,7 +47,7 @@ def salvage(blocks: DataFrame, config: Config) -> tuple[DataFrame, DataFrame]:
     refused = blocks.where(F.col("layout_problem") == OFF_TEMPLATE)
     refused = materialize(refused.select("file_path", "partner_id", "header", "is_readable", "first_row_no", "rows"))
     lines = screen_lines(standardize_columns(refused, config.header_variants), config.gazetteer)
-    counts = broadcast_if_few(
+    counts = materialize(
         lines.groupBy("file_path").agg(
             F.count("*").alias("n_lines"),
             first_empty_column().isNull().alias("is_usable"),
@@ -80,11 +80,12 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
 
 def reused_names_with_new_numbers(lines: DataFrame, files: DataFrame, file_items: DataFrame) -> DataFrame:
     """Files refused as duplicates that hold numbers which neither a recorded nor a valid file has."""
-    verdicts = broadcast_if_few(files.where(F.col("is_valid") | (F.col("reason") == DUPLICATE)).select("file_path", "is_valid"))
-    numbers = lines.where(f"{NUMBER} != ''").select("file_path", "partner_id", NUMBER).join(verdicts, "file_path")
+    verdicts = materialize(files.where(F.col("is_valid") | (F.col("reason") == DUPLICATE)).select("file_path", "is_valid"))
+    numbers = lines.where(f"{NUMBER} != ''").select("file_path", "partner_id", NUMBER)
+    numbers = numbers.join(broadcast_if_small(verdicts), "file_path")
     refused = materialize(numbers.where("NOT is_valid").distinct())
     received = file_items.select(NUMBER).union(numbers.where("is_valid").select(NUMBER))
-    seen = received.join(broadcast_if_few(refused.select(NUMBER), refused.count()), NUMBER, "left_semi")
+    seen = matching_rows(received, refused.select(NUMBER))
     return (
         refused.join(seen.selectExpr(NUMBER, "true AS is_seen").distinct(), NUMBER, "left")
         .groupBy("file_path", "partner_id")

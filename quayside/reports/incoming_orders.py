@@ -12,7 +12,7 @@ from quayside.operators.lines import cleanse_items, cleanse_recipients
 from quayside.operators.orders import BY_NUMBER, first_lines
 from quayside.operators.routing import SHIP, route_orders
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import matching_rows
 from quayside.schemas import NUMBER
 
 # The compared parts of a recipient, and the column that holds each.
@@ -85,8 +85,7 @@ def incomplete_orders(screened: DataFrame) -> DataFrame:
     """The numbers with a rejected line: 'lost' entirely, 'partial' if a SKU is missing, or still 'complete'."""
     lines = cleanse_items(screened.where(f"{NUMBER} != ''"))
     lines = materialize(lines.selectExpr(NUMBER, "sku", "line_id", "reason IS NULL AS is_accepted"))
-    rejects = lines.where("NOT is_accepted").select(NUMBER)
-    affected = lines.join(broadcast_if_few(rejects, rejects.count()), NUMBER, "left_semi").distinct()
+    affected = matching_rows(lines, lines.where("NOT is_accepted").select(NUMBER)).distinct()
     skus = affected.groupBy(NUMBER, "sku").agg(
         F.expr("count_if(is_accepted) AS n_accepted"), F.expr("count_if(NOT is_accepted) AS n_rejected")
     )

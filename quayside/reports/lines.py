@@ -11,7 +11,7 @@ from quayside.operators.lines import rejected
 from quayside.operators.partners import with_partner_name
 from quayside.scaling.ordered import fold_preceding, lowest
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import matching_rows
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 
 
@@ -39,7 +39,7 @@ def follow_ups(screened: DataFrame) -> DataFrame:
     order = ["partner_id", NUMBER]
     lines = materialize(screened.select(*order, "received_at", "line_id", "reason"))
     rejects = lines.where("reason IS NOT NULL")
-    candidates = lines.where("reason IS NULL").join(broadcast_if_few(rejects.select(*order), rejects.count()), order, "left_semi")
+    candidates = matching_rows(lines.where("reason IS NULL"), rejects.select(*order))
     # At equal times rejected lines come first, because a follow-up must be strictly later.
     timeline = fold_preceding(
         rejects.unionByName(candidates).distinct(),

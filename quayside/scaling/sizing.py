@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.scaling.scratch import materialize
-
 LOOKUP_SOURCE_BYTES = 4 << 20
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 << 20
+_BYTES_PER_HASHED_ROW = 48
 _BYTES_PER_BUSY_CORE = 16 << 20
 
 
@@ -28,15 +27,21 @@ def lookup(derive: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     return F.broadcast(derive(*(table.coalesce(1) for table in tables)))
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if there are few; otherwise they join by shuffle.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows, and mark them for broadcast if they are small; otherwise they join by shuffle.
 
-    ``n_rows`` is a known upper bound. Without one, the rows are computed once and counted.
+    Measuring takes a pass over them, so they should be materialized or drawn straight from something that is.
     """
-    if n_rows is None:
-        rows = materialize(rows)
-        n_rows = rows.count()
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with one of ``keys``, which are measured as for a broadcast.
+
+    While they are small, the table isn't shuffled. Beyond that their repeats are dropped first, so that a hot key
+    is hot on one side only, where adaptive execution can split it.
+    """
+    return table.join(F.broadcast(keys) if _is_small(keys) else keys.distinct(), keys.columns, "left_semi")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -44,7 +49,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Repartition an input that is too small to keep all cores busy. A large input is never shuffled for this."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * _BYTES_PER_BUSY_CORE else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    size = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_HASHED_ROW})").first()[0]
+    return (size or 0) <= BROADCAST_BYTES

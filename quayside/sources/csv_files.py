@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_text
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few, spread, task_count
+from quayside.scaling.sizing import broadcast_if_small, spread, task_count
 from quayside.sources.landing import CSV_SUFFIX
 
 _FILE = ("file_path", "landed_at", "n_bytes", "encoding")
@@ -27,8 +27,8 @@ def read_blocks(uploads: DataFrame) -> DataFrame:
     """The blocks of all uploads."""
     blocks = _read_whole_files(spread(uploads.where("NOT is_split"), "file_path"))
     pieces = uploads.where("is_split")
-    if n_pieces := pieces.count():
-        blocks = blocks.unionByName(_read_split_files(pieces, n_pieces))
+    if pieces.count():
+        blocks = blocks.unionByName(_read_split_files(pieces))
     return blocks
 
 
@@ -79,17 +79,17 @@ def _read_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_split_files(pieces: DataFrame, n_pieces: int) -> DataFrame:
+def _read_split_files(pieces: DataFrame) -> DataFrame:
     """Read large files in parallel. Only a few numbers per piece are ever brought together per file."""
     tasks = task_count(pieces.sparkSession)
     pieces = materialize(pieces.repartition(tasks, "file_path", "piece_no"))
     files = pieces.groupBy("file_path", "landed_at", "n_bytes").agg(
         csv_text.encoding_name(F.bool_and(csv_text.is_utf8(F.col("content")))).alias("encoding")
     )
-    files = broadcast_if_few(materialize(files), n_pieces)
+    files = broadcast_if_small(materialize(files))
     texts = pieces.join(files, "file_path").select("file_path", "piece_no", _text().alias("text"))
 
-    split = _align_to_records(texts, n_pieces, tasks).withColumn("records", csv_text.split_records(F.col("text")))
+    split = _align_to_records(texts, tasks).withColumn("records", csv_text.split_records(F.col("text")))
     blocks = materialize(split.withColumn("records", F.transform("records", csv_text.split_cells)).drop("text"))
 
     in_file = "PARTITION BY file_path ORDER BY block_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
@@ -107,7 +107,7 @@ def _read_split_files(pieces: DataFrame, n_pieces: int) -> DataFrame:
         f"max(width) OVER ({in_file} UNBOUNDED FOLLOWING) AS width",
     )
     return (
-        blocks.join(broadcast_if_few(materialize(layout), n_pieces), ["file_path", "block_no"])
+        blocks.join(broadcast_if_small(materialize(layout)), ["file_path", "block_no"])
         .join(files, "file_path")
         .selectExpr(
             *_FILE,
@@ -120,13 +120,13 @@ def _read_split_files(pieces: DataFrame, n_pieces: int) -> DataFrame:
     )
 
 
-def _align_to_records(texts: DataFrame, n_pieces: int, tasks: int) -> DataFrame:
+def _align_to_records(texts: DataFrame, tasks: int) -> DataFrame:
     """Regroup pieces into (file_path, block_no, text) rows that hold whole records.
 
     A piece may begin inside a quoted line break; its text up to the end of that record then moves to the block
     in which the record began. A file that ends inside quotes loses all its text, which makes it unreadable.
     """
-    starts = broadcast_if_few(_piece_starts(texts), n_pieces)
+    starts = broadcast_if_small(materialize(_piece_starts(texts)))
     fragments = texts.join(starts, ["file_path", "piece_no"]).selectExpr(
         "file_path",
         "piece_no",

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder's metadata operations. It can list and create, but neither overwrite nor delete."""
+    """A folder's metadata operations. It can list, create and move, but neither overwrite nor delete."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -26,6 +26,12 @@ class Folder:
         """Create a file that must not exist yet."""
         self._file_system.create(self._hadoop_path(self._root, relative_path), False).close()
 
+    def move(self, source: str, destination: str) -> None:
+        """Rename something inside the folder to a relative path that must not exist yet."""
+        source, destination = (self._hadoop_path(self._root, path) for path in (source, destination))
+        if self._file_system.exists(destination) or not self._file_system.rename(source, destination):
+            raise OSError(f"Cannot move {source} to {destination}.")
+
     def for_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
         """The same folder as an Arrow file system and a path in it, both of which can be sent to Python tasks."""
         return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self._root.toUri().toASCIIString()))

@@ -10,7 +10,7 @@ from quayside.functions.times import hour_start
 from quayside.operators.lines import accepted, rejected, screen_lines
 from quayside.operators.routing import UNABLE, route_orders
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import matching_rows
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
@@ -75,8 +75,7 @@ def track_resends(lines: DataFrame, stored_orders: DataFrame, store: ParquetStor
 
     def update_resends(changed: DataFrame, batch_id: str) -> None:
         changed = materialize(changed)
-        numbers = broadcast_if_few(changed.select(NUMBER), changed.count())
-        known = stored_orders.join(numbers, NUMBER, "left_semi").selectExpr(NUMBER, "true AS is_stored").distinct()
+        known = matching_rows(stored_orders, changed.select(NUMBER)).selectExpr(NUMBER, "true AS is_stored").distinct()
         resent = changed.join(known, NUMBER, "left").fillna({"is_stored": False}).where("n_files > 1 OR is_stored")
         store.commit(batch_id, resent_orders(store).upsert(resent))
 

@@ -12,7 +12,7 @@ from quayside.operators.orders import BY_NUMBER, first_lines, fold_headers, item
 from quayside.operators.routing import route_orders
 from quayside.plans.staged_lines import foldable_lines
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_few
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
@@ -41,7 +41,7 @@ def maintain_orders(lines: DataFrame, config: Config, store: ParquetStore, run_t
         headers = fold_headers(batch, BY_NUMBER, extra=("line_id", "line_order"))
         items = batch.selectExpr(NUMBER, "sku", "struct(line_order, false AS is_stored, quantity) AS line")
         if store.batches():
-            touched = broadcast_if_few(batch.select(NUMBER), batch.count())
+            touched = broadcast_if_small(materialize(batch.select(NUMBER).distinct()))
             old_headers = orders_table.versions().join(touched, NUMBER, "left_semi").selectExpr(*headers.columns)
             headers = first_lines(headers.union(old_headers), BY_NUMBER, headers.columns)
             old_items = items_table.versions().join(touched, NUMBER, "left_semi")

@@ -1,13 +1,14 @@
 """Backfilling a continuous job from a table."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.scaling.scratch import scratch_folder
+from quayside.scaling.sizing import spread
+from quayside.sources.folders import Folder
 
 
 def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
@@ -16,12 +17,15 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStre
     The job stops after each delivery and resumes from its checkpoint for the next, as a scheduled stream does.
     """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    shares = [index / deliveries for index in range(1, deliveries + 1)]
-    first, ends = rows.agg(F.min(arrival), F.percentile_approx(arrival, shares)).first()
-    bounds = [first - 1, *dict.fromkeys(ends)] if ends else [0, 0]
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    starts = rows.agg(F.percentile_approx(arrival, [index / deliveries for index in range(deliveries)])).first()[0] or []
+    delivery = sum(((arrival > start).cast("int") for start in starts[1:]), F.lit(0))
+    numbered = spread(rows, arrival).withColumn("delivery", F.format_string("%06d", delivery))
+    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/pending")
+    if not starts:
+        rows.write.parquet(f"{folder.path}/pending/delivery=none")
 
-    writer = job(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")).trigger(availableNow=True)
-    for index, (after, until) in enumerate(pairwise(bounds)):
-        rows.where(arrival.between(after + 1, until)).write.parquet(f"{inbox}/delivery-{index}")
+    writer = job(spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived-*")).trigger(availableNow=True)
+    for index, pending in enumerate(folder.glob("pending/delivery=*")):
+        folder.move(pending, f"arrived-{index}")
         writer.start().awaitTermination()

@@ -101,7 +101,7 @@ _CELLS = {
     "customer_first_name": (["ann", "MARY-JO"], ["", None, " ", "josé 3rd", "ŁUKASZ", "иван", "カナa", "a😀b", "x\ty", "NA"]),
     "customer_last_name": (["o'neil", "O'NEIL"], ["", None, "McDONALD", "d’arc", '"Q"', "a  b "]),
     "address_1": (["1 Main St"], ["", None, " 2, Palm Rd ", 'The "Oaks"', "back\\slash\\", "#5", "é" * 250]),
-    "address_2": (["", "Apt 2"], [None, " ", "a\nb", "a\r\nb", "a\rb", '\\"', '""', "note, " * 900, "\n", "﻿x"]),
+    "address_2": (["", "Apt 2"], [None, " ", "a\nb", "a\r\nb", "a\rb", '\\"', '""', "note, " * 900, "\n", "\N{BYTE ORDER MARK}x"]),
     "city": (["AUSTIN", "Austin"], ["", None, "123", " ", "ST. LOUIS", "são paulo", "SãO", "Winston-Salem"]),
     "zip": (["73301"], ["", None, "501", "-12", "+", "73301-0001", "K1A 0B1", "+1234567", "é1"]),
     "phone": (["(512) 555-0100", ""], [None, "+9 123-555-0134 ext. 42", "000", "unknown", "0" + "9" * 30, "١٢٣", "1 2 3"]),
