@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.items import base_sku
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_small
+from quayside.scaling.sizing import broadcast_if_small, spread
 from quayside.schemas import NUMBER
 
 KINDS = ("article", "quantity", "destination")
@@ -22,7 +22,8 @@ _EVERYONE = "all"
 
 def learn_habits(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The ``chance`` of each (profile, kind, trait) of the stored orders. A null trait stands for any unseen one."""
-    seen = _traits(orders, items).selectExpr(f"explode(array(string(partner_id), '{_EVERYONE}')) AS profile", "kind", "trait")
+    profiles = f"explode(array(string(partner_id), '{_EVERYONE}')) AS profile"
+    seen = _traits(orders, spread(items)).selectExpr(profiles, "kind", "trait")
     counts = materialize(seen.groupBy("profile", "kind", "trait").count())
     unseen = counts.select("profile", "kind").distinct().selectExpr("*", "string(NULL) AS trait", "0L AS count")
     counts = counts.union(unseen)

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 from quayside.scaling.tiles import tiled_join
 
@@ -43,12 +44,10 @@ def similar_pairs(texts: DataFrame, group: str, max_edits: int, small_side: int
 
 def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that can yield a pair."""
-    sizes = entries.groupBy("bucket").agg(
-        F.expr("count_if(is_indexed) AS n_indexed"),
-        F.expr("count_if(NOT is_indexed) AS n_probing"),
-        F.expr("min(member.id) < max(member.id) AS has_several"),
-    )
-    return materialize(entries.join(sizes.where("has_several AND n_indexed > 0 AND n_probing > 0"), "bucket"))
+    sizes = ("count_if(is_indexed) AS n_indexed", "count_if(NOT is_indexed) AS n_probing")
+    several = "min(member.id) < max(member.id) AS has_several"
+    can_pair = "has_several AND n_indexed > 0 AND n_probing > 0"
+    return materialize(with_group_facts(entries, ["bucket"], *sizes, several, having=can_pair).drop("n_rows"))
 
 
 def _without_common_ends(entries: DataFrame) -> DataFrame:
@@ -58,14 +57,14 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
         agreement = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
         return f"int(array_position(array_append({agreement}, false), false)) - 1"
 
-    ends = entries.groupBy("bucket").agg(
-        F.expr(f"{shared_start('rest')} AS prefix"),
-        F.expr(f"{shared_start('reverse(rest)')} AS suffix"),
-        F.expr("min(length(rest)) AS shortest"),
-    )
-    trimmed = entries.join(ends, "bucket").selectExpr("*", "least(prefix + suffix, shortest) AS n_shared")
-    return trimmed.selectExpr(
-        "member", "is_indexed", "bucket", "substr(rest, prefix + 1, length(rest) - n_shared) AS rest", "width - n_shared AS width"
+    ends = (f"{shared_start('rest')} AS prefix", f"{shared_start('reverse(rest)')} AS suffix")
+    measured = with_group_facts(entries, ["bucket"], *ends, "min(length(rest)) AS shortest")
+    return measured.selectExpr("*", "least(prefix + suffix, shortest) AS n_shared").selectExpr(
+        "member",
+        "is_indexed",
+        "bucket",
+        "substr(rest, prefix + 1, length(rest) - n_shared) AS rest",
+        "width - n_shared AS width",
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.sets import set_fingerprint
-from quayside.scaling.components import anchors, connected_components, shared_key_edges
+from quayside.scaling.components import connected_components, shared_key_edges
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 from quayside.scaling.tiles import tiled_join
 from quayside.schemas import NUMBER
@@ -16,15 +17,14 @@ def resend_families(ledger: DataFrame, file_items: DataFrame) -> DataFrame:
     """For each ledger row, the family of its partner's files that shared numbers chain it into."""
     key = ["partner_id", NUMBER]
     members = materialize(_numbers_by_file(file_items).join(ledger.select("id", "partner_id"), "id"))
-    numbers = materialize(anchors(members, key))
-    linked = connected_components(shared_key_edges(members, numbers, key))
+    linked = connected_components(shared_key_edges(members, key))
 
-    # All files with a number are in one family, so counting each number at its anchor counts it once.
-    anchored = numbers.groupBy(F.col("anchor").alias("id")).count()
-    files = ledger.join(linked, "id", "left").join(anchored, "id", "left")
-    files = materialize(files.selectExpr("id", "coalesce(component, id) AS group_id", "coalesce(count, 0) AS count"))
-    families = files.groupBy("group_id").agg(F.count("*").alias("n_files"), F.sum("count").alias("n_numbers"))
-    return files.join(families, "group_id").select("id", "group_id", "n_files", "n_numbers")
+    # All files with a number are in one family, so counting each number at its first file counts it once.
+    firsts = members.groupBy(*key).agg(F.min("id").alias("id")).groupBy("id").count()
+    files = ledger.join(linked, "id", "left").join(firsts, "id", "left")
+    files = materialize(files.selectExpr("id", "coalesce(component, id) AS group_id", "coalesce(count, 0) AS n_first"))
+    families = with_group_facts(files, ["group_id"], "sum(n_first) AS n_numbers")
+    return families.selectExpr("id", "group_id", "n_rows AS n_files", "n_numbers")
 
 
 def near_copies(file_items: DataFrame, min_similarity: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -35,16 +35,14 @@ def near_copies(file_items: DataFrame, min_similarity: Fraction = Fraction(4, 5)
     """
     members = materialize(_numbers_by_file(file_items))
     files = materialize(members.groupBy("id").agg(set_fingerprint(NUMBER).alias("numbers")).where("numbers.size > 1"))
-    classes = files.groupBy("numbers").agg(F.min("id").alias("class"), F.count("*").alias("n_copies"))
-    files = materialize(files.join(classes, "numbers").select("id", "class", "n_copies", "numbers.size"))
+    files = with_group_facts(files, ["numbers"], "min(id) AS class")
+    files = materialize(files.selectExpr("id", "class", "n_rows AS n_copies", "numbers.size"))
     classes = files.where("id = class")
 
     equal = classes.where("n_copies > 1").selectExpr("class AS a", "class AS b", "size AS n_shared", "1D AS similarity")
     alike = _similar_sets(members.join(classes.select("id", "size"), "id"), min_similarity).union(equal)
-    left = (
-        alike.join(classes.selectExpr("class AS b", "n_copies"), "b")
-        .join(files.selectExpr("class AS a", "id AS file_a"), "a")
-    )
+    sized = alike.join(classes.selectExpr("class AS b", "n_copies"), "b")
+    left = sized.join(files.selectExpr("class AS a", "id AS file_a"), "a")
     right = files.selectExpr("class AS b", "n_copies", "id AS file_b")
     pairs = tiled_join(left, right, key="b", size="n_copies", member="file_b").where("a != b OR file_a < file_b")
     return pairs.selectExpr("least(file_a, file_b) AS left_id", "greatest(file_a, file_b) AS right_id", "n_shared", "similarity")
@@ -60,8 +58,8 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     def reaches(part: str, whole: str) -> str:
         return f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
 
-    frequencies = members.groupBy(NUMBER).agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = materialize(members.join(frequencies, NUMBER))
+    shared = with_group_facts(members, [NUMBER], having="n_rows > 1")
+    shared = materialize(shared.withColumnRenamed("n_rows", "frequency"))
 
     # The rarest number that two similar sets share is no more frequent than enough others of each set. Numbers of
     # equal frequency are kept or dropped together, so the window sees a file's frequencies, not all its numbers.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.contact import address_key, is_usable_phone
 from quayside.matching.edit_distance import similar_pairs
-from quayside.scaling.components import anchors, connected_components, shared_key_edges
+from quayside.scaling.components import connected_components, shared_key_edges
 from quayside.scaling.scratch import materialize
 
 # What a missing zip becomes when it is padded.
@@ -34,8 +34,7 @@ def households(orders: DataFrame) -> DataFrame:
     contacts = orders.select("id", F.explode(F.array(by_phone, by_address)).alias("contact"))
     contacts = materialize(contacts.where("contact IS NOT NULL"))
 
-    linked = materialize(connected_components(shared_key_edges(contacts, anchors(contacts, ["contact"]), ["contact"])))
-    sized = linked.join(linked.groupBy("component").count(), "component")
-    return orders.join(sized, "id", "left").selectExpr(
-        "id", "coalesce(component, id) AS cluster_id", "coalesce(count, 1) AS cluster_size"
+    linked = connected_components(shared_key_edges(contacts, ["contact"]))
+    return orders.join(linked, "id", "left").selectExpr(
+        "id", "coalesce(component, id) AS cluster_id", "coalesce(n_nodes, 1) AS cluster_size"
     )

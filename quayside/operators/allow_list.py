@@ -1,10 +1,16 @@
 """Restricting partners to the articles that they may sell."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.orders import fold_items
+from quayside.scaling.groups import with_group_facts
+from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
+
 NOT_ALLOWED = "Sku is not allowed for this partner"
 
 
@@ -33,3 +39,15 @@ def mark_allowed(items: DataFrame, allow_list: AllowList) -> DataFrame:
         .withColumn("is_allowed", F.expr("is_restricted IS NULL OR is_listed IS NOT NULL"))
         .drop("is_restricted", "is_listed")
     )
+
+
+def check_items(lines: DataFrame, key: Sequence[str], allow_list: AllowList) -> DataFrame:
+    """Fold lines into items, each with its order's ``partner_id``, ``is_allowed`` and ``order_kept``.
+
+    An order is kept if any of its items is allowed.
+    """
+    items = materialize(fold_items(lines, key, first_line=["partner_id"]))
+    owned = with_group_facts(items, key, "min(line).partner_id AS partner_id")
+    marked = materialize(mark_allowed(owned, allow_list).select(*key, "sku", "quantity", "partner_id", "is_allowed"))
+    emptied = materialize(marked.groupBy(*key).agg(F.bool_or("is_allowed").alias("order_kept")).where("NOT order_kept"))
+    return marked.join(broadcast_if_small(emptied), list(key), "left").fillna({"order_kept": True})

@@ -51,17 +51,18 @@ def fold_headers(lines: DataFrame, key: Sequence[str], extra: Sequence[str] = ()
     return cleanse_recipients(first, F.col("run_time")).drop("address_1", "address_2")
 
 
-def fold_items(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per order and ``sku``. A repeated SKU corrects the earlier line, so its last ``quantity`` counts."""
-    return lines.groupBy(*key, "sku").agg(F.expr("max_by(quantity, line_order) AS quantity"))
+def fold_items(lines: DataFrame, key: Sequence[str], first_line: Sequence[str] = ()) -> DataFrame:
+    """One row per order and ``sku``. A repeated SKU corrects the earlier line, so its last ``quantity`` counts.
+
+    If ``first_line`` names columns, those of the item's first line come along in ``line``, behind its sort key.
+    """
+    line = [F.expr(f"min(struct(line_order, {', '.join(first_line)})) AS line")] if first_line else []
+    return lines.groupBy(*key, "sku").agg(F.expr("max_by(quantity, line_order) AS quantity"), *line)
 
 
 def summarize_orders(lines: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """:func:`first_lines` together with :func:`item_totals`, from a single pass over the lines."""
-    wanted = ", ".join(name for name in columns if name not in key)
-    items = lines.groupBy(*key, "sku").agg(
-        F.expr(f"min(struct(line_order, {wanted})) AS line"), F.expr("max_by(quantity, line_order) AS quantity")
-    )
+    items = fold_items(lines, key, first_line=columns)
     orders = items.groupBy(*key).agg(F.expr("min(line) AS line"), *map(F.expr, _TOTALS))
     return orders.select(*key, "line.*", "n_items", "total_quantity").drop("line_order")
 

@@ -181,23 +181,35 @@ def import_records(
     store.commit(batch_id, orders, details, {"file_ledger": run.ledger_rows(last_file_id)})
 
 
-def import_landing_folder(
-    spark: SparkSession,
+def import_waiting_files(
     landing_folder: str,
-    output_folder: str,
+    config: Config,
+    store: Store,
     run_time: datetime,
     batch_id: str,
-    config: Config,
     options: ImportOptions = DEFAULT_OPTIONS,
-) -> ParquetStore:
-    """Import the files in ``<landing_folder>/<partner folder>/orders`` into the store under ``output_folder``.
+) -> None:
+    """Import the files in ``<landing_folder>/<partner folder>/orders`` as one batch.
 
     Files that an earlier run disposed of are not opened again, and no file is changed or moved.
     """
-    store = ParquetStore(spark, output_folder)
     if batch_id not in store.batches():
         waiting = undisposed(list_landing_folder(config.folders, landing_folder), store)
         import_uploads(uploads_from_folder(waiting, landing_folder), config, store, run_time, batch_id, options)
+
+
+def import_landing_folder(
+    spark: SparkSession,
+    landing_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    batch_id: str,
+    config: Config,
+    options: ImportOptions = DEFAULT_OPTIONS,
+) -> ParquetStore:
+    """:func:`import_waiting_files` into the Parquet store under ``output_folder``, which is returned."""
+    store = ParquetStore(spark, output_folder)
+    import_waiting_files(landing_folder, config, store, run_time, batch_id, options)
     return store
 
 

@@ -10,6 +10,7 @@ from quayside.functions.times import month_text
 from quayside.operators.notices import UNABLE_TO_SHIP, as_alerts
 from quayside.operators.orders import nest_items
 from quayside.operators.routing import SHIP, UNABLE, route_orders
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
@@ -81,6 +82,5 @@ def archive_orders(
 
 def _later_copies(rows: DataFrame, key: list[str], time_column: str) -> DataFrame:
     """The ``id`` of each row that isn't the earliest of its key, with the ``kept_id`` of the one that is."""
-    groups = rows.groupBy(*key).agg(F.expr(f"min_by(id, ({time_column}, id)) AS kept_id"), F.expr("count(*) AS n_rows"))
-    copies = rows.join(groups.where("n_rows > 1"), key).where("id != kept_id")
-    return broadcast_if_small(materialize(copies.select("id", "kept_id")))
+    copies = with_group_facts(rows, key, f"min_by(id, ({time_column}, id)) AS kept_id", having="n_rows > 1")
+    return broadcast_if_small(materialize(copies.where("id != kept_id").select("id", "kept_id")))

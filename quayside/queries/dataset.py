@@ -13,7 +13,7 @@ from quayside.plans.staged_lines import foldable_lines
 from quayside.scaling.scratch import materialize, scratch_folder
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
-from quayside.sources.landing import uploads_from_table
+from quayside.sources.landing import unpack_to_folder, uploads_from_table
 from quayside.sources.tables import read_table
 
 # The moment at which the ready-made queries run, and the batch ids of the copied history and of the run itself.
@@ -33,6 +33,12 @@ class Dataset:
     def __getitem__(self, table: str) -> DataFrame:
         return read_table(self.spark, self.folder, table)
 
+    def landing_folder(self) -> str:
+        """A new folder in which the landed files are real files again."""
+        folder = scratch_folder(self.spark, "landing")
+        unpack_to_folder(self["landing_files"], folder)
+        return folder
+
     def uploads(self) -> DataFrame:
         return uploads_from_table(self["landing_files"])
 

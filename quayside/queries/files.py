@@ -8,9 +8,10 @@ from quayside.operators.rules import Rule
 from quayside.plans.import_run import ImportOptions
 from quayside.queries.dataset import Dataset
 from quayside.reports import files as reports
-from quayside.scaling.scratch import materialize, scratch_folder
+from quayside.scaling.scratch import materialize
+from quayside.sinks.file_archive import archive_files
 from quayside.sources.csv_files import explode_cells, read_blocks
-from quayside.sources.landing import list_landing_folder, unpack_to_folder
+from quayside.sources.landing import list_landing_folder
 
 HOUSE_RULES = (
     Rule("File is too large", "n_bytes <= 8192"),
@@ -37,9 +38,7 @@ def partner_config(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing folders and list the files that wait in each configured partner's orders folder."""
     data = Dataset(spark, data_dir)
-    landing = scratch_folder(spark, "landing")
-    unpack_to_folder(data["landing_files"], landing)
-    files = with_sender(list_landing_folder(data.config.folders, landing), data.config.folders)
+    files = with_sender(list_landing_folder(data.config.folders, data.landing_folder()), data.config.folders)
     return files.select("file_path", "folder", "file_name", "partner_id", "partner_name", "n_bytes")
 
 
@@ -48,6 +47,11 @@ def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_cells(read_blocks(Dataset(spark, data_dir).uploads()))
 
 
+def scan_csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which CSV files are UTF-8 and which fell back to ISO-8859-1, and what could be read of each."""
+    return reports.file_shapes(read_blocks(Dataset(spark, data_dir).uploads()))
+
+
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the lines of all partners' readable files under the canonical columns."""
     data = Dataset(spark, data_dir)
@@ -75,6 +79,12 @@ def file_disposition(spark: SparkSession, data_dir: str, output: str | None = No
     return written.drop("landed_at")
 
 
+def archive_landed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy each file of the restored landing folders to the order logs or the error logs, and list the copies."""
+    data = Dataset(spark, data_dir)
+    return archive_files(notices.dispositions(data.file_verdicts()), data.landing_folder(), data.output_folder(output))
+
+
 def files_by_partner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each partner's files by verdict, and write the full list as ``partner_files``."""
     data = Dataset(spark, data_dir)

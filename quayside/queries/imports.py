@@ -11,20 +11,17 @@ from quayside.plans.recovery import Interrupted, InterruptingStore
 from quayside.plans.schedule import import_by_day
 from quayside.queries.dataset import HISTORY, RUN, RUN_TIME, Dataset
 from quayside.reports import audits
-from quayside.scaling.scratch import materialize, scratch_folder
+from quayside.scaling.scratch import materialize
 from quayside.schemas import CONFIG_SCHEMAS, NUMBER
 from quayside.sinks.database import Connection, DatabaseStore, embedded_database
 from quayside.sinks.store import Store
-from quayside.sources.landing import unpack_to_folder
 
 
 def import_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole import on the restored landing folders, and list each stored item with its order."""
     data = Dataset(spark, data_dir)
-    landing = scratch_folder(spark, "landing")
-    unpack_to_folder(data["landing_files"], landing)
     output = data.store(output, "file_ledger").folder.path
-    store = import_landing_folder(spark, landing, output, RUN_TIME, RUN, data.config)
+    store = import_landing_folder(spark, data.landing_folder(), output, RUN_TIME, RUN, data.config)
     return items_of_run(store).drop("purchase_order_id")
 
 

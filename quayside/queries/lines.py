@@ -99,6 +99,11 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.column_profile(Dataset(spark, data_dir)["order_lines"])
 
 
+def cleansing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accepted lines whose zip, city, phone or destination is damaged by cleaning."""
+    return reports.cleansing_losses(Dataset(spark, data_dir).screened_lines())
+
+
 def order_intake_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each partner's lines by how many days after the customer's order they arrived."""
     return reports.intake_lag(Dataset(spark, data_dir)["order_lines"])

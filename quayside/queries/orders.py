@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.admission import QUARANTINED, TABLE_CONSTRAINTS, admit_orders
-from quayside.operators.allow_list import NOT_ALLOWED, mark_allowed
+from quayside.operators.allow_list import NOT_ALLOWED, check_items
 from quayside.operators.lines import cleanse_recipients
 from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, first_lines, fold_headers, fold_items, summarize_orders
 from quayside.operators.routing import UNABLE
@@ -61,14 +61,17 @@ def route_shipping(spark: SparkSession, data_dir: str, output: str | None = None
 def filter_allowed_skus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check every item against the allow-list of its order's partner, and write those that fail to ``removed_items``."""
     data = Dataset(spark, data_dir)
-    lines = data.foldable_lines()
-    items = fold_items(lines, BY_NUMBER).join(first_lines(lines, BY_NUMBER, ["partner_id"]), NUMBER)
-    items = materialize(mark_allowed(items, data.config.allow_list))
-    data.save(output, removed_items=items.where("NOT is_allowed").drop("is_allowed").withColumn("reason", F.lit(NOT_ALLOWED)))
-    emptied = items.groupBy(NUMBER).agg(F.bool_or("is_allowed").alias("order_kept")).where("NOT order_kept")
-    return items.join(emptied, NUMBER, "left").selectExpr(
-        NUMBER, "sku", "quantity", "partner_id", "is_allowed", "coalesce(order_kept, true) AS order_kept"
-    )
+    items = check_items(data.foldable_lines(), BY_NUMBER, data.config.allow_list)
+    removed = items.where("NOT is_allowed").drop("is_allowed")
+    data.save(output, removed_items=removed.withColumn("reason", F.lit(NOT_ALLOWED)))
+    return items
+
+
+def allow_list_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the SKUs that are removed only because the allow-list spells them slightly differently."""
+    data = Dataset(spark, data_dir)
+    items = check_items(data.foldable_lines(), BY_NUMBER, data.config.allow_list)
+    return reports.allow_list_near_misses(items, data.config)
 
 
 def quarantine_failed_orders(

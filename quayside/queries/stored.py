@@ -113,6 +113,12 @@ def ledger_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.reconcile_ledger(data["purchase_orders"], data["file_ledger"], data["file_items"])
 
 
+def trace_orders_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the recorded file that each stored order came from, to answer a partner who disputes it."""
+    data = Dataset(spark, data_dir)
+    return audits.source_files(data["purchase_orders"], data["file_ledger"], data["file_items"], data.config)
+
+
 def stored_order_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored orders and items for broken links and values that cannot be shipped."""
     data = Dataset(spark, data_dir)

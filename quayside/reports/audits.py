@@ -10,6 +10,7 @@ from quayside.operators.admission import EMPTIED, QUARANTINED, STORED
 from quayside.operators.orders import with_item_totals
 from quayside.operators.routing import UNABLE
 from quayside.plans.import_run import ImportRun
+from quayside.scaling.ordered import fold_preceding, highest
 from quayside.schemas import NUMBER
 from quayside.sinks.store import Store
 
@@ -73,6 +74,32 @@ def reconcile_ledger(orders: DataFrame, ledger: DataFrame, file_items: DataFrame
     return numbers.where("status IS NOT NULL")
 
 
+def source_files(orders: DataFrame, ledger: DataFrame, file_items: DataFrame, config: Config) -> DataFrame:
+    """For each stored order, the latest file that had delivered its number by the time it was added, if any.
+
+    The file must come from the order's account, or from the partner whose international account that is.
+    """
+    deliveries = (
+        file_items.selectExpr("purchase_order_file_id AS id", NUMBER)
+        .distinct()
+        .join(ledger, "id")
+        .join(config.accounts, "partner_id", "left")
+        .withColumn("partner_id", F.explode(F.array_compact(F.array("partner_id", "international_id"))))
+        .selectExpr("partner_id", NUMBER, "loaded_at AS moment", "struct(loaded_at, id, file_name) AS file")
+    )
+    added = orders.selectExpr("partner_id", NUMBER, "date_added AS moment", "id")
+    # A delivery has no order id and nulls sort first, so it precedes an order that was added at the same moment.
+    timeline = fold_preceding(
+        deliveries.unionByName(added, allowMissingColumns=True),
+        ["partner_id", NUMBER],
+        ["moment", "id"],
+        source=highest(F.col("file")),
+    )
+    return timeline.where("id IS NOT NULL").selectExpr(
+        "id", "partner_id", NUMBER, "source.id AS file_id", "source.file_name", "source.loaded_at"
+    )
+
+
 def integrity_problems(orders: DataFrame, items: DataFrame, config: Config) -> DataFrame:
     """One row per order id and problem: a broken link, or a value that cannot be shipped."""
     links = (

@@ -7,6 +7,7 @@ largest. So pairs are found without those, and only then looked up in the basket
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 from quayside.scaling.tiles import tiled_join
 
@@ -20,8 +21,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int = 3, small_basket: int = S
     entries = materialize(entries)
     support = materialize(entries.groupBy("sku").count().where(F.col("count") >= min_baskets))
     frequent = entries.join(support, "sku", "left_semi")
-    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(frequent.join(sizes, "basket"))
+    sized = materialize(with_group_facts(frequent, ["basket"], having="n_rows > 1").withColumnRenamed("n_rows", "size"))
 
     large = sized.where(F.col("size") > small_basket)
     pairs = _pair_counts(sized) if large.isEmpty() else _pair_counts_around(sized, large, min_baskets)

@@ -7,6 +7,7 @@ from quayside.functions.items import base_sku
 from quayside.functions.times import week_start
 from quayside.operators.orders import with_item_totals
 from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import spread
 
 
 def sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def weekly_demand(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Units, orders and partners per base article and week, with the units of the last four weeks."""
-    sold = sales(orders, items.withColumn("sku", base_sku("sku")))
+    sold = sales(orders, spread(items).withColumn("sku", base_sku("sku")))
     weeks = sold.groupBy(F.col("sku").alias("base_sku"), week_start(F.col("date_added")).alias("week_start")).agg(
         F.sum("units").alias("units"), F.count("*").alias("n_orders"), F.count_distinct("partner_id").alias("n_partners")
     )

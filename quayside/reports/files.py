@@ -7,9 +7,20 @@ from quayside.config import Config
 from quayside.operators.headers import normalize_header, standardize_columns
 from quayside.operators.lines import accepted, screen_lines
 from quayside.operators.validation import DUPLICATE, OFF_TEMPLATE, first_empty_column
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import broadcast_if_small, matching_rows
 from quayside.schemas import NUMBER
+from quayside.sources.landing import CSV_SUFFIX
+
+
+def file_shapes(blocks: DataFrame) -> DataFrame:
+    """For each CSV file: its encoding, whether it is readable, and if so its numbers of columns and data records."""
+    files = blocks.where(F.col("file_path").endswith(CSV_SUFFIX)).groupBy("file_path", "encoding", "is_readable")
+    return files.agg(
+        F.expr("max(size(header)) FILTER (WHERE is_readable) AS n_columns"),
+        F.expr("sum(size(rows)) FILTER (WHERE is_readable) AS n_records"),
+    )
 
 
 def verdict_summary(files: DataFrame) -> DataFrame:
@@ -71,11 +82,9 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
         "file_path", "landed_at", "bigint(length(file_bytes)) AS n_bytes", "unhex(sha2(file_bytes, 256)) AS digest"
     )
     digests = materialize(digests.where("n_bytes > 0"))
-    groups = digests.groupBy("digest").agg(
-        F.expr("min_by(file_path, (landed_at, file_path)) AS original_path"), F.count("*").alias("n_copies")
-    )
-    copies = digests.join(groups.where("n_copies > 1"), "digest").where("file_path != original_path")
-    return copies.select("file_path", "original_path", "n_copies", "n_bytes")
+    original = "min_by(file_path, (landed_at, file_path)) AS original_path"
+    copies = with_group_facts(digests, ["digest"], original, having="n_rows > 1").where("file_path != original_path")
+    return copies.selectExpr("file_path", "original_path", "n_rows AS n_copies", "n_bytes")
 
 
 def reused_names_with_new_numbers(lines: DataFrame, files: DataFrame, file_items: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Config
+from quayside.functions.items import base_sku
+from quayside.functions.text import without_spaces
 from quayside.operators.geography import resolve_places
 from quayside.operators.lines import cleanse_items, cleanse_recipients
 from quayside.operators.orders import BY_NUMBER, first_lines
 from quayside.operators.routing import SHIP, route_orders
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import matching_rows
 from quayside.schemas import NUMBER
@@ -41,12 +44,9 @@ def number_collisions(lines: DataFrame) -> DataFrame:
     shares = lines.groupBy(NUMBER, "partner_id").agg(
         F.count_distinct("line_id").alias("n_lines"), F.min("line_order").alias("line_order")
     )
-    shares = materialize(shares)
-    numbers = shares.groupBy(NUMBER).agg(
-        F.count("*").alias("n_partners"), F.min_by("partner_id", "line_order").alias("owner_id")
-    )
-    return shares.join(numbers.where("n_partners > 1"), NUMBER).selectExpr(
-        NUMBER, "partner_id", "n_lines", "n_partners", "partner_id = owner_id AS owns_order"
+    owner = "min_by(partner_id, line_order) AS owner_id"
+    return with_group_facts(materialize(shares), BY_NUMBER, owner, having="n_rows > 1").selectExpr(
+        NUMBER, "partner_id", "n_lines", "n_rows AS n_partners", "partner_id = owner_id AS owns_order"
     )
 
 
@@ -55,11 +55,13 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
     recipients = cleanse_recipients(lines, F.col("run_time")).select(
         NUMBER, "line_id", "line_order", F.struct(*_RECIPIENT.values()).alias("own")
     )
-    recipients = materialize(recipients)
-    orders = first_lines(recipients, BY_NUMBER, ("line_id", "own")).toDF(NUMBER, "first_line_id", "first")
-    differences = ", ".join(f"IF(own.{column} <=> first.{column}, NULL, '{part}')" for part, column in _RECIPIENT.items())
-    compared = recipients.join(orders, NUMBER).selectExpr(
-        "line_id", NUMBER, "first_line_id", f"concat_ws(',', {differences}) AS differing_columns"
+    first = "min(struct(line_order, line_id, own)) AS first"
+    differences = (f"IF(own.{column} <=> first.own.{column}, NULL, '{part}')" for part, column in _RECIPIENT.items())
+    compared = with_group_facts(materialize(recipients), BY_NUMBER, first, having="min(own) != max(own)").selectExpr(
+        "line_id",
+        NUMBER,
+        "first.line_id AS first_line_id",
+        f"concat_ws(',', {', '.join(differences)}) AS differing_columns",
     )
     return compared.where("differing_columns != ''").distinct()
 
@@ -108,3 +110,18 @@ def escaped_exclusions(lines: DataFrame, config: Config) -> DataFrame:
         .where(f"route != '{SHIP}'")
         .selectExpr(NUMBER, "partner_id", "shipped_state", "state_code AS actual_state", "route AS proper_route")
     )
+
+
+def allow_list_near_misses(checked_items: DataFrame, config: Config) -> DataFrame:
+    """The removed SKUs that match an entry of their partner's list but for case, spaces or a channel marker."""
+    article = base_sku(F.upper(without_spaces("sku"))).alias("article")
+    listed = config.derive(
+        lambda entries: entries.groupBy("partner_id", article).agg(F.min("sku").alias("listed_sku")), "allowed_skus"
+    )
+    removed = (
+        checked_items.where("NOT is_allowed")
+        .groupBy("partner_id", "sku")
+        .agg(F.count("*").alias("n_orders"), F.expr("count_if(NOT order_kept) AS n_emptied_orders"))
+    )
+    matched = removed.select("*", article).join(listed, ["partner_id", "article"])
+    return matched.select("partner_id", "sku", "listed_sku", "n_orders", "n_emptied_orders")

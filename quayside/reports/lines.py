@@ -7,13 +7,22 @@ from quayside.config import Config
 from quayside.functions.text import spelling
 from quayside.functions.times import parse_order_date, seconds_between
 from quayside.operators.geography import resolve_places
-from quayside.operators.lines import rejected
+from quayside.operators.lines import accepted, rejected
 from quayside.operators.partners import with_partner_name
 from quayside.scaling.ordered import fold_preceding, lowest
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import matching_rows
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 
+_LOSSES = {
+    "zip_invented": "coalesce(zip, '') = ''",
+    "zip_cut": "length(rtrim(zip)) > 5 AND zip NOT RLIKE '^[0-9]{5}[ -]'",
+    "city_letters_dropped": r"city RLIKE r'[\p{L}&&[^A-Za-z]]'",
+    "phone_zeros_dropped": "phone RLIKE '^[^1-9]*0'",
+    "phone_extension_joined": "phone RLIKE '[0-9][^0-9A-Za-z]*[A-Za-z][^0-9]*[0-9]'",
+    "destination_dropped": "country_id IS NULL",
+}
+
 
 def reject_summary(screened: DataFrame, partner_names: DataFrame) -> DataFrame:
     """Each partner's rejected lines, counted by reason and missing columns."""
@@ -91,6 +100,17 @@ def column_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def cleansing_losses(screened: DataFrame) -> DataFrame:
+    """Per partner and kind of loss: the accepted lines from which cleaning removes something that delivery needs."""
+    found = F.array(*(F.when(F.expr(test), loss) for loss, test in _LOSSES.items()))
+    losses = accepted(screened).select("partner_id", "line_id", F.explode(found).alias("loss"))
+    return (
+        losses.where("loss IS NOT NULL")
+        .groupBy("partner_id", "loss")
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
+    )
+
+
 def intake_lag(lines: DataFrame) -> DataFrame:
     """Each partner's lines by the days between the customer's order and the line's arrival."""
     lag = F.date_diff(F.col("received_at").cast("date"), parse_order_date(F.col("purchase_order_date")))

@@ -48,6 +48,7 @@ def _version_starts(copies: DataFrame, items: DataFrame) -> DataFrame:
         *_ORDER, *_TIME, "struct(address, city, zip, state_id, country_id, goods) AS content"
     )
     compared = fold_preceding(
-        materialize(contents), _ORDER, _TIME, previous=highest(F.struct(*_TIME, "content")), position=total(F.lit(1))
+        contents, _ORDER, _TIME, previous=highest(F.struct(*_TIME, "content")), n_before=total(F.lit(1))
     )
-    return compared.where("content IS DISTINCT FROM previous.content").select(*_ORDER, *_TIME, "position")
+    starts = compared.where("content IS DISTINCT FROM previous.content")
+    return starts.selectExpr(*_ORDER, *_TIME, "coalesce(n_before, 0) AS position")

@@ -12,29 +12,24 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from quayside.scaling.groups import with_group_facts
 from quayside.scaling.scratch import materialize
 
 EDGES_PER_TASK = 500_000
 
 
-def anchors(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key of the (id, keys) rows: its lowest id as ``anchor``, and whether several ids share it."""
-    return members.groupBy(*keys).agg(F.min("id").alias("anchor"), (F.min("id") < F.max("id")).alias("is_shared"))
-
-
-def shared_key_edges(members: DataFrame, key_anchors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Link each id to the anchors of its keys: one edge per row, where linking all pairs would be quadratic."""
-    linked = members.join(key_anchors.where("is_shared"), list(keys)).where("id != anchor")
-    return linked.selectExpr("anchor AS source", "id AS target").distinct()
+def shared_key_edges(members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Link the ``id`` of each row to the lowest id with the same key: one edge per row instead of all pairs."""
+    linked = with_group_facts(members, key, "min(id) AS source", having="n_rows > 1")
+    return linked.where("id != source").selectExpr("source", "id AS target").distinct()
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each node of the (source, target) edges: its ``id`` and, as ``component``, the lowest id it can reach."""
+    """For each node (``id``) of the (source, target) edges: the lowest id in its ``component``, and ``n_nodes``."""
     roots = _roots(materialize(edges), edges_per_task, depth=0)
-    lowest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(lowest, "root").selectExpr("node AS id", "component")
+    components = with_group_facts(roots, ["root"], "min(node) AS component")
+    return components.selectExpr("node AS id", "component", "n_rows AS n_nodes")
 
 
 def _roots(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:

@@ -6,7 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.scaling.groups import has_hot_group
 from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import task_count
+
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -29,18 +33,23 @@ def lowest(value: Column) -> Fold:
 
 
 def total(value: Column) -> Fold:
-    """The sum; 0 over no rows."""
-    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+    """The sum of the non-null values."""
+    return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def fold_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
-    """Add, for each fold, its aggregate over the earlier rows of the same group.
+    """Add, for each fold, its aggregate over the earlier rows of the same group; null where there are none.
 
-    The result is that of a window from the start of the group to the previous row. But the rows are first cut
-    into slices of equal size along (keys, order), so a hot group spans many tasks. Each slice runs its own
+    That is a window from the start of the group to the previous row. If a group is hot, the rows are first cut
+    into slices of equal size along (keys, order), so that it spans many tasks. Each slice then runs its own
     window, and the groups at its two ends hand their subtotals on to the later slices.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    rows = materialize(rows)
+    if not has_hot_group(rows, keys):
+        return _fold_within(rows, Window.partitionBy(*keys).orderBy(*order), folds)
+
+    ranges = rows.repartitionByRange(_SLICES_PER_TASK * task_count(rows.sparkSession), *keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     group = F.struct(*keys)
 
     ends = sliced.groupBy("_slice").agg(F.array(F.min(group), F.max(group)).alias("_ends"))
@@ -55,9 +64,8 @@ def fold_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     carried = F.struct(*(fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, fold in folds.items()))
     handed_on = subtotals.select("_slice", "_group", carried.alias("_carried"))
 
-    earlier_rows = _before(Window.partitionBy("_slice", *keys).orderBy(*order))
     return (
-        sliced.withColumns({name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()})
+        _fold_within(sliced, Window.partitionBy("_slice", *keys).orderBy(*order), folds)
         .withColumn("_group", group)
         .join(F.broadcast(handed_on), ["_slice", "_group"], "left")
         .withColumns({name: fold.merge(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()})
@@ -65,5 +73,9 @@ def fold_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     )
 
 
+def _fold_within(rows: DataFrame, window: WindowSpec, folds: dict[str, Fold]) -> DataFrame:
+    return rows.withColumns({name: fold.aggregate(fold.value).over(_before(window)) for name, fold in folds.items()})
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,15 @@ class Folder:
         self._root = self._file_system.makeQualified(given)
         self.path: str = self._root.toString()
 
+    @classmethod
+    def new(cls, spark: SparkSession, path: str) -> "Folder":
+        """Create a folder that must not exist yet."""
+        folder = cls(spark, path)
+        if folder._file_system.exists(folder._root):
+            raise FileExistsError(path)
+        folder._file_system.mkdirs(folder._root)
+        return folder
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a relative glob pattern."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)

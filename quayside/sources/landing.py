@@ -20,23 +20,24 @@ from quayside.sources.folders import Folder
 
 ORDERS_SUBFOLDER = "orders"
 CSV_SUFFIX = ".csv"
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
+# Up to this many pieces, one task reads a file faster than several could share it.
+WHOLE_FILE_PIECES = 8
 
 
 def uploads_from_table(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Uploads from (file_path, landed_at, file_bytes) rows."""
-    is_split = F.length("file_bytes") > piece_bytes
-    runs_of_lines = F.regexp_extract_all(
-        F.decode("file_bytes", LATIN_1), F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*+\n?"), 0
-    )
-    pieces = F.transform(runs_of_lines, lambda text: F.encode(text, LATIN_1))
-    return files.select(
-        "file_path",
-        "landed_at",
-        F.length("file_bytes").cast("bigint").alias("n_bytes"),
-        is_split.alias("is_split"),
-        F.posexplode(F.when(is_split, pieces).otherwise(F.array("file_bytes"))).alias("piece_no", "content"),
-    )
+
+    def line_start(offset: str) -> str:
+        """The offset of the first line that begins at or after another. Usually a short look ahead finds it."""
+        looks = (f"substr(file_bytes, {offset}, {1 << 16})", f"substr(file_bytes, {offset})")
+        found = ", ".join(rf"nullif(instr(decode({look}, '{LATIN_1}'), '\n'), 0)" for look in looks)
+        return f"IF({offset} = 0, 0, coalesce({offset} - 1 + coalesce({found}), n_bytes))"
+
+    pieces = _with_piece_numbers(files.withColumn("n_bytes", F.length("file_bytes").cast("bigint")), piece_bytes)
+    start, end = line_start(f"piece_no * {piece_bytes}"), line_start(f"(piece_no + 1) * {piece_bytes}")
+    content = f"IF(is_split, substr(file_bytes, {start} + 1, {end} - {start}), file_bytes) AS content"
+    return pieces.selectExpr("file_path", "landed_at", "n_bytes", "is_split", "piece_no", content)
 
 
 def list_landing_folder(folders: DataFrame, root: str) -> DataFrame:
@@ -96,16 +97,12 @@ def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_
                 wanted = few.select(["file_path", "is_split", "piece_no"]).to_pylist()
                 yield few.append_column("content", pa.array([read_piece(**piece) for piece in wanted], pa.binary()))
 
-    pieces = (
-        listing.select("file_path", "landed_at", "n_bytes")
-        .withColumn("is_split", F.col("file_path").endswith(CSV_SUFFIX) & (F.col("n_bytes") > piece_bytes))
-        .selectExpr("*", f"explode(sequence(0, IF(is_split, int((n_bytes - 1) DIV {piece_bytes}), 0))) AS piece_no")
-        .repartition(task_count(spark), "file_path", "piece_no")
-    )
+    pieces = _with_piece_numbers(listing.select("file_path", "landed_at", "n_bytes"), piece_bytes)
+    pieces = pieces.repartition(task_count(spark), "file_path", "piece_no")
     uploads = pieces.mapInArrow(read_pieces, f"{pieces.schema.toNullable().toDDL()}, content binary")
     packed = scratch_folder(spark, "uploads")
     # Row groups are kept small, because readers load thousands of rows of one group at a time.
-    row_groups = {"parquet.block.size": 8 * PIECE_BYTES, "parquet.page.size.row.check.min": 4}
+    row_groups = {"parquet.block.size": 32 * PIECE_BYTES, "parquet.page.size.row.check.min": 4}
     uploads.write.options(**row_groups).parquet(packed)
     return spark.read.schema(uploads.schema).parquet(packed)
 
@@ -115,9 +112,7 @@ def unpack_to_folder(files: DataFrame, root: str) -> None:
 
     Paths of any other shape are never imported and might point outside ``root``, so they stay packed.
     """
-    file_system, base = Folder(files.sparkSession, root).for_tasks()
-    if file_system.get_file_info(base).type != arrow_fs.FileType.NotFound:
-        raise FileExistsError(root)
+    file_system, base = Folder.new(files.sparkSession, root).for_tasks()
 
     def write_files(batches):
         made = set()
@@ -135,6 +130,12 @@ def unpack_to_folder(files: DataFrame, root: str) -> None:
     spread(placeable, "file_path").mapInArrow(write_files, "file_path string").write.save(format="noop", mode="append")
 
 
+def _with_piece_numbers(files: DataFrame, piece_bytes: int) -> DataFrame:
+    is_split = f"endswith(file_path, '{CSV_SUFFIX}') AND n_bytes > {WHOLE_FILE_PIECES * piece_bytes} AS is_split"
+    piece_no = f"explode(sequence(0, IF(is_split, int((n_bytes - 1) DIV {piece_bytes}), 0))) AS piece_no"
+    return files.selectExpr("*", is_split).selectExpr("*", piece_no)
+
+
 def _relative_path(depth: int) -> str:
     """A pattern for paths of so many names, none of them '.' or '..'."""
     return r"\A" + "/".join([r"(?!\.\.?(?:/|\z))[^/\x00]+"] * depth) + r"\z"

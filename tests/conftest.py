@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from quayside.scaling import groups, sizing, tiles
 from quayside.session import build_session
 from tests.odd_tables import odd_tables, write_tables
 
@@ -58,3 +59,13 @@ def odd_dir(tmp_path_factory):
 def data_dir(request):
     """Each folder of tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch, configure, many_partitions):
+    """Make small tables take the paths meant for huge ones: no size check passes and small groups count as hot."""
+    monkeypatch.setattr(sizing, "LOOKUP_SOURCE_BYTES", -1)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 5)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 3)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -33,5 +33,14 @@ def load_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def components_of(groups):
+    """For each member of the groups, the lowest member that overlapping groups connect it to."""
+    reachable = {}
+    for group in groups:
+        merged = set(group).union(*(reachable.get(member, ()) for member in group))
+        reachable.update(dict.fromkeys(merged, merged))
+    return {member: min(others) for member, others in reachable.items()}
+
+
 def _comparable(row):
     return tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row)

@@ -12,7 +12,7 @@ from quayside.operators.validation import DUPLICATE, OFF_TEMPLATE
 from quayside.queries import files, imports, learning, streams
 from quayside.queries.dataset import RUN_TIME
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
-from tests.plain_model import Model, csv_cells
+from tests.plain_model import Model, csv_cells, read_csv
 from tests.support import assert_same_rows, load_table, rows_of
 
 
@@ -53,6 +53,15 @@ def test_cells(check, data_dir):
     check(files.scan_csv_strings, csv_cells((row["file_path"], row["file_bytes"]) for row in landed))
 
 
+def test_encodings(check, data_dir):
+    def shape(path, content):
+        encoding, header, rows = read_csv(path, content)
+        return path, encoding, bool(header), header and len(header), header and len(rows)
+
+    landed = [row for row in load_table(data_dir, "landing_files") if row["file_path"].endswith(".csv")]
+    check(files.scan_csv_encoding_fallback, [shape(row["file_path"], row["file_bytes"]) for row in landed])
+
+
 def test_canonical_lines(check, model):
     columns = itemgetter("file_path", "row_no", "partner_id", *CANONICAL_COLUMNS)
     check(files.standardize_columns, [columns(line) for file in model.files for line in file.lines])
@@ -81,6 +90,7 @@ def test_dispositions(check, model):
         return file.path, f"{'error_logs' if reason else 'order_logs'}/{file.sender['folder']}/{file.name}", reason
 
     check(files.file_disposition, map(disposition, model.files))
+    check(files.archive_landed_files, [(*disposition(file)[:2], file.n_bytes) for file in model.files])
 
 
 def test_verdict_summary(check, model):
