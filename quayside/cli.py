@@ -1,4 +1,4 @@
-"""The command line: run an import, or one of the ready-made queries."""
+"""The command line: run an import, once or continuously, or one of the ready-made queries."""
 
 import argparse
 import inspect
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from quayside.config import Config
 from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER
 from quayside.plans.import_run import ImportOptions, import_waiting_files
@@ -14,7 +16,10 @@ from quayside.queries.catalogue import all_queries
 from quayside.reports.audits import stored_by_partner
 from quayside.session import build_session
 from quayside.sinks.database import Connection, DatabaseStore
+from quayside.sinks.file_archive import archive_files
 from quayside.sinks.parquet_store import ParquetStore
+from quayside.sources.landing import stream_landing_folder
+from quayside.streaming.files import import_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,23 +28,30 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _import(arguments: argparse.Namespace) -> None:
+    if arguments.output and not arguments.config:
+        raise SystemExit("--output needs --config.")
     spark = build_session()
-    if arguments.database:
-        store = DatabaseStore(spark, Connection(**json.loads(arguments.database.read_text())))
-    elif arguments.config:
+    if arguments.output:
         store = ParquetStore(spark, arguments.output)
     else:
-        raise SystemExit("--output needs --config.")
+        store = DatabaseStore(spark, Connection(**json.loads(arguments.database.read_text())))
     config = Config.from_folder(spark, arguments.config) if arguments.config else store.config()
-    options = ImportOptions(
-        order_key=BY_PARTNER_AND_NUMBER if arguments.per_partner else BY_NUMBER,
-        multiword_places=arguments.multiword_places,
-        fold_sku_aliases=arguments.fold_sku_aliases,
-        skip_known_numbers=arguments.skip_known_numbers,
-    )
     batch_id = arguments.batch_id or f"{arguments.run_time:%Y%m%dT%H%M%S}"
-    import_waiting_files(arguments.landing, config, store, arguments.run_time, batch_id, options)
-    stored_by_partner(store, [batch_id]).drop("partner_id").groupBy().sum().fillna(0).show()
+
+    import_waiting_files(arguments.landing, config, store, arguments.run_time, batch_id, _options(arguments))
+    if arguments.archive:
+        archive_files(store.read("dispositions", [batch_id]), arguments.landing, f"{arguments.archive}/{batch_id}")
+    counts = stored_by_partner(store, [batch_id]).drop("partner_id")
+    counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns)).show()
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    files = stream_landing_folder(spark, arguments.landing)
+    config = Config.from_folder(spark, arguments.config, reuse=True)
+    writer = import_files(files, config, ParquetStore(spark, arguments.output), _options(arguments))
+    trigger = {"availableNow": True} if arguments.once else {"processingTime": f"{arguments.every} seconds"}
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -55,23 +67,42 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:<31}{inspect.getdoc(query).splitlines()[0].replace('`', '')}")
 
 
+def _options(arguments: argparse.Namespace) -> ImportOptions:
+    return ImportOptions(
+        order_key=BY_PARTNER_AND_NUMBER if arguments.per_partner else BY_NUMBER,
+        multiword_places=arguments.multiword_places,
+        fold_sku_aliases=arguments.fold_sku_aliases,
+        skip_known_numbers=arguments.skip_known_numbers,
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("landing", help="the folder that holds <partner folder>/orders/<file>")
+    shared.add_argument("--per-partner", action="store_true", help="keep equal numbers of two partners apart")
+    shared.add_argument("--multiword-places", action="store_true", help="recognise place names of several words")
+    shared.add_argument("--fold-sku-aliases", action="store_true", help="store base articles for channel aliases")
+    shared.add_argument("--skip-known-numbers", action="store_true", help="hold back orders that are stored already")
+
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("import", help="import the new files of a landing folder")
+    run = commands.add_parser("import", parents=[shared], help="import the new files of a landing folder as one run")
     run.set_defaults(run=_import)
-    run.add_argument("landing", help="the folder that holds <partner folder>/orders/<file>")
     target = run.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="the folder of the Parquet store")
     target.add_argument("--database", type=Path, help="a JSON file with a JDBC url and its properties")
     run.add_argument("--config", help="the folder of the configuration tables; by default the database holds them")
+    run.add_argument("--archive", help="copy the run's files to <this folder>/<batch id>/order_logs and error_logs")
     run.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="by default, now")
     run.add_argument("--batch-id", help="the name of the run; by default its time")
-    run.add_argument("--per-partner", action="store_true", help="keep equal numbers of two partners apart")
-    run.add_argument("--multiword-places", action="store_true", help="recognise place names of several words")
-    run.add_argument("--fold-sku-aliases", action="store_true", help="store base articles for channel aliases")
-    run.add_argument("--skip-known-numbers", action="store_true", help="hold back orders that are stored already")
+
+    watch = commands.add_parser("watch", parents=[shared], help="import each file of a landing folder as it arrives")
+    watch.set_defaults(run=_watch)
+    watch.add_argument("--output", required=True, help="the folder of the Parquet store")
+    watch.add_argument("--config", required=True, help="the folder of the configuration tables")
+    watch.add_argument("--every", type=int, default=60, metavar="SECONDS", help="how often to look for new files")
+    watch.add_argument("--once", action="store_true", help="stop when the files that are there have been imported")
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
     query.set_defaults(run=_query)

@@ -24,7 +24,7 @@ def consists_of(text: Column | str, characters: str) -> Column:
 def keep_only(text: Column | str, characters: str) -> Column:
     """The text without any other characters. Most text is clean already, which is much cheaper to test."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(consists_of(text, characters), text).otherwise(F.regexp_replace(text, f"[^{characters}]", ""))
+    return F.when(consists_of(text, characters), text).otherwise(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def ascii_letters(text: Column | str) -> Column:
@@ -43,7 +43,9 @@ def title_case(text: Column | str) -> Column:
     # initcap starts no word after an apostrophe or a digit, so it is lent a space after each such character.
     spaced = F.regexp_replace(text, _UNCASED, "$0 ")
     capitalised = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
-    return F.when(text.rlike(r"\A(?>[A-Z][a-z]*)?\z"), text).otherwise(capitalised)
+    # Most names are one ASCII word, which needs none of that.
+    one_word = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    return F.when(consists_of(text, "A-Za-z"), one_word).otherwise(capitalised)
 
 
 def clean_city(city: Column | str, keep_spaces: bool = True) -> Column:

@@ -14,6 +14,7 @@ from quayside.sources.csv_files import explode_records
 OTHER = "other"
 LABELS = (*CANONICAL_COLUMNS, OTHER)
 N_TRAITS = 1 << 18
+_TRAITS = ("text", "shape", "shape, length(text)", "right(text, 3)", "left(text, 2)")
 _SMOOTHING = 0.05
 _EXAMPLE = ("file_path", "position")
 
@@ -41,8 +42,8 @@ def labelled_values(blocks: DataFrame) -> DataFrame:
 
 def train(values: DataFrame) -> DataFrame:
     """For each ``trait`` of the (value, actual) rows, its log-likelihood under each label, in a column per label."""
-    counts = _traits(values).groupBy("trait", "actual").count().groupBy("trait").pivot("actual", list(LABELS)).sum("count")
-    counts = materialize(counts.fillna(0))
+    seen = _traits(values).groupBy("trait", "actual").count()
+    counts = materialize(seen.groupBy("trait").pivot("actual", list(LABELS)).sum("count").fillna(0))
     smoothed = {label: f"({label} + {_SMOOTHING}D)" for label in LABELS}
     totals = counts.selectExpr(f"struct({', '.join(f'sum{count} AS {label}' for label, count in smoothed.items())})")
     return counts.withColumn("totals", totals.scalar()).selectExpr(
@@ -63,5 +64,5 @@ def _traits(values: DataFrame) -> DataFrame:
     text = F.lower("value")
     shape = F.translate(F.regexp_replace("value", r"\p{L}+", "a"), "012345678", "9" * 9)
     described = values.withColumns({"text": text, "shape": shape})
-    traits = ("hash(1, text)", "hash(2, shape)", "hash(3, shape, length(text))", "hash(4, right(text, 3))", "hash(5, left(text, 2))")
-    return described.selectExpr("*", f"explode(array({', '.join(f'pmod({trait}, {N_TRAITS})' for trait in traits)})) AS trait")
+    hashed = (f"pmod(hash({kind}, {trait}), {N_TRAITS})" for kind, trait in enumerate(_TRAITS, start=1))
+    return described.selectExpr("*", f"explode(array({', '.join(hashed)})) AS trait")

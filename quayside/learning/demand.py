@@ -41,7 +41,9 @@ def forecast(weeks: DataFrame) -> DataFrame:
             "*", "rate * least(greatest(2 * chance - 0.8, 0), 1) AS median", "(rate - median) * sqrt(chance) AS reserve"
         )
     )
-    totals = skus.selectExpr("struct(sum(recent) AS level, sum(rate) AS rate, sum(median) AS median, sum(reserve) AS reserve)")
+    totals = skus.selectExpr(
+        "struct(sum(recent) AS level, sum(rate) AS rate, sum(median) AS median, sum(reserve) AS reserve)"
+    )
     top_up = f"greatest({MIN_COVERAGE} * all.rate - all.median, 0) * coalesce(try_divide(reserve, all.reserve), 0)"
     return skus.withColumn("all", totals.scalar()).selectExpr(
         "sku", f"bround(coalesce(try_divide(all.level * (median + {top_up}), all.rate), 0), 6) AS forecast_units"

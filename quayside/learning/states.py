@@ -1,9 +1,11 @@
 """Inferring an order's state from its zip, city and country, by backing off from specific clues to general ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import spelling
+from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
 
 # From most to least specific. A clue is absent if one of its parts is null.
 _CLUES = (
@@ -24,7 +26,8 @@ def train(orders: DataFrame) -> DataFrame:
 
     A clue that is narrower than the zip rests on fewer orders, so it counts only with a repeated, clear majority.
     """
-    votes = _clues(orders.where("state_id IS NOT NULL")).groupBy("level", "clue", "state_id").count()
+    places = orders.where("state_id IS NOT NULL").groupBy(_place(), "state_id").count()
+    votes = _clues(places).groupBy("level", "clue", "state_id").agg(F.sum("count").alias("count"))
     winners = votes.groupBy("level", "clue").agg(
         F.expr("min_by(state_id, (-count, state_id)) AS predicted_state_id"),
         F.expr("max(count) >= 2 AND 3 * max(count) > 2 * sum(count) AS is_clear"),
@@ -34,13 +37,21 @@ def train(orders: DataFrame) -> DataFrame:
 
 def predict(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Each order's id, its stored ``state_id`` and the state that its most specific known clue points to."""
-    hints = _clues(orders).join(model, ["level", "clue"], "left")
-    best = "min_by(predicted_state_id, level) FILTER (WHERE predicted_state_id IS NOT NULL) AS predicted_state_id"
-    return hints.groupBy("id", "state_id").agg(F.expr(best))
+    placed = orders.select("id", "state_id", _place())
+    hints = _clues(placed.select("place").distinct()).join(model, ["level", "clue"])
+    guesses = hints.groupBy("place").agg(F.expr("min_by(predicted_state_id, level) AS predicted_state_id"))
+    return placed.join(broadcast_if_small(materialize(guesses)), "place", "left").drop("place")
 
 
-def _clues(orders: DataFrame) -> DataFrame:
-    digests = (f"IF({' OR '.join(f'{p} IS NULL' for p in parts)}, NULL, xxhash64({', '.join(parts)}))" for parts in _CLUES)
-    located = orders.withColumn("town", F.nullif(spelling("city"), F.lit("")))
-    clues = located.selectExpr("id", "state_id", f"posexplode(array({', '.join(digests)})) AS (level, clue)")
+def _place() -> Column:
+    """All that the model looks at. Orders are reduced to their places first, which are far fewer."""
+    return F.struct("zip", "city", "country_id").alias("place")
+
+
+def _clues(places: DataFrame) -> DataFrame:
+    def digest(parts: tuple[str, ...]) -> str:
+        return f"IF({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64({', '.join(parts)}))"
+
+    spelled = places.select("*", "place.*").withColumn("town", F.nullif(spelling("city"), F.lit("")))
+    clues = spelled.selectExpr("*", f"posexplode(array({', '.join(map(digest, _CLUES))})) AS (level, clue)")
     return clues.where("clue IS NOT NULL")

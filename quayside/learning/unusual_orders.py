@@ -43,22 +43,22 @@ def learn_habits(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def score_orders(orders: DataFrame, items: DataFrame, habits: DataFrame, max_chance: float = MAX_CHANCE) -> DataFrame:
     """For each incoming order: its least chance per kind, whether it ``is_held``, and for which trait (``reason``)."""
-    fallbacks = broadcast_if_small(habits.where("trait IS NULL").selectExpr("profile", "kind", "chance AS unseen_chance"))
+    habits = broadcast_if_small(habits)
+    unseen = habits.where("trait IS NULL").selectExpr("profile", "kind", "chance AS unseen_chance")
     traits = (
         _traits(orders, items)
         .withColumn("profile", F.col("partner_id").cast("string"))
-        .join(fallbacks.withColumnRenamed("unseen_chance", "own"), ["profile", "kind"], "left")
+        .join(unseen.withColumnRenamed("unseen_chance", "own"), ["profile", "kind"], "left")
         .withColumn("profile", F.expr(f"nvl2(own, profile, '{_EVERYONE}')"))
-        .join(fallbacks, ["profile", "kind"], "left")
+        .join(unseen, ["profile", "kind"], "left")
         .join(habits, ["profile", "kind", "trait"], "left")
         .withColumn("chance", F.expr("coalesce(chance, unseen_chance, 1D)"))
     )
-    is_held = F.min("chance") <= max_chance
-    rarest = F.min(F.struct("chance", F.format_string("Unusual %s: %s", "kind", "trait").alias("reason")))["reason"]
+    rarest = F.min(F.when(F.col("chance") <= max_chance, F.struct("chance", "kind", "trait")))
     scores = traits.groupBy("id", NUMBER, "partner_id").agg(
         *(F.expr(f"min(chance) FILTER (WHERE kind = '{kind}') AS {kind}_chance") for kind in KINDS),
-        is_held.alias("is_held"),
-        F.when(is_held, rarest).alias("reason"),
+        rarest.isNotNull().alias("is_held"),
+        F.concat(F.lit("Unusual "), rarest["kind"], F.lit(": "), rarest["trait"]).alias("reason"),
     )
     return scores.drop("id")
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.scaling.groups import with_group_facts
+from quayside.scaling.joins import tiled_join
 from quayside.scaling.scratch import materialize
-from quayside.scaling.tiles import tiled_join
 
 SMALL_SIDE = 32
 

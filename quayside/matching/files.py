@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quayside.functions.sets import set_fingerprint
 from quayside.scaling.components import connected_components, shared_key_edges
 from quayside.scaling.groups import with_group_facts
+from quayside.scaling.joins import tiled_join
 from quayside.scaling.scratch import materialize
-from quayside.scaling.tiles import tiled_join
 from quayside.schemas import NUMBER
 
 
@@ -45,7 +45,9 @@ def near_copies(file_items: DataFrame, min_similarity: Fraction = Fraction(4, 5)
     left = sized.join(files.selectExpr("class AS a", "id AS file_a"), "a")
     right = files.selectExpr("class AS b", "n_copies", "id AS file_b")
     pairs = tiled_join(left, right, key="b", size="n_copies", member="file_b").where("a != b OR file_a < file_b")
-    return pairs.selectExpr("least(file_a, file_b) AS left_id", "greatest(file_a, file_b) AS right_id", "n_shared", "similarity")
+    return pairs.selectExpr(
+        "least(file_a, file_b) AS left_id", "greatest(file_a, file_b) AS right_id", "n_shared", "similarity"
+    )
 
 
 def _numbers_by_file(file_items: DataFrame) -> DataFrame:

@@ -41,4 +41,5 @@ def _word(n_words: int) -> Column:
 
 def _bits() -> Column:
     # A position takes six bits, so one hash supplies them all.
-    return F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(1, {NUMBER}) >> {6 * i} & 63))" for i in range(BITS_PER_NUMBER)))
+    positions = (f"int(xxhash64(1, {NUMBER}) >> {6 * index} & 63)" for index in range(BITS_PER_NUMBER))
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))

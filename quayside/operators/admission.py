@@ -12,8 +12,8 @@ from quayside.operators.geography import with_state_id
 from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items
 from quayside.operators.routing import UNABLE, route_orders
 from quayside.operators.rules import ItemRule, Rule
+from quayside.scaling.joins import mark_matches, reusable_join
 from quayside.scaling.scratch import materialize, materialize_numbered
-from quayside.scaling.sizing import broadcast_if_small, matching_rows
 from quayside.schemas import NUMBER
 
 # What becomes of an order, besides being 'unable' to ship.
@@ -88,34 +88,39 @@ def admit_orders(
     the ordered ``constraints``, 'known' if ``known_orders`` has its number, and 'stored' otherwise.
     """
     headers = with_state_id(fold_headers(lines, key), config.state_ids)
-    routed = route_orders(headers, config.excluded_states, config.accounts)
+    routed = _mark_known(route_orders(headers, config.excluded_states, config.accounts), known_orders)
     orders = materialize_numbered(routed.withColumn("order_breaks", _first_broken_index(constraints, on_items=False)))
-    orders = _mark_known(orders, known_orders)
 
     order_facts = dict.fromkeys([*key, "partner_id", "serial", "route", "order_breaks", "is_known"])
     items = fold_items(lines, key).join(orders.select(*order_facts), list(key))
     items = mark_allowed(items, config.allow_list) if use_allow_list else items.withColumn("is_allowed", F.lit(True))
     items = materialize(items)
 
-    # Only the orders that their items hold back are joined to both tables again; usually they are few.
-    findings = items.groupBy("serial").agg(
-        F.expr("NOT bool_or(is_allowed) AS is_emptied"),
-        F.min(F.when(F.col("is_allowed"), _first_broken_index(constraints, on_items=True))).alias("item_breaks"),
+    findings = materialize(_held_by_their_items(items, constraints))
+    return OrderBook(
+        _with_outcome(orders, findings, constraints), _with_outcome(items, findings, constraints).drop("route")
     )
-    findings = broadcast_if_small(materialize(findings.where("is_emptied OR item_breaks IS NOT NULL")))
-    return OrderBook(_with_outcome(orders, findings, constraints), _with_outcome(items, findings, constraints).drop("route"))
 
 
 def _first_broken_index(constraints: Sequence[Rule], on_items: bool) -> Column:
-    broken = (F.when(rule.is_broken(), i) for i, rule in enumerate(constraints) if isinstance(rule, ItemRule) == on_items)
-    return F.coalesce(*broken, F.lit(None).cast("int"))
+    """The index of the first broken one among the constraints on items, or among those on orders."""
+    applicable = ((index, rule) for index, rule in enumerate(constraints) if isinstance(rule, ItemRule) == on_items)
+    return F.coalesce(*(F.when(rule.is_broken(), index) for index, rule in applicable), F.lit(None).cast("int"))
 
 
 def _mark_known(orders: DataFrame, known_orders: DataFrame | None) -> DataFrame:
     if known_orders is None:
         return orders.withColumn("is_known", F.lit(False))
-    known = matching_rows(known_orders, orders.select(NUMBER)).selectExpr(NUMBER, "true AS is_known").distinct()
-    return orders.join(broadcast_if_small(materialize(known)), NUMBER, "left")
+    return mark_matches(orders, known_orders, NUMBER, "is_known")
+
+
+def _held_by_their_items(items: DataFrame, constraints: Sequence[Rule]) -> DataFrame:
+    """The orders without an allowed item, or with one that breaks a constraint. Usually they are few."""
+    orders = items.groupBy("serial").agg(
+        F.expr("NOT bool_or(is_allowed) AS is_emptied"),
+        F.min(F.when(F.col("is_allowed"), _first_broken_index(constraints, on_items=True))).alias("item_breaks"),
+    )
+    return orders.where("is_emptied OR item_breaks IS NOT NULL")
 
 
 def _with_outcome(rows: DataFrame, findings: DataFrame, constraints: Sequence[Rule]) -> DataFrame:
@@ -130,10 +135,10 @@ def _with_outcome(rows: DataFrame, findings: DataFrame, constraints: Sequence[Ru
         WHEN '{UNABLE}' THEN 'No account ships to this state'
         WHEN '{KNOWN}' THEN 'Order is already stored'
         ELSE broken_constraint END"""
-    reasons = F.array(*(F.lit(rule.reason) for rule in constraints))
+    broken = F.get(F.array(*(F.lit(rule.reason) for rule in constraints)), F.least("order_breaks", "item_breaks"))
     return (
-        rows.join(findings, "serial", "left")
-        .withColumns({"outcome": F.expr(outcome), "broken_constraint": F.get(reasons, F.least("order_breaks", "item_breaks"))})
+        reusable_join(rows, findings, "serial", "left")
+        .withColumns({"outcome": F.expr(outcome), "broken_constraint": broken})
         .withColumn("reason", F.expr(reason))
         .drop("is_emptied", "is_known", "order_breaks", "item_breaks", "broken_constraint")
     )

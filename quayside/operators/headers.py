@@ -19,39 +19,38 @@ def normalize_header(header: Column | str) -> Column:
 
 
 def header_variants(format_details: DataFrame) -> DataFrame:
-    """The spellings (``name``) of each ``canonical`` column in any format; a lower ``rank`` is preferred."""
-    mapped = format_details.where("normalized_name IS NOT NULL")
-    return mapped.groupBy(without_spaces("header_name").alias("name"), F.col("normalized_name").alias("canonical")).agg(
-        F.min("id").alias("rank")
-    )
+    """For each header ``name`` of any format: its ``ranks`` as a spelling of each canonical column.
+
+    A lower rank is preferred, and null means that the name doesn't spell that column.
+    """
+    ranks = ", ".join(f"min(IF(normalized_name = '{column}', id, NULL))" for column in CANONICAL_COLUMNS)
+    return format_details.groupBy(without_spaces("header_name").alias("name")).agg(F.expr(f"array({ranks}) AS ranks"))
 
 
-def column_positions(layouts: DataFrame, key: str, variants: DataFrame) -> DataFrame:
-    """For each ``key`` with its normalised ``header``: the index of each canonical column, or null (``positions``).
+def map_headers(names: DataFrame, key: str, variants: DataFrame) -> DataFrame:
+    """Gather the normalised (``key``, place, name) rows of each header into ``header`` and ``positions``.
 
-    The best-ranked spelling that is present wins, then the canonical name itself; the leftmost if it is repeated.
+    ``positions`` holds the index of each canonical column, or null. The best-ranked spelling that is present wins,
+    then the canonical name itself; the leftmost if it is repeated.
     """
-    canonical = f"array{CANONICAL_COLUMNS}"
-    names = layouts.selectExpr(key, "posexplode(header) AS (index, name)").join(variants, "name", "left")
-    candidates = names.groupBy(key).agg(
-        F.expr("sort_array(collect_list(struct(rank, index, canonical)) FILTER (WHERE rank IS NOT NULL)) AS mapped"),
-        F.expr(f"sort_array(collect_list(struct(index, name)) FILTER (WHERE name IN {CANONICAL_COLUMNS})) AS own"),
-    )
-    choice = """coalesce(
-        get(filter(mapped, cell -> cell.canonical = wanted), 0).index,
-        get(filter(own, cell -> cell.name = wanted), 0).index)"""
-    return candidates.selectExpr(key, f"transform({canonical}, wanted -> {choice}) AS positions")
+    cells = F.expr("sort_array(collect_list(struct(place, name, ranks))) AS cells")
+    positions = f"""transform(array{CANONICAL_COLUMNS}, (canonical, n) -> coalesce(
+        array_min(transform(cells, (cell, index) -> nvl2(cell.ranks[n], struct(cell.ranks[n], index), NULL))).index,
+        nullif(int(array_position(cells.name, canonical)), 0) - 1))"""
+    headers = names.join(variants, "name", "left").groupBy(key).agg(cells)
+    return headers.selectExpr(key, "cells.name AS header", f"{positions} AS positions")
 
 
-def canonical_lines(records: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Add the canonical columns, '' where missing, to records with ``cells`` and ``positions``.
+def canonical_lines(blocks: DataFrame, wanted: Column, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """:func:`explode_records` with the canonical columns, '' where missing, for blocks with ``positions``.
 
     Missing-value markers in ``cells`` become null, and ``is_line`` tells whether any cell holds a value.
     """
-    values = records.withColumn("cells", F.transform("cells", lambda cell: cell_value(cell, markers)))
-    return values.selectExpr(
+    # Lambdas end a compiled stage, so they run once per block and none is left in the steps per line.
+    values = F.transform("rows", lambda cells: F.transform(cells, lambda cell: cell_value(cell, markers)))
+    return explode_records(blocks.withColumn("rows", values), wanted).selectExpr(
         "*",
-        "coalesce(exists(cells, cell -> cell IS NOT NULL), false) AS is_line",
+        "array_max(cells) IS NOT NULL AS is_line",
         *(f"coalesce(get(cells, positions[{index}]), '') AS {name}" for index, name in enumerate(CANONICAL_COLUMNS)),
     )
 
@@ -67,7 +66,7 @@ def standardize_columns(blocks: DataFrame, variants: DataFrame, markers: Sequenc
             "file_path", "partner_id", "header", "first_row_no", "rows", "sha2(to_json(header), 256) AS layout"
         )
     )
-    positions = column_positions(with_rows.select("layout", "header").distinct(), "layout", variants)
-    records = explode_records(with_rows.join(broadcast_if_small(materialize(positions)), "layout"), F.lit(True))
-    lines = canonical_lines(records, markers).where("is_line")
+    names = with_rows.select("layout", "header").distinct().selectExpr("layout", "posexplode(header) AS (place, name)")
+    layouts = broadcast_if_small(materialize(map_headers(names, "layout", variants).drop("header")))
+    lines = canonical_lines(with_rows.join(layouts, "layout"), F.lit(True), markers).where("is_line")
     return lines.selectExpr("file_path", "row_no", "partner_id", *CANONICAL_COLUMNS)

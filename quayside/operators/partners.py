@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import without_spaces
-from quayside.operators.headers import column_positions, header_variants, normalize_header
+from quayside.operators.headers import header_variants, map_headers
 from quayside.sources.landing import ORDERS_SUBFOLDER
 
 # An account is international if its name holds this word, in any ASCII case.
@@ -13,10 +13,10 @@ INTERNATIONAL_NAME = "(?i)international"
 
 def format_templates(format_details: DataFrame) -> DataFrame:
     """Each format's normalised header names in order (``template``), with the canonical columns' ``positions``."""
-    names = F.expr("sort_array(collect_list(struct(header_order, id, header_name))).header_name")
-    layouts = format_details.groupBy("format_id").agg(normalize_header(names).alias("header"))
-    positions = column_positions(layouts, "format_id", header_variants(format_details))
-    return layouts.withColumnRenamed("header", "template").join(positions, "format_id")
+    names = format_details.select(
+        "format_id", F.struct("header_order", "id").alias("place"), without_spaces("header_name").alias("name")
+    )
+    return map_headers(names, "format_id", header_variants(format_details)).withColumnRenamed("header", "template")
 
 
 def partner_folders(partners: DataFrame, partner_formats: DataFrame, format_details: DataFrame) -> DataFrame:

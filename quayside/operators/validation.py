@@ -9,10 +9,9 @@ from quayside.functions.csv_text import MISSING_MARKERS
 from quayside.operators.headers import canonical_lines, normalize_header
 from quayside.operators.partners import with_sender
 from quayside.operators.rules import Rule, first_broken
-from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import matching_rows
+from quayside.scaling.joins import mark_matches
 from quayside.schemas import CANONICAL_COLUMNS, REQUIRED_COLUMNS
-from quayside.sources.csv_files import explode_records, read_blocks
+from quayside.sources.csv_files import read_blocks
 from quayside.sources.landing import CSV_SUFFIX
 
 # Why a file is refused, in the order in which it is tested.
@@ -51,10 +50,9 @@ def template_lines(blocks: DataFrame, markers: Sequence[str] = MISSING_MARKERS)
     row, so that verdicts and orders come from one pass; ``is_line`` is false for such fillers and blank records.
     """
     located = blocks.withColumn("po_index", F.expr("int(array_position(template, po_header)) - 1"))
-    records = explode_records(located, F.col("layout_problem").isNull())
-    return canonical_lines(records, markers).selectExpr(
-        *FILE_COLUMNS, "layout_problem", "row_no", "is_line", *CANONICAL_COLUMNS, "get(cells, po_index) AS recorded_number"
-    )
+    lines = canonical_lines(located, F.col("layout_problem").isNull(), markers)
+    recorded_number = "get(cells, po_index) AS recorded_number"
+    return lines.selectExpr(*FILE_COLUMNS, "layout_problem", "row_no", "is_line", *CANONICAL_COLUMNS, recorded_number)
 
 
 def first_empty_column() -> Column:
@@ -79,15 +77,14 @@ def file_verdicts(
     ]
     if "reason" in lines.columns:
         facts.append(F.expr("count_if(is_line AND reason IS NOT NULL) AS n_rejected"))
-    files = materialize(lines.groupBy(*FILE_COLUMNS, "layout_problem").agg(*facts))
+    files = lines.groupBy(*FILE_COLUMNS, "layout_problem").agg(*facts)
 
-    recorded = matching_rows(ledger, files.select("file_name")).selectExpr("file_name", "true AS is_recorded").distinct()
     # A folder holds a name once, so a group of namesakes is no larger than the number of partners.
     namesakes = Window.partitionBy("file_name").orderBy(*precedence).rowsBetween(Window.unboundedPreceding, -1)
     is_taken = F.count_if(F.expr("layout_problem IS NULL AND content_problem IS NULL")).over(namesakes) > 0
     duplicate = F.when(F.col("is_recorded") | is_taken, DUPLICATE)
     return (
-        files.join(recorded, "file_name", "left")
+        mark_matches(files, ledger, "file_name", "is_recorded")
         .withColumn("reason", F.coalesce("layout_problem", duplicate, "content_problem", first_broken(rules)))
         .withColumn("is_valid", F.col("reason").isNull())
         .drop("layout_problem", "content_problem", "is_recorded")

@@ -19,6 +19,7 @@ from quayside.operators.orders import BY_NUMBER
 from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.scaling.concurrency import run_together
+from quayside.scaling.joins import reusable_join
 from quayside.scaling.scratch import materialize, materialize_numbered
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
@@ -74,13 +75,14 @@ class ImportRun:
         """Every file with its verdict and a ``serial``."""
         precedence = validation.BY_PARTNER_NAME if self.run_time else validation.BY_ARRIVAL
         verdicts = validation.file_verdicts(self.records, self.ledger, self.options.file_rules, precedence)
-        return materialize_numbered(verdicts.withColumn("run_time", clock_text(self.run_time or F.col("landed_at"))))
+        return materialize_numbered(self._with_run_time(verdicts))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The screened lines of the valid files."""
-        valid = self.files.where("is_valid").selectExpr("file_path", "serial AS file_serial", "run_time")
-        return self.records.where("is_line").join(broadcast_if_small(valid), "file_path")
+        # Most files are valid, so the refused ones make the smaller side of the join.
+        refused = self.files.where("NOT is_valid AND n_lines > 0").select("file_path")
+        return self._with_run_time(reusable_join(self.records.where("is_line"), refused, "file_path", "left_anti"))
 
     @cached_property
     def accepted_lines(self) -> DataFrame:
@@ -114,9 +116,12 @@ class ImportRun:
 
     def file_item_rows(self, last_id: int) -> DataFrame:
         """The ``file_items`` rows that go with :meth:`ledger_rows`: every number received, accepted or not."""
-        return self.lines.where("recorded_number IS NOT NULL").selectExpr(
-            f"file_serial + {last_id} AS purchase_order_file_id", f"recorded_number AS {NUMBER}", "row_no"
-        )
+        ids = self.files.where("is_valid").selectExpr("file_path", f"serial + {last_id} AS purchase_order_file_id")
+        numbers = self.records.where("recorded_number IS NOT NULL").join(broadcast_if_small(ids), "file_path")
+        return numbers.selectExpr("purchase_order_file_id", f"recorded_number AS {NUMBER}", "row_no")
+
+    def _with_run_time(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_time", clock_text(self.run_time or F.col("landed_at")))
 
 
 def read_records(uploads: DataFrame, config: Config, options: ImportOptions = DEFAULT_OPTIONS) -> DataFrame:

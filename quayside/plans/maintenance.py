@@ -35,7 +35,8 @@ def dedupe_ledger(ledger: DataFrame, file_items: DataFrame, target: Store, batch
     repeats = _later_copies(ledger, ["file_name"], "loaded_at")
     kept = ledger.join(repeats, "id", "left_anti")
     kept_items = file_items.join(kept.selectExpr("id AS purchase_order_file_id"), "purchase_order_file_id", "left_semi")
-    target.commit(batch_id, {"file_ledger": kept, "file_items": kept_items, "removed_files": ledger.join(repeats, "id")})
+    removed = ledger.join(repeats, "id")
+    target.commit(batch_id, {"file_ledger": kept, "file_items": kept_items, "removed_files": removed})
 
 
 def reroute_orders(orders: DataFrame, config: Config, target: Store, batch_id: str) -> None:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import Config
 from quayside.operators import validation
@@ -11,6 +12,7 @@ from quayside.operators.lines import screen_lines
 from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, ImportRun, read_records
 from quayside.plans.staged_lines import foldable_lines
 from quayside.scaling.scratch import materialize, scratch_folder
+from quayside.scaling.sizing import spread
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
 from quayside.sources.landing import unpack_to_folder, uploads_from_table
@@ -52,8 +54,12 @@ class Dataset:
         records = materialize(read_records(self.uploads(), self.config, options))
         return ImportRun(records, self.config, self["file_ledger"], RUN_TIME, options)
 
+    def lines(self) -> DataFrame:
+        """The staged lines, for work that is heavy per line. Neighbours stay together, as they often share an order."""
+        return spread(self["order_lines"], F.expr("line_id DIV 256"))
+
     def screened_lines(self) -> DataFrame:
-        return screen_lines(self["order_lines"], self.config.gazetteer)
+        return screen_lines(self.lines(), self.config.gazetteer)
 
     def foldable_lines(self) -> DataFrame:
         return foldable_lines(self.screened_lines(), RUN_TIME, self.config.partner_names)

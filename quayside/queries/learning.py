@@ -1,6 +1,7 @@
 """Queries that train on earlier files or orders and apply the model to later ones."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,8 @@ def forecast_sku_demand(spark: SparkSession, data_dir: str, first_week: date = d
 def flag_unusual_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each storable staged order against its account's habits, and write the unusual ones to ``held_orders``."""
     data = Dataset(spark, data_dir)
-    book, habits = run_together(
-        spark, data.staged_orders, lambda: unusual_orders.learn_habits(data["purchase_orders"], data["purchase_order_items"])
-    )
+    learn_habits = partial(unusual_orders.learn_habits, data["purchase_orders"], data["purchase_order_items"])
+    book, habits = run_together(spark, data.staged_orders, learn_habits)
     scores = materialize(unusual_orders.score_orders(book.order_rows(0), book.item_rows(0), habits))
     data.save(output, held_orders=scores.where("is_held"))
     return scores

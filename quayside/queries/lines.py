@@ -15,7 +15,7 @@ from quayside.sinks.partner_csv import export_rejects, read_rejects
 
 def cleanse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the date, names, address, city, zip, phone, SKU and quantity of every line."""
-    return lines.cleanse_lines(Dataset(spark, data_dir)["order_lines"], clock_text(RUN_TIME)).selectExpr(
+    return lines.cleanse_lines(Dataset(spark, data_dir).lines(), clock_text(RUN_TIME)).selectExpr(
         "line_id",
         "purchase_order_date",
         "customer_first_name",
@@ -96,7 +96,7 @@ def unresolved_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw columns that each partner sends."""
-    return reports.column_profile(Dataset(spark, data_dir)["order_lines"])
+    return reports.column_profile(Dataset(spark, data_dir).lines())
 
 
 def cleansing_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.contact import format_zip, join_address
+from quayside.functions.text import title_case
 from quayside.operators.admission import QUARANTINED, TABLE_CONSTRAINTS, admit_orders
 from quayside.operators.allow_list import NOT_ALLOWED, check_items
-from quayside.operators.lines import cleanse_recipients
-from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, first_lines, fold_headers, fold_items, summarize_orders
+from quayside.operators.lines import screen_lines
+from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, fold_headers, fold_items, summarize_orders
 from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.plans.merges import append_orders
@@ -44,9 +46,17 @@ def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_per_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the accepted lines by partner and number, so that equal numbers of two partners stay apart."""
-    lines = cleanse_recipients(foldable_lines(Dataset(spark, data_dir).screened_lines(), RUN_TIME), F.col("run_time"))
-    orders = summarize_orders(lines, BY_PARTNER_AND_NUMBER, ("line_id", "customer_first_name", "address", "zip"))
-    return orders.withColumnRenamed("line_id", "first_line_id")
+    lines = foldable_lines(Dataset(spark, data_dir).screened_lines(), RUN_TIME)
+    first_line = ("line_id", "customer_first_name", "address_1", "address_2", "zip")
+    return summarize_orders(lines, BY_PARTNER_AND_NUMBER, first_line).select(
+        *BY_PARTNER_AND_NUMBER,
+        F.col("line_id").alias("first_line_id"),
+        title_case("customer_first_name").alias("customer_first_name"),
+        join_address("address_1", "address_2").alias("address"),
+        format_zip("zip").alias("zip"),
+        "n_items",
+        "total_quantity",
+    )
 
 
 def route_shipping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,7 +69,7 @@ def route_shipping(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def filter_allowed_skus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check every item against the allow-list of its order's partner, and write those that fail to ``removed_items``."""
+    """Check every item against its partner's allow-list, and write those that fail to ``removed_items``."""
     data = Dataset(spark, data_dir)
     items = check_items(data.foldable_lines(), BY_NUMBER, data.config.allow_list)
     removed = items.where("NOT is_allowed").drop("is_allowed")
@@ -99,7 +109,9 @@ def po_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lines whose goods would go to another recipient than the line itself names."""
-    return reports.header_conflicts(Dataset(spark, data_dir).foldable_lines())
+    data = Dataset(spark, data_dir)
+    suspects = screen_lines(reports.lines_of_mixed_orders(data["order_lines"]), data.config.gazetteer)
+    return reports.header_conflicts(foldable_lines(suspects, RUN_TIME, data.config.partner_names))
 
 
 def overwritten_quantities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,9 @@ def dedupe_file_ledger(spark: SparkSession, data_dir: str, output: str | None =
 def order_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``order_versions``: each order's successive contents with their periods of validity."""
     data = Dataset(spark, data_dir)
-    (versions,) = data.save(output, order_versions=version_history(data["purchase_orders"], data["purchase_order_items"]))
-    return versions
+    versions = version_history(data["purchase_orders"], data["purchase_order_items"])
+    (written,) = data.save(output, order_versions=versions)
+    return written
 
 
 def reroute_stored_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -42,10 +42,10 @@ def stream_line_quarantine(spark: SparkSession, data_dir: str, output: str | Non
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output)
     _replay_lines(data, ["*"], lambda stream: lines.quarantine_lines(stream, data.config, store))
-    sent = ("line_id", "partner_id")
-    good = store.read("accepted_lines").selectExpr(*sent, "'accepted' AS destination", "NULL AS reason", "sku", "quantity")
-    bad = store.read("quarantined_lines").selectExpr(*sent, "'quarantine'", "reason", "sku", "quantity")
-    return cleanse_items(good.union(bad))
+    good = store.read("accepted_lines").withColumn("destination", F.lit("accepted"))
+    bad = store.read("quarantined_lines").withColumn("destination", F.lit("quarantine"))
+    both = cleanse_items(good.unionByName(bad, allowMissingColumns=True))
+    return both.select("line_id", "partner_id", "destination", "reason", "sku", "quantity")
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,8 +53,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None =
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output)
     _replay_lines(data, ["*"], lambda stream: orders.maintain_orders(stream, data.config, store, RUN_TIME))
-    current = orders.current_orders(store).read()
-    return current.selectExpr(
+    return orders.current_orders(store).selectExpr(
         NUMBER, "line_id AS first_line_id", "address", "account_id AS partner_id", "route", "n_items", "total_quantity"
     )
 

@@ -29,14 +29,16 @@ _PROBLEMS = {
 
 def reconcile_import(run: ImportRun) -> DataFrame:
     """For each configured partner: its files, lines and orders in a run, and what became of them."""
-    files = run.files.groupBy("partner_id").agg(F.count("*").alias("n_files"), F.count_if("is_valid").alias("n_valid_files"))
+    files = run.files.groupBy("partner_id").agg(
+        F.count("*").alias("n_files"), F.count_if("is_valid").alias("n_valid_files")
+    )
     lines = run.lines.groupBy("partner_id").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
     orders = run.book.orders.groupBy("partner_id").agg(
         F.count("*").alias("n_orders"),
         *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in (EMPTIED, UNABLE, QUARANTINED, STORED)),
     )
-    partners = run.config.folders.select("partner_id")
-    return partners.join(files.join(lines, "partner_id", "left").join(orders, "partner_id", "left"), "partner_id", "left").fillna(0)
+    counts = files.join(lines, "partner_id", "left").join(orders, "partner_id", "left")
+    return run.config.folders.select("partner_id").join(counts, "partner_id", "left").fillna(0)
 
 
 def stored_by_partner(store: Store, batches: Collection[str]) -> DataFrame:
@@ -59,13 +61,16 @@ def stored_by_partner(store: Store, batches: Collection[str]) -> DataFrame:
 def reconcile_ledger(orders: DataFrame, ledger: DataFrame, file_items: DataFrame) -> DataFrame:
     """The numbers that were received but never stored, or stored but never recorded, and where each first appeared."""
     per_file = file_items.groupBy(F.col("purchase_order_file_id").alias("id"), NUMBER).count()
-    received = per_file.join(ledger, "id").selectExpr(NUMBER, "false AS is_order", "count", "loaded_at AS seen", "id", "partner_id")
+    received = per_file.join(ledger, "id").selectExpr(
+        NUMBER, "false AS is_order", "count", "loaded_at AS seen", "id", "partner_id"
+    )
     stored = orders.selectExpr(NUMBER, "true AS is_order", "1L AS count", "date_added AS seen", "id", "partner_id")
+    status = "CASE WHEN every(is_order) THEN 'not_in_ledger' WHEN NOT any(is_order) THEN 'not_stored' END"
     numbers = (
         received.union(stored)
         .groupBy(NUMBER)
         .agg(
-            F.expr("CASE WHEN every(is_order) THEN 'not_in_ledger' WHEN NOT any(is_order) THEN 'not_stored' END AS status"),
+            F.expr(status).alias("status"),
             F.expr("sum(count) AS n_rows"),
             F.expr("min(seen) AS first_seen"),
             F.expr("min_by(partner_id, (seen, id)) AS partner_id"),
@@ -108,7 +113,9 @@ def integrity_problems(orders: DataFrame, items: DataFrame, config: Config) -> D
         .join(config.columns("countries", "id AS country_id", "true AS known_country"), "country_id", "left")
         .join(config.columns("states", "id AS state_id", "country_id AS state_country_id"), "state_id", "left")
     )
-    skus = items.groupBy("purchase_order_id", "sku").agg(F.count("*").alias("repeats"), F.min("quantity").alias("quantity"))
+    skus = items.groupBy("purchase_order_id", "sku").agg(
+        F.count("*").alias("repeats"), F.min("quantity").alias("quantity")
+    )
     contents = skus.groupBy("purchase_order_id").agg(
         F.expr("true AS has_items"),
         F.expr("max(repeats) AS most_repeats"),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.scaling.groups import with_group_facts
+from quayside.scaling.joins import tiled_join
 from quayside.scaling.scratch import materialize
-from quayside.scaling.tiles import tiled_join
 
 # Up to this size, enumerating a basket's pairs is cheaper than setting it aside.
 SMALL_BASKET = 128

@@ -24,7 +24,9 @@ def weekly_demand(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Units, orders and partners per base article and week, with the units of the last four weeks."""
     sold = sales(orders, spread(items).withColumn("sku", base_sku("sku")))
     weeks = sold.groupBy(F.col("sku").alias("base_sku"), week_start(F.col("date_added")).alias("week_start")).agg(
-        F.sum("units").alias("units"), F.count("*").alias("n_orders"), F.count_distinct("partner_id").alias("n_partners")
+        F.sum("units").alias("units"),
+        F.count("*").alias("n_orders"),
+        F.count_distinct("partner_id").alias("n_partners"),
     )
     four_weeks = Window.partitionBy("base_sku").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
     return weeks.withColumn("units_4_weeks", F.sum("units").over(four_weeks))
@@ -37,7 +39,9 @@ def best_sellers(orders: DataFrame, items: DataFrame, top: int = 10) -> DataFram
     # Spark applies a limit on the rank before the shuffle too, so each task sends at most that many per account.
     rank = F.row_number().over(Window.partitionBy("partner_id").orderBy(F.desc("units"), "sku"))
     leaders = per_sku.withColumn("sku_rank", rank).where(F.col("sku_rank") <= top)
-    return leaders.join(totals, "partner_id").selectExpr("partner_id", "sku_rank", "sku", "units", "units / all_units AS share")
+    return leaders.join(totals, "partner_id").selectExpr(
+        "partner_id", "sku_rank", "sku", "units", "units / all_units AS share"
+    )
 
 
 def destination_totals(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def order_size_quantiles(
     """Percentiles of the units per order for each account, off by at most ``rank_error`` of its orders."""
     sizes = items.groupBy(F.col("purchase_order_id").alias("id")).agg(F.sum("quantity").alias("units"))
     quantiles = F.percentile_approx("units", [p / 100 for p in percentiles], math.ceil(1 / rank_error))
-    accounts = orders.join(sizes, "id").groupBy("partner_id").agg(F.count("*").alias("n_orders"), quantiles.alias("sizes"))
+    sized = orders.join(sizes, "id")
+    accounts = sized.groupBy("partner_id").agg(F.count("*").alias("n_orders"), quantiles.alias("sizes"))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes")).alias("percentile", "units")
     return accounts.select("*", by_percentile).select("partner_id", "percentile", "n_orders", "units")
 

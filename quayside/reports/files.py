@@ -8,8 +8,9 @@ from quayside.operators.headers import normalize_header, standardize_columns
 from quayside.operators.lines import accepted, screen_lines
 from quayside.operators.validation import DUPLICATE, OFF_TEMPLATE, first_empty_column
 from quayside.scaling.groups import with_group_facts
+from quayside.scaling.joins import matching_rows
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_small, matching_rows
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 from quayside.sources.landing import CSV_SUFFIX
 
@@ -89,7 +90,8 @@ def repeated_uploads(files: DataFrame) -> DataFrame:
 
 def reused_names_with_new_numbers(lines: DataFrame, files: DataFrame, file_items: DataFrame) -> DataFrame:
     """Files refused as duplicates that hold numbers which neither a recorded nor a valid file has."""
-    verdicts = materialize(files.where(F.col("is_valid") | (F.col("reason") == DUPLICATE)).select("file_path", "is_valid"))
+    relevant = F.col("is_valid") | (F.col("reason") == DUPLICATE)
+    verdicts = materialize(files.where(relevant).select("file_path", "is_valid"))
     numbers = lines.where(f"{NUMBER} != ''").select("file_path", "partner_id", NUMBER)
     numbers = numbers.join(broadcast_if_small(verdicts), "file_path")
     refused = materialize(numbers.where("NOT is_valid").distinct())

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 
 from quayside.config import Config
 from quayside.functions.items import base_sku
-from quayside.functions.text import without_spaces
+from quayside.functions.text import or_empty, without_spaces
 from quayside.operators.geography import resolve_places
 from quayside.operators.lines import cleanse_items, cleanse_recipients
 from quayside.operators.orders import BY_NUMBER, first_lines
 from quayside.operators.routing import SHIP, route_orders
 from quayside.scaling.groups import with_group_facts
+from quayside.scaling.joins import matching_rows
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import matching_rows
 from quayside.schemas import NUMBER
 
+_WRITTEN_RECIPIENT = (
+    "customer_first_name",
+    "customer_last_name",
+    "address_1",
+    "address_2",
+    "city",
+    "country",
+    "state",
+    "zip",
+)
 # The compared parts of a recipient, and the column that holds each.
 _RECIPIENT = {
     "customer_first_name": "customer_first_name",
@@ -34,7 +44,9 @@ def already_stored(raw_lines: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """The incoming numbers that are stored already, with their rows on both sides counted, repeats included."""
     incoming = raw_lines.where(f"{NUMBER} != ''").groupBy(NUMBER).agg(F.count("*").alias("n_lines"))
     stored = stored_orders.groupBy(NUMBER).agg(
-        F.count("*").alias("n_stored"), F.min("date_added").alias("first_added"), F.max("date_added").alias("last_added")
+        F.count("*").alias("n_stored"),
+        F.min("date_added").alias("first_added"),
+        F.max("date_added").alias("last_added"),
     )
     return incoming.join(stored, NUMBER)
 
@@ -50,6 +62,16 @@ def number_collisions(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_mixed_orders(raw_lines: DataFrame) -> DataFrame:
+    """The lines of the numbers under which more than one recipient was written. Only they can conflict.
+
+    Digests find those few numbers, so the other lines are neither cleaned nor shuffled whole.
+    """
+    written = F.xxhash64(*map(or_empty, _WRITTEN_RECIPIENT))
+    numbers = raw_lines.groupBy(NUMBER).agg((F.min(written) != F.max(written)).alias("is_mixed"))
+    return matching_rows(raw_lines, materialize(numbers.where("is_mixed").select(NUMBER)))
+
+
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """The lines that name another recipient than their order's first line, with the columns that differ."""
     recipients = cleanse_recipients(lines, F.col("run_time")).select(

@@ -9,9 +9,9 @@ from quayside.functions.times import parse_order_date, seconds_between
 from quayside.operators.geography import resolve_places
 from quayside.operators.lines import accepted, rejected
 from quayside.operators.partners import with_partner_name
+from quayside.scaling.joins import matching_rows
 from quayside.scaling.ordered import fold_preceding, lowest
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import matching_rows
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 
 _LOSSES = {
@@ -77,11 +77,10 @@ def unresolved_spellings(lines: DataFrame, config: Config, max_edits: int = 2) -
         )
         .agg(F.sum("count").alias("n_lines"), F.count_distinct("partner_id").alias("n_partners"))
     )
-    nearest = f"""array_min(filter(
-        transform(known, place -> struct(levenshtein(spelling, place.spelling, {max_edits}) AS edits, place.id, place.name)),
-        place -> place.edits >= 0)).name"""
-    known_places = config.derive(_known_places, "countries", "states")
-    return misses.join(known_places, ["kind", "country"], "left").withColumn("suggestion", F.expr(nearest)).drop("known")
+    measured = f"struct(levenshtein(spelling, place.spelling, {max_edits}) AS edits, place.id, place.name)"
+    nearest = f"array_min(filter(transform(known, place -> {measured}), place -> place.edits >= 0)).name"
+    with_candidates = misses.join(config.derive(_known_places, "countries", "states"), ["kind", "country"], "left")
+    return with_candidates.withColumn("suggestion", F.expr(nearest)).drop("known")
 
 
 def column_profile(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How well and how regularly partners send, and how far they reach.
+"""How well and how regularly partners send.
 
 Windows here run over one row per partner or per partner and day, so a busy partner makes them no larger.
 """
@@ -15,7 +15,9 @@ from quayside.operators.routing import INTERNATIONAL, SHIP, UNABLE, route_orders
 def scorecard(screened: DataFrame, foldable: DataFrame, config: Config) -> DataFrame:
     """Partners ranked by their share of rejected lines, with the routes that their orders take."""
     feeds = screened.groupBy("partner_id").agg(
-        F.count_distinct("file_name").alias("n_files"), F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected")
+        F.count_distinct("file_name").alias("n_files"),
+        F.count("*").alias("n_lines"),
+        F.count("reason").alias("n_rejected"),
     )
     ranked = feeds.withColumn("reject_rate", F.expr("n_rejected / n_lines")).withColumn(
         "quality_rank", F.rank().over(Window.orderBy("reject_rate"))
@@ -35,7 +37,8 @@ def feed_gaps(ledger: DataFrame, min_days: int = 3) -> DataFrame:
     active = ledger.selectExpr("partner_id", "CAST(loaded_at AS date) AS day").distinct()
     next_day = F.lead("day").over(Window.partitionBy("partner_id").orderBy("day"))
     last_day = ledger.agg(F.max("loaded_at").cast("date")).scalar()
-    stretches = active.withColumn("next_day", next_day).withColumn("gap_end", F.coalesce(F.date_sub("next_day", 1), last_day))
+    gap_end = F.coalesce(F.date_sub("next_day", 1), last_day)
+    stretches = active.withColumn("next_day", next_day).withColumn("gap_end", gap_end)
     return stretches.selectExpr(
         "partner_id",
         "date_add(day, 1) AS gap_start",
@@ -47,7 +50,8 @@ def feed_gaps(ledger: DataFrame, min_days: int = 3) -> DataFrame:
 
 def volume_spikes(orders: DataFrame, days: int = 28, factor: int = 4, min_orders: int = 10) -> DataFrame:
     """The days on which a partner sent more than ``factor`` times its daily mean of the ``days`` before."""
-    daily = orders.groupBy("partner_id", F.col("date_added").cast("date").alias("day")).agg(F.count("*").alias("n_orders"))
+    day = F.col("date_added").cast("date").alias("day")
+    daily = orders.groupBy("partner_id", day).agg(F.count("*").alias("n_orders"))
     calendar = Window.partitionBy("partner_id").orderBy(F.unix_date("day"))
     compared = daily.withColumns(
         {

@@ -37,7 +37,7 @@ def _roots(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
     """One (node, root) row per node, where connected nodes have the same root."""
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     both_ways = edges.union(edges.select("target", "source")).repartitionByRange(tasks, "source", "target")
-    ranked = both_ways.selectExpr("*", f"xxhash64({depth}, source) AS source_rank", f"xxhash64({depth}, target) AS target_rank")
+    ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(depth), end) for end in ("source", "target")})
     local = materialize(ranked.mapInArrow(_contraction(), "node bigint, root bigint"))
     if tasks == 1:
         return local

@@ -5,10 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.scaling.scratch import materialize
+
 LOOKUP_SOURCE_BYTES = 4 << 20
 BROADCAST_BYTES = 16 << 20
 _BYTES_PER_HASHED_ROW = 48
-_BYTES_PER_BUSY_CORE = 16 << 20
+# By default, Spark cuts no file into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,32 +19,34 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_lookup(*tables: DataFrame) -> bool:
+    """Whether stored tables are so small that whatever is derived from them may be broadcast."""
+    return sum(map(estimated_bytes, tables)) <= LOOKUP_SOURCE_BYTES
+
+
 def lookup(derive: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     """Derive a join side from stored tables, and mark it for broadcast if those tables are small.
 
-    Small tables are also read as one partition, which saves the derivation its shuffles. Beyond the bound the
-    result is an ordinary DataFrame that joins by shuffle.
+    Small tables are also read as one partition, which saves the derivation its shuffles. Beyond the bound, or
+    where their size is unknown, the result is computed and measured instead.
     """
-    if sum(map(estimated_bytes, tables)) > LOOKUP_SOURCE_BYTES:
-        return derive(*tables)
+    if not fits_lookup(*tables):
+        return broadcast_if_small(materialize(derive(*tables)))
     return F.broadcast(derive(*(table.coalesce(1) for table in tables)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure the rows, and mark them for broadcast if they are small; otherwise they join by shuffle.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast.
 
     Measuring takes a pass over them, so they should be materialized or drawn straight from something that is.
     """
-    return F.broadcast(rows) if _is_small(rows) else rows
-
+    size = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_HASHED_ROW})").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
-def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that agree with one of ``keys``, which are measured as for a broadcast.
 
-    While they are small, the table isn't shuffled. Beyond that their repeats are dropped first, so that a hot key
-    is hot on one side only, where adaptive execution can split it.
-    """
-    return table.join(F.broadcast(keys) if _is_small(keys) else keys.distinct(), keys.columns, "left_semi")
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcast if :func:`is_small` holds; otherwise they join by shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def task_count(spark: SparkSession) -> int:
@@ -52,9 +57,4 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Repartition an input that is too small to keep all cores busy. A large input is never shuffled for this."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * _BYTES_PER_BUSY_CORE else rows
-
-
-def _is_small(rows: DataFrame) -> bool:
-    size = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_HASHED_ROW})").first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows

@@ -12,23 +12,23 @@ from quayside.sources.folders import Folder
 
 
 def archive_files(dispositions: DataFrame, landing_folder: str, archive_folder: str) -> DataFrame:
-    """Copy each ``source_path`` to its ``destination_path`` under a new folder, and return both with ``n_bytes``.
+    """Copy each ``source_path`` to its ``destination_path``, and return both with ``n_bytes``.
 
-    The originals stay where they are; imports skip them by their disposition. A retried task copies its files again.
+    Give each run an ``archive_folder`` of its own, since partners reuse names. A repeated call or a retried task
+    only makes the copies that aren't complete. The originals stay; imports skip them by their disposition.
     """
     spark = dispositions.sparkSession
     landing, landing_root = Folder(spark, landing_folder).for_tasks()
-    archive, archive_root = Folder.new(spark, archive_folder).for_tasks()
+    archive, archive_root = Folder(spark, archive_folder).for_tasks()
 
     def copy(source_path, destination_path):
         target = f"{archive_root}/{destination_path}"
-        archive.create_dir(posixpath.dirname(target))
-        with (
-            landing.open_input_stream(f"{landing_root}/{source_path}", compression=None) as source,
-            archive.open_output_stream(target, compression=None) as destination,
-        ):
-            shutil.copyfileobj(source, destination)
-        return archive.get_file_info(target).size
+        with landing.open_input_file(f"{landing_root}/{source_path}") as source:
+            if archive.get_file_info(target).size != source.size():
+                archive.create_dir(posixpath.dirname(target))
+                with archive.open_output_stream(target, compression=None) as destination:
+                    shutil.copyfileobj(source, destination)
+            return source.size()
 
     def copy_files(batches):
         for batch in batches:

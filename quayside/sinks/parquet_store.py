@@ -32,7 +32,7 @@ class ParquetStore(Store):
         self.folder = Folder(spark, root)
         self._partition_column = partition_column
         self._schemas = dict(SCHEMAS)
-        self._scanned_for_ids: dict[str, tuple[set[str], int]] = {}
+        self._highest_seen: dict[tuple[str, str], tuple[set[str], int]] = {}
 
     def batches(self) -> list[str]:
         return list(self._published().values())
@@ -41,19 +41,19 @@ class ParquetStore(Store):
         current = self._current_folders(table)
         return self._read_folders(table, [path for name, path in current.items() if batches is None or name in batches])
 
-    def last_id(self, table: str) -> int:
-        # Folders never change, so a job that commits many batches scans each folder once.
-        scanned, last = self._scanned_for_ids.get(table, (set(), 0))
-        if fresh := set(self._current_folders(table).values()) - scanned:
-            last = max(last, self._read_folders(table, fresh).agg(F.max("id")).first()[0] or 0)
-            self._scanned_for_ids[table] = (scanned | fresh, last)
-        return last
-
     def obsolete_folders(self, table: str) -> list[str]:
         """The folders of failed and replaced attempts, which may be expired while no job is running."""
         current = set(self._current_folders(table).values())
         return [f"{self.folder.path}/{path}" for path in self._all_folders(table) if path not in current]
 
+    def _highest(self, table: str, column: str) -> int:
+        # Folders never change, so a job that commits many batches scans each folder once.
+        scanned, highest = self._highest_seen.get((table, column), (set(), 0))
+        if fresh := set(self._current_folders(table).values()) - scanned:
+            highest = max(highest, self._read_folders(table, fresh).agg(F.max(column)).first()[0] or 0)
+            self._highest_seen[table, column] = (scanned | fresh, highest)
+        return highest
+
     def _begin(self, batch_id: str, tables: list[str]) -> str:
         return f"{len(self._published()):09d}-{uuid.uuid4().hex[:8]}"
 

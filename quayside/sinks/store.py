@@ -11,6 +11,12 @@ from quayside.scaling.concurrency import run_together
 
 BATCH = "batch_id"
 
+# For each table with ids: the table and the column that refer to them.
+_CHILDREN = {
+    "purchase_orders": ("purchase_order_items", "purchase_order_id"),
+    "file_ledger": ("file_items", "purchase_order_file_id"),
+}
+
 
 class Store(ABC):
     """Tables that are written in named batches by one writer at a time."""
@@ -30,9 +36,14 @@ class Store(ABC):
             return
         attempt = self._begin(batch_id, [table for step in steps for table in step])
         for step in steps:
-            run_together(self.spark, *(partial(self._write, name, rows, batch_id, attempt) for name, rows in step.items()))
+            writes = (partial(self._write, table, rows, batch_id, attempt) for table, rows in step.items())
+            run_together(self.spark, *writes)
         self._publish(batch_id, attempt)
 
+    def last_id(self, table: str) -> int:
+        """The highest id in use, at least 0. Ids that only items name count too, so no new row adopts orphans."""
+        return max(0, self._highest(table, "id"), self._highest(*_CHILDREN[table]))
+
     @abstractmethod
     def batches(self) -> list[str]:
         """The ids of the published batches."""
@@ -42,8 +53,8 @@ class Store(ABC):
         """The published rows of a table, with their ``batch_id``; optionally only those of some batches."""
 
     @abstractmethod
-    def last_id(self, table: str) -> int:
-        """The highest ``id`` in a table, or 0 if that is higher."""
+    def _highest(self, table: str, column: str) -> int:
+        """The highest value in a column; 0 if the table is empty."""
 
     @abstractmethod
     def _begin(self, batch_id: str, tables: list[str]) -> str:

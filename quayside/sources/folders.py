@@ -25,10 +25,13 @@ class Folder:
         folder._file_system.mkdirs(folder._root)
         return folder
 
+    def absolute_glob(self, pattern: str) -> str:
+        """A relative glob pattern made absolute, without taking any part of the folder's own name for a pattern."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path) + f"/{pattern}"
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a relative glob pattern."""
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._file_system.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+        found = self._file_system.globStatus(self._hadoop_path(self.absolute_glob(pattern))) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
 
     def create_empty_file(self, relative_path: str) -> None:

@@ -10,7 +10,7 @@ import posixpath
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import LATIN_1
@@ -55,10 +55,12 @@ def list_landing_folder(folders: DataFrame, root: str) -> DataFrame:
             if file_system.get_file_info(f"{base}/{inbox}").type != arrow_fs.FileType.Directory:
                 continue
             files = [e for e in file_system.get_file_info(arrow_fs.FileSelector(f"{base}/{inbox}")) if e.is_file]
+            # Milliseconds, as in a stream of the same folder, so that each recognises the files the other took.
+            landed_at = pa.array([file.mtime_ns // 1_000_000 for file in files], pa.timestamp("ms"))
             yield from pa.table(
                 {
                     "file_path": pa.array([f"{inbox}/{file.base_name}" for file in files], pa.string()),
-                    "landed_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
+                    "landed_at": landed_at.cast(pa.timestamp("us")),
                     "n_bytes": pa.array([file.size for file in files], pa.int64()),
                 }
             ).to_batches(max_chunksize=10_000)
@@ -107,6 +109,21 @@ def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_
     return spark.read.schema(uploads.schema).parquet(packed)
 
 
+def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files that arrive in ``<root>/*/orders``, as a stream of (file_path, landed_at, file_bytes) rows.
+
+    A file must appear whole, as by a rename. The stream never sees a zero-byte file, a hidden name or a path that
+    is uploaded again; an occasional batch import into the same store gives those their verdicts.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(Folder(spark, root).absolute_glob(f"*/{ORDERS_SUBFOLDER}"), "binaryFile", schema)
+    return files.selectExpr(
+        "substring_index(path, '/', -3) AS file_path",
+        "timestamp_ntz '1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND AS landed_at",
+        "content AS file_bytes",
+    )
+
+
 def unpack_to_folder(files: DataFrame, root: str) -> None:
     """Restore (file_path, file_bytes) rows as real ``<folder>/<subfolder>/<name>`` files under a new ``root``.
 

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.sinks.parquet_store import ParquetStore
 
 
-def into_store(stream: DataFrame, store: ParquetStore, name: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, store: ParquetStore, name: str, handle: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
     """A writer that calls ``handle(rows, batch_id)`` for each micro-batch that the store hasn't published yet.
 
     The stream's checkpoint lies inside the store, so that neither can be restored without the other.
@@ -60,5 +62,4 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = versions.drop(*self.key, "version", "batch_id").columns
-        newest = versions.groupBy(*self.key).agg(F.expr(f"max_by(struct({', '.join(values)}), version) AS newest"))
-        return newest.select(*self.key, "newest.*")
+        return versions.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in values))

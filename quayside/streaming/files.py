@@ -14,6 +14,8 @@ from quayside.sinks.store import BATCH
 from quayside.sources.landing import uploads_from_table
 from quayside.streaming.batches import into_store
 
+SESSION_GAP = timedelta(minutes=30)
+
 
 def import_files(
     files: DataFrame, config: Config, store: ParquetStore, options: ImportOptions = DEFAULT_OPTIONS
@@ -26,7 +28,7 @@ def import_files(
     return into_store(files, store, "files", import_batch)
 
 
-def track_upload_sessions(files: DataFrame, store: ParquetStore, gap: timedelta = timedelta(minutes=30)) -> DataStreamWriter:
+def track_upload_sessions(files: DataFrame, store: ParquetStore, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
     """Keep ``upload_sessions`` up to date: per folder, the bursts of files that land at most ``gap`` apart.
 
     Files in one slot of the length of ``gap`` always share a session, so each batch is first reduced to slots.
@@ -41,7 +43,8 @@ def track_upload_sessions(files: DataFrame, store: ParquetStore, gap: timedelta
             "1L AS n_files",
             "bigint(length(file_bytes)) AS n_bytes",
         )
-        spans = _combine(uploads.withColumn("part", F.floor(epoch_seconds(F.col("first_landed")) / gap.total_seconds())))
+        slot = F.floor(epoch_seconds(F.col("first_landed")) / gap.total_seconds())
+        spans = _combine(uploads.withColumn("part", slot))
         if store.batches():
             spans = spans.unionByName(store.read("upload_sessions").drop(BATCH))
         store.commit(batch_id, {"upload_sessions": _sessions(spans, gap).withColumn(BATCH, F.lit("current"))})

@@ -9,8 +9,8 @@ from quayside.functions.items import parse_quantity
 from quayside.functions.times import hour_start
 from quayside.operators.lines import accepted, rejected, screen_lines
 from quayside.operators.routing import UNABLE, route_orders
+from quayside.scaling.joins import mark_matches
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import matching_rows
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
@@ -29,8 +29,12 @@ def quarantine_lines(lines: DataFrame, config: Config, store: ParquetStore) -> D
 def alert_unshippable(lines: DataFrame, config: Config, store: ParquetStore) -> DataStreamWriter:
     """Append to ``unshippable_alerts``, once, each partner, number and state that an accepted line cannot reach."""
     routed = route_orders(accepted(screen_lines(lines, config.gazetteer)), config.excluded_states, config.accounts)
-    alerts = routed.where(f"route = '{UNABLE}'").selectExpr("partner_id", NUMBER, "state_code AS state").dropDuplicates()
-    return into_store(alerts, store, "alerts", lambda new, batch_id: store.commit(batch_id, {"unshippable_alerts": new}))
+    alerts = routed.where(f"route = '{UNABLE}'").selectExpr("partner_id", NUMBER, "state_code AS state")
+
+    def append_alerts(new: DataFrame, batch_id: str) -> None:
+        store.commit(batch_id, {"unshippable_alerts": new})
+
+    return into_store(alerts.dropDuplicates(), store, "alerts", append_alerts)
 
 
 def partner_hours(store: ParquetStore) -> KeyedTable:
@@ -74,9 +78,7 @@ def track_resends(lines: DataFrame, stored_orders: DataFrame, store: ParquetStor
     )
 
     def update_resends(changed: DataFrame, batch_id: str) -> None:
-        changed = materialize(changed)
-        known = matching_rows(stored_orders, changed.select(NUMBER)).selectExpr(NUMBER, "true AS is_stored").distinct()
-        resent = changed.join(known, NUMBER, "left").fillna({"is_stored": False}).where("n_files > 1 OR is_stored")
+        resent = mark_matches(changed, stored_orders, NUMBER, "is_stored").where("n_files > 1 OR is_stored")
         store.commit(batch_id, resent_orders(store).upsert(resent))
 
     return into_store(orders, store, "resends", update_resends).outputMode("update")

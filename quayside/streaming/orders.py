@@ -3,24 +3,42 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.config import Config
 from quayside.operators.lines import screen_lines
-from quayside.operators.orders import BY_NUMBER, first_lines, fold_headers, item_totals
+from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items, item_totals
 from quayside.operators.routing import route_orders
 from quayside.plans.staged_lines import foldable_lines
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
 
 
-def current_orders(store: ParquetStore) -> KeyedTable:
-    """The orders that :func:`maintain_orders` keeps."""
-    return KeyedTable(store, "current_orders", BY_NUMBER)
+def maintain_orders(lines: DataFrame, config: Config, store: ParquetStore, run_time: datetime) -> DataStreamWriter:
+    """Upsert orders and items after each batch, so that they always equal a batch run over all lines so far.
+
+    The folds are those of the batch import. On a stream, Spark keeps each order's first line and each item's last
+    as state, so arrival order doesn't matter and a batch costs the same however many orders came before it.
+    """
+    foldable = foldable_lines(screen_lines(lines, config.gazetteer), run_time, config.partner_names)
+    orders = route_orders(fold_headers(foldable, BY_NUMBER, ["line_id"]), config.excluded_states, config.accounts)
+    items = fold_items(foldable, BY_NUMBER)
+
+    def upsert_batch(changes: DataFrame, batch_id: str) -> None:
+        changes = materialize(changes)
+        changed_orders = changes.where("sku IS NULL").selectExpr(*orders.columns)
+        changed_items = changes.where("sku IS NOT NULL").selectExpr(*items.columns)
+        store.commit(batch_id, _headers(store).upsert(changed_orders) | current_items(store).upsert(changed_items))
+
+    both = orders.unionByName(items, allowMissingColumns=True)
+    return into_store(both, store, "orders", upsert_batch).outputMode("update")
+
+
+def current_orders(store: ParquetStore) -> DataFrame:
+    """The orders that :func:`maintain_orders` keeps, with the number and total quantity of their items."""
+    return _headers(store).read().join(item_totals(current_items(store).read(), BY_NUMBER), NUMBER)
 
 
 def current_items(store: ParquetStore) -> KeyedTable:
@@ -28,28 +46,5 @@ def current_items(store: ParquetStore) -> KeyedTable:
     return KeyedTable(store, "current_items", (NUMBER, "sku"))
 
 
-def maintain_orders(lines: DataFrame, config: Config, store: ParquetStore, run_time: datetime) -> DataStreamWriter:
-    """Upsert orders and items after each batch, so that they always equal a batch run over all lines so far.
-
-    Each stored header and item remembers the ``line_order`` of its line. Folding them again with a batch's lines
-    therefore gives the same first and last as folding all lines at once, whatever the order of arrival.
-    """
-    orders_table, items_table = current_orders(store), current_items(store)
-
-    def upsert_batch(batch: DataFrame, batch_id: str) -> None:
-        batch = materialize(batch)
-        headers = fold_headers(batch, BY_NUMBER, extra=("line_id", "line_order"))
-        items = batch.selectExpr(NUMBER, "sku", "struct(line_order, false AS is_stored, quantity) AS line")
-        if store.batches():
-            touched = broadcast_if_small(materialize(batch.select(NUMBER).distinct()))
-            old_headers = orders_table.versions().join(touched, NUMBER, "left_semi").selectExpr(*headers.columns)
-            headers = first_lines(headers.union(old_headers), BY_NUMBER, headers.columns)
-            old_items = items_table.versions().join(touched, NUMBER, "left_semi")
-            items = items.union(old_items.selectExpr(NUMBER, "sku", "struct(line_order, true AS is_stored, quantity)"))
-
-        items = materialize(items.groupBy(NUMBER, "sku").agg(F.max("line").alias("line")).select(NUMBER, "sku", "line.*"))
-        orders = route_orders(headers.join(item_totals(items, BY_NUMBER), NUMBER), config.excluded_states, config.accounts)
-        store.commit(batch_id, orders_table.upsert(orders) | items_table.upsert(items.where("NOT is_stored").drop("is_stored")))
-
-    foldable = foldable_lines(screen_lines(lines, config.gazetteer), run_time, config.partner_names)
-    return into_store(foldable, store, "orders", upsert_batch)
+def _headers(store: ParquetStore) -> KeyedTable:
+    return KeyedTable(store, "current_orders", BY_NUMBER)

@@ -10,6 +10,9 @@ from quayside.scaling.scratch import scratch_folder
 from quayside.scaling.sizing import spread
 from quayside.sources.folders import Folder
 
+# A table that is sorted by arrival gives each delivery few files. These let many tasks share one.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
+
 
 def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
     """Feed all rows to a streaming job in ``deliveries`` of similar size, in the order of the integer ``arrival``.
@@ -18,10 +21,11 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStre
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    starts = rows.agg(F.percentile_approx(arrival, [index / deliveries for index in range(deliveries)])).first()[0] or []
+    shares = [index / deliveries for index in range(deliveries)]
+    starts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
     delivery = sum(((arrival > start).cast("int") for start in starts[1:]), F.lit(0))
     numbered = spread(rows, arrival).withColumn("delivery", F.format_string("%06d", delivery))
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/pending")
+    numbered.write.partitionBy("delivery").options(**_SMALL_ROW_GROUPS).parquet(f"{folder.path}/pending")
     if not starts:
         rows.write.parquet(f"{folder.path}/pending/delivery=none")
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from quayside.scaling import groups, sizing, tiles
+from quayside.scaling import groups, joins, sizing
 from quayside.session import build_session
 from tests.odd_tables import odd_tables, write_tables
 
@@ -16,7 +16,8 @@ def spark():
         # A zone with daylight saving time and an odd offset shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Each task may fail once, as it may on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -67,5 +68,5 @@ def as_if_huge(monkeypatch, configure, many_partitions):
     monkeypatch.setattr(sizing, "LOOKUP_SOURCE_BYTES", -1)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 5)
-    monkeypatch.setattr(tiles, "TILE_ROWS", 3)
+    monkeypatch.setattr(joins, "TILE_ROWS", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

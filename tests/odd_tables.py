@@ -20,9 +20,7 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-WIDE = dict(
-    zip(("PO", "Date", "First", "Last", "Addr 1", "Addr 2", "City", "Country", "State", "Zip", "Phone", "SKU", "Qty"), CANONICAL_COLUMNS)
-)
+WIDE = dict(zip("PO,Date,First,Last,Addr 1,Addr 2,City,Country,State,Zip,Phone,SKU,Qty".split(","), CANONICAL_COLUMNS))
 NARROW = {
     "OrderNo": "purchase_order_number",
     "Item": "sku",
@@ -96,17 +94,33 @@ _PLACES = [("US", "TX")] * 6 + [
 _CELLS = {
     "purchase_order_date": (
         ["2024-03-01", "3/9/2024 9:17", "2024-03-10T01:00", ""],
-        [None, "2023-02-29", "2/29/2024", "13/1/2024", " 2024-01-01", "2024-01-01\n", "1899-12-31", "2999-01-01", "soon"],
+        [None, "2023-02-29", "2/29/2024", "13/1/2024", " 2024-01-01", "2024-01-01\n"]
+        + ["1899-12-31", "2999-01-01", "soon"],
+    ),
+    "customer_first_name": (
+        ["ann", "MARY-JO"],
+        ["", None, " ", "josé 3rd", "ŁUKASZ", "иван", "カナa", "a😀b", "x\ty", "NA"],
     ),
-    "customer_first_name": (["ann", "MARY-JO"], ["", None, " ", "josé 3rd", "ŁUKASZ", "иван", "カナa", "a😀b", "x\ty", "NA"]),
     "customer_last_name": (["o'neil", "O'NEIL"], ["", None, "McDONALD", "d’arc", '"Q"', "a  b "]),
     "address_1": (["1 Main St"], ["", None, " 2, Palm Rd ", 'The "Oaks"', "back\\slash\\", "#5", "é" * 250]),
-    "address_2": (["", "Apt 2"], [None, " ", "a\nb", "a\r\nb", "a\rb", '\\"', '""', "note, " * 900, "\n", "\N{BYTE ORDER MARK}x"]),
+    "address_2": (
+        ["", "Apt 2"],
+        [None, " ", "a\nb", "a\r\nb", "a\rb", '\\"', '""', "note, " * 900, "\n", "\N{BYTE ORDER MARK}x"],
+    ),
     "city": (["AUSTIN", "Austin"], ["", None, "123", " ", "ST. LOUIS", "são paulo", "SãO", "Winston-Salem"]),
     "zip": (["73301"], ["", None, "501", "-12", "+", "73301-0001", "K1A 0B1", "+1234567", "é1"]),
-    "phone": (["(512) 555-0100", ""], [None, "+9 123-555-0134 ext. 42", "000", "unknown", "0" + "9" * 30, "١٢٣", "1 2 3"]),
-    "sku": (["AB-1", "CD 2", "EF/3", "S100-R"], ["", None, "  ", "GH_4", "AB-1\n", "ab-1", "SKU 12", "AB-SML", "--RR", "é"]),
-    "quantity": (["1", "2", "5"], ["", None, " 2\t", "+3", "-1", "0", "2.0", "two", "2147483648", "9" * 20, "\x011", "1L"]),
+    "phone": (
+        ["(512) 555-0100", ""],
+        [None, "+9 123-555-0134 ext. 42", "000", "unknown", "0" + "9" * 30, "١٢٣", "1 2 3"],
+    ),
+    "sku": (
+        ["AB-1", "CD 2", "EF/3", "S100-R"],
+        ["", None, "  ", "GH_4", "AB-1\n", "ab-1", "SKU 12", "AB-SML", "--RR", "é"],
+    ),
+    "quantity": (
+        ["1", "2", "5"],
+        ["", None, " 2\t", "+3", "-1", "0", "2.0", "two", "2147483648", "9" * 20, "\x011", "1L"],
+    ),
 }
 # Clocks in the test session's time zone go forward on this day.
 _START = datetime(2024, 3, 9, 22)
@@ -135,7 +149,8 @@ def odd_tables(seed=7):
 
 
 def _number(chance):
-    return chance.choice(["TBD", f"N{chance.randrange(200)}", f"N{chance.randrange(200)}{chance.choice(['', ' ', 'x'])}"])
+    plain, other = f"N{chance.randrange(200)}", f"N{chance.randrange(200)}"
+    return chance.choice(["TBD", plain, other + chance.choice(["", " ", "x"])])
 
 
 def _moment(chance, hours, start=_START):
@@ -152,7 +167,8 @@ def _line(chance):
 def _order_lines(chance):
     rows = []
     for line_id in range(-5, 900):
-        place = (chance.choice([1, 1, 2, 3, 4, 7, 9, 77]), chance.choice(["a.csv", "B.csv", "é.csv"]), chance.randrange(9))
+        partner_id = chance.choice([1, 1, 2, 3, 4, 7, 9, 77])
+        place = (partner_id, chance.choice(["a.csv", "B.csv", "é.csv"]), chance.randrange(9))
         row = (line_id, *place, _moment(chance, 8), *map(_line(chance).get, CANONICAL_COLUMNS))
         rows += [row] * chance.choice([1] * 9 + [3])
     return chance.sample(rows, len(rows))
@@ -166,10 +182,11 @@ def _csv(chance, headers):
 
     names = list(headers)
     if chance.random() < 0.15:
-        names = chance.choice([names[::-1], names[1:], [*names, ""], [*names, names[1]], [name.upper() for name in names]])
+        names = chance.choice([names[::-1], names[1:], [*names, ""], [*names, names[1]], [*map(str.upper, names)]])
     lines = [_line(chance) for _ in range(chance.choice([0, 1, 5, 9, 14]))]
     records = [",".join(map(cell, names))]
-    records += [",".join(cell(line.get(headers.get(name), chance.choice(["7", "null"]))) for name in names) for line in lines]
+    for line in lines:
+        records.append(",".join(cell(line.get(headers.get(name), chance.choice(["7", "null"]))) for name in names))
     noise = ["", " \t", ",,,", "NA,null", "Total", '""', '"a"b"c', "," * 20, records[0]]
     damage = ["," * 20 + "NA", '"open'] if chance.random() < 0.2 else []
     records.insert(chance.randrange(1, len(records) + 1), chance.choice(noise + damage * 4))
@@ -178,15 +195,18 @@ def _csv(chance, headers):
 
 
 def _landing_files(chance):
-    names = [f"f{n}.csv" for n in range(40)] + ["old.csv", "_a.csv", ".b.csv", "c +#%41.csv", "d:é[*].csv", "E.CSV", "g.gz"]
+    names = [f"f{n}.csv" for n in range(40)]
+    names += ["old.csv", "_a.csv", ".b.csv", "c +#%41.csv", "d:é[*].csv", "E.CSV", "g.gz"]
     files = {
         f"{folder}/orders/{name}": _csv(chance, headers)
         for folder, headers in _FOLDERS.items()
         for name in chance.sample(names, 24)
     }
-    elsewhere = ["acme/orders/old/x.csv", "acme/Orders/x.csv", "unfinished/orders/x.csv", "x.csv", "acme/orders/", "../a/x"]
+    elsewhere = ["acme/orders/old/x.csv", "acme/Orders/x.csv", "unfinished/orders/x.csv"]
+    elsewhere += ["x.csv", "acme/orders/", "../a/x"]
     files |= dict.fromkeys(elsewhere, _csv(chance, WIDE))
-    junk = {"zero.txt": b"", "zero.csv": b"", "blank.csv": b" \n", "mark.csv": b"\xef\xbb\xbf", "noise.csv": chance.randbytes(99)}
+    junk = {"zero.txt": b"", "zero.csv": b"", "blank.csv": b" \n", "mark.csv": b"\xef\xbb\xbf"}
+    junk["noise.csv"] = chance.randbytes(99)
     files |= {f"acme/orders/{name}": content for name, content in junk.items()}
     return [(path, _moment(chance, 14), content) for path, content in files.items()]
 
@@ -219,7 +239,8 @@ def _stored_orders(chance):
             )
         )
         for _ in range(chance.choice([1, 2]) if is_hot else chance.choice([0, 1, 2, 5])):
-            odd_item = (chance.choice(["AB-1", "SAB-1-R", "ab-1", "CD2", "", "S", "SKU 1", "é"]), chance.choice([1, 2, 10, 0, -1]))
+            odd_sku = chance.choice(["AB-1", "SAB-1-R", "ab-1", "CD2", "", "S", "SKU 1", "é"])
+            odd_item = (odd_sku, chance.choice([1, 2, 10, 0, -1]))
             items.append((order_id, *(("AB-1", 1) if is_hot and chance.random() < 0.9 else odd_item)))
     return {"purchase_orders": orders, "purchase_order_items": items}
 

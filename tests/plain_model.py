@@ -87,7 +87,8 @@ class Model:
     def __init__(self, folder):
         self.folder = folder
         self.countries, self.states, details = (
-            sorted(load_table(folder, name), key=lambda row: row["id"]) for name in ("countries", "states", "format_details")
+            sorted(load_table(folder, name), key=lambda row: row["id"])
+            for name in ("countries", "states", "format_details")
         )
         self.spellings = {
             name: [row["header_name"].replace(" ", "") for row in details if row["normalized_name"] == name] + [name]
@@ -168,13 +169,15 @@ class Model:
         by_name = {row["name"]: row["code"] for row in states}
         code = by_name.get(state.capitalize(), state) if state[2:] else state.upper()
         state_id = min((row["id"] for row in states if row["code"] == code), default=None)
-        return {"country": known[0]["two_letter_code"], "state": code, "country_id": known[0]["id"], "state_id": state_id}
+        country_code, country_id = known[0]["two_letter_code"], known[0]["id"]
+        return {"country": country_code, "state": code, "country_id": country_id, "state_id": state_id}
 
     def _order(self, lines, run_time):
         order = lines[0] | lines[0]["where"] | _cleansed(lines[0], run_time)
         partner_id = order["partner_id"]
         every_item = {line["sku"].replace(" ", ""): int(line["quantity"]) for line in lines}
-        items = {s: n for s, n in every_item.items() if partner_id not in self.restricted or (partner_id, s) in self.listed}
+        may_sell_all = partner_id not in self.restricted
+        items = {sku: n for sku, n in every_item.items() if may_sell_all or (partner_id, sku) in self.listed}
         is_excluded = any(row["is_excluded"] and row["code"] == order["state"] for row in self.states)
         account = self.accounts.get(partner_id) if is_excluded else partner_id
         outcomes = {

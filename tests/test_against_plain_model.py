@@ -69,7 +69,8 @@ def test_canonical_lines(check, model):
 
 def test_verdicts(check, model):
     reasons = model.reasons
-    check(files.validate_files, [(f.path, f.partner_id, f.name, not reasons[f.path], reasons[f.path]) for f in model.files])
+    expected = [(f.path, f.partner_id, f.name, not reasons[f.path], reasons[f.path]) for f in model.files]
+    check(files.validate_files, expected)
 
 
 def test_extra_file_rules(check, model):
@@ -96,13 +97,17 @@ def test_dispositions(check, model):
 def test_verdict_summary(check, model):
     groups = defaultdict(dict)
     for file in model.files:
-        groups[file.partner_id, model.reasons[file.path] or "Valid", file.sender["partner_name"]][file.name] = file.n_bytes
+        verdict = model.reasons[file.path] or "Valid"
+        groups[file.partner_id, verdict, file.sender["partner_name"]][file.name] = file.n_bytes
     check(files.files_by_partner, [(*key, len(g), sum(g.values()), min(g), max(g)) for key, g in groups.items()])
 
 
 def test_header_differences(check, model):
+    def place(name, template):
+        return template.index(name) + 1 if name in template else None
+
     expected = [
-        (file.path, position, file.partner_id, wanted, found, file.template.index(found) + 1 if found in file.template else None)
+        (file.path, position, file.partner_id, wanted, found, place(found, file.template))
         for file in model.files_with(OFF_TEMPLATE)
         for position, (wanted, found) in enumerate(zip_longest(file.template, file.header), 1)
         if wanted != found
@@ -113,7 +118,8 @@ def test_header_differences(check, model):
 def test_salvage(check, model):
     def salvaged(file):
         is_usable = not file.empty_columns()
-        return file.path, file.partner_id, len(file.lines), is_usable, is_usable * sum(line["is_accepted"] for line in file.lines)
+        n_recovered = is_usable * sum(line["is_accepted"] for line in file.lines)
+        return file.path, file.partner_id, len(file.lines), is_usable, n_recovered
 
     check(files.salvage_refused_files, map(salvaged, model.files_with(OFF_TEMPLATE)))
 
@@ -143,7 +149,8 @@ def test_ledger(check, model):
 
 
 def test_import(check, stored):
-    expected = [order | {"sku": sku, "quantity": n} for order in under_account(stored) for sku, n in order["items"].items()]
+    orders = under_account(stored)
+    expected = [order | {"sku": sku, "quantity": n} for order in orders for sku, n in order["items"].items()]
     check(imports.import_orders, expected)
 
 
@@ -172,11 +179,13 @@ def test_restarted_import(check, model, stored):
         totals[file.partner_id].update(n_files=1, n_file_items=len(file.recorded_numbers()))
     for order in stored:
         totals[order["account"]].update(n_orders=1, n_items=order["n_items"], total_quantity=order["total_quantity"])
-    check(imports.import_orders_restart, [Counter(counts, partner_id=partner_id) for partner_id, counts in totals.items()])
+    expected = [Counter(counts, partner_id=partner_id) for partner_id, counts in totals.items()]
+    check(imports.import_orders_restart, expected)
 
 
 def test_reconciliation(check, spark, data_dir, model, orders):
-    totals = {row.partner_id: Counter(partner_id=row.partner_id) for row in files.partner_config(spark, data_dir).collect()}
+    configured = rows_of(files.partner_config(spark, data_dir), "partner_id")
+    totals = {partner_id: Counter(partner_id=partner_id) for (partner_id,) in configured}
     for file in model.files:
         totals[file.partner_id].update(n_files=1)
     for file in model.valid_files:

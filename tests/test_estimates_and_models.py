@@ -40,7 +40,8 @@ def test_order_size_quantiles(spark, data_dir):
 
 
 def test_frequent_skus(spark, data_dir):
-    counts = Counter(filter(None, ((line["sku"] or "").replace(" ", "") for line in load_table(data_dir, "order_lines"))))
+    skus = ((line["sku"] or "").replace(" ", "") for line in load_table(data_dir, "order_lines"))
+    counts = Counter(filter(None, skus))
     n, reported = counts.total(), dict(rows_of(analytics.approx_frequent_skus(spark, data_dir)))
     assert {sku for sku in counts if counts[sku] >= 0.005 * n} <= reported.keys()
     assert all(counts[sku] >= 0.004 * n and abs(counts[sku] - guess) <= 0.0005 * n for sku, guess in reported.items())

@@ -3,9 +3,11 @@
 All people, addresses and phone numbers are made up.
 """
 
+import os
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from quayside import cli
 from quayside.config import Config
@@ -58,9 +60,10 @@ def config(spark, odd_dir):
 @pytest.fixture(scope="module")
 def landing(tmp_path_factory):
     root = tmp_path_factory.mktemp("landing")
-    for path, (content, _) in FILES.items():
+    for second, (path, (content, _)) in enumerate(FILES.items()):
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)
+        os.utime(root / path, (0, RUN_TIME.timestamp() + second + 0.123456))
     return root
 
 
@@ -136,6 +139,33 @@ def test_command_line_import_takes_no_file_twice(imported, landing, odd_dir):
     assert_same_rows(stored_items(imported), STORED_ITEMS)
 
 
+def test_watching_takes_each_file_once_and_a_batch_run_sweeps_up(spark, landing, odd_dir, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    places = [str(landing), "--config", odd_dir, "--output", store.folder.path]
+    cli.main(["watch", *places, "--once"])
+    assert_same_rows(stored_items(store), STORED_ITEMS)
+
+    cli.main(["import", *places, "--batch-id", "sweep", "--archive", str(tmp_path / "logs")])
+    assert_same_rows(stored_items(store), STORED_ITEMS)
+    verdicts = [(path, reason) for path, (_, reason) in FILES.items()]
+    assert_same_rows(rows_of(store.read("dispositions"), "source_path", "reason"), verdicts)
+    assert list(tmp_path.glob("logs/*/*/*/*")) == [tmp_path / "logs/sweep/error_logs/acme/zero.txt"]
+
+
+def test_tasks_that_die_halfway_change_nothing(spark, config, tmp_path):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("This task was lost.")
+
+    files = landed(spark, {path: content for path, (content, _) in FILES.items()}).coalesce(2)
+    store = ParquetStore(spark, str(tmp_path))
+    uploads = uploads_from_table(files.mapInArrow(die_on_first_attempt, files.schema))
+    import_uploads(uploads, config, store, RUN_TIME, "a")
+    assert_same_rows(stored_items(store), STORED_ITEMS)
+
+
 def test_stopped_import_is_invisible_until_it_is_restarted(spark, config, tmp_path):
     uploads = uploads_from_table(landed(spark, {path: content for path, (content, _) in FILES.items()}))
     with pytest.raises(Interrupted):

@@ -39,7 +39,8 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark, max_edits, small
 
     shapes = ["{}", "{}oneforwarderway", "samename{}samestreet{}", "{}" + "long" * 200 + "{}"]
     texts = [(n, chance.choice("xxxy"), chance.choice(shapes).format(word(), word())) for n in range(350)]
-    pairs = similar_pairs(spark.createDataFrame(texts, "id bigint, zip string, text string"), "zip", max_edits, small_side)
+    rows = spark.createDataFrame(texts, "id bigint, zip string, text string")
+    pairs = similar_pairs(rows, "zip", max_edits, small_side)
     assert_same_rows(rows_of(pairs), close_pairs(texts, max_edits))
 
 

@@ -59,7 +59,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
 @pytest.mark.parametrize("min_baskets", [1, 3, 4])
 def test_pairs_are_counted_exactly_around_large_baskets(spark, as_if_huge, min_baskets):
     chance = random.Random(9)
-    baskets = [sorted(f"K{n}" for n in chance.sample(range(60), size)) for size in [60, 55, 30, 30, 12] + [2, 3, 6] * 40]
+    sizes = [60, 55, 30, 30, 12] + [2, 3, 6] * 40
+    baskets = [sorted(f"K{n}" for n in chance.sample(range(60), size)) for size in sizes]
     items = [(basket, sku, 1) for basket, skus in enumerate(baskets) for sku in skus]
     counts = Counter(pair for skus in baskets for pair in combinations(skus, 2))
     pairs = frequent_pairs(spark.createDataFrame(items, SCHEMAS["purchase_order_items"]), min_baskets, small_basket=5)
@@ -103,6 +104,7 @@ def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "append_new_orders",
         "dedupe_stored_orders",
         "filter_allowed_skus",
         "identical_files",

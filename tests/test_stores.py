@@ -37,7 +37,8 @@ def book(data):
 
 
 def ledger(spark, *ids):
-    return spark.createDataFrame([(n, 1, f"{n}.csv", datetime(2024, 3, 10, 2, 30)) for n in ids], SCHEMAS["file_ledger"])
+    rows = [(n, 1, f"{n}.csv", datetime(2024, 3, 10, 2, 30)) for n in ids]
+    return spark.createDataFrame(rows, SCHEMAS["file_ledger"])
 
 
 def contents(store, tables=ORDER_TABLES):
@@ -64,6 +65,26 @@ def test_a_failed_batch_leaves_nothing_and_can_be_retried(spark, open_store):
     assert sorted(rows_of(open_store().read("file_ledger"), "id")) == [(1,), (2,)]
 
 
+def test_new_ids_lie_above_those_of_orphaned_items(spark, open_store):
+    orphans = spark.createDataFrame([(9, "N1", 1)], SCHEMAS["file_items"])
+    open_store().commit("a", {"file_ledger": ledger(spark, 1), "file_items": orphans})
+    assert open_store().last_id("file_ledger") == 9
+
+
+def test_rows_that_a_lost_task_inserted_twice_are_written_anew(spark, monkeypatch):
+    insert, times = DatabaseStore._insert, iter([2])
+
+    def insert_twice_at_first(*arguments):
+        for _ in range(next(times, 1)):
+            insert(*arguments)
+
+    monkeypatch.setattr(DatabaseStore, "_insert", insert_twice_at_first)
+    with embedded_database(spark) as connection:
+        store = DatabaseStore(spark, connection)
+        store.commit("a", {"file_ledger": ledger(spark, 1, 2)})
+        assert sorted(rows_of(store.read("file_ledger"), "id")) == [(1,), (2,)]
+
+
 def test_text_comes_back_unchanged(spark, open_store):
     texts = [("a",), ("A",), ("a ",), ("",), (None,), ("é😀\r\n",), ("x" * 40_000,)]
     open_store().commit("a", {"notes": spark.createDataFrame(texts, "note string")})
@@ -93,7 +114,8 @@ def test_amending_is_repaired_by_running_again_and_then_changes_nothing(spark, d
 
 def test_amending_rewrites_only_the_partitions_it_touches(data, book, tmp_path):
     store = data.store(str(tmp_path), *ORDER_TABLES)
-    unrelated = data["purchase_orders"].withColumns({"id": F.col("id") + 10_000, "partner_id": F.lit(500).cast("bigint")})
+    elsewhere = {"id": F.col("id") + 10_000, "partner_id": F.lit(500).cast("bigint")}
+    unrelated = data["purchase_orders"].withColumns(elsewhere)
     store.commit("unrelated", {"purchase_orders": unrelated})
     merges.amend_orders(book, store, "a")
     assert ["batch_id=history" in folder for folder in store.obsolete_folders("purchase_orders")] == [True]
