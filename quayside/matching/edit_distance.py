@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.scaling.groups import with_group_facts
 from quayside.scaling.joins import tiled_join
-from quayside.scaling.scratch import materialize
+from quayside.scaling.scratch import materialize, scratch_table
 
 SMALL_SIDE = 32
 
@@ -33,7 +33,7 @@ def similar_pairs(texts: DataFrame, group: str, max_edits: int, small_side: int
     )
     settled = []
     while True:
-        sized = _with_bucket_sizes(materialize(entries))
+        sized = _with_bucket_sizes(scratch_table(entries, "buckets"))
         is_small = F.expr(f"least(n_indexed, n_probing) <= {small_side} OR width <= {max_edits}")
         settled.append(sized.where(is_small))
         large = sized.where(~is_small)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.scaling.groups import with_group_facts
-from quayside.scaling.scratch import materialize
+from quayside.scaling.scratch import materialize, scratch_table
 
 EDGES_PER_TASK = 500_000
 
@@ -28,13 +28,14 @@ def shared_key_edges(members: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each node (``id``) of the (source, target) edges: the lowest id in its ``component``, and ``n_nodes``."""
-    roots = _roots(materialize(edges), edges_per_task, depth=0)
+    roots = _roots(edges, edges_per_task, depth=0)
     components = with_group_facts(roots, ["root"], "min(node) AS component")
     return components.selectExpr("node AS id", "component", "n_rows AS n_nodes")
 
 
 def _roots(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
     """One (node, root) row per node, where connected nodes have the same root."""
+    edges = scratch_table(edges, "edges")
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     both_ways = edges.union(edges.select("target", "source")).repartitionByRange(tasks, "source", "target")
     ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(depth), end) for end in ("source", "target")})
@@ -44,7 +45,7 @@ def _roots(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
 
     chosen = materialize(local.groupBy("node").agg(F.min("root").alias("chosen")))
     links = local.join(chosen, "node").where("root != chosen").selectExpr("chosen AS source", "root AS target")
-    merged = _roots(materialize(links.distinct()), edges_per_task, depth + 1).withColumnRenamed("node", "chosen")
+    merged = _roots(links.distinct(), edges_per_task, depth + 1).withColumnRenamed("node", "chosen")
     return materialize(chosen.join(merged, "chosen", "left").selectExpr("node", "coalesce(root, chosen) AS root"))
 
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
+    """Compute the rows once and read them back from Parquet, written with the given ``options``.
+
+    A checkpoint keeps the size estimate of the plan behind it, which every self-join squares until planning itself
+    stalls. A table has its true size, so a loop must pass through one on each turn.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.options(**(options or {})).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_numbered(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, with a unique ``serial`` from 1 that no retry can change.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import LATIN_1
-from quayside.scaling.scratch import scratch_folder
+from quayside.scaling.scratch import scratch_table
 from quayside.scaling.sizing import spread, task_count
 from quayside.sources.folders import Folder
 
@@ -102,11 +102,9 @@ def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_
     pieces = _with_piece_numbers(listing.select("file_path", "landed_at", "n_bytes"), piece_bytes)
     pieces = pieces.repartition(task_count(spark), "file_path", "piece_no")
     uploads = pieces.mapInArrow(read_pieces, f"{pieces.schema.toNullable().toDDL()}, content binary")
-    packed = scratch_folder(spark, "uploads")
     # Row groups are kept small, because readers load thousands of rows of one group at a time.
     row_groups = {"parquet.block.size": 32 * PIECE_BYTES, "parquet.page.size.row.check.min": 4}
-    uploads.write.options(**row_groups).parquet(packed)
-    return spark.read.schema(uploads.schema).parquet(packed)
+    return scratch_table(uploads, "uploads", row_groups)
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:

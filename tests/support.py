@@ -1,17 +1,40 @@
-"""Comparing results as bags of rows."""
+"""Running queries and comparing their results as bags of rows."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
+from quayside.queries.catalogue import all_queries
+
 
 def rows_of(frame, *columns):
     """The rows of a DataFrame as tuples, optionally only some columns or SQL expressions."""
     return [tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect()]
 
 
+@contextmanager
+def running_ahead(spark, folder, names):
+    """Gives a function from a query's name to its DataFrame and rows.
+
+    On small tables a query leaves most cores idle, so the named ones are started side by side before they are due.
+    """
+
+    def run(name):
+        result = all_queries()[name](spark, folder)
+        return result, rows_of(result)
+
+    pool = ThreadPoolExecutor(4)
+    started = {name: pool.submit(run, name) for name in names}
+    try:
+        yield lambda name: run(name) if name not in started or started[name].cancel() else started[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order. Floats are compared to nine digits."""
     actual, expected = (Counter(map(_comparable, rows)) for rows in (actual, expected))

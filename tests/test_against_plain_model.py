@@ -10,10 +10,11 @@ import pytest
 
 from quayside.operators.validation import DUPLICATE, OFF_TEMPLATE
 from quayside.queries import files, imports, learning, streams
+from quayside.queries.catalogue import all_queries
 from quayside.queries.dataset import RUN_TIME
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 from tests.plain_model import Model, csv_cells, read_csv
-from tests.support import assert_same_rows, load_table, rows_of
+from tests.support import assert_same_rows, load_table, rows_of, running_ahead
 
 
 @pytest.fixture(scope="session")
@@ -31,17 +32,18 @@ def stored(orders):
     return [order for order in orders if order["outcome"] == "stored"]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def check(spark, data_dir):
     """Compare a query with expected rows, which are tuples or hold the query's columns by name."""
 
     def compare(query, expected):
-        result = query(spark, data_dir)
+        result, rows = run(query.__name__)
         expected = [itemgetter(*result.columns)(row) if isinstance(row, dict) else row for row in expected]
         assert expected
-        assert_same_rows(rows_of(result), expected)
+        assert_same_rows(rows, expected)
 
-    return compare
+    with running_ahead(spark, data_dir, [name for name in all_queries() if "import_orders" in name]) as run:
+        yield compare
 
 
 def under_account(orders):

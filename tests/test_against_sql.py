@@ -5,16 +5,24 @@ import pytest
 from quayside.queries import stored
 from quayside.queries.catalogue import all_queries
 from quayside.queries.statements import has_statement, statement
-from tests.support import assert_same_rows, load_table, rows_of, run_sql
+from tests.support import assert_same_rows, load_table, rows_of, run_sql, running_ahead
 
+STATED = [name for name in all_queries() if has_statement(name)]
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
-def test_query_equals_its_statement(spark, data_dir, name):
+
+@pytest.fixture(scope="module")
+def run(spark, data_dir):
+    with running_ahead(spark, data_dir, STATED) as run:
+        yield run
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(run, data_dir, name):
     columns, expected = run_sql(data_dir, statement(name))
-    result = all_queries()[name](spark, data_dir)
+    result, rows = run(name)
     assert expected
     assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
 
 
 def test_appended_orders_get_ids_of_their_own(spark, data_dir):

@@ -5,21 +5,22 @@ import pytest
 from quayside import cli
 from quayside.queries.catalogue import all_queries
 from tests.odd_tables import write_tables
-from tests.support import rows_of
+from tests.support import running_ahead
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def run_on_empty_tables(spark, tmp_path_factory):
+    with running_ahead(spark, write_tables(tmp_path_factory.mktemp("empty")), all_queries()) as run:
+        yield run
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows_and_plans_pair_nothing_blindly(spark, empty_dir, capsys, name):
-    result = all_queries()[name](spark, empty_dir)
+def test_empty_tables_give_no_rows_and_plans_pair_nothing_blindly(run_on_empty_tables, capsys, name):
+    result, rows = run_on_empty_tables(name)
     result.explain()
     plan = capsys.readouterr().out
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert rows_of(result) == ([("all", None, None, 0, 0, 0)] if name == "destination_rollup" else [])
+    assert rows == ([("all", None, None, 0, 0, 0)] if name == "destination_rollup" else [])
 
 
 def test_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):

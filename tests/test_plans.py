@@ -1,5 +1,6 @@
 """The physical plans keep the shape that the jobs rely on at scale."""
 
+import math
 import re
 
 import pytest
@@ -22,6 +23,15 @@ def plan_of(spark, sample_dir, monkeypatch, configure, capsys):
     return explain
 
 
+def steps_on_large_tables(plan):
+    """The names of a plan's operators, without those that only prepare a broadcast lookup."""
+    lookup_depth = math.inf
+    for indent, step in re.findall(r"(?m)^([ :]*)[+:]- (\w+)", plan):
+        if len(indent) <= lookup_depth:
+            lookup_depth = len(indent) if step == "BroadcastExchange" else math.inf
+            yield step
+
+
 @pytest.mark.parametrize(
     "name, n_shuffles",
     [
@@ -37,7 +47,7 @@ def plan_of(spark, sample_dir, monkeypatch, configure, capsys):
 )
 def test_no_needless_shuffle_and_no_python(plan_of, name, n_shuffles):
     plan = plan_of(name)
-    assert len(re.findall(r"\bExchange ", plan)) == n_shuffles
+    assert list(steps_on_large_tables(plan)).count("Exchange") == n_shuffles
     assert "Python" not in plan and "Arrow" not in plan
 
 
