@@ -72,6 +72,7 @@ def _options(arguments: argparse.Namespace) -> ImportOptions:
         order_key=BY_PARTNER_AND_NUMBER if arguments.per_partner else BY_NUMBER,
         multiword_places=arguments.multiword_places,
         fold_sku_aliases=arguments.fold_sku_aliases,
+        use_allow_list=not arguments.no_allow_list,
         skip_known_numbers=arguments.skip_known_numbers,
     )
 
@@ -82,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--per-partner", action="store_true", help="keep equal numbers of two partners apart")
     shared.add_argument("--multiword-places", action="store_true", help="recognise place names of several words")
     shared.add_argument("--fold-sku-aliases", action="store_true", help="store base articles for channel aliases")
+    shared.add_argument("--no-allow-list", action="store_true", help="let every partner sell every article")
     shared.add_argument("--skip-known-numbers", action="store_true", help="hold back orders that are stored already")
 
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)

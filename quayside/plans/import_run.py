@@ -20,7 +20,7 @@ from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.joins import reusable_join
-from quayside.scaling.scratch import materialize, materialize_numbered
+from quayside.scaling.scratch import materialize_numbered, scratch_table
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 from quayside.sinks.parquet_store import ParquetStore
@@ -39,6 +39,7 @@ class ImportOptions:
             partners stay apart.
         multiword_places: also recognise country and state names of several words.
         fold_sku_aliases: store the base article in place of a sales-channel alias.
+        use_allow_list: remove the items that ``allowed_skus`` doesn't list for their partner.
         skip_known_numbers: hold back orders whose number an earlier run stored.
         missing_markers: the cell texts that stand for a missing value.
     """
@@ -48,6 +49,7 @@ class ImportOptions:
     order_key: Sequence[str] = BY_NUMBER
     multiword_places: bool = False
     fold_sku_aliases: bool = False
+    use_allow_list: bool = True
     skip_known_numbers: bool = False
     missing_markers: Sequence[str] = MISSING_MARKERS
 
@@ -57,7 +59,7 @@ DEFAULT_OPTIONS = ImportOptions()
 
 @dataclass
 class ImportRun:
-    """What one import makes of the materialized :func:`read_records`. Each part is computed on first use.
+    """What one import makes of a stored result of :func:`read_records`. Each part is computed on first use.
 
     Without a ``run_time``, every file is a run of its own at the time it landed: its lines fold only among
     themselves, and the first file to arrive owns a name. All those runs are still computed together.
@@ -95,9 +97,14 @@ class ImportRun:
     @cached_property
     def book(self) -> OrderBook:
         """The orders and what becomes of each."""
-        key = self.options.order_key if self.run_time else ("file_path", NUMBER)
-        constraints = self.options.constraints
-        return admit_orders(self.accepted_lines, self.config, key, constraints, known_orders=self.known_orders)
+        return admit_orders(
+            self.accepted_lines,
+            self.config,
+            key=self.options.order_key if self.run_time else ("file_path", NUMBER),
+            constraints=self.options.constraints,
+            use_allow_list=self.options.use_allow_list,
+            known_orders=self.known_orders,
+        )
 
     def rejected_lines(self) -> DataFrame:
         """The rejected lines with their raw cells, their place and their sender."""
@@ -146,7 +153,8 @@ def import_uploads(
     Without a ``run_time`` each order comes from one file, which the table ``order_files`` names.
     """
     if batch_id not in store.batches():
-        import_records(materialize(read_records(uploads, config, options)), config, store, run_time, batch_id, options)
+        records = scratch_table(read_records(uploads, config, options), "records")
+        import_records(records, config, store, run_time, batch_id, options)
 
 
 def import_records(

@@ -9,9 +9,9 @@ from quayside.config import Config
 from quayside.operators import validation
 from quayside.operators.admission import OrderBook, admit_orders
 from quayside.operators.lines import screen_lines
-from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, ImportRun, read_records
+from quayside.plans.import_run import ImportRun, read_records
 from quayside.plans.staged_lines import foldable_lines
-from quayside.scaling.scratch import materialize, scratch_folder
+from quayside.scaling.scratch import scratch_folder, scratch_table
 from quayside.scaling.sizing import spread
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
@@ -50,9 +50,9 @@ class Dataset:
     def file_verdicts(self) -> DataFrame:
         return validation.file_verdicts(validation.template_lines(self.partner_blocks()), self["file_ledger"])
 
-    def import_run(self, options: ImportOptions = DEFAULT_OPTIONS) -> ImportRun:
-        records = materialize(read_records(self.uploads(), self.config, options))
-        return ImportRun(records, self.config, self["file_ledger"], RUN_TIME, options)
+    def import_run(self) -> ImportRun:
+        records = scratch_table(read_records(self.uploads(), self.config), "records")
+        return ImportRun(records, self.config, self["file_ledger"], RUN_TIME)
 
     def lines(self) -> DataFrame:
         """The staged lines, for work that is heavy per line. Neighbours stay together, as they often share an order."""

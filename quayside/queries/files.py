@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import headers, notices, validation
 from quayside.operators.partners import with_sender
 from quayside.operators.rules import Rule
-from quayside.plans.import_run import ImportOptions
+from quayside.plans.import_run import read_records
 from quayside.queries.dataset import Dataset
 from quayside.reports import files as reports
 from quayside.scaling.scratch import materialize
@@ -68,8 +68,9 @@ def validate_files(spark: SparkSession, data_dir: str, output: str | None = None
 
 def custom_file_rules(spark: SparkSession, data_dir: str, rules: tuple[Rule, ...] = HOUSE_RULES) -> DataFrame:
     """Validate the files with further rules, by default on their size and their share of rejected lines."""
-    run = Dataset(spark, data_dir).import_run(ImportOptions(file_rules=rules))
-    return run.files.select("file_path", "partner_id", "is_valid", "reason")
+    data = Dataset(spark, data_dir)
+    files = validation.file_verdicts(read_records(data.uploads(), data.config), data["file_ledger"], rules)
+    return files.select("file_path", "partner_id", "is_valid", "reason")
 
 
 def file_disposition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

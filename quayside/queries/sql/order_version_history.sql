@@ -7,13 +7,16 @@ WITH contents AS (
         lag(content) OVER (PARTITION BY partner_id, purchase_order_number ORDER BY date_added, id) AS is_start
     FROM contents
 ), numbered AS (
-    SELECT *, sum(is_start::INT) OVER (PARTITION BY partner_id, purchase_order_number ORDER BY date_added, id)::BIGINT AS version
+    SELECT *,
+        sum(is_start::INT) OVER (PARTITION BY partner_id, purchase_order_number ORDER BY date_added, id)::BIGINT
+            AS version
     FROM marked
 ), versions AS (
     SELECT partner_id, purchase_order_number, version, min(id) FILTER (is_start) AS first_order_id,
         min(date_added) AS valid_from, count(*) AS n_orders
     FROM numbered GROUP BY 1, 2, 3
 )
-SELECT * EXCLUDE (n_orders), lead(valid_from) OVER (PARTITION BY partner_id, purchase_order_number ORDER BY version) AS valid_to,
+SELECT * EXCLUDE (n_orders),
+    lead(valid_from) OVER (PARTITION BY partner_id, purchase_order_number ORDER BY version) AS valid_to,
     n_orders
 FROM versions

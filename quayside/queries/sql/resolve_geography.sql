@@ -13,7 +13,8 @@ WITH stripped AS (
     SELECT *, CASE
         WHEN found_id IS NULL THEN NULL
         WHEN length(s) <= 2 THEN upper(s)
-        ELSE coalesce((SELECT arg_max(code, id) FROM states WHERE country_id = found_id AND name = upper(s[1]) || lower(s[2:])), s)
+        ELSE coalesce((SELECT arg_max(code, id) FROM states
+            WHERE country_id = found_id AND name = upper(s[1]) || lower(s[2:])), s)
     END AS state
     FROM located
 )

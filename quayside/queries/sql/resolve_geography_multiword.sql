@@ -6,7 +6,8 @@ WITH stripped AS (
     SELECT *, (
         SELECT min(id) FROM countries
         WHERE c <> '' AND id IN (SELECT country_id FROM states) AND list_contains(
-            list_transform([name, two_letter_code, three_letter_code], lambda x: upper(regexp_replace(x, '[^A-Za-z]', '', 'g'))), c)
+            list_transform([name, two_letter_code, three_letter_code],
+                lambda x: upper(regexp_replace(x, '[^A-Za-z]', '', 'g'))), c)
     ) AS found_id
     FROM stripped
 )

@@ -11,6 +11,7 @@ from quayside.functions.times import month_text
 
 # 2^14 registers give a standard error below 1%.
 _HLL_BITS = 14
+_MERGE_BRANCHES = 1024
 
 
 def partner_reach(orders: DataFrame) -> DataFrame:
@@ -45,6 +46,12 @@ def frequent_skus(lines: DataFrame, min_share: float = 0.005, error: float = 0.0
     # The sketch's counts are within 3.5 / tracked of the total.
     tracked, most = math.ceil(3.5 / error), math.ceil(1 / (min_share - 2 * error))
     skus = lines.select(without_spaces("sku").alias("sku")).where("sku != ''")
-    summary = skus.selectExpr("count(*) AS n_all", f"approx_top_k(sku, {most}, {tracked}) AS leaders")
+    # Sketches are merged in two steps, so that no single task has to take one from every other.
+    branches = skus.groupBy(F.spark_partition_id() % _MERGE_BRANCHES).agg(
+        F.count("*").alias("n_lines"), F.expr(f"approx_top_k_accumulate(sku, {tracked}) AS sketch")
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})"
+    # Combining no sketches is an error; grouped by a constant, no lines simply give no row.
+    summary = branches.groupBy(F.lit("all")).agg(F.sum("n_lines").alias("n_all"), F.expr(merged).alias("leaders"))
     leaders = summary.selectExpr("n_all", "inline(leaders) AS (sku, n_lines)")
     return leaders.where(F.col("n_lines") >= F.col("n_all") * (min_share - error)).drop("n_all")

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
+import atexit
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import is_local
+
 SETTING = "spark.checkpoint.dir"
 
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
@@ -28,8 +30,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute the rows once and read them back from Parquet, written with the given ``options``.
 
-    A checkpoint keeps the size estimate of the plan behind it, which every self-join squares until planning itself
-    stalls. A table has its true size, so a loop must pass through one on each turn.
+    Unlike a checkpoint, a table lets each reader load only its own columns. It also has its true size, where a
+    checkpoint keeps its plan's estimate, which every self-join squares until planning itself stalls. So a loop must
+    pass through a table on each turn.
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.options(**(options or {})).parquet(folder)
@@ -48,11 +51,16 @@ def materialize_numbered(rows: DataFrame) -> DataFrame:
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="quayside-")
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir() or _folder_for_local_session(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
+
+
+def _folder_for_local_session(spark: SparkSession) -> str:
+    """A new temporary folder that lasts as long as this process."""
+    if not is_local(spark):
+        raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
+    own_folder = tempfile.TemporaryDirectory(prefix="quayside-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    return own_folder.name

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The library also runs on any other session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("quayside").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -10,7 +10,7 @@ import posixpath
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import LATIN_1
@@ -23,6 +23,7 @@ CSV_SUFFIX = ".csv"
 PIECE_BYTES = 1 << 20
 # Up to this many pieces, one task reads a file faster than several could share it.
 WHOLE_FILE_PIECES = 8
+_LONGEST_NAME_BYTES = 255
 
 
 def uploads_from_table(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -65,7 +66,7 @@ def list_landing_folder(folders: DataFrame, root: str) -> DataFrame:
                 }
             ).to_batches(max_chunksize=10_000)
 
-    names = folders.select("folder").where(F.col("folder").rlike(_relative_path(depth=1)))
+    names = folders.select("folder").where(_is_relative_path("folder", depth=1))
     schema = "file_path string, landed_at timestamp_ntz, n_bytes bigint"
     return names.repartition(spark.sparkContext.defaultParallelism, "folder").mapInArrow(list_files, schema)
 
@@ -141,7 +142,7 @@ def unpack_to_folder(files: DataFrame, root: str) -> None:
                     file.write(content.as_buffer())
             yield batch.select(["file_path"])
 
-    placeable = files.where(F.col("file_path").rlike(_relative_path(depth=3))).select("file_path", "file_bytes")
+    placeable = files.where(_is_relative_path("file_path", depth=3)).select("file_path", "file_bytes")
     spread(placeable, "file_path").mapInArrow(write_files, "file_path string").write.save(format="noop", mode="append")
 
 
@@ -151,6 +152,11 @@ def _with_piece_numbers(files: DataFrame, piece_bytes: int) -> DataFrame:
     return files.selectExpr("*", is_split).selectExpr("*", piece_no)
 
 
-def _relative_path(depth: int) -> str:
-    """A pattern for paths of so many names, none of them '.' or '..'."""
-    return r"\A" + "/".join([r"(?!\.\.?(?:/|\z))[^/\x00]+"] * depth) + r"\z"
+def _is_relative_path(column: str, depth: int) -> Column:
+    """Whether a path has so many names, each of which a file system can give to an entry of a folder."""
+
+    def is_name(name: Column) -> Column:
+        return ~name.isin(".", "..") & ~name.contains("\0") & F.octet_length(name).between(1, _LONGEST_NAME_BYTES)
+
+    names = F.split(column, "/")
+    return (F.size(names) == depth) & F.forall(names, is_name)

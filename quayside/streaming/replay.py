@@ -22,7 +22,7 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStre
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
     shares = [index / deliveries for index in range(deliveries)]
-    starts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    starts = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
     delivery = sum(((arrival > start).cast("int") for start in starts[1:]), F.lit(0))
     numbered = spread(rows, arrival).withColumn("delivery", F.format_string("%06d", delivery))
     numbered.write.partitionBy("delivery").options(**_SMALL_ROW_GROUPS).parquet(f"{folder.path}/pending")
