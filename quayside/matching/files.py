@@ -10,6 +10,7 @@ from quayside.scaling.components import connected_components, shared_key_edges
 from quayside.scaling.groups import with_group_facts
 from quayside.scaling.joins import tiled_join
 from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 
 
@@ -40,7 +41,8 @@ def near_copies(file_items: DataFrame, min_similarity: Fraction = Fraction(4, 5)
     classes = files.where("id = class")
 
     equal = classes.where("n_copies > 1").selectExpr("class AS a", "class AS b", "size AS n_shared", "1D AS similarity")
-    alike = _similar_sets(members.join(classes.select("id", "size"), "id"), min_similarity).union(equal)
+    distinct_sets = materialize(members.join(classes.select("id", "size"), "id"))
+    alike = _similar_sets(distinct_sets, min_similarity).union(equal)
     sized = alike.join(classes.selectExpr("class AS b", "n_copies"), "b")
     left = sized.join(files.selectExpr("class AS a", "id AS file_a"), "a")
     right = files.selectExpr("class AS b", "n_copies", "id AS file_b")
@@ -54,35 +56,46 @@ def _numbers_by_file(file_items: DataFrame) -> DataFrame:
     return file_items.selectExpr("purchase_order_file_id AS id", NUMBER).distinct()
 
 
-def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs a < b of (id, size, number) sets that reach the threshold, with ``n_shared`` and ``similarity``."""
-
-    def reaches(part: str, whole: str) -> str:
-        return f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
+def _shared_numbers(members: DataFrame) -> DataFrame:
+    """The members whose number is in several sets, with that ``frequency``.
 
-    shared = with_group_facts(members, [NUMBER], having="n_rows > 1")
-    shared = materialize(shared.withColumnRenamed("n_rows", "frequency"))
+    Numbers that are in exactly the same sets, like a resent batch, are represented by one, with their ``weight``.
+    """
+    numbers = members.groupBy(NUMBER).agg(set_fingerprint("id").alias("holders")).where("holders.size > 1")
+    batches = numbers.groupBy("holders").agg(F.min(NUMBER).alias(NUMBER), F.count("*").alias("weight"))
+    representatives = materialize(batches.selectExpr(NUMBER, "holders.size AS frequency", "weight"))
+    return materialize(members.join(broadcast_if_small(representatives), NUMBER))
 
-    # The rarest number that two similar sets share is no more frequent than enough others of each set. Numbers of
-    # equal frequency are kept or dropped together, so the window sees a file's frequencies, not all its numbers.
-    levels = shared.groupBy("id", "size", "frequency").count()
-    as_frequent = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("frequency")))
-    rare = levels.withColumn("n_as_frequent", as_frequent).where(reaches("n_as_frequent", "size"))
-    prefixes = materialize(shared.join(rare, ["id", "frequency"], "left_semi"))
 
-    left = prefixes.selectExpr(NUMBER, "frequency", "id AS a", "size AS size_a")
-    right = prefixes.selectExpr(NUMBER, "frequency", "id AS b", "size AS size_b")
+def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair (a, b) of (id, size, number) sets that reaches the threshold, with ``n_shared`` and ``similarity``."""
+
+    def suffices(n_shared: str, sizes: str) -> str:
+        """Whether so many shared numbers are enough for two sets whose sizes add up to ``sizes``."""
+        return f"{n_shared} * {threshold.denominator} >= ({sizes} - {n_shared}) * {threshold.numerator}"
+
+    # If a number is the rarest that two sets share, each shares at most its numbers that are at least as frequent.
+    # Those of equal frequency go together, so the window sees a file's frequencies, not all its numbers.
+    shared = _shared_numbers(members)
+    levels = shared.groupBy("id", "frequency").agg(F.sum("weight").alias("weight"))
+    as_frequent = F.sum("weight").over(Window.partitionBy("id").orderBy(F.desc("frequency")))
+    bounded = shared.join(levels.select("id", "frequency", as_frequent.alias("bound")), ["id", "frequency"])
+    rarest = materialize(bounded.where(suffices("bound", "size + bound")))
+
+    # The smaller set of a pair must share enough for a partner of at least its own size.
+    smaller = rarest.where(suffices("bound", "2 * size")).selectExpr(NUMBER, "frequency", "(size, id, bound) AS a")
+    larger = rarest.selectExpr(NUMBER, "frequency", "(size, id, bound) AS b")
     candidates = (
-        tiled_join(left, right, key=NUMBER, size="frequency", member="b")
-        .where(f"a < b AND {reaches('least(size_a, size_b)', 'greatest(size_a, size_b)')}")
-        .selectExpr("a", "b", "size_a + size_b AS sizes")
+        tiled_join(smaller, larger, key=NUMBER, size="frequency", member="b.id")
+        .where(f"a < b AND {suffices('least(a.bound, b.bound)', 'a.size + b.size')}")
+        .selectExpr("a.id AS a", "b.id AS b", "a.size + b.size AS sizes")
         .distinct()
     )
     return (
-        candidates.join(shared.selectExpr("id AS a", NUMBER), "a")
+        candidates.join(shared.selectExpr("id AS a", NUMBER, "weight"), "a")
         .join(shared.selectExpr("id AS b", NUMBER), ["b", NUMBER])
         .groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("n_shared"))
-        .where(reaches("n_shared", "sizes - n_shared"))
+        .agg(F.sum("weight").alias("n_shared"))
+        .where(suffices("n_shared", "sizes"))
         .selectExpr("a", "b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
     )

@@ -8,8 +8,7 @@ SELECT *,
     coalesce(address_1, '') || CASE WHEN address_2 <> '' THEN ' ' || address_2 ELSE '' END AS clean_address,
     regexp_replace(coalesce(city, ''), '[^A-Za-z ]', '', 'g') AS city_kept,
     CASE WHEN city_kept <> upper(city_kept) THEN city_kept
-         ELSE array_to_string(list_transform(string_split(city_kept, ' '), lambda word: word[1] || lower(word[2:])),
-             ' ')
+         ELSE array_to_string(list_transform(string_split(city_kept, ' '), lambda w: w[1] || lower(w[2:])), ' ')
     END AS clean_city,
     CASE WHEN length(zip) >= 5 THEN zip[1:5]
          WHEN zip[1] IN ('+', '-') THEN zip[1] || lpad(zip[2:], 4, '0')
@@ -17,7 +16,8 @@ SELECT *,
     END AS clean_zip,
     regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS phone_digits,
     CASE WHEN phone_digits = '' THEN coalesce(phone, '')
-        ELSE regexp_extract(phone_digits, '^0*(.+)', 1) END AS clean_phone,
+         ELSE regexp_extract(phone_digits, '^0*(.+)', 1)
+    END AS clean_phone,
     replace(coalesce(sku, ''), ' ', '') AS clean_sku,
     try_cast(regexp_extract(quantity, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT) AS clean_quantity
 FROM order_lines

@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT id, partner_id, purchase_order_number, count(*) OVER (PARTITION BY partner_id, purchase_order_number) - 1 AS n_removed
+    SELECT id, partner_id, purchase_order_number,
+        count(*) OVER (PARTITION BY partner_id, purchase_order_number) - 1 AS n_removed
     FROM purchase_orders
     QUALIFY row_number() OVER (PARTITION BY partner_id, purchase_order_number ORDER BY date_added, id) = 1
 )

@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT *, coalesce(
         try_strptime(regexp_extract(purchase_order_date, '^(\d{4}-\d\d-\d\d)($|[ T])', 1), '%Y-%m-%d'),
-        try_strptime(regexp_extract(purchase_order_date, '^(\d\d?/\d\d?/\d{4})($|[ T])', 1), '%m/%d/%Y'))::DATE AS ordered_on,
+        try_strptime(regexp_extract(purchase_order_date, '^(\d\d?/\d\d?/\d{4})($|[ T])', 1), '%m/%d/%Y'))::DATE
+            AS ordered_on,
         CASE WHEN year(ordered_on) BETWEEN 1900 AND 2999 THEN received_at::DATE - ordered_on END AS lag_days
     FROM order_lines
 )

@@ -1,6 +1,7 @@
 -- uses: item_sets
 WITH described AS (
-    SELECT *, upper(regexp_replace(address, '[^A-Za-z0-9]', '', 'g')) AS address_key FROM purchase_orders JOIN item_sets USING (id)
+    SELECT *, upper(regexp_replace(address, '[^A-Za-z0-9]', '', 'g')) AS address_key
+    FROM purchase_orders JOIN item_sets USING (id)
 )
 SELECT o.id, partner_id, e.id AS earlier_id, (epoch_us(o.date_added) - epoch_us(e.date_added)) // 1000000 AS gap_seconds
 FROM described o JOIN described e USING (partner_id, zip, address_key, goods)

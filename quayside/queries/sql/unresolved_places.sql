@@ -1,8 +1,8 @@
 -- uses: screened_lines
 WITH misses AS (
     SELECT CASE WHEN country_id IS NULL THEN 'country' ELSE 'state' END AS kind, coalesce(clean_country, '') AS country,
-        upper(regexp_replace(coalesce(CASE WHEN country_id IS NULL THEN country ELSE state END, ''), '[^A-Za-z]', '',
-            'g')) AS spelling,
+        upper(regexp_replace(coalesce(CASE WHEN country_id IS NULL THEN country ELSE state END, ''),
+            '[^A-Za-z]', '', 'g')) AS spelling,
         count(*) AS n_lines, count(DISTINCT partner_id) AS n_partners
     FROM screened_lines WHERE state_id IS NULL GROUP BY 1, 2, 3
 ), candidates AS (

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import LATIN_1
-from quayside.scaling.scratch import scratch_table
+from quayside.scaling.scratch import materialize, scratch_table
 from quayside.scaling.sizing import spread, task_count
 from quayside.sources.folders import Folder
 
@@ -100,8 +100,9 @@ def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_
                 wanted = few.select(["file_path", "is_split", "piece_no"]).to_pylist()
                 yield few.append_column("content", pa.array([read_piece(**piece) for piece in wanted], pa.binary()))
 
-    pieces = _with_piece_numbers(listing.select("file_path", "landed_at", "n_bytes"), piece_bytes)
-    pieces = pieces.repartition(task_count(spark), "file_path", "piece_no")
+    # Frozen, because a listing task that ran again might see other files, and only some pieces of them be read.
+    listing = materialize(listing.select("file_path", "landed_at", "n_bytes"))
+    pieces = _with_piece_numbers(listing, piece_bytes).repartition(task_count(spark), "file_path", "piece_no")
     uploads = pieces.mapInArrow(read_pieces, f"{pieces.schema.toNullable().toDDL()}, content binary")
     # Row groups are kept small, because readers load thousands of rows of one group at a time.
     row_groups = {"parquet.block.size": 32 * PIECE_BYTES, "parquet.page.size.row.check.min": 4}

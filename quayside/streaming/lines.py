@@ -11,19 +11,29 @@ from quayside.operators.lines import accepted, rejected, screen_lines
 from quayside.operators.routing import UNABLE, route_orders
 from quayside.scaling.joins import mark_matches
 from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
 
 
 def quarantine_lines(lines: DataFrame, config: Config, store: ParquetStore) -> DataStreamWriter:
-    """Drop redelivered lines and append each other one to ``accepted_lines`` or ``quarantined_lines``."""
+    """Drop redelivered lines and append each other one to ``accepted_lines`` or ``quarantined_lines``.
+
+    Only the ids pass through the state. Those that were seen more than once come along with the batch's lines, so
+    that the many other lines are never shuffled.
+    """
+    repeated_ids = _sightings(lines.select("line_id")).where("n_seen > 1").select("line_id", "is_new")
 
     def split_batch(batch: DataFrame, batch_id: str) -> None:
         batch = materialize(batch)
-        store.commit(batch_id, {"accepted_lines": accepted(batch), "quarantined_lines": rejected(batch)})
+        repeats = broadcast_if_small(batch.where("is_new IS NOT NULL").select("line_id", "is_new"))
+        marked = batch.where("is_new IS NULL").drop("is_new").join(repeats, "line_id", "left")
+        fresh = marked.where("is_new IS NULL").union(marked.where("is_new").distinct()).drop("is_new")
+        store.commit(batch_id, {"accepted_lines": accepted(fresh), "quarantined_lines": rejected(fresh)})
 
-    return into_store(screen_lines(lines.dropDuplicates(["line_id"]), config.gazetteer), store, "lines", split_batch)
+    both = repeated_ids.unionByName(screen_lines(lines, config.gazetteer), allowMissingColumns=True)
+    return into_store(both, store, "lines", split_batch).outputMode("update")
 
 
 def alert_unshippable(lines: DataFrame, config: Config, store: ParquetStore) -> DataStreamWriter:
@@ -34,7 +44,8 @@ def alert_unshippable(lines: DataFrame, config: Config, store: ParquetStore) ->
     def append_alerts(new: DataFrame, batch_id: str) -> None:
         store.commit(batch_id, {"unshippable_alerts": new})
 
-    return into_store(alerts.dropDuplicates(), store, "alerts", append_alerts)
+    new_alerts = _sightings(alerts).where("is_new").drop("n_seen", "is_new")
+    return into_store(new_alerts, store, "alerts", append_alerts).outputMode("update")
 
 
 def partner_hours(store: ParquetStore) -> KeyedTable:
@@ -66,7 +77,9 @@ def track_resends(lines: DataFrame, stored_orders: DataFrame, store: ParquetStor
     """List each partner's numbers that came in several files or that are stored already."""
     numbered = lines.where(f"{NUMBER} != ''").select("partner_id", NUMBER, "file_name", "received_at")
     # A stream has no distinct count. One state row per file gives it without a growing set per number.
-    new_files = numbered.drop("received_at").dropDuplicates()
+    # The salted first step spreads the lines of one huge order over many tasks.
+    salted = numbered.drop("received_at").withColumn("salt", F.spark_partition_id())
+    new_files = salted.dropDuplicates().drop("salt").dropDuplicates()
     orders = (
         new_files.unionByName(numbered.drop("file_name"), allowMissingColumns=True)
         .groupBy("partner_id", NUMBER)
@@ -82,3 +95,14 @@ def track_resends(lines: DataFrame, stored_orders: DataFrame, store: ParquetStor
         store.commit(batch_id, resent_orders(store).upsert(resent))
 
     return into_store(orders, store, "resends", update_resends).outputMode("update")
+
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a micro-batch, how often it has come so far, and whether no earlier batch had it.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task; an aggregate combines them first. Within a
+    stream, the current time is that of the micro-batch, also when the batch is replayed.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*rows.columns).agg(F.count("*").alias("n_seen"), is_new.alias("is_new"))

@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
 from quayside.matching.edit_distance import similar_pairs
+from quayside.matching.files import near_copies
 from quayside.queries import matching
-from quayside.schemas import NUMBER
+from quayside.schemas import NUMBER, SCHEMAS
 from tests.support import assert_same_rows, components_of, load_table, rows_of
 
 
@@ -82,6 +85,23 @@ def test_file_families(spark, data_dir):
     assert_same_rows(rows_of(matching.resent_file_groups(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
+def test_near_copies_among_files_full_of_placeholders(spark, as_if_huge, threshold):
+    chance = random.Random(3)
+    sets = [
+        {f"TBD{n}" for n in range(chance.choice([0, 4, 8, 9]))}
+        | {f"N{chance.randrange(60)}" for _ in range(chance.randrange(4))}
+        for _ in range(150)
+    ]
+    expected = [
+        (left_id, right_id, len(left & right), len(left & right) / len(left | right))
+        for (left_id, left), (right_id, right) in combinations(enumerate(sets), 2)
+        if min(len(left), len(right)) > 1 and Fraction(len(left & right), len(left | right)) >= threshold
+    ]
+    items = [(file_id, number, None) for file_id, numbers in enumerate(sets) for number in numbers]
+    assert_same_rows(rows_of(near_copies(spark.createDataFrame(items, SCHEMAS["file_items"]), threshold)), expected)
+
+
 def test_screen_misses_no_stored_number_and_passes_few_others(spark, data_dir, tmp_path):
     stored = {order[NUMBER] for order in load_table(data_dir, "purchase_orders")}
     incoming = {line[NUMBER] for line in load_table(data_dir, "order_lines")} - {None, ""}
