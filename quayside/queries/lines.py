@@ -61,10 +61,10 @@ def resolve_geography_multiword(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def split_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write ``accepted_lines`` and ``rejected_lines``, and list every line's verdict."""
+    """Write ``accepted_lines`` and ``quarantined_lines``, and list every line's verdict."""
     data = Dataset(spark, data_dir)
     screened = data.screened_lines()
-    good, bad = data.save(output, accepted_lines=lines.accepted(screened), rejected_lines=lines.rejected(screened))
+    good, bad = data.save(output, accepted_lines=lines.accepted(screened), quarantined_lines=lines.rejected(screened))
     verdicts = bad.select("line_id", "partner_id", "reason", "missing_columns")
     return verdicts.union(good.selectExpr("line_id", "partner_id", "NULL", "''"))
 

@@ -34,6 +34,7 @@ REQUIRED_COLUMNS = (
 
 CANONICAL_SCHEMA = ", ".join(f"{name} string" for name in CANONICAL_COLUMNS)
 
+# Who sends what in which layout, and what may be shipped where.
 CONFIG_SCHEMAS = {
     "partners": (
         "id bigint, name string, code string, use_our_shipping_account boolean, folder string, "
@@ -46,8 +47,8 @@ CONFIG_SCHEMAS = {
     "allowed_skus": "partner_id bigint, sku string",
 }
 
-SCHEMAS = {
-    **CONFIG_SCHEMAS,
+# What partners sent, and what is stored of it.
+DATA_SCHEMAS = {
     "landing_files": "file_path string, landed_at timestamp_ntz, file_bytes binary",
     "order_lines": (
         "line_id bigint, partner_id bigint, file_name string, row_no bigint, received_at timestamp_ntz, "
@@ -62,5 +63,26 @@ SCHEMAS = {
     "file_ledger": "id bigint, partner_id bigint, file_name string, loaded_at timestamp_ntz",
     # row_no is null for files that were recorded by another system.
     "file_items": "purchase_order_file_id bigint, purchase_order_number string, row_no bigint",
+}
+
+# What an import set aside, and why. An order has a file_path only where each file was a run of its own.
+AUDIT_SCHEMAS = {
     "dispositions": "source_path string, landed_at timestamp_ntz, destination_path string, reason string",
+    "rejected_lines": (
+        "partner_id bigint, partner_name string, file_path string, row_no bigint, reason string, "
+        f"missing_columns string, {CANONICAL_SCHEMA}"
+    ),
+    "removed_items": (
+        "purchase_order_number string, partner_id bigint, sku string, quantity bigint, reason string, file_path string"
+    ),
+    "quarantined_orders": (
+        "purchase_order_number string, partner_id bigint, account_id bigint, route string, outcome string, "
+        "reason string, sku string, quantity bigint, purchase_order_date string, customer_first_name string, "
+        "customer_last_name string, address string, city string, country_code string, country_id bigint, "
+        "state_code string, state_id bigint, zip string, phone string, run_time string, file_path string"
+    ),
+    "alerts": "subject string, alert_key string, partner_id bigint, body string",
+    "order_files": "id bigint, file_path string",
 }
+
+SCHEMAS = CONFIG_SCHEMAS | DATA_SCHEMAS | AUDIT_SCHEMAS

@@ -1,6 +1,7 @@
 """Folders on any file system that the Spark session can reach."""
 
 import re
+from functools import cache, partial
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -10,7 +11,8 @@ class Folder:
     """A folder's metadata operations. It can list, create and move, but neither overwrite nor delete."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = cache(partial(getattr, spark._jvm))
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._file_system.makeQualified(given)
@@ -31,8 +33,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a relative glob pattern."""
-        found = self._file_system.globStatus(self._hadoop_path(self.absolute_glob(pattern))) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
+        found = self._file_system.globStatus(self._hadoop_path(self.absolute_glob(pattern)))
+        if not found:
+            return []
+        # Fetched as one text, because each call into the JVM is slow and a store can have very many batches.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.removeprefix(f"{self.path}/") for path in joined.split("\0"))
 
     def create_empty_file(self, relative_path: str) -> None:
         """Create a file that must not exist yet."""

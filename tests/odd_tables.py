@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quayside.schemas import CANONICAL_COLUMNS, SCHEMAS
+from quayside.schemas import CANONICAL_COLUMNS, CONFIG_SCHEMAS, DATA_SCHEMAS
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -128,8 +128,8 @@ _START = datetime(2024, 3, 9, 22)
 
 def write_tables(folder, **tables):
     """Write rows of tuples as ``<folder>/<table>.parquet``. The tables that aren't given are written empty."""
-    for name in SCHEMAS.keys() - {"dispositions"}:
-        fields = [column.split() for column in SCHEMAS[name].split(", ")][: 2 if name == "file_items" else None]
+    for name, declared in (CONFIG_SCHEMAS | DATA_SCHEMAS).items():
+        fields = [column.split() for column in declared.split(", ")][: 2 if name == "file_items" else None]
         schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet", row_group_size=200)
