@@ -3,6 +3,7 @@
 All people, addresses and phone numbers are made up.
 """
 
+import json
 import os
 from datetime import date, datetime
 
@@ -17,7 +18,8 @@ from quayside.plans.import_run import ImportOptions, ImportRun, import_landing_f
 from quayside.plans.recovery import Interrupted, InterruptingStore
 from quayside.plans.schedule import import_by_day
 from quayside.scaling.scratch import materialize
-from quayside.schemas import NUMBER, SCHEMAS
+from quayside.schemas import CONFIG_SCHEMAS, NUMBER, SCHEMAS
+from quayside.sinks.database import DatabaseStore, embedded_database
 from quayside.sinks.file_archive import archive_files
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sources.landing import uploads_from_table
@@ -139,6 +141,18 @@ def test_command_line_import_takes_no_file_twice(imported, landing, odd_dir):
     assert_same_rows(stored_items(imported), STORED_ITEMS)
 
 
+def test_command_line_import_into_a_database_without_an_allow_list(spark, config, landing, tmp_path):
+    with embedded_database(spark) as connection:
+        store = DatabaseStore(spark, connection)
+        store.load({table: config.table(table) for table in CONFIG_SCHEMAS if table != "allowed_skus"})
+        (tmp_path / "db.json").write_text(json.dumps({"url": connection.url}))
+        command = ["import", str(landing), "--database", str(tmp_path / "db.json"), "--no-allow-list"]
+        for batch_id in ("first", "second"):
+            cli.main([*command, "--batch-id", batch_id])
+        assert store.read("dispositions").count() == len(FILES)
+        assert_same_rows(stored_items(store), STORED_ITEMS)
+
+
 def test_watching_takes_each_file_once_and_a_batch_run_sweeps_up(spark, landing, odd_dir, tmp_path):
     store = ParquetStore(spark, str(tmp_path / "store"))
     places = [str(landing), "--config", odd_dir, "--output", store.folder.path]
