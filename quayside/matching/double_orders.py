@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.contact import address_key
 from quayside.functions.times import seconds_between
 from quayside.operators.orders import item_fingerprints
-from quayside.scaling.groups import with_group_facts
+from quayside.scaling.groups import in_mixed_groups
 from quayside.scaling.ordered import fold_preceding, highest
 from quayside.scaling.scratch import materialize
 from quayside.schemas import NUMBER
@@ -25,7 +25,7 @@ def double_orders(orders: DataFrame, items: DataFrame, within: timedelta = timed
     """
     addressed = orders.withColumn("address", address_key("address")).where("zip IS NOT NULL AND address != ''")
     described = materialize(addressed.join(item_fingerprints(items), "id").select(*_ALIKE, *_TIME, NUMBER))
-    suspects = with_group_facts(described, _ALIKE, having="n_rows > 1")
+    suspects = in_mixed_groups(described, _ALIKE, "id")
 
     in_sequence = fold_preceding(suspects, _ALIKE, _TIME, previous=highest(F.struct(*_TIME, NUMBER)))
     before_change = F.expr(f"IF(previous.{NUMBER} != {NUMBER}, previous, NULL)")

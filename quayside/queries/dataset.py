@@ -1,5 +1,6 @@
 """The tables in one folder, and the starting points that several queries share."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +62,10 @@ class Dataset:
     def screened_lines(self) -> DataFrame:
         return screen_lines(self.lines(), self.config.gazetteer)
 
-    def foldable_lines(self) -> DataFrame:
-        return foldable_lines(self.screened_lines(), RUN_TIME, self.config.partner_names)
+    def foldable_lines(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The accepted lines, ready to be folded. ``only`` picks the raw lines that can affect a report."""
+        screened = screen_lines(only(self["order_lines"]), self.config.gazetteer) if only else self.screened_lines()
+        return foldable_lines(screened, RUN_TIME, self.config.partner_names)
 
     def staged_orders(self, known_orders: DataFrame | None = None) -> OrderBook:
         """The orders of the staged lines, routed and checked, without an allow-list."""

@@ -9,7 +9,6 @@ from quayside.functions.contact import format_zip, join_address
 from quayside.functions.text import title_case
 from quayside.operators.admission import QUARANTINED, TABLE_CONSTRAINTS, admit_orders
 from quayside.operators.allow_list import NOT_ALLOWED, check_items
-from quayside.operators.lines import screen_lines
 from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, fold_headers, fold_items, summarize_orders
 from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
@@ -104,19 +103,17 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def po_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the numbers that several partners use, whose orders the import merges into one."""
-    return reports.number_collisions(Dataset(spark, data_dir).foldable_lines())
+    return reports.number_collisions(Dataset(spark, data_dir).foldable_lines(reports.lines_with_several_senders))
 
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lines whose goods would go to another recipient than the line itself names."""
-    data = Dataset(spark, data_dir)
-    suspects = screen_lines(reports.lines_of_mixed_orders(data["order_lines"]), data.config.gazetteer)
-    return reports.header_conflicts(foldable_lines(suspects, RUN_TIME, data.config.partner_names))
+    return reports.header_conflicts(Dataset(spark, data_dir).foldable_lines(reports.lines_with_several_recipients))
 
 
 def overwritten_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the units that are lost because a repeated SKU replaces the earlier quantity."""
-    return reports.overwritten_items(Dataset(spark, data_dir).foldable_lines())
+    return reports.overwritten_items(Dataset(spark, data_dir).foldable_lines(reports.lines_of_repeated_items))
 
 
 def partial_orders(spark: SparkSession, data_dir: str) -> DataFrame:

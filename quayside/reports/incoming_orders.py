@@ -13,7 +13,7 @@ from quayside.operators.geography import resolve_places
 from quayside.operators.lines import cleanse_items, cleanse_recipients
 from quayside.operators.orders import BY_NUMBER, first_lines
 from quayside.operators.routing import SHIP, route_orders
-from quayside.scaling.groups import with_group_facts
+from quayside.scaling.groups import in_mixed_groups, with_group_facts
 from quayside.scaling.joins import matching_rows
 from quayside.scaling.scratch import materialize
 from quayside.schemas import NUMBER
@@ -51,6 +51,11 @@ def already_stored(raw_lines: DataFrame, stored_orders: DataFrame) -> DataFrame:
     return incoming.join(stored, NUMBER)
 
 
+def lines_with_several_senders(raw_lines: DataFrame) -> DataFrame:
+    """The only lines that :func:`number_collisions` needs: those of numbers that more than one partner sent."""
+    return in_mixed_groups(raw_lines, BY_NUMBER, "partner_id")
+
+
 def number_collisions(lines: DataFrame) -> DataFrame:
     """Each partner that shares a number with another, and whether the merged order goes to it."""
     shares = lines.groupBy(NUMBER, "partner_id").agg(
@@ -62,14 +67,9 @@ def number_collisions(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_mixed_orders(raw_lines: DataFrame) -> DataFrame:
-    """The lines of the numbers under which more than one recipient was written. Only they can conflict.
-
-    Digests find those few numbers, so the other lines are neither cleaned nor shuffled whole.
-    """
-    written = F.xxhash64(*map(or_empty, _WRITTEN_RECIPIENT))
-    numbers = raw_lines.groupBy(NUMBER).agg((F.min(written) != F.max(written)).alias("is_mixed"))
-    return matching_rows(raw_lines, materialize(numbers.where("is_mixed").select(NUMBER)))
+def lines_with_several_recipients(raw_lines: DataFrame) -> DataFrame:
+    """The only lines that :func:`header_conflicts` needs: those of numbers with more than one written recipient."""
+    return in_mixed_groups(raw_lines, BY_NUMBER, F.xxhash64(*map(or_empty, _WRITTEN_RECIPIENT)))
 
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
@@ -88,6 +88,11 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
     return compared.where("differing_columns != ''").distinct()
 
 
+def lines_of_repeated_items(raw_lines: DataFrame) -> DataFrame:
+    """The only lines that :func:`overwritten_items` needs: those that share their number and SKU with another."""
+    return in_mixed_groups(raw_lines, [NUMBER, without_spaces("sku")], "line_id")
+
+
 def overwritten_items(lines: DataFrame) -> DataFrame:
     """The items with several lines, and the units lost because the last quantity replaces the others."""
     once = lines.select(NUMBER, "sku", "partner_id", "quantity", "line_order").distinct()

@@ -1,10 +1,11 @@
-"""Facts about a group on each of its rows, without a window that would send a whole group to one task."""
+"""Facts about groups of rows, without a window that would send a whole group to one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.scaling.joins import matching_rows
 from quayside.scaling.scratch import materialize
 
 HOT_GROUP_ROWS = 50_000
@@ -16,6 +17,17 @@ def has_hot_group(rows: DataFrame, key: Sequence[str]) -> bool:
     return not rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > HOT_GROUP_ROWS).isEmpty()
 
 
+def in_mixed_groups(rows: DataFrame, key: Sequence[Column | str], value: Column | str) -> DataFrame:
+    """The rows of the groups in which the integer ``value`` varies, as a cheap first cut before costlier work.
+
+    Only digests of the keys are shuffled to find them, so a rare other group may come along, whole. The rows are
+    read twice.
+    """
+    digested = rows.withColumn("_group", F.xxhash64(*key))
+    groups = digested.groupBy("_group").agg((F.min(value) != F.max(value)).alias("is_mixed"))
+    return matching_rows(digested, materialize(groups.where("is_mixed").select("_group"))).drop("_group")
+
+
 def with_group_facts(rows: DataFrame, key: Sequence[str], *facts: str, having: str = "true") -> DataFrame:
     """Add ``n_rows`` and the SQL aggregates ``facts`` of its group to each row of the groups that meet ``having``.
 
