@@ -1,6 +1,7 @@
 """Decisions that depend on measured size: what may be broadcast, and over how many tasks work is spread."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ BROADCAST_BYTES = 16 << 20
 _BYTES_PER_HASHED_ROW = 48
 # By default, Spark cuts no file into smaller splits than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,7 +53,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step whose work is far greater than its input suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions for a moment, if it is more than these rows can fill.
+
+    A stream keeps the number that it was started with, and pays for every partition of its state in every batch.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // SMALLEST_SPLIT_BYTES)
+    if useful >= configured:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, useful)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

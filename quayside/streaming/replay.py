@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.scaling.scratch import scratch_folder
-from quayside.scaling.sizing import spread
+from quayside.scaling.sizing import shuffles_sized_for, spread
 from quayside.sources.folders import Folder
 
 # A table that is sorted by arrival gives each delivery few files. These let many tasks share one.
@@ -32,4 +32,6 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStre
     writer = job(spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived-*")).trigger(availableNow=True)
     for index, pending in enumerate(folder.glob("pending/delivery=*")):
         folder.move(pending, f"arrived-{index}")
-        writer.start().awaitTermination()
+        with shuffles_sized_for(rows):
+            running = writer.start()
+        running.awaitTermination()

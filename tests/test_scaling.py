@@ -111,6 +111,8 @@ def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
         "near_duplicate_files",
         "order_header_conflicts",
         "order_version_history",
+        "overwritten_quantities",
+        "po_number_collisions",
         "probable_double_orders",
         "rejected_line_recovery",
         "trace_orders_to_files",

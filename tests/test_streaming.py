@@ -71,6 +71,13 @@ def test_continuous_import_survives_crashes_at_other_batch_boundaries(spark, odd
     assert_same_rows(rows_of(streams.stream_import_orders(spark, odd_dir)), expected)
 
 
+def test_a_small_replay_gets_few_state_partitions_and_leaves_the_setting_alone(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    streams.stream_partner_hourly(spark, odd_dir, output=str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoints/hours/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_file_joins_two_sessions(spark, tmp_path):
     noon, half_hour = datetime(2024, 1, 1, 12), timedelta(minutes=30)
     times = [noon, noon + 2 * half_hour, noon + 3 * half_hour + timedelta(microseconds=1), noon + half_hour]
