@@ -207,7 +207,8 @@ def import_waiting_files(
     Files that an earlier run disposed of are not opened again, and no file is changed or moved.
     """
     if batch_id not in store.batches():
-        waiting = undisposed(list_landing_folder(config.folders, landing_folder), store)
+        disposed = disposed_files(store)
+        waiting = list_landing_folder(config.folders, landing_folder).join(disposed, disposed.columns, "left_anti")
         import_uploads(uploads_from_folder(waiting, landing_folder), config, store, run_time, batch_id, options)
 
 
@@ -226,7 +227,6 @@ def import_landing_folder(
     return store
 
 
-def undisposed(files: DataFrame, store: Store) -> DataFrame:
-    """The files that no run has disposed of. A path that was uploaded again counts as a new file."""
-    disposed = store.read("dispositions").selectExpr("source_path AS file_path", "landed_at")
-    return files.join(disposed, ["file_path", "landed_at"], "left_anti")
+def disposed_files(store: Store) -> DataFrame:
+    """The ``file_path`` and ``landed_at`` of the files that runs have taken. A path uploaded again is a new file."""
+    return store.read("dispositions").selectExpr("source_path AS file_path", "landed_at")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Config
-from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, import_records, read_records, undisposed
+from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, disposed_files, import_records, read_records
+from quayside.scaling.joins import unmatched_rows
 from quayside.scaling.scratch import scratch_folder
 from quayside.sinks.store import Store
 from quayside.sources.folders import Folder
@@ -23,7 +24,8 @@ def import_by_day(
     at will; a file that turns up after its day was imported gets a further run for that day.
     """
     day = F.col("landed_at").cast("date")
-    records = read_records(uploads_from_table(undisposed(files.where(day <= until), store)), config, options)
+    due = unmatched_rows(files.where(day <= until), disposed_files(store))
+    records = read_records(uploads_from_table(due), config, options)
     backlog = Folder(store.spark, scratch_folder(store.spark, "backlog"))
     records.withColumn("day", day).write.partitionBy("day").parquet(backlog.path)
 

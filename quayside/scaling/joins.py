@@ -19,6 +19,20 @@ def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(wanted, keys.columns, "left_semi")
 
 
+def unmatched_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The wide, stored rows that agree with no row of a ``history`` of keys.
+
+    The keys alone are compared first. The rows aren't shuffled while either few of them are known or few are new.
+    """
+    if history.isEmpty():
+        return rows
+    key = history.columns
+    known = materialize(matching_rows(history, rows.select(key)))
+    if is_small(known):
+        return rows.join(F.broadcast(known), key, "left_anti")
+    return matching_rows(rows, materialize(rows.select(key).join(known, key, "left_anti")))
+
+
 def mark_matches(rows: DataFrame, history: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a stored table has the row's ``key``.
 

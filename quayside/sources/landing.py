@@ -72,10 +72,7 @@ def list_landing_folder(folders: DataFrame, root: str) -> DataFrame:
 
 
 def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Uploads from the files of :func:`list_landing_folder`. Only CSV files are opened.
-
-    The bytes are packed into Parquet once, so later steps see one snapshot and never reopen many small files.
-    """
+    """Uploads from the files of :func:`list_landing_folder`. Only CSV files are opened, each piece once."""
     spark = listing.sparkSession
     file_system, base = Folder(spark, root).for_tasks()
 
@@ -104,9 +101,14 @@ def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_
     listing = materialize(listing.select("file_path", "landed_at", "n_bytes"))
     pieces = _with_piece_numbers(listing, piece_bytes).repartition(task_count(spark), "file_path", "piece_no")
     uploads = pieces.mapInArrow(read_pieces, f"{pieces.schema.toNullable().toDDL()}, content binary")
+    return snapshot(uploads)
+
+
+def snapshot(files: DataFrame) -> DataFrame:
+    """Rows that hold files' bytes, packed into Parquet so that later steps never reopen many small files."""
     # Row groups are kept small, because readers load thousands of rows of one group at a time.
     row_groups = {"parquet.block.size": 32 * PIECE_BYTES, "parquet.page.size.row.check.min": 4}
-    return scratch_table(uploads, "uploads", row_groups)
+    return scratch_table(files, "uploads", row_groups)
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:

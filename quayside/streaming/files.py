@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.config import Config
 from quayside.functions.times import epoch_seconds
-from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, import_uploads, undisposed
+from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, disposed_files, import_uploads
+from quayside.scaling.joins import unmatched_rows
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
-from quayside.sources.landing import uploads_from_table
+from quayside.sources.landing import snapshot, uploads_from_table
 from quayside.streaming.batches import into_store
 
 SESSION_GAP = timedelta(minutes=30)
@@ -23,7 +24,8 @@ def import_files(
     """Import each file as a run of its own at the time it landed, so that batch boundaries change nothing."""
 
     def import_batch(batch: DataFrame, batch_id: str) -> None:
-        import_uploads(uploads_from_table(undisposed(batch, store)), config, store, None, batch_id, options)
+        waiting = unmatched_rows(snapshot(batch), disposed_files(store))
+        import_uploads(uploads_from_table(waiting), config, store, None, batch_id, options)
 
     return into_store(files, store, "files", import_batch)
 

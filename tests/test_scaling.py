@@ -16,6 +16,7 @@ from quayside.reports.baskets import frequent_pairs
 from quayside.scaling import sizing
 from quayside.scaling.components import connected_components
 from quayside.scaling.groups import with_group_facts
+from quayside.scaling.joins import unmatched_rows
 from quayside.scaling.ordered import fold_preceding, highest, lowest, total
 from quayside.scaling.scratch import materialize_numbered, scratch_folder
 from quayside.schemas import SCHEMAS
@@ -95,6 +96,14 @@ def test_only_measured_small_rows_are_marked_for_broadcast(spark, configure, cap
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_small
 
 
+@pytest.mark.parametrize("n_known", [0, 5, 500, 995])
+def test_unmatched_rows_whether_few_are_known_few_are_new_or_neither(spark, monkeypatch, n_known):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1000)
+    rows = spark.range(1000).selectExpr("id", "string(id) AS content")
+    history = spark.range(n_known).union(spark.range(-n_known, n_known))
+    assert_same_rows(rows_of(unmatched_rows(rows, history)), [(n, str(n)) for n in range(n_known, 1000)])
+
+
 def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
