@@ -5,12 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from quayside.scaling.scratch import materialize
 
 LOOKUP_SOURCE_BYTES = 4 << 20
 BROADCAST_BYTES = 16 << 20
-_BYTES_PER_HASHED_ROW = 48
+_BYTES_PER_HASHED_ROW = 32
 # By default, Spark cuts no file into smaller splits than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -40,10 +41,12 @@ def lookup(derive: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows may be broadcast.
 
-    Measuring takes a pass over them, so they should be materialized or drawn straight from something that is.
+    They are measured, so they should be materialized or drawn straight from something that is. A task stops reading
+    once it has seen more rows than could fit.
     """
-    size = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_HASHED_ROW})").first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    sizes = rows.select((_bytes_of(F.struct("*"), rows.schema) + _BYTES_PER_HASHED_ROW).alias("size"))
+    too_many = max(BROADCAST_BYTES, 0) // _BYTES_PER_HASHED_ROW + 1
+    return (sizes.limit(too_many).agg(F.sum("size")).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -79,3 +82,15 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Repartition an input that is too small to keep all cores busy. A large input is never shuffled for this."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row: a word of eight bytes, and whatever that points to."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _bytes_of(item, kind.elementType)), word)
+    if isinstance(kind, StringType | BinaryType | MapType):
+        return F.coalesce(word + F.octet_length(value.cast("string")), word)
+    return word
