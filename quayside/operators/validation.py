@@ -11,7 +11,6 @@ from quayside.operators.partners import with_sender
 from quayside.operators.rules import Rule, first_broken
 from quayside.scaling.joins import mark_matches
 from quayside.schemas import CANONICAL_COLUMNS, REQUIRED_COLUMNS
-from quayside.sources.csv_files import read_blocks
 from quayside.sources.landing import CSV_SUFFIX
 
 # Why a file is refused, in the order in which it is tested.
@@ -29,7 +28,7 @@ BY_ARRIVAL = ("landed_at", "file_path")
 FILE_COLUMNS = ("file_path", "folder", "file_name", "partner_id", "partner_name", "landed_at", "n_bytes", "encoding")
 
 
-def partner_blocks(uploads: DataFrame, folders: DataFrame) -> DataFrame:
+def partner_blocks(blocks: DataFrame, folders: DataFrame) -> DataFrame:
     """The blocks of the files in configured folders, with their sender's set-up and their ``layout_problem``.
 
     That is the first of the rules on size, extension, readability and header that the file breaks, or null.
@@ -40,7 +39,7 @@ def partner_blocks(uploads: DataFrame, folders: DataFrame) -> DataFrame:
         Rule(UNREADABLE, "is_readable"),
         Rule(OFF_TEMPLATE, normalize_header("header") == F.col("template")),
     )
-    return with_sender(read_blocks(uploads), folders).withColumn("layout_problem", first_broken(rules))
+    return with_sender(blocks, folders).withColumn("layout_problem", first_broken(rules))
 
 
 def template_lines(blocks: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -61,15 +60,8 @@ def first_empty_column() -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def file_verdicts(
-    lines: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = (), precedence: Sequence[str] = BY_PARTNER_NAME
-) -> DataFrame:
-    """One row per file of :func:`template_lines`, with ``n_lines``, ``n_recorded``, ``reason`` and ``is_valid``.
-
-    A name is a duplicate if the ledger has it, or a valid file that comes earlier by ``precedence``. The caller's
-    ``rules`` apply last and never affect another file. They can use the file columns, ``n_lines`` and, if the
-    lines were screened, ``n_rejected``.
-    """
+def file_facts(lines: DataFrame) -> DataFrame:
+    """One row per file of :func:`template_lines`, with ``n_lines``, ``n_recorded`` and what is wrong with it alone."""
     facts = [
         F.expr("count_if(is_line) AS n_lines"),
         F.expr("count(recorded_number) AS n_recorded"),
@@ -77,8 +69,18 @@ def file_verdicts(
     ]
     if "reason" in lines.columns:
         facts.append(F.expr("count_if(is_line AND reason IS NOT NULL) AS n_rejected"))
-    files = lines.groupBy(*FILE_COLUMNS, "layout_problem").agg(*facts)
+    return lines.groupBy(*FILE_COLUMNS, "layout_problem").agg(*facts)
+
 
+def file_verdicts(
+    files: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = (), precedence: Sequence[str] = BY_PARTNER_NAME
+) -> DataFrame:
+    """Add ``reason`` and ``is_valid`` to the :func:`file_facts`.
+
+    A name is a duplicate if the ledger has it, or a valid file that comes earlier by ``precedence``. The caller's
+    ``rules`` apply last and never affect another file. They can use the file columns, ``n_lines`` and, if the
+    lines were screened, ``n_rejected``.
+    """
     # A folder holds a name once, so a group of namesakes is no larger than the number of partners.
     namesakes = Window.partitionBy("file_name").orderBy(*precedence).rowsBetween(Window.unboundedPreceding, -1)
     is_taken = F.count_if(F.expr("layout_problem IS NULL AND content_problem IS NULL")).over(namesakes) > 0

@@ -2,6 +2,7 @@
 
 import posixpath
 import shutil
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,21 +15,20 @@ from quayside.sources.folders import Folder
 def archive_files(dispositions: DataFrame, landing_folder: str, archive_folder: str) -> DataFrame:
     """Copy each ``source_path`` to its ``destination_path``, and return both with ``n_bytes``.
 
-    Give each run an ``archive_folder`` of its own, since partners reuse names. A repeated call or a retried task
-    only makes the copies that aren't complete. The originals stay; imports skip them by their disposition.
+    A copy appears whole or not at all, and takes the place of an earlier one of its name. So give each run an
+    ``archive_folder`` of its own to keep them all. The originals stay; imports skip them by their disposition.
     """
     spark = dispositions.sparkSession
-    landing, landing_root = Folder(spark, landing_folder).for_tasks()
-    archive, archive_root = Folder(spark, archive_folder).for_tasks()
+    landing, archive = (Folder(spark, folder).for_tasks() for folder in (landing_folder, archive_folder))
 
     def copy(source_path, destination_path):
-        target = f"{archive_root}/{destination_path}"
-        with landing.open_input_file(f"{landing_root}/{source_path}") as source:
-            if archive.get_file_info(target).size != source.size():
-                archive.create_dir(posixpath.dirname(target))
-                with archive.open_output_stream(target, compression=None) as destination:
-                    shutil.copyfileobj(source, destination)
-            return source.size()
+        target = archive.make_room(destination_path)
+        unfinished = f"{posixpath.dirname(target)}/.copy-{uuid.uuid4().hex}"
+        with landing.open(source_path) as source, archive.file_system.open_output_stream(unfinished) as destination:
+            shutil.copyfileobj(source, destination)
+            n_bytes = source.size()
+        archive.file_system.move(unfinished, target)
+        return n_bytes
 
     def copy_files(batches):
         for batch in batches:

@@ -10,26 +10,37 @@ A file is unreadable if it isn't named ``*.csv``, has no record, leaves a quote
 width of its header. An ordinary file is a single block and is read without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import csv_text
-from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_small, spread, task_count
+from quayside.scaling.scratch import materialize, scratch_table
+from quayside.scaling.sizing import broadcast_if_small, task_count
 from quayside.sources.landing import CSV_SUFFIX
 
 _FILE = ("file_path", "landed_at", "n_bytes", "encoding")
 
 
 def read_blocks(uploads: DataFrame) -> DataFrame:
-    """The blocks of all uploads."""
-    blocks = _read_whole_files(spread(uploads.where("NOT is_split"), "file_path"))
+    """The blocks of all uploads. It takes a look at their sizes first, which :func:`store_from_blocks` avoids."""
+    blocks = _read_whole_files(uploads.where("NOT is_split"))
     pieces = uploads.where("is_split")
-    if pieces.count():
-        blocks = blocks.unionByName(_read_split_files(pieces))
-    return blocks
+    return blocks.unionByName(_read_split_files(pieces)) if pieces.count() else blocks
+
+
+def store_from_blocks(uploads: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``derive`` makes of the blocks of all uploads, reading an ordinary file just once.
+
+    It must treat each file on its own, and give it a row with its ``encoding``. A split file first passes through
+    unread, without an encoding; only if the result shows one are the split files read as well.
+    """
+    stored = scratch_table(derive(_read_whole_files(uploads.where("piece_no = 0"))), "files")
+    if stored.where("encoding IS NULL").isEmpty():
+        return stored
+    large = scratch_table(derive(_read_split_files(uploads.where("is_split"))), "large-files")
+    return stored.where("encoding IS NOT NULL").unionByName(large)
 
 
 def explode_records(blocks: DataFrame, wanted: Column) -> DataFrame:
@@ -61,9 +72,9 @@ def _text() -> Column:
 
 
 def _read_whole_files(files: DataFrame) -> DataFrame:
-    split = files.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8(F.col("content")))).select(
-        *_FILE, csv_text.split_records(_text()).alias("records")
-    )
+    is_whole = ~F.col("is_split")
+    decoded = files.withColumn("encoding", F.when(is_whole, csv_text.encoding_name(csv_text.is_utf8(F.col("content")))))
+    split = decoded.select(*_FILE, csv_text.split_records(F.when(is_whole, _text()).otherwise("")).alias("records"))
     closed = F.when(~csv_text.ends_inside_quotes(F.col("records")), F.transform("records", csv_text.split_cells))
     # Filters aren't pushed below a generator, where each would take the text apart again.
     parsed = split.select(*_FILE, F.explode(F.array(closed)).alias("records"))

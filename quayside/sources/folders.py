@@ -6,6 +6,8 @@ from functools import cache, partial
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from quayside.sources.file_tree import FileTree
+
 
 class Folder:
     """A folder's metadata operations. It can list, create and move, but neither overwrite nor delete."""
@@ -48,9 +50,10 @@ class Folder:
     def move(self, source: str, destination: str) -> None:
         """Rename something inside the folder to a relative path that must not exist yet."""
         source, destination = (self._hadoop_path(self._root, path) for path in (source, destination))
+        self._file_system.mkdirs(destination.getParent())
         if self._file_system.exists(destination) or not self._file_system.rename(source, destination):
             raise OSError(f"Cannot move {source} to {destination}.")
 
-    def for_tasks(self) -> tuple[arrow_fs.FileSystem, str]:
-        """The same folder as an Arrow file system and a path in it, both of which can be sent to Python tasks."""
-        return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self._root.toUri().toASCIIString()))
+    def for_tasks(self) -> FileTree:
+        """The same folder in a form that can be sent to Python tasks."""
+        return FileTree(*arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self._root.toUri().toASCIIString())))

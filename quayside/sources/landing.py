@@ -6,11 +6,10 @@ Both forms are read as *uploads*: ``file_path``, ``landed_at``, ``n_bytes``, ``i
 
 import io
 import itertools
-import posixpath
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import LATIN_1
@@ -23,7 +22,7 @@ CSV_SUFFIX = ".csv"
 PIECE_BYTES = 1 << 20
 # Up to this many pieces, one task reads a file faster than several could share it.
 WHOLE_FILE_PIECES = 8
-_LONGEST_NAME_BYTES = 255
+LISTING_PAGE = 10_000
 
 
 def uploads_from_table(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -35,7 +34,8 @@ def uploads_from_table(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Data
         found = ", ".join(rf"nullif(instr(decode({look}, '{LATIN_1}'), '\n'), 0)" for look in looks)
         return f"IF({offset} = 0, 0, coalesce({offset} - 1 + coalesce({found}), n_bytes))"
 
-    pieces = _with_piece_numbers(files.withColumn("n_bytes", F.length("file_bytes").cast("bigint")), piece_bytes)
+    sized = spread(files, "file_path").withColumn("n_bytes", F.length("file_bytes").cast("bigint"))
+    pieces = _with_piece_numbers(sized, piece_bytes)
     start, end = line_start(f"piece_no * {piece_bytes}"), line_start(f"(piece_no + 1) * {piece_bytes}")
     content = f"IF(is_split, substr(file_bytes, {start} + 1, {end} - {start}), file_bytes) AS content"
     return pieces.selectExpr("file_path", "landed_at", "n_bytes", "is_split", "piece_no", content)
@@ -48,39 +48,38 @@ def list_landing_folder(folders: DataFrame, root: str) -> DataFrame:
     files and names that start with '_' or '.', each of which is owed a verdict.
     """
     spark = folders.sparkSession
-    file_system, base = Folder(spark, root).for_tasks()
+    tree, page_size = Folder(spark, root).for_tasks(), LISTING_PAGE
 
     def list_files(batches):
-        for folder in itertools.chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
-            inbox = f"{folder}/{ORDERS_SUBFOLDER}"
-            if file_system.get_file_info(f"{base}/{inbox}").type != arrow_fs.FileType.Directory:
-                continue
-            files = [e for e in file_system.get_file_info(arrow_fs.FileSelector(f"{base}/{inbox}")) if e.is_file]
+        files = (
             # Milliseconds, as in a stream of the same folder, so that each recognises the files the other took.
-            landed_at = pa.array([file.mtime_ns // 1_000_000 for file in files], pa.timestamp("ms"))
-            yield from pa.table(
-                {
-                    "file_path": pa.array([f"{inbox}/{file.base_name}" for file in files], pa.string()),
-                    "landed_at": landed_at.cast(pa.timestamp("us")),
-                    "n_bytes": pa.array([file.size for file in files], pa.int64()),
-                }
-            ).to_batches(max_chunksize=10_000)
-
-    names = folders.select("folder").where(_is_relative_path("folder", depth=1))
+            (f"{folder}/{ORDERS_SUBFOLDER}/{name}", changed_ns // 1_000_000 * 1_000, size)
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for name, changed_ns, size in tree.files_in(f"{folder}/{ORDERS_SUBFOLDER}")
+        )
+        columns = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us"), "n_bytes": pa.int64()})
+        while page := list(itertools.islice(files, page_size)):
+            yield pa.record_batch(list(zip(*page)), schema=columns)
+
+    names = folders.select("folder").where("NOT contains(folder, '/')")
     schema = "file_path string, landed_at timestamp_ntz, n_bytes bigint"
     return names.repartition(spark.sparkContext.defaultParallelism, "folder").mapInArrow(list_files, schema)
 
 
 def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Uploads from the files of :func:`list_landing_folder`. Only CSV files are opened, each piece once."""
+    """Uploads from the files of :func:`list_landing_folder`.
+
+    Nothing is copied: a piece of a CSV file is read when a plan needs its ``content``, and no other file is opened.
+    """
     spark = listing.sparkSession
-    file_system, base = Folder(spark, root).for_tasks()
+    tree = Folder(spark, root).for_tasks()
 
     def read_piece(file_path, is_split, piece_no):
         """A piece holds the lines that begin in its byte range."""
         if not file_path.endswith(CSV_SUFFIX):
             return b""
-        with file_system.open_input_file(f"{base}/{file_path}") as file:
+        with tree.open(file_path) as file:
             if not is_split:
                 return file.read()
             lines = io.BufferedReader(file)
@@ -90,18 +89,17 @@ def uploads_from_folder(listing: DataFrame, root: str, piece_bytes: int = PIECE_
             content = lines.read((piece_no + 1) * piece_bytes - lines.tell())
             return content + lines.readline() if content and not content.endswith(b"\n") else content
 
-    def read_pieces(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 32):
-                few = batch.slice(start, 32)
-                wanted = few.select(["file_path", "is_split", "piece_no"]).to_pylist()
-                yield few.append_column("content", pa.array([read_piece(**piece) for piece in wanted], pa.binary()))
+    @F.arrow_udf("binary")
+    def read_pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            contents = map(read_piece, *(column.to_pylist() for column in columns))
+            while few := list(itertools.islice(contents, 32)):
+                yield pa.array(few, pa.binary())
 
     # Frozen, because a listing task that ran again might see other files, and only some pieces of them be read.
     listing = materialize(listing.select("file_path", "landed_at", "n_bytes"))
     pieces = _with_piece_numbers(listing, piece_bytes).repartition(task_count(spark), "file_path", "piece_no")
-    uploads = pieces.mapInArrow(read_pieces, f"{pieces.schema.toNullable().toDDL()}, content binary")
-    return snapshot(uploads)
+    return pieces.withColumn("content", read_pieces("file_path", "is_split", "piece_no"))
 
 
 def snapshot(files: DataFrame) -> DataFrame:
@@ -129,23 +127,18 @@ def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 def unpack_to_folder(files: DataFrame, root: str) -> None:
     """Restore (file_path, file_bytes) rows as real ``<folder>/<subfolder>/<name>`` files under a new ``root``.
 
-    Paths of any other shape are never imported and might point outside ``root``, so they stay packed.
+    No import looks at a path of any other shape, so those stay packed.
     """
-    file_system, base = Folder.new(files.sparkSession, root).for_tasks()
+    tree = Folder.new(files.sparkSession, root).for_tasks()
 
     def write_files(batches):
-        made = set()
         for batch in batches:
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                path = f"{base}/{file_path}"
-                if (parent := posixpath.dirname(path)) not in made:
-                    file_system.create_dir(parent)
-                    made.add(parent)
-                with file_system.open_output_stream(path, compression=None) as file:
+                with tree.file_system.open_output_stream(tree.make_room(file_path), compression=None) as file:
                     file.write(content.as_buffer())
             yield batch.select(["file_path"])
 
-    placeable = files.where(_is_relative_path("file_path", depth=3)).select("file_path", "file_bytes")
+    placeable = files.where("size(split(file_path, '/')) = 3").select("file_path", "file_bytes")
     spread(placeable, "file_path").mapInArrow(write_files, "file_path string").write.save(format="noop", mode="append")
 
 
@@ -153,13 +146,3 @@ def _with_piece_numbers(files: DataFrame, piece_bytes: int) -> DataFrame:
     is_split = f"endswith(file_path, '{CSV_SUFFIX}') AND n_bytes > {WHOLE_FILE_PIECES * piece_bytes} AS is_split"
     piece_no = f"explode(sequence(0, IF(is_split, int((n_bytes - 1) DIV {piece_bytes}), 0))) AS piece_no"
     return files.selectExpr("*", is_split).selectExpr("*", piece_no)
-
-
-def _is_relative_path(column: str, depth: int) -> Column:
-    """Whether a path has so many names, each of which a file system can give to an entry of a folder."""
-
-    def is_name(name: Column) -> Column:
-        return ~name.isin(".", "..") & ~name.contains("\0") & F.octet_length(name).between(1, _LONGEST_NAME_BYTES)
-
-    names = F.split(column, "/")
-    return (F.size(names) == depth) & F.forall(names, is_name)

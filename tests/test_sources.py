@@ -76,9 +76,14 @@ def test_listing_shows_empty_and_hidden_files_but_no_folders(spark, tmp_path):
     assert dict(rows_of(list_folder(spark, tmp_path, "p", "absent", ".."), "file_path", "n_bytes")) == sizes
 
 
-def test_unpacking_stays_inside_a_new_folder(spark, tmp_path):
-    files = as_table(spark, dict.fromkeys(["p/orders/a.gz", "../orders/b", "p/../c", "/p/d", "p/orders/"], b"x"))
+def test_any_name_is_unpacked_inside_a_new_folder_and_listed_as_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LISTING_PAGE", 2)
+    names = ["a.gz", "..", "a\0.csv", "注" * 84 + ".csv", "~" + "0" * 64]
+    paths = ["../orders/b", "/orders/d", *(f"p/orders/{name}" for name in names)]
+    files = as_table(spark, dict.fromkeys([*paths, "p/../c", "p/orders/old/e"], b"x"))
     landing.unpack_to_folder(files, str(tmp_path / "landing"))
-    assert [(path.name, path.read_bytes()) for path in tmp_path.rglob("*") if path.is_file()] == [("a.gz", b"x")]
+    assert [path.name for path in tmp_path.iterdir()] == ["landing"]
+    assert [path.read_bytes() for path in tmp_path.glob("landing/*/*/*")] == [b"x"] * (len(paths) + 1)
+    assert_same_rows(rows_of(list_folder(spark, tmp_path / "landing", "p", "..", ""), "file_path"), zip(paths))
     with pytest.raises(FileExistsError):
         landing.unpack_to_folder(files, str(tmp_path / "landing"))
