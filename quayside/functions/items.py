@@ -21,12 +21,27 @@ def base_sku(sku: Column | str) -> Column:
     return F.when(~F.startswith(sku, F.lit(LABEL_PREFIX)), F.regexp_replace(sku, CHANNEL_MARKERS, ""))
 
 
+def folded_sku(sku: Column | str) -> Column:
+    """:func:`base_sku` as a cell, in which a label is missing."""
+    return F.coalesce(base_sku(sku), F.lit(""))
+
+
 def parse_quantity(text: Column | str) -> Column:
     """Optionally signed ASCII digits as a 64-bit integer; null for anything else, such as '2.0'."""
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(r"\A\s*[+-]?\d+\s*\z"), text.try_cast("bigint"))
 
 
+def wide_sum(quantity: Column | str) -> Column:
+    """An aggregate: the sum as a decimal, which no 64-bit quantities can overflow. For subtotals."""
+    return F.sum((F.col(quantity) if isinstance(quantity, str) else quantity).cast("decimal(38, 0)"))
+
+
+def exact_sum(quantity: Column | str) -> Column:
+    """An aggregate: the sum as a 64-bit integer in whatever order rows come; null only if the sum itself is larger."""
+    return wide_sum(quantity).try_cast("bigint")
+
+
 def describe_items(items: Column | str) -> Column:
     """An array of (sku, quantity) structs as sorted text: ``AB-1:5,CD2:1``."""
     entries = F.transform(F.sort_array(items), lambda item: F.concat_ws(":", item["sku"], item["quantity"]))

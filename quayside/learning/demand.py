@@ -2,10 +2,12 @@
 
 The forecast is top-down. Recent weeks give the level of all demand, and each SKU's share comes from its
 exponentially smoothed number of orders times its typical order size, which one bulk order hardly moves. Most SKUs
-sell in few weeks, so their likeliest week is zero: each forecast is pulled towards that median, but only so far
-that all of them together still cover a chosen part of the level.
+sell in few weeks, so their likeliest week is zero, and pulling forecasts towards that median lowers the absolute error
+at the price of a total that is too low. So they cover the whole level, unless a trial on the last known weeks shows
+that they would then lose to repeating the last week; in that case they cover as much as still wins.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from quayside.scaling.scratch import materialize
 
 HALF_LIFE_WEEKS = 8
 LEVEL_WEEKS = 8
-MIN_COVERAGE = 0.6
+COVERAGES = (1.0, 0.9, 0.8, 0.7, 0.6)
 
 
 def weekly_sales(sales: DataFrame, first_week: date) -> DataFrame:
@@ -26,8 +28,11 @@ def weekly_sales(sales: DataFrame, first_week: date) -> DataFrame:
     )
 
 
-def forecast(weeks: DataFrame) -> DataFrame:
-    """The ``forecast_units`` per week for each SKU that sold before week 0. Later weeks are not looked at."""
+def forecast(weeks: DataFrame, coverages: Sequence[float] = (1.0,)) -> DataFrame:
+    """The weekly ``forecast_units`` of each SKU that sold before week 0, for each ``coverage`` of the level.
+
+    Later weeks are not looked at.
+    """
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     history = weeks.where("week < 0").withColumn("weight", (1 - decay) * F.pow(F.lit(decay), -1 - F.col("week")))
     skus = history.groupBy("sku").agg(
@@ -44,16 +49,29 @@ def forecast(weeks: DataFrame) -> DataFrame:
     totals = skus.selectExpr(
         "struct(sum(recent) AS level, sum(rate) AS rate, sum(median) AS median, sum(reserve) AS reserve)"
     )
-    top_up = f"greatest({MIN_COVERAGE} * all.rate - all.median, 0) * coalesce(try_divide(reserve, all.reserve), 0)"
-    return skus.withColumn("all", totals.scalar()).selectExpr(
-        "sku", f"bround(coalesce(try_divide(all.level * (median + {top_up}), all.rate), 0), 6) AS forecast_units"
-    )
+    top_up = "greatest(coverage * all.rate - all.median, 0) * coalesce(try_divide(reserve, all.reserve), 0)"
+    units = f"bround(coalesce(try_divide(all.level * (median + {top_up}), all.rate), 0), 6) AS forecast_units"
+    candidates = skus.withColumn("all", totals.scalar()).withColumn("coverage", F.explode(F.lit(list(coverages))))
+    return candidates.selectExpr("sku", "coverage", units)
+
+
+def choose_coverage(weeks: DataFrame, n_weeks: int) -> float:
+    """The highest coverage at which a forecast of the last ``n_weeks`` before week 0 errs no more than a naive one."""
+    trial = weeks.where("week < 0").withColumn("week", F.col("week") + n_weeks)
+    sold = F.array(*(F.expr(f"sum(IF(week = {week}, units, 0))") for week in range(-1, n_weeks))).alias("sold")
+    compared = forecast(trial, COVERAGES).join(trial.groupBy("sku").agg(sold), "sku")
+
+    def error(guess: str) -> str:
+        return "sum({})".format(" + ".join(f"abs(double(sold[{week + 1}]) - {guess})" for week in range(n_weeks)))
+
+    verdicts = compared.groupBy("coverage").agg(F.expr(f"{error('forecast_units')} <= {error('sold[0]')} AS wins"))
+    return verdicts.where("wins").agg(F.max("coverage")).first()[0] or min(COVERAGES)
 
 
 def backtest(sales: DataFrame, first_week: date, n_weeks: int = 4) -> DataFrame:
     """Forecast ``n_weeks`` from the Monday ``first_week``, next to the units that were actually sold."""
     weeks = materialize(weekly_sales(sales, first_week))
-    ahead = forecast(weeks).withColumn("week", F.explode(F.lit(list(range(n_weeks)))))
+    ahead = forecast(weeks, [choose_coverage(weeks, n_weeks)]).withColumn("week", F.explode(F.lit(list(range(n_weeks)))))
     return ahead.join(weeks.where("week >= 0"), ["sku", "week"], "left").select(
         "sku",
         F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),

@@ -6,10 +6,10 @@ lines before the shuffle, so a placeholder number that holds a third of all line
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.items import describe_items
+from quayside.functions.items import describe_items, exact_sum
 from quayside.functions.sets import set_fingerprint
 from quayside.operators.lines import cleanse_recipients
 from quayside.scaling.scratch import materialize
@@ -21,7 +21,6 @@ BY_PARTNER_AND_NUMBER = ("partner_id", NUMBER)
 
 ITEMS_PER_PAGE = 10_000
 
-_TOTALS = ("count(*) AS n_items", "try_sum(quantity) AS total_quantity")
 _RAW_HEADER = (
     "partner_id",
     "run_time",
@@ -37,6 +36,8 @@ _RAW_HEADER = (
     "zip",
     "phone",
 )
+# All that the folds read of a line.
+FOLDED_COLUMNS = (NUMBER, "sku", "quantity", "line_order", *_RAW_HEADER)
 
 
 def first_lines(lines: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -63,13 +64,13 @@ def fold_items(lines: DataFrame, key: Sequence[str], first_line: Sequence[str] =
 def summarize_orders(lines: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """:func:`first_lines` together with :func:`item_totals`, from a single pass over the lines."""
     items = fold_items(lines, key, first_line=columns)
-    orders = items.groupBy(*key).agg(F.expr("min(line) AS line"), *map(F.expr, _TOTALS))
+    orders = items.groupBy(*key).agg(F.expr("min(line) AS line"), *_totals())
     return orders.select(*key, "line.*", "n_items", "total_quantity").drop("line_order")
 
 
 def item_totals(items: DataFrame, key: Sequence[str]) -> DataFrame:
     """``n_items`` and ``total_quantity`` per order. A total beyond 64 bits is null and stops nothing."""
-    return items.groupBy(*key).agg(*map(F.expr, _TOTALS))
+    return items.groupBy(*key).agg(*_totals())
 
 
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -111,3 +112,7 @@ def list_items(nested: DataFrame, columns: Sequence[str]) -> DataFrame:
     return whole.union(paged).select(
         *columns, F.size("items").cast("bigint").alias("n_items"), describe_items("items").alias("items")
     )
+
+
+def _totals() -> tuple[Column, Column]:
+    return F.count("*").alias("n_items"), exact_sum("quantity").alias("total_quantity")

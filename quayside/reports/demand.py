@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.items import base_sku
+from quayside.functions.items import base_sku, wide_sum
 from quayside.functions.times import week_start
-from quayside.operators.orders import with_item_totals
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import spread
 
@@ -46,16 +45,17 @@ def best_sellers(orders: DataFrame, items: DataFrame, top: int = 10) -> DataFram
 
 def destination_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, accounts and units per state, per country and overall."""
+    sizes = items.groupBy(F.col("purchase_order_id").alias("id")).agg(wide_sum("quantity").alias("units"))
     cells = (
-        with_item_totals(orders, items)
+        orders.join(sizes, "id", "left")
         .groupBy("country_id", "state_id", "partner_id")
-        .agg(F.count("*").alias("n_orders"), F.sum("total_quantity").alias("units"))
+        .agg(F.count("*").alias("n_orders"), F.sum("units").alias("units"))
     )
     cells = materialize(cells)
     totals = (
         F.expr("coalesce(sum(n_orders), 0) AS n_orders"),
         F.expr("count(DISTINCT partner_id) AS n_partners"),
-        F.expr("coalesce(sum(units), 0) AS units"),
+        F.expr("try_cast(coalesce(sum(units), 0) AS bigint) AS units"),
     )
     places = cells.groupingSets([["country_id", "state_id"], ["country_id"]], "country_id", "state_id").agg(
         F.expr("IF(grouping(state_id) = 0, 'state', 'country') AS level"), *totals

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.items import exact_sum
 from quayside.functions.text import without_spaces
 from quayside.functions.times import month_text
 
@@ -29,8 +30,11 @@ def partner_reach(orders: DataFrame) -> DataFrame:
 def order_size_quantiles(
     orders: DataFrame, items: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Percentiles of the units per order for each account, off by at most ``rank_error`` of its orders."""
-    sizes = items.groupBy(F.col("purchase_order_id").alias("id")).agg(F.sum("quantity").alias("units"))
+    """Percentiles of the units per order for each account, off by at most ``rank_error`` of its orders.
+
+    The sketch holds doubles, so it rounds a size beyond 2**53.
+    """
+    sizes = items.groupBy(F.col("purchase_order_id").alias("id")).agg(exact_sum("quantity").alias("units"))
     quantiles = F.percentile_approx("units", [p / 100 for p in percentiles], math.ceil(1 / rank_error))
     sized = orders.join(sizes, "id")
     accounts = sized.groupBy("partner_id").agg(F.count("*").alias("n_orders"), quantiles.alias("sizes"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Config
-from quayside.functions.items import base_sku
+from quayside.functions.items import base_sku, exact_sum, wide_sum
 from quayside.functions.text import or_empty, without_spaces
 from quayside.operators.geography import resolve_places
 from quayside.operators.lines import cleanse_items, cleanse_recipients
@@ -98,14 +98,14 @@ def overwritten_items(lines: DataFrame) -> DataFrame:
     once = lines.select(NUMBER, "sku", "partner_id", "quantity", "line_order").distinct()
     per_file = once.groupBy(NUMBER, "sku", "partner_id", "line_order.file_name").agg(
         F.count("*").alias("n_lines"),
-        F.try_sum("quantity").alias("summed_quantity"),
+        wide_sum("quantity").alias("summed_quantity"),
         F.max(F.struct("line_order", "quantity")).alias("last_line"),
     )
     items = per_file.groupBy(NUMBER, "sku").agg(
         F.sum("n_lines").alias("n_lines"),
         F.count("*").alias("n_files"),
         F.max("last_line")["quantity"].alias("kept_quantity"),
-        F.expr("IF(count(summed_quantity) = count(*), try_sum(summed_quantity), NULL) AS summed_quantity"),
+        exact_sum("summed_quantity").alias("summed_quantity"),
     )
     return items.where("n_lines > 1").withColumn("lost_quantity", F.try_subtract("summed_quantity", "kept_quantity"))
 

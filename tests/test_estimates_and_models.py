@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.learning import demand, states, unusual_orders
@@ -80,7 +81,14 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
     naive_error = sum(abs(actual - units[sku, date(2023, 11, 27)]) for sku, _, actual, _ in rows)
     assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < 0.9 * naive_error
     level = sum(n for (_, week), n in units.items() if date(2023, 10, 9) <= week < weeks[0]) / 8
-    assert min(row[3] for row in rows) >= 0 and 0.59 * level < sum(row[3] for row in rows) / 4 <= level
+    assert min(row[3] for row in rows) >= 0 and 0.89 * level < sum(row[3] for row in rows) / 4 <= 1.001 * level
+
+
+@pytest.mark.parametrize("last_week_with_sales, coverage", [(-1, 1.0), (-6, 0.6)])
+def test_forecasts_shrink_only_if_the_full_level_loses_the_trial(spark, last_week_with_sales, coverage):
+    rows = [(f"K{n}", week, 1, 1, 0.0) for week in range(-40, last_week_with_sales + 1) for n in range(week % 3, 9, 3)]
+    weeks = spark.createDataFrame(rows, "sku string, week int, units long, n_orders long, log_units double")
+    assert demand.choose_coverage(weeks, n_weeks=4) == coverage
 
 
 def test_forecast_ignores_later_orders(spark, odd_dir):
