@@ -15,8 +15,9 @@ from quayside.plans.import_run import ImportOptions, import_waiting_files
 from quayside.queries.catalogue import all_queries
 from quayside.reports.audits import stored_by_partner
 from quayside.session import build_session
-from quayside.sinks.database import Connection, DatabaseStore
+from quayside.sinks.database import DatabaseStore
 from quayside.sinks.file_archive import archive_files
+from quayside.sinks.jdbc import Connection
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sources.landing import stream_landing_folder
 from quayside.streaming.files import import_files

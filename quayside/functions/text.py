@@ -53,3 +53,8 @@ def clean_city(city: Column | str, keep_spaces: bool = True) -> Column:
     city = or_empty(city)
     kept = keep_only(city, "A-Za-z " if keep_spaces else "A-Za-z")
     return F.when(city.rlike("[a-z]"), kept).otherwise(F.initcap(kept))
+
+
+def utf16_length(text: Column | str) -> Column:
+    """The length as most databases count it, where a character beyond the basic plane is two units."""
+    return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))

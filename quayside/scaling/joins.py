@@ -1,5 +1,7 @@
 """Joins that avoid shuffling a large table while the other side is small, and stay balanced when it isn't."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import broadcast_if_small, fits_lookup, is_small, lookup, task_count
 
 TILE_ROWS = 256
+ROWS_PER_SALT = 50_000
+_MOST_SALTED_KEYS = 100_000
 
 
 def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -59,6 +63,33 @@ def reusable_join(rows: DataFrame, side: DataFrame, on: str, how: str) -> DataFr
     return rows.join(F.broadcast(side), on, how) if is_small(side) else materialize(rows.join(side, on, how))
 
 
+def skew_safe_join(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a stored ``side`` to rows of which any share may have the same key.
+
+    A side that measures small is broadcast. Otherwise the rows are counted first, those of each hot key are salted
+    by their column ``spread_by``, and the side's rows for that key are repeated for every salt.
+    """
+    on = list(on)
+    if is_small(side):
+        return rows.join(F.broadcast(side), on, how)
+
+    digest = F.xxhash64(*on)
+    salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    hot = rows.groupBy(digest.alias("_digest")).agg(salts).where("_salts > 1")
+    hottest = F.broadcast(materialize(hot.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        counted = table.withColumn("_digest", digest).join(hottest, "_digest", "left")
+        return counted.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    rows = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    side = salted(side, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.join(side, [*on, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, member: str) -> DataFrame:
     """Inner-join on ``key``, with each group's right side cut into tiles of about ``TILE_ROWS`` rows.
 

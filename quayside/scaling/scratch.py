@@ -49,6 +49,17 @@ def materialize_numbered(rows: DataFrame) -> DataFrame:
     return frozen.withColumn("serial", F.expr(f"serial % {1 << _ROW_BITS} * {turns} + (serial >> {_ROW_BITS}) + 1"))
 
 
+def materialize_counted(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, with a ``column`` that counts the rows from 1, in order and without gaps."""
+    frozen = materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+    parts = frozen.withColumn("_part", F.shiftright(column, _ROW_BITS))
+    one_row_per_partition = parts.groupBy("_part").count().selectExpr(
+        "_part", f"sum(count) OVER (ORDER BY _part) - count - (_part << {_ROW_BITS}) + 1 AS _shift"
+    )
+    shifted = parts.join(F.broadcast(materialize(one_row_per_partition)), "_part")
+    return shifted.withColumn(column, F.col(column) + F.col("_shift")).select(frozen.columns)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir() or _folder_for_local_session(spark)

@@ -1,18 +1,24 @@
 """What the jobs need from the place that holds the orders: several tables that change together or not at all."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.rules import Rule
 from quayside.scaling.concurrency import run_together
 
 BATCH = "batch_id"
 
+# Tables that may be written side by side.
+Step = Mapping[str, DataFrame]
+
 # For each table with ids: the table and the column that refer to them.
-_CHILDREN = {
+CHILDREN = {
     "purchase_orders": ("purchase_order_items", "purchase_order_id"),
     "file_ledger": ("file_items", "purchase_order_file_id"),
 }
@@ -24,17 +30,15 @@ class Store(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    def commit(self, batch_id: str, *steps: Mapping[str, DataFrame]) -> None:
+    def commit(self, batch_id: str, *steps: Step) -> None:
         """Write the tables of each step side by side, one step after the other, and then publish the batch.
 
         Readers see nothing of a batch that stopped on the way, and committing a published batch does nothing.
         So after any failure it is enough to run the job again with the same ``batch_id``.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,127}", batch_id):
-            raise ValueError(f"A batch id consists of letters, digits, '_', '.' and '-', unlike {batch_id!r}.")
-        if batch_id in self.batches():
+        if not self._is_due(batch_id):
             return
-        attempt = self._begin(batch_id, [table for step in steps for table in step])
+        attempt, steps = self._begin(batch_id, steps)
         for step in steps:
             writes = (partial(self._write, table, rows, batch_id, attempt) for table, rows in step.items())
             run_together(self.spark, *writes)
@@ -42,7 +46,22 @@ class Store(ABC):
 
     def last_id(self, table: str) -> int:
         """The highest id in use, at least 0. Ids that only items name count too, so no new row adopts orphans."""
-        return max(0, self._highest(table, "id"), self._highest(*_CHILDREN[table]))
+        return max(0, self._highest(table, "id"), self._highest(*CHILDREN[table]))
+
+    def ledger_for(self, names: DataFrame, batch_id: str) -> DataFrame:
+        """Rows of the ledger, among them all whose ``file_name`` is one of a batch's ``names``."""
+        return self.read("file_ledger")
+
+    def constraints(self) -> Sequence[Rule]:
+        """The rules that an order must keep for the tables to hold it."""
+        return ()
+
+    def _is_due(self, batch_id: str) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,127}", batch_id):
+            raise ValueError(f"A batch id consists of letters, digits, '_', '.' and '-', unlike {batch_id!r}.")
+        if is_published := batch_id in self.batches():
+            logging.getLogger(__name__).warning("Batch %s stays as published; new input needs a new id.", batch_id)
+        return not is_published
 
     @abstractmethod
     def batches(self) -> list[str]:
@@ -57,13 +76,13 @@ class Store(ABC):
         """The highest value in a column; 0 if the table is empty."""
 
     @abstractmethod
-    def _begin(self, batch_id: str, tables: list[str]) -> str:
-        """Prepare an attempt to write the tables, and return its name."""
+    def _begin(self, batch_id: str, steps: Sequence[Step]) -> tuple[Any, Sequence[Step]]:
+        """Prepare an attempt. Return what the later calls must know of it, and the steps as they are to be written."""
 
     @abstractmethod
-    def _write(self, table: str, rows: DataFrame, batch_id: str, attempt: str) -> None:
+    def _write(self, table: str, rows: DataFrame, batch_id: str, attempt: Any) -> None:
         """Write one table of the attempt where readers don't look yet."""
 
     @abstractmethod
-    def _publish(self, batch_id: str, attempt: str) -> None:
+    def _publish(self, batch_id: str, attempt: Any) -> None:
         """Make the attempt visible in one step."""

@@ -69,4 +69,5 @@ def as_if_huge(monkeypatch, configure, many_partitions):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(groups, "HOT_GROUP_ROWS", 5)
     monkeypatch.setattr(joins, "TILE_ROWS", 3)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -16,7 +16,7 @@ from quayside.reports.baskets import frequent_pairs
 from quayside.scaling import sizing
 from quayside.scaling.components import connected_components
 from quayside.scaling.groups import with_group_facts
-from quayside.scaling.joins import unmatched_rows
+from quayside.scaling.joins import skew_safe_join, unmatched_rows
 from quayside.scaling.ordered import fold_preceding, highest, lowest, total
 from quayside.scaling.scratch import materialize_numbered, scratch_folder
 from quayside.schemas import SCHEMAS
@@ -136,3 +136,13 @@ def test_import_needs_no_broadcast(spark, odd_dir, request):
     expected = rows_of(imports.import_reconciliation(spark, odd_dir))
     request.getfixturevalue("as_if_huge")
     assert_same_rows(rows_of(imports.import_reconciliation(spark, odd_dir)), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, as_if_huge, how):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 200, 7)) AS k")
+    side = spark.range(150).selectExpr("id % 100 AS k", "id AS v")
+    joined = skew_safe_join(rows, side, ["k"], "id", how)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(side, "k", how)))
+    tasks = rows_of(joined.withColumn("task", F.spark_partition_id()), "k", "task")
+    assert len({task for k, task in tasks if k == 0}) >= 6
