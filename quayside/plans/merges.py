@@ -25,35 +25,37 @@ def append_unknown_orders(book: OrderBook, store: Store, batch_id: str) -> None:
     append_orders(book, store, batch_id, duplicate_orders=book.held(KNOWN))
 
 
+def amendment_targets(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """For the ``new_id`` of each incoming order that was stored before: that row, as the struct ``target``.
+
+    It is the latest one with the same account and number. While few orders come in, history is not shuffled.
+    """
+    resent = stored.join(broadcast_if_small(incoming.select("new_id", *_ACCOUNT_AND_NUMBER)), _ACCOUNT_AND_NUMBER)
+    latest = F.max_by(F.struct(*stored.columns), F.struct("date_added", "id"))
+    return resent.groupBy("new_id").agg(latest.alias("target"))
+
+
 def amend_orders(book: OrderBook, store: ParquetStore, batch_id: str) -> None:
     """Apply resent orders as amendments, and insert the others.
 
-    An order amends the latest stored one with its account and number. That one keeps its id and ``date_added``,
-    takes all other columns from the amendment, and has its items replaced. ``merge_log`` records the action for
-    each id. History is scanned but not shuffled, and only the partitions that hold an amended order are rewritten.
+    An amended order keeps its id and ``date_added``, takes all other columns from the amendment, and has its items
+    replaced. ``merge_log`` records the action for each id. Only the new versions are written, and the ids of the old.
     """
-    orders = store.read("purchase_orders")
     last_id = store.last_id("purchase_orders")
     incoming = book.order_rows(last_id).withColumnRenamed("id", "new_id")
+    stored = store.read("purchase_orders").select("id", "date_added", BATCH, *_ACCOUNT_AND_NUMBER)
+    latest = materialize(amendment_targets(incoming, stored))
+    targets, final_id = broadcast_if_small(latest), F.coalesce("target.id", "new_id")
 
-    resent = orders.join(broadcast_if_small(incoming.select("new_id", *_ACCOUNT_AND_NUMBER)), _ACCOUNT_AND_NUMBER)
-    latest = resent.groupBy("new_id").agg(F.max(F.struct("date_added", "id", BATCH)).alias("target"))
-    targets = broadcast_if_small(materialize(latest))
-    touched = targets.agg(F.collect_set(f"target.{BATCH}")).first()[0]
-
-    def merged(table: str, id_column: str, changes: DataFrame) -> DataFrame:
-        placed = changes.withColumns(
-            {id_column: F.coalesce("target.id", "new_id"), BATCH: F.coalesce(f"target.{BATCH}", F.lit(batch_id))}
-        )
-        kept = store.read(table, touched).join(targets, F.col(id_column) == F.col("target.id"), "left_anti")
-        return kept.union(placed.select(kept.columns))
-
-    new_orders = incoming.join(targets, "new_id", "left")
+    placed = incoming.join(targets, "new_id", "left").select(final_id.alias("id"), "*")
+    orders = placed.withColumn("date_added", F.coalesce("target.date_added", "date_added")).drop("new_id", "target")
+    log = placed.selectExpr("id", "nvl2(target, 'updated', 'inserted') AS action")
     new_items = book.item_rows(last_id).withColumnRenamed("purchase_order_id", "new_id").join(targets, "new_id", "left")
-    dated = new_orders.withColumn("date_added", F.coalesce("target.date_added", "date_added"))
-    log = new_orders.selectExpr("coalesce(target.id, new_id) AS id", "nvl2(target, 'updated', 'inserted') AS action")
+    items = new_items.select(final_id.alias("purchase_order_id"), "sku", "quantity")
+    replaced = latest.select("target.id", f"target.{BATCH}")
+    replaced_items = replaced.withColumnRenamed("id", "purchase_order_id")
     store.commit(
         batch_id,
-        {"purchase_orders": merged("purchase_orders", "id", dated), "merge_log": log},
-        {"purchase_order_items": merged("purchase_order_items", "purchase_order_id", new_items)},
+        {"purchase_orders": orders, "merge_log": log} | store.retraction("purchase_orders", replaced),
+        {"purchase_order_items": items} | store.retraction("purchase_order_items", replaced_items),
     )

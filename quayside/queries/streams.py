@@ -1,93 +1,115 @@
 """Queries that replay a table through a continuous job, with stops and restarts, and return its final tables."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.times import epoch_seconds
 from quayside.operators.lines import cleanse_items
-from quayside.queries.dataset import RUN_TIME, Dataset
+from quayside.queries.dataset import RUN, RUN_TIME, Dataset
 from quayside.queries.imports import orders_with_totals
 from quayside.schemas import NUMBER, REQUIRED_COLUMNS
+from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
 from quayside.streaming import files, lines, orders
 from quayside.streaming.replay import replay
 
-Job = Callable[[DataFrame], DataStreamWriter]
+Job = Callable[..., DataStreamWriter]
 
 
-def stream_import_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_import_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Import each file as it lands, and list the stored orders with the file that each came from."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output, "file_ledger")
-    _replay_files(data, lambda stream: files.import_files(stream, data.config, store))
+    _replay_files(data, store, batch_id, files.import_files, config=data.config)
     stored = orders_with_totals(store).join(store.read("order_files"), "id")
     return stored.select(
         "file_path", NUMBER, "date_added", "partner_id", "purchase_order_date", "address", "n_items", "total_quantity"
     )
 
 
-def stream_upload_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_upload_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Detect each folder's bursts of uploads, so that an import can wait until a partner has finished."""
     data = Dataset(spark, data_dir)
     store = data.store(output)
-    _replay_files(data, lambda stream: files.track_upload_sessions(stream, store))
+    _replay_files(data, store, batch_id, files.track_upload_sessions)
     return store.read("upload_sessions").drop(BATCH)
 
 
-def stream_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_line_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Validate lines as they arrive, once each, and list the table that each went to."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output)
-    _replay_lines(data, ["*"], lambda stream: lines.quarantine_lines(stream, data.config, store))
+    _replay_lines(data, ["*"], store, batch_id, lines.quarantine_lines, config=data.config)
     good = store.read("accepted_lines").withColumn("destination", F.lit("accepted"))
     bad = store.read("quarantined_lines").withColumn("destination", F.lit("quarantine"))
     both = cleanse_items(good.unionByName(bad, allowMissingColumns=True))
     return both.select("line_id", "partner_id", "destination", "reason", "sku", "quantity")
 
 
-def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_order_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Keep the routed orders up to date while their lines arrive, and list them."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output)
-    _replay_lines(data, ["*"], lambda stream: orders.maintain_orders(stream, data.config, store, RUN_TIME))
+    _replay_lines(data, ["*"], store, batch_id, orders.maintain_orders, config=data.config, run_time=RUN_TIME)
     return orders.current_orders(store).selectExpr(
         NUMBER, "line_id AS first_line_id", "address", "account_id AS partner_id", "route", "n_items", "total_quantity"
     )
 
 
-def stream_unshippable_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_unshippable_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Warn, once, as soon as a line names a state that its partner has no account for."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output)
     columns = ["line_id", "partner_id", *REQUIRED_COLUMNS]
-    _replay_lines(data, columns, lambda stream: lines.alert_unshippable(stream, data.config, store))
+    _replay_lines(data, columns, store, batch_id, lines.alert_unshippable, config=data.config)
     return store.read("unshippable_alerts").drop(BATCH)
 
 
-def stream_resent_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_resent_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Track the orders that a partner has sent in several files, or that are stored already."""
     data = Dataset(spark, data_dir)
     store = data.store(output)
     columns = ["line_id", "partner_id", NUMBER, "file_name", "received_at"]
-    _replay_lines(data, columns, lambda stream: lines.track_resends(stream, data["purchase_orders"], store))
-    return lines.resent_orders(store).read()
+    _replay_lines(data, columns, store, batch_id, lines.track_resends, stored_orders=data["purchase_orders"])
+    return lines.resent_orders(store)
 
 
-def stream_partner_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_partner_hourly(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Monitor each partner's lines, rejects and units per hour."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output)
     columns = ["line_id", "partner_id", "received_at", *REQUIRED_COLUMNS]
-    _replay_lines(data, columns, lambda stream: lines.monitor_hours(stream, data.config, store))
+    _replay_lines(data, columns, store, batch_id, lines.monitor_hours, config=data.config)
     return lines.partner_hours(store).read()
 
 
-def _replay_files(data: Dataset, job: Job) -> None:
-    replay(data["landing_files"], epoch_seconds(F.col("landed_at")), job)
+def _replay_files(data: Dataset, store: ParquetStore, batch_id: str, job: Job, **arguments) -> None:
+    _replay(data["landing_files"], epoch_seconds(F.col("landed_at")), store, batch_id, job, arguments)
 
 
-def _replay_lines(data: Dataset, columns: list[str], job: Job) -> None:
-    replay(data["order_lines"].selectExpr(*columns), F.col("line_id"), job)
+def _replay_lines(data: Dataset, columns: list[str], store: ParquetStore, batch_id: str, job: Job, **arguments) -> None:
+    _replay(data["order_lines"].selectExpr(*columns), F.col("line_id"), store, batch_id, job, arguments)
+
+
+def _replay(rows: DataFrame, arrival: Column, store: ParquetStore, batch_id: str, job: Job, arguments: dict) -> None:
+    """Each job's inbox lies in the store, beside its checkpoint, so that a stopped query resumes when called again."""
+    inbox = f"{store.folder.path}/inboxes/{job.__name__}"
+    replay(rows, arrival, partial(job, store=store, **arguments), inbox, batch_id)

@@ -5,19 +5,25 @@
 
 An attempt counts once its empty marker file exists, and the newest such attempt of each partition is the one
 that is read. That gives an append, and an overwrite of some partitions, across several tables in one step.
+
+To change a few rows, a batch appends their new versions and lists the old ones in ``<table>_retracted``, which
+readers subtract. So the cost of a change follows the change, not the size of the partitions that it touches.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.scaling.sizing import fits_lookup
 from quayside.schemas import SCHEMAS
-from quayside.sinks.store import BATCH, Store
+from quayside.sinks.store import BATCH, Step, Store
 from quayside.sources.folders import Folder
 
 _MARKERS = "_published"
+_RETRACTED = "{}_retracted"
+_OLD_PARTITION = "retracted_from"
 
 
 class ParquetStore(Store):
@@ -39,7 +45,37 @@ class ParquetStore(Store):
 
     def read(self, table: str, batches: Collection[str] | None = None) -> DataFrame:
         current = self._current_folders(table)
-        return self._read_folders(table, [path for name, path in current.items() if batches is None or name in batches])
+        rows = self._read_folders(table, [path for name, path in current.items() if batches is None or name in batches])
+        if folders := self._current_folders(_RETRACTED.format(table)):
+            listed = self._read_folders(_RETRACTED.format(table), folders.values())
+            gone = listed.drop(self._partition_column).withColumnRenamed(_OLD_PARTITION, self._partition_column)
+            kept = rows.join(F.broadcast(gone) if fits_lookup(gone) else gone, gone.columns, "left_anti")
+            return kept.select(rows.columns)
+        return rows
+
+    def partitions(self, table: str) -> set[str]:
+        """The published partitions of a table. For a table that is only appended to, the batches that wrote it."""
+        return set(self._current_folders(table))
+
+    def retraction(self, table: str, keys: DataFrame) -> dict[str, DataFrame]:
+        """The commit step that withdraws the rows that agree with ``keys``, which include the partition column."""
+        return {_RETRACTED.format(table): keys.withColumnRenamed(self._partition_column, _OLD_PARTITION)}
+
+    def commit_split(self, batch_id: str, rows: DataFrame, tables: Mapping[str, Column]) -> None:
+        """Commit each row to the first of the tables whose condition it meets, in a single pass over the rows."""
+        if not self._is_due(batch_id):
+            return
+        attempt, _ = self._begin(batch_id, ())
+        target = F.coalesce(*(F.when(condition, table) for table, condition in tables.items()))
+        routed = rows.withColumn("_table", target)
+        routed.write.partitionBy("_table").parquet(f"{self.folder.path}/_splits/{attempt}")
+        for table in tables:
+            if written := self.folder.glob(f"_splits/{attempt}/_table={table}"):
+                self.folder.move(written[0], f"{table}/{self._partition_column}={batch_id}/attempt={attempt}")
+                self._schemas.setdefault(table, rows.schema.toNullable().toDDL())
+            else:
+                self._write(table, rows.limit(0), batch_id, attempt)
+        self._publish(batch_id, attempt)
 
     def obsolete_folders(self, table: str) -> list[str]:
         """The folders of failed and replaced attempts, which may be expired while no job is running."""
@@ -54,8 +90,8 @@ class ParquetStore(Store):
             self._highest_seen[table, column] = (scanned | fresh, highest)
         return highest
 
-    def _begin(self, batch_id: str, tables: list[str]) -> str:
-        return f"{len(self._published()):09d}-{uuid.uuid4().hex[:8]}"
+    def _begin(self, batch_id: str, steps: Sequence[Step]) -> tuple[str, Sequence[Step]]:
+        return f"{len(self._published()):09d}-{uuid.uuid4().hex[:8]}", steps
 
     def _write(self, table: str, rows: DataFrame, batch_id: str, attempt: str) -> None:
         root = f"{self.folder.path}/{table}"
@@ -79,9 +115,10 @@ class ParquetStore(Store):
 
     def _current_folders(self, table: str) -> dict[str, str]:
         """The folder of the newest published attempt of each partition."""
-        published = self._published()
+        folders = self._all_folders(table)
+        published = self._published() if folders else {}
         current = {}
-        for path in self._all_folders(table):
+        for path in folders:
             partition, attempt = (name.split("=", 1)[1] for name in path.split("/")[1:])
             if attempt in published:
                 current[partition] = path

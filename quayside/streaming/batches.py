@@ -32,10 +32,10 @@ def into_store(
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of one row per key, which every batch of its store upserts.
+    """A table of one row per key, which batches upsert. Other jobs may use the same store in between.
 
-    A batch writes only the rows that changed, and readers take the newest version of each key. Every
-    ``snapshot_every`` batches the whole table is written instead, which bounds what readers have to merge.
+    A batch writes only the rows that changed, and readers take the newest version of each key. After
+    ``snapshot_every`` such batches the whole table goes to ``<name>_snapshots``, which bounds what readers merge.
     """
 
     store: ParquetStore
@@ -44,9 +44,12 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def versions(self) -> DataFrame:
-        """All rows since the last snapshot, superseded ones included."""
-        batches = self.store.batches()
-        return self.store.read(self.name, batches[(len(batches) - 1) // self.snapshot_every * self.snapshot_every :])
+        """The rows of the last snapshot and all rows since, superseded ones included."""
+        snapshot, since = self._history()
+        if not snapshot:
+            return self.store.read(self.name, since)
+        whole = self.store.read(self._snapshots, [snapshot])
+        return whole.unionByName(self.store.read(self.name, since)) if since else whole
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -54,11 +57,28 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame) -> dict[str, DataFrame]:
         """The commit step that makes ``changed`` the current rows of their keys."""
-        version = len(self.store.batches())
-        rows = changed.withColumn("version", F.lit(version))
-        if version and version % self.snapshot_every == 0:
-            rows = self._newest(self.versions().select(rows.columns).union(rows)).withColumn("version", F.lit(version))
-        return {self.name: rows}
+        version = F.lit(len(self.store.batches()))
+        rows = changed.withColumn("version", version)
+        snapshot, since = self._history()
+        if bool(snapshot) + len(since) < self.snapshot_every:
+            return {self.name: rows}
+        whole = self._newest(self.versions().select(rows.columns).union(rows))
+        return {self._snapshots: whole.withColumn("version", version)}
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.name}_snapshots"
+
+    def _history(self) -> tuple[str | None, list[str]]:
+        """The batch that wrote the last snapshot, if any, and the later ones that wrote changes."""
+        snapshots, changes = self.store.partitions(self._snapshots), self.store.partitions(self.name)
+        since = []
+        for batch_id in reversed(self.store.batches()):
+            if batch_id in snapshots:
+                return batch_id, since
+            if batch_id in changes:
+                since.append(batch_id)
+        return None, since
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = versions.drop(*self.key, "version", "batch_id").columns

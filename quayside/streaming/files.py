@@ -10,12 +10,15 @@ from quayside.config import Config
 from quayside.functions.times import epoch_seconds
 from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, disposed_files, import_uploads
 from quayside.scaling.joins import unmatched_rows
+from quayside.scaling.scratch import materialize
+from quayside.scaling.sizing import broadcast_if_small
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
 from quayside.sources.landing import snapshot, uploads_from_table
 from quayside.streaming.batches import into_store
 
 SESSION_GAP = timedelta(minutes=30)
+_SESSIONS = "upload_sessions"
 
 
 def import_files(
@@ -34,7 +37,8 @@ def track_upload_sessions(files: DataFrame, store: ParquetStore, gap: timedelta
     """Keep ``upload_sessions`` up to date: per folder, the bursts of files that land at most ``gap`` apart.
 
     Files in one slot of the length of ``gap`` always share a session, so each batch is first reduced to slots.
-    However many files a folder gets, its window only sees those. A late file can join two stored sessions.
+    However many files a folder gets, its window only sees those. A late file can join two stored sessions. Only the
+    sessions that a batch adds files to are written again.
     """
 
     def merge_batch(batch: DataFrame, batch_id: str) -> None:
@@ -46,14 +50,32 @@ def track_upload_sessions(files: DataFrame, store: ParquetStore, gap: timedelta
             "bigint(length(file_bytes)) AS n_bytes",
         )
         slot = F.floor(epoch_seconds(F.col("first_landed")) / gap.total_seconds())
-        spans = _combine(uploads.withColumn("part", slot))
-        if store.batches():
-            spans = spans.unionByName(store.read("upload_sessions").drop(BATCH))
-        store.commit(batch_id, {"upload_sessions": _sessions(spans, gap).withColumn(BATCH, F.lit("current"))})
+        spans = materialize(_combine(uploads.withColumn("part", slot)))
+        if not store.partitions(_SESSIONS):
+            store.commit(batch_id, {_SESSIONS: _sessions(spans, gap)})
+            return
+        nearby = materialize(_within_reach(store.read(_SESSIONS), spans, gap))
+        merged = materialize(_sessions(spans.unionByName(nearby.drop(BATCH)), gap))
+        outgrown = nearby.join(merged, merged.columns, "left_anti").drop("n_files", "n_bytes")
+        grown = merged.join(nearby, merged.columns, "left_anti")
+        store.commit(batch_id, {_SESSIONS: grown} | store.retraction(_SESSIONS, outgrown))
 
     return into_store(files, store, "sessions", merge_batch)
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions at most ``gap`` from the period in which their folder has new spans.
+
+    The period of the whole batch reaches the scan as a filter, so that the files of other times are skipped.
+    """
+    bounds = (F.min("first_landed") - F.lit(gap)).alias("since"), (F.max("last_landed") + F.lit(gap)).alias("until")
+    period = spans.agg(*(bound.cast("string") for bound in bounds)).first()
+    since, until = (F.lit(moment).cast("timestamp_ntz") for moment in period)
+    recent = sessions.where((F.col("last_landed") >= since) & (F.col("first_landed") <= until))
+    by_folder = recent.join(broadcast_if_small(spans.groupBy("folder").agg(*bounds)), "folder")
+    return by_folder.where("last_landed >= since AND first_landed <= until").drop("since", "until")
+
+
 def _sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     in_time = Window.partitionBy("folder").orderBy("first_landed")
     reached = F.max("last_landed").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,11 +1,13 @@
 """Continuous checks and monitors over a stream of staged order lines. Their state is Spark's own."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.config import Config
-from quayside.functions.items import parse_quantity
+from quayside.functions.items import exact_sum, parse_quantity
 from quayside.functions.times import hour_start
 from quayside.operators.lines import accepted, rejected, screen_lines
 from quayside.operators.routing import UNABLE, route_orders
@@ -16,6 +18,8 @@ from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
 
+_INDEX_BUCKETS = 1 << 12
+
 
 def quarantine_lines(lines: DataFrame, config: Config, store: ParquetStore) -> DataStreamWriter:
     """Drop redelivered lines and append each other one to ``accepted_lines`` or ``quarantined_lines``.
@@ -23,7 +27,7 @@ def quarantine_lines(lines: DataFrame, config: Config, store: ParquetStore) -> D
     Only the ids pass through the state. Those that were seen more than once come along with the batch's lines, so
     that the many other lines are never shuffled.
     """
-    repeated_ids = _sightings(lines.select("line_id")).where("n_seen > 1").select("line_id", "is_new")
+    repeated_ids = _sightings(lines, ["line_id"]).where("n_seen > 1").select("line_id", "is_new")
 
     def split_batch(batch: DataFrame, batch_id: str) -> None:
         batch = materialize(batch)
@@ -44,7 +48,7 @@ def alert_unshippable(lines: DataFrame, config: Config, store: ParquetStore) ->
     def append_alerts(new: DataFrame, batch_id: str) -> None:
         store.commit(batch_id, {"unshippable_alerts": new})
 
-    new_alerts = _sightings(alerts).where("is_new").drop("n_seen", "is_new")
+    new_alerts = _sightings(alerts, alerts.columns).where("is_new").drop("n_seen", "is_new")
     return into_store(new_alerts, store, "alerts", append_alerts).outputMode("update")
 
 
@@ -59,7 +63,7 @@ def monitor_hours(lines: DataFrame, config: Config, store: ParquetStore) -> Data
     hours = (
         screen_lines(lines, config.gazetteer)
         .groupBy("partner_id", hour_start(F.col("received_at")).alias("hour_start"))
-        .agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"), F.try_sum(units).alias("units"))
+        .agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"), exact_sum(units).alias("units"))
     )
 
     def update_hours(changed: DataFrame, batch_id: str) -> None:
@@ -68,41 +72,48 @@ def monitor_hours(lines: DataFrame, config: Config, store: ParquetStore) -> Data
     return into_store(hours, store, "hours", update_hours).outputMode("update")
 
 
-def resent_orders(store: ParquetStore) -> KeyedTable:
-    """The table that :func:`track_resends` keeps."""
-    return KeyedTable(store, "resent_orders", ("partner_id", NUMBER))
+def resent_orders(store: ParquetStore) -> DataFrame:
+    """What :func:`track_resends` has found: each partner's numbers that came in several files or are stored."""
+    orders = store.read("order_arrivals").groupBy("partner_id", NUMBER)
+    facts = orders.agg(F.sum("n_files").alias("n_files"), *_period(), F.bool_or("is_stored").alias("is_stored"))
+    return facts.where("n_files > 1 OR is_stored")
 
 
 def track_resends(lines: DataFrame, stored_orders: DataFrame, store: ParquetStore) -> DataStreamWriter:
-    """List each partner's numbers that came in several files or that are stored already."""
-    numbered = lines.where(f"{NUMBER} != ''").select("partner_id", NUMBER, "file_name", "received_at")
-    # A stream has no distinct count. One state row per file gives it without a growing set per number.
-    # The salted first step spreads the lines of one huge order over many tasks.
-    salted = numbered.drop("received_at").withColumn("salt", F.spark_partition_id())
-    new_files = salted.dropDuplicates().drop("salt").dropDuplicates()
-    orders = (
-        new_files.unionByName(numbered.drop("file_name"), allowMissingColumns=True)
-        .groupBy("partner_id", NUMBER)
-        .agg(
-            F.count("file_name").alias("n_files"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
+    """Append to ``order_arrivals``, for each partner's number in a batch, its new files and when its lines came.
+
+    The state is one row per number and file. The stored numbers are indexed once, in the order of a hash bucket, and
+    a batch reads only the buckets of the numbers that came in a new file.
+    """
+    bucket = F.pmod(F.hash(NUMBER), F.lit(_INDEX_BUCKETS)).alias("bucket")
+    if not store.partitions("stored_numbers"):
+        numbers = stored_orders.select(bucket, NUMBER).distinct()
+        store.commit("resends-index", {"stored_numbers": numbers.sort("bucket")})
+
+    def append_arrivals(files: DataFrame, batch_id: str) -> None:
+        orders = materialize(files.groupBy("partner_id", NUMBER).agg(F.count_if("is_new").alias("n_files"), *_period()))
+        fresh, seen = orders.where("n_files > 0"), orders.where("n_files = 0").withColumn("is_stored", F.lit(False))
+        buckets = fresh.agg(F.array_join(F.collect_set(bucket), ", ")).first()[0]
+        index = store.read("stored_numbers").where(f"bucket IN ({buckets or 'NULL'})")
+        store.commit(batch_id, {"order_arrivals": seen.unionByName(mark_matches(fresh, index, NUMBER, "is_stored"))})
+
+    numbered = lines.where(f"{NUMBER} != ''").selectExpr(
+        "partner_id", NUMBER, "file_name", "received_at AS first_received", "received_at AS last_received"
     )
+    files = _sightings(numbered, ["partner_id", NUMBER, "file_name"], *_period())
+    return into_store(files, store, "resends", append_arrivals).outputMode("update")
 
-    def update_resends(changed: DataFrame, batch_id: str) -> None:
-        resent = mark_matches(changed, stored_orders, NUMBER, "is_stored").where("n_files > 1 OR is_stored")
-        store.commit(batch_id, resent_orders(store).upsert(resent))
 
-    return into_store(orders, store, "resends", update_resends).outputMode("update")
+def _period() -> tuple[Column, Column]:
+    return F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")
 
 
-def _sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a micro-batch, how often it has come so far, and whether no earlier batch had it.
+def _sightings(rows: DataFrame, key: Sequence[str], *facts: Column) -> DataFrame:
+    """Each key of a micro-batch, how often it has come so far, whether no earlier batch had it, and its ``facts``.
 
     A stream's ``dropDuplicates`` sends all copies of a row to one task; an aggregate combines them first. Within a
     stream, the current time is that of the micro-batch, also when the batch is replayed.
     """
     stamped = rows.withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*rows.columns).agg(F.count("*").alias("n_seen"), is_new.alias("is_new"))
+    return stamped.groupBy(*key).agg(F.count("*").alias("n_seen"), is_new.alias("is_new"), *facts)

@@ -1,37 +1,58 @@
 """Backfilling a continuous job from a table."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.scaling.scratch import scratch_folder
-from quayside.scaling.sizing import shuffles_sized_for, spread
+from quayside.scaling.sizing import spread
 from quayside.sources.folders import Folder
 
 # A table that is sorted by arrival gives each delivery few files. These let many tasks share one.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 
 
-def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame,
+    arrival: Column,
+    job: Callable[[DataFrame], DataStreamWriter],
+    inbox: str,
+    name: str,
+    deliveries: int = 3,
+) -> None:
     """Feed all rows to a streaming job in ``deliveries`` of similar size, in the order of the integer ``arrival``.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, as a scheduled stream does.
+    The job stops after each delivery and resumes from its checkpoint for the next, as a scheduled stream does. That
+    checkpoint names files in ``inbox``, so the two belong together. Rows are staged there once under their ``name``:
+    calling again only finishes what is pending, and another name feeds further rows to the same job.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay"))
+    folder = Folder(spark, inbox)
+    if f"pending/{name}" not in folder.glob("pending/*"):
+        staging = f"staging/{uuid.uuid4().hex}"
+        _split(rows, arrival, deliveries, f"{folder.path}/{staging}")
+        folder.move(staging, f"pending/{name}")
+
+    def catch_up() -> None:
+        stream = spark.readStream.schema(rows.schema).parquet(folder.absolute_glob("arrived-*"))
+        job(stream).trigger(availableNow=True).start().awaitTermination()
+
+    if folder.glob("arrived-*"):
+        catch_up()
+    for pending in folder.glob(f"pending/{name}/delivery=*"):
+        folder.move(pending, f"arrived-{name}-{pending.rpartition('=')[2]}")
+        catch_up()
+
+
+def _split(rows: DataFrame, arrival: Column, deliveries: int, folder: str) -> None:
+    """Write one subfolder per delivery. No rows make one empty delivery, so that the job still creates its tables."""
     shares = [index / deliveries for index in range(deliveries)]
-    starts = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
+    starts = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0]
+    if not starts:
+        rows.write.parquet(f"{folder}/delivery=none")
+        return
     delivery = sum(((arrival > start).cast("int") for start in starts[1:]), F.lit(0))
     numbered = spread(rows, arrival).withColumn("delivery", F.format_string("%06d", delivery))
-    numbered.write.partitionBy("delivery").options(**_SMALL_ROW_GROUPS).parquet(f"{folder.path}/pending")
-    if not starts:
-        rows.write.parquet(f"{folder.path}/pending/delivery=none")
-
-    writer = job(spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived-*")).trigger(availableNow=True)
-    for index, pending in enumerate(folder.glob("pending/delivery=*")):
-        folder.move(pending, f"arrived-{index}")
-        with shuffles_sized_for(rows):
-            running = writer.start()
-        running.awaitTermination()
+    numbered.write.partitionBy("delivery").options(**_SMALL_ROW_GROUPS).parquet(folder)

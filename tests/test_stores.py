@@ -1,15 +1,19 @@
 """Batches in Parquet folders and in a database, and the jobs that change stored tables."""
 
+from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.admission import OrderBook
 from quayside.plans import maintenance, merges
 from quayside.plans.recovery import Interrupted, InterruptingStore
 from quayside.queries.dataset import Dataset
 from quayside.schemas import SCHEMAS
-from quayside.sinks.database import DatabaseStore, embedded_database
+from quayside.sinks.database import DatabaseStore
+from quayside.sinks.jdbc import embedded_database
 from quayside.sinks.parquet_store import ParquetStore
 from tests.support import assert_same_rows, rows_of
 
@@ -112,14 +116,19 @@ def test_amending_is_repaired_by_running_again_and_then_changes_nothing(spark, d
     assert_same_rows(contents(store), merged)
 
 
-def test_amending_rewrites_only_the_partitions_it_touches(data, book, tmp_path):
+def test_amending_one_order_writes_only_that_order(spark, data, book, tmp_path):
     store = data.store(str(tmp_path), *ORDER_TABLES)
-    elsewhere = {"id": F.col("id") + 10_000, "partner_id": F.lit(500).cast("bigint")}
-    unrelated = data["purchase_orders"].withColumns(elsewhere)
-    store.commit("unrelated", {"purchase_orders": unrelated})
     merges.amend_orders(book, store, "a")
-    assert ["batch_id=history" in folder for folder in store.obsolete_folders("purchase_orders")] == [True]
-    assert store.read("purchase_orders", ["unrelated"]).count() == unrelated.count()
+    before, files = contents(store), set(tmp_path.rglob("*.parquet"))
+
+    one = f"serial = {book.stored_orders(0).first().serial}"
+    merges.amend_orders(OrderBook(book.orders.where(one), book.items.where(one)), store, "b")
+    written = Counter()
+    for path in set(tmp_path.rglob("*.parquet")) - files:
+        written[path.parents[2].name] += pq.read_metadata(path).num_rows
+    assert written.pop("purchase_order_items") == book.items.where(one).count()
+    assert set(written.values()) == {1} and store.obsolete_folders("purchase_orders") == []
+    assert_same_rows(contents(ParquetStore(spark, str(tmp_path))), before)
 
 
 def test_appending_unknown_orders_again_only_reports_them(data, tmp_path):

@@ -1,6 +1,7 @@
 """The continuous jobs when rows arrive scrambled and repeated, and when the job dies at the worst moments."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from quayside.plans.recovery import Interrupted
 from quayside.queries import streams
-from quayside.queries.statements import statement
-from quayside.schemas import SCHEMAS
+from quayside.queries.catalogue import all_queries
+from quayside.queries.statements import has_statement, statement
+from quayside.schemas import NUMBER, SCHEMAS
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable
 from quayside.streaming.files import track_upload_sessions
 from quayside.streaming.replay import replay
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, load_table, rows_of, run_sql
 
 
 @pytest.fixture
@@ -32,7 +34,7 @@ def rough_replay(monkeypatch, tmp_path):
             raise Interrupted(batch_id)
 
     def install(delivery):
-        def feed(rows, _, job):
+        def feed(rows, _, job, *__):
             inbox = str(Path(tmp_path, "inbox"))
             writer = job(rows.sparkSession.readStream.schema(rows.schema).parquet(f"{inbox}/*"))
             numbered = rows.withColumn("delivery", delivery).checkpoint()
@@ -71,24 +73,59 @@ def test_continuous_import_survives_crashes_at_other_batch_boundaries(spark, odd
     assert_same_rows(rows_of(streams.stream_import_orders(spark, odd_dir)), expected)
 
 
-def test_a_small_replay_gets_few_state_partitions_and_leaves_the_setting_alone(spark, odd_dir, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "500")
-    streams.stream_partner_hourly(spark, odd_dir, output=str(tmp_path))
-    assert len(list(tmp_path.glob("_checkpoints/hours/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_a_stopped_query_resumes_and_a_finished_one_takes_nothing_again(spark, odd_dir, tmp_path, monkeypatch, name):
+    query, publish, stops = all_queries()[name], ParquetStore._publish, {"-1"}
+    expected = run_sql(odd_dir, statement(name))[1] if has_statement(name) else rows_of(query(spark, odd_dir))
+
+    def stop_once_in_the_second_batch(store, batch_id, attempt):
+        if batch_id[-2:] in stops:
+            raise Interrupted(stops.pop())
+        publish(store, batch_id, attempt)
+
+    monkeypatch.setattr(ParquetStore, "_publish", stop_once_in_the_second_batch)
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        query(spark, odd_dir, output=str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(rows_of(query(spark, odd_dir, output=str(tmp_path))), expected)
+
+
+def test_a_new_batch_id_feeds_the_same_state_which_has_the_sessions_partitions(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism + 1))
+    totals = [
+        streams.stream_partner_hourly(spark, odd_dir, str(tmp_path), batch_id).agg(F.sum("n_lines")).first()[0]
+        for batch_id in ("a", "b")
+    ]
+    assert totals[1] == 2 * totals[0] == 2 * len(load_table(odd_dir, "order_lines"))
+    assert len(list(tmp_path.glob("_checkpoints/hours/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism + 1
+
+
+def test_the_resend_state_holds_each_file_of_an_order_once(spark, odd_dir, tmp_path):
+    streams.stream_resent_orders(spark, odd_dir, output=str(tmp_path))
+    lines = [line for line in load_table(odd_dir, "order_lines") if line[NUMBER]]
+    state = spark.read.format("statestore").load(str(tmp_path / "_checkpoints/resends"))
+    assert len(list(tmp_path.glob("_checkpoints/resends/state/[0-9]*"))) == 1
+    assert_same_rows(rows_of(state, "key.*"), {(line["partner_id"], line[NUMBER], line["file_name"]) for line in lines})
 
 
 def test_a_late_file_joins_two_sessions(spark, tmp_path):
     noon, half_hour = datetime(2024, 1, 1, 12), timedelta(minutes=30)
     times = [noon, noon + 2 * half_hour, noon + 3 * half_hour + timedelta(microseconds=1), noon + half_hour]
-    files = spark.createDataFrame([(f"p/{n}", at, b"x" * n) for n, at in enumerate(times)], SCHEMAS["landing_files"])
+    unrelated = [("q/0", noon, b""), ("p/old", noon - 9 * half_hour, b"")]
+    rows = [(f"p/{n}", at, b"x" * n) for n, at in enumerate(times)]
     store = ParquetStore(spark, str(tmp_path))
-    replay(files, F.length("file_bytes"), lambda stream: track_upload_sessions(stream, store), deliveries=4)
-    assert len(store.batches()) == 4
+    job = partial(track_upload_sessions, store=store)
+    for name, files in {"a": unrelated, "b": rows}.items():
+        files = spark.createDataFrame(files, SCHEMAS["landing_files"])
+        replay(files, F.length("file_bytes"), job, str(tmp_path / "inbox"), name, deliveries=4)
+    joined = ("p", noon, times[1], 3, 4)
+    assert len(store.batches()) == 5
     assert_same_rows(
         rows_of(store.read("upload_sessions").drop("batch_id")),
-        [("p", noon, times[1], 3, 4), ("p", times[2], times[2], 1, 2)],
+        [joined, ("p", times[2], times[2], 1, 2), *((path[0], at, at, 1, 0) for path, at, _ in unrelated)],
     )
+    assert rows_of(store.read("upload_sessions", store.batches()[-1:]).drop("batch_id")) == [joined]
+    assert store.obsolete_folders("upload_sessions") == []
 
 
 def test_snapshots_bound_what_readers_merge(spark, tmp_path):
@@ -100,3 +137,13 @@ def test_snapshots_bound_what_readers_merge(spark, tmp_path):
         expected.update(rows_of(changed))
         assert_same_rows(rows_of(table.read()), expected.items())
     assert table.versions().count() == len(expected)
+
+
+def test_other_jobs_batches_cost_a_keyed_table_no_key(spark, tmp_path):
+    table = KeyedTable(ParquetStore(spark, str(tmp_path)), "latest", ["id"])
+    table.store.commit("first", table.upsert(spark.range(100).withColumn("value", F.lit(1))))
+    for batch in range(70):
+        table.store.commit(f"other-{batch}")
+    assert table.read().count() == 100
+    table.store.commit("second", table.upsert(spark.range(90, 110).withColumn("value", F.lit(2))))
+    assert_same_rows(rows_of(table.read()), [(n, 1 + (n >= 90)) for n in range(110)])
