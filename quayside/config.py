@@ -5,7 +5,9 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.items import folded_sku
 from quayside.operators import allow_list, geography, headers, partners, routing
+from quayside.operators.allow_list import AllowList
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import lookup
 from quayside.sources.tables import read_table
@@ -69,12 +71,21 @@ class Config:
         return self.derive(routing.excluded_states, "states")
 
     @cached_property
-    def allow_list(self) -> allow_list.AllowList:
-        return allow_list.AllowList(
+    def allow_list(self) -> AllowList:
+        return AllowList(
             self.derive(allow_list.restricted_partners, "allowed_skus"),
             self.derive(allow_list.listed_skus, "allowed_skus"),
         )
 
+    @cached_property
+    def folded_allow_list(self) -> AllowList:
+        """The allow-list with base articles in place of sales-channel aliases."""
+
+        def articles(entries: DataFrame) -> DataFrame:
+            return allow_list.listed_skus(entries.withColumn("sku", folded_sku("sku")))
+
+        return self.allow_list._replace(skus=self.derive(articles, "allowed_skus"))
+
     def _gazetteer(self, multiword: bool) -> geography.Gazetteer:
         return geography.Gazetteer(
             self.derive(partial(geography.country_spellings, multiword=multiword), "countries", "states"),

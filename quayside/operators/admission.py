@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Config
-from quayside.operators.allow_list import NOT_ALLOWED, mark_allowed
+from quayside.operators.allow_list import NOT_ALLOWED, AllowList, mark_allowed
 from quayside.operators.geography import with_state_id
 from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items
 from quayside.operators.routing import UNABLE, route_orders
@@ -79,10 +79,10 @@ def admit_orders(
     config: Config,
     key: Sequence[str] = BY_NUMBER,
     constraints: Sequence[Rule] = TABLE_CONSTRAINTS,
-    use_allow_list: bool = True,
+    allow_list: AllowList | None = None,
     known_orders: DataFrame | None = None,
 ) -> OrderBook:
-    """Fold accepted lines into orders and give each the first outcome that applies.
+    """Fold stored, accepted lines into orders and give each the first outcome that applies.
 
     It is 'emptied' if the allow-list leaves no item, 'unable' if it cannot ship, 'quarantined' if it breaks one of
     the ordered ``constraints``, 'known' if ``known_orders`` has its number, and 'stored' otherwise.
@@ -93,7 +93,7 @@ def admit_orders(
 
     order_facts = dict.fromkeys([*key, "partner_id", "serial", "route", "order_breaks", "is_known"])
     items = fold_items(lines, key).join(orders.select(*order_facts), list(key))
-    items = mark_allowed(items, config.allow_list) if use_allow_list else items.withColumn("is_allowed", F.lit(True))
+    items = mark_allowed(items, allow_list) if allow_list else items.withColumn("is_allowed", F.lit(True))
     items = materialize(items)
 
     findings = materialize(_held_by_their_items(items, constraints))

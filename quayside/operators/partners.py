@@ -1,6 +1,6 @@
 """Partner set-ups: who sends from which folder in which layout, and which accounts they ship under."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import without_spaces
@@ -62,10 +62,14 @@ def partner_accounts(partners: DataFrame) -> DataFrame:
     return accounts.drop("code").join(pairs.drop("code"), "partner_id", "left")
 
 
+def is_in_orders_folder() -> Column:
+    """Whether ``file_path`` is ``<folder>/orders/<name>``."""
+    return F.col("file_path").rlike(rf"\A[^/]*/{ORDERS_SUBFOLDER}/[^/]+\z")
+
+
 def with_sender(files: DataFrame, folders: DataFrame) -> DataFrame:
     """Keep the rows whose ``file_path`` is ``<configured folder>/orders/<name>``; add ``file_name`` and the set-up."""
-    waiting = files.where(F.col("file_path").rlike(rf"\A[^/]*/{ORDERS_SUBFOLDER}/[^/]+\z"))
-    named = waiting.selectExpr(
+    named = files.where(is_in_orders_folder()).selectExpr(
         "*", "substring_index(file_path, '/', 1) AS folder", "substring_index(file_path, '/', -1) AS file_name"
     )
     return named.join(folders, "folder")

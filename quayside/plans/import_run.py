@@ -1,7 +1,7 @@
 """The import: validate partner files, parse their lines, route and store their orders, then record the files."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import Config
 from quayside.functions.csv_text import MISSING_MARKERS
-from quayside.functions.items import base_sku
+from quayside.functions.items import folded_sku
 from quayside.functions.times import clock_text
 from quayside.operators import notices, validation
 from quayside.operators.admission import KNOWN, QUARANTINED, TABLE_CONSTRAINTS, OrderBook, admit_orders
@@ -20,11 +20,12 @@ from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.joins import reusable_join
-from quayside.scaling.scratch import materialize_numbered, scratch_table
+from quayside.scaling.scratch import materialize_numbered
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import Store
+from quayside.sources.csv_files import store_from_blocks
 from quayside.sources.landing import list_landing_folder, uploads_from_folder
 
 
@@ -34,13 +35,14 @@ class ImportOptions:
 
     Attributes:
         file_rules: further rules for files, applied in order after the built-in ones.
-        constraints: what the target tables demand of an order; orders that break one are quarantined.
+        constraints: what is demanded of an order besides fitting the store; orders that break one are quarantined.
         order_key: the columns that identify an order. With ``BY_PARTNER_AND_NUMBER``, equal numbers of two
             partners stay apart.
         multiword_places: also recognise country and state names of several words.
-        fold_sku_aliases: store the base article in place of a sales-channel alias.
+        fold_sku_aliases: take the base article for a sales-channel alias, in lines and in the allow-list.
         use_allow_list: remove the items that ``allowed_skus`` doesn't list for their partner.
-        skip_known_numbers: hold back orders whose number an earlier run stored.
+        skip_known_numbers: hold back, in ``duplicate_orders``, the orders whose number an earlier run stored.
+        record_senders: note in ``order_senders`` who sent each stored order, whatever account it ships under.
         missing_markers: the cell texts that stand for a missing value.
     """
 
@@ -51,6 +53,7 @@ class ImportOptions:
     fold_sku_aliases: bool = False
     use_allow_list: bool = True
     skip_known_numbers: bool = False
+    record_senders: bool = False
     missing_markers: Sequence[str] = MISSING_MARKERS
 
 
@@ -59,7 +62,7 @@ DEFAULT_OPTIONS = ImportOptions()
 
 @dataclass
 class ImportRun:
-    """What one import makes of a stored result of :func:`read_records`. Each part is computed on first use.
+    """What one import makes of the result of :func:`read_records`. Each part is computed on first use.
 
     Without a ``run_time``, every file is a run of its own at the time it landed: its lines fold only among
     themselves, and the first file to arrive owns a name. All those runs are still computed together.
@@ -72,11 +75,17 @@ class ImportRun:
     options: ImportOptions = DEFAULT_OPTIONS
     known_orders: DataFrame | None = None
 
+    @property
+    def order_key(self) -> Sequence[str]:
+        """The columns that identify an order in this run."""
+        return self.options.order_key if self.run_time else ("file_path", NUMBER)
+
     @cached_property
     def files(self) -> DataFrame:
         """Every file with its verdict and a ``serial``."""
         precedence = validation.BY_PARTNER_NAME if self.run_time else validation.BY_ARRIVAL
-        verdicts = validation.file_verdicts(self.records, self.ledger, self.options.file_rules, precedence)
+        facts = validation.file_facts(self.records)
+        verdicts = validation.file_verdicts(facts, self.ledger, self.options.file_rules, precedence)
         return materialize_numbered(self._with_run_time(verdicts))
 
     @cached_property
@@ -91,18 +100,21 @@ class ImportRun:
         """The accepted lines, ready to be folded."""
         lines = accepted(self.lines)
         if self.options.fold_sku_aliases:
-            lines = lines.withColumn("sku", F.coalesce(base_sku("sku"), "sku"))
+            lines = lines.withColumn("sku", folded_sku("sku"))
         return with_line_order(cleanse_items(lines), ("partner_name", "file_name", "row_no"))
 
     @cached_property
     def book(self) -> OrderBook:
         """The orders and what becomes of each."""
+        allow_list = None
+        if self.options.use_allow_list:
+            allow_list = self.config.folded_allow_list if self.options.fold_sku_aliases else self.config.allow_list
         return admit_orders(
             self.accepted_lines,
             self.config,
-            key=self.options.order_key if self.run_time else ("file_path", NUMBER),
+            key=self.order_key,
             constraints=self.options.constraints,
-            use_allow_list=self.options.use_allow_list,
+            allow_list=allow_list,
             known_orders=self.known_orders,
         )
 
@@ -131,11 +143,19 @@ class ImportRun:
         return rows.withColumn("run_time", clock_text(self.run_time or F.col("landed_at")))
 
 
-def read_records(uploads: DataFrame, config: Config, options: ImportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The one pass over the files' bytes, from which verdicts, orders, rejects and file items are all drawn."""
-    blocks = validation.partner_blocks(uploads, config.folders)
+def screen_blocks(blocks: DataFrame, config: Config, options: ImportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The records of the partners' files, screened as lines. Their cells stay as they were sent."""
     gazetteer = config.multiword_gazetteer if options.multiword_places else config.gazetteer
-    return screen_lines(validation.template_lines(blocks, options.missing_markers), gazetteer)
+    lines = validation.template_lines(validation.partner_blocks(blocks, config.folders), options.missing_markers)
+    if not options.fold_sku_aliases:
+        return screen_lines(lines, gazetteer)
+    screened = screen_lines(lines.withColumns({"sent_sku": F.col("sku"), "sku": folded_sku("sku")}), gazetteer)
+    return screened.withColumn("sku", F.col("sent_sku")).drop("sent_sku")
+
+
+def read_records(uploads: DataFrame, config: Config, options: ImportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The one pass over the files' bytes. Verdicts, orders, rejects and file items are all drawn from its result."""
+    return store_from_blocks(uploads, partial(screen_blocks, config=config, options=options))
 
 
 def import_uploads(
@@ -153,8 +173,7 @@ def import_uploads(
     Without a ``run_time`` each order comes from one file, which the table ``order_files`` names.
     """
     if batch_id not in store.batches():
-        records = scratch_table(read_records(uploads, config, options), "records")
-        import_records(records, config, store, run_time, batch_id, options)
+        import_records(read_records(uploads, config, options), config, store, run_time, batch_id, options)
 
 
 def import_records(
@@ -167,7 +186,9 @@ def import_records(
 ) -> None:
     """:func:`import_uploads` for files that have been read already."""
     known_orders = store.read("purchase_orders") if options.skip_known_numbers else None
-    run = ImportRun(records, config, store.read("file_ledger"), run_time, options, known_orders)
+    options = replace(options, constraints=(*options.constraints, *store.constraints()))
+    ledger = store.ledger_for(records.select("file_name"), batch_id)
+    run = ImportRun(records, config, ledger, run_time, options, known_orders)
     all_refused, last_order_id, last_file_id = run_together(
         store.spark,
         lambda: run.files.where("is_valid").isEmpty(),
@@ -181,7 +202,7 @@ def import_records(
         "purchase_orders": run.book.order_rows(last_order_id),
         "rejected_lines": run.rejected_lines(),
         "removed_items": run.book.removed_items(),
-        "quarantined_orders": run.book.held(UNABLE, QUARANTINED, KNOWN),
+        "quarantined_orders": run.book.held(UNABLE, QUARANTINED),
         "alerts": run.alerts(),
     }
     details = {
@@ -189,6 +210,11 @@ def import_records(
         "file_items": run.file_item_rows(last_file_id),
         "dispositions": notices.dispositions(run.files),
     }
+    if options.skip_known_numbers:
+        details["duplicate_orders"] = run.book.held(KNOWN)
+    if options.record_senders:
+        senders = run.book.stored_orders(last_order_id).selectExpr("id", "partner_id AS source_partner_id")
+        details["order_senders"] = senders
     if not run_time:
         details["order_files"] = run.book.stored_orders(last_order_id).select("id", "file_path")
     store.commit(batch_id, orders, details, {"file_ledger": run.ledger_rows(last_file_id)})

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.queries.dataset import Dataset
+from quayside.plans.staged_lines import foldable_lines
+from quayside.queries.dataset import RUN_TIME, Dataset
 from quayside.reports import baskets, demand, estimates, partners
+from quayside.scaling.scratch import scratch_table
+from quayside.schemas import NUMBER
 
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank partners by the quality of their feeds and show which routes their orders take."""
     data = Dataset(spark, data_dir)
-    return partners.scorecard(data.screened_lines(), data.foldable_lines(), data.config)
+    needed = ("line_id", "partner_id", "file_name", "row_no", NUMBER, "sku", "quantity", "state_code", "reason")
+    screened = scratch_table(data.screened_lines().select(*needed), "screened-lines")
+    return partners.scorecard(screened, foldable_lines(screened, RUN_TIME, data.config.partner_names), data.config)
 
 
 def partner_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,29 @@
 """The tables in one folder, and the starting points that several queries share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Config
 from quayside.operators import validation
-from quayside.operators.admission import OrderBook, admit_orders
+from quayside.operators.admission import TABLE_CONSTRAINTS, OrderBook, admit_orders
 from quayside.operators.lines import screen_lines
+from quayside.operators.orders import FOLDED_COLUMNS
+from quayside.operators.rules import Rule
 from quayside.plans.import_run import ImportRun, read_records
 from quayside.plans.staged_lines import foldable_lines
 from quayside.scaling.scratch import scratch_folder, scratch_table
 from quayside.scaling.sizing import spread
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import BATCH
+from quayside.sources.csv_files import read_blocks, store_from_blocks
 from quayside.sources.landing import unpack_to_folder, uploads_from_table
 from quayside.sources.tables import read_table
 
-# The moment at which the ready-made queries run, and the batch ids of the copied history and of the run itself.
+# The moment at which the ready-made queries run, the batch id of the copied history, and the default one of a run.
 RUN_TIME = datetime(2024, 2, 1)
 HISTORY = "history"
 RUN = "run"
@@ -46,14 +50,17 @@ class Dataset:
         return uploads_from_table(self["landing_files"])
 
     def partner_blocks(self) -> DataFrame:
-        return validation.partner_blocks(self.uploads(), self.config.folders)
+        return validation.partner_blocks(read_blocks(self.uploads()), self.config.folders)
 
     def file_verdicts(self) -> DataFrame:
-        return validation.file_verdicts(validation.template_lines(self.partner_blocks()), self["file_ledger"])
+        def facts(blocks: DataFrame) -> DataFrame:
+            lines = validation.template_lines(validation.partner_blocks(blocks, self.config.folders))
+            return validation.file_facts(lines)
+
+        return validation.file_verdicts(store_from_blocks(self.uploads(), facts), self["file_ledger"])
 
     def import_run(self) -> ImportRun:
-        records = scratch_table(read_records(self.uploads(), self.config), "records")
-        return ImportRun(records, self.config, self["file_ledger"], RUN_TIME)
+        return ImportRun(read_records(self.uploads(), self.config), self.config, self["file_ledger"], RUN_TIME)
 
     def lines(self) -> DataFrame:
         """The staged lines, for work that is heavy per line. Neighbours stay together, as they often share an order."""
@@ -67,9 +74,12 @@ class Dataset:
         screened = screen_lines(only(self["order_lines"]), self.config.gazetteer) if only else self.screened_lines()
         return foldable_lines(screened, RUN_TIME, self.config.partner_names)
 
-    def staged_orders(self, known_orders: DataFrame | None = None) -> OrderBook:
-        """The orders of the staged lines, routed and checked, without an allow-list."""
-        return admit_orders(self.foldable_lines(), self.config, use_allow_list=False, known_orders=known_orders)
+    def staged_orders(
+        self, known_orders: DataFrame | None = None, constraints: Sequence[Rule] = TABLE_CONSTRAINTS
+    ) -> OrderBook:
+        """The orders of the staged lines, routed and checked, without an allow-list. The lines are screened once."""
+        lines = scratch_table(self.foldable_lines().select(*FOLDED_COLUMNS), "accepted-lines")
+        return admit_orders(lines, self.config, constraints=constraints, known_orders=known_orders)
 
     def output_folder(self, output: str | None) -> str:
         return output or scratch_folder(self.spark, "output")
@@ -77,12 +87,18 @@ class Dataset:
     def store(self, output: str | None, *copied: str) -> ParquetStore:
         """The store under ``output``, which starts with copies of the named tables."""
         store = ParquetStore(self.spark, self.output_folder(output))
-        if copied:
+        if copied and HISTORY not in store.batches():
             store.commit(HISTORY, {table: self[table] for table in copied})
         return store
 
-    def save(self, output: str | None, **tables: DataFrame) -> list[DataFrame]:
-        """Write the tables as one batch under ``output`` and return them, read back."""
+    def save(self, output: str | None, batch_id: str, **tables: DataFrame) -> list[DataFrame]:
+        """Write the tables as one batch under ``output`` and return that batch's rows, read back."""
+        store = self.store(output)
+        store.commit(batch_id, tables)
+        return [store.read(table, [batch_id]).drop(BATCH) for table in tables]
+
+    def split(self, output: str | None, batch_id: str, rows: DataFrame, **tables: Column) -> DataFrame:
+        """Write each row, in one pass, to the first table whose condition it meets, and return all, read back."""
         store = self.store(output)
-        store.commit(RUN, tables)
-        return [store.read(table).drop(BATCH) for table in tables]
+        store.commit_split(batch_id, rows, tables)
+        return reduce(DataFrame.unionByName, (store.read(table, [batch_id]).drop(BATCH) for table in tables))

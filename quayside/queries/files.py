@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import headers, notices, validation
 from quayside.operators.partners import with_sender
 from quayside.operators.rules import Rule
-from quayside.plans.import_run import read_records
-from quayside.queries.dataset import Dataset
+from quayside.plans.import_run import screen_blocks
+from quayside.queries.dataset import RUN, Dataset
 from quayside.reports import files as reports
 from quayside.scaling.scratch import materialize
+from quayside.schemas import NUMBER
 from quayside.sinks.file_archive import archive_files
-from quayside.sources.csv_files import explode_cells, read_blocks
+from quayside.sources.csv_files import explode_cells, read_blocks, store_from_blocks
 from quayside.sources.landing import list_landing_folder
 
 HOUSE_RULES = (
@@ -58,25 +59,27 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.standardize_columns(data.partner_blocks(), data.config.header_variants)
 
 
-def validate_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_files(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Give each landed file its verdict, and write the lists ``valid_files`` and ``invalid_files``."""
     data = Dataset(spark, data_dir)
     files = materialize(data.file_verdicts().select("file_path", "partner_id", "file_name", "is_valid", "reason"))
-    valid, invalid = data.save(output, valid_files=files.where("is_valid"), invalid_files=files.where("NOT is_valid"))
+    lists = {"valid_files": files.where("is_valid"), "invalid_files": files.where("NOT is_valid")}
+    valid, invalid = data.save(output, batch_id, **lists)
     return valid.union(invalid)
 
 
 def custom_file_rules(spark: SparkSession, data_dir: str, rules: tuple[Rule, ...] = HOUSE_RULES) -> DataFrame:
     """Validate the files with further rules, by default on their size and their share of rejected lines."""
     data = Dataset(spark, data_dir)
-    files = validation.file_verdicts(read_records(data.uploads(), data.config), data["file_ledger"], rules)
+    facts = store_from_blocks(data.uploads(), lambda blocks: validation.file_facts(screen_blocks(blocks, data.config)))
+    files = validation.file_verdicts(facts, data["file_ledger"], rules)
     return files.select("file_path", "partner_id", "is_valid", "reason")
 
 
-def file_disposition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def file_disposition(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Write ``dispositions``: whether each file is archived with the order logs or the error logs."""
     data = Dataset(spark, data_dir)
-    (written,) = data.save(output, dispositions=notices.dispositions(data.file_verdicts()))
+    (written,) = data.save(output, batch_id, dispositions=notices.dispositions(data.file_verdicts()))
     return written.drop("landed_at")
 
 
@@ -86,11 +89,11 @@ def archive_landed_files(spark: SparkSession, data_dir: str, output: str | None
     return archive_files(notices.dispositions(data.file_verdicts()), data.landing_folder(), data.output_folder(output))
 
 
-def files_by_partner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def files_by_partner(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Count each partner's files by verdict, and write the full list as ``partner_files``."""
     data = Dataset(spark, data_dir)
     files = data.file_verdicts().select("partner_id", "partner_name", "file_path", "file_name", "n_bytes", "reason")
-    (written,) = data.save(output, partner_files=files.sortWithinPartitions("partner_id", "file_name"))
+    (written,) = data.save(output, batch_id, partner_files=files.sortWithinPartitions("partner_id", "file_name"))
     return reports.verdict_summary(written)
 
 
@@ -99,11 +102,13 @@ def template_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.header_differences(Dataset(spark, data_dir).partner_blocks())
 
 
-def salvage_refused_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def salvage_refused_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Recover what can be read by column name from files with a wrong layout, into ``recovered_lines``."""
     data = Dataset(spark, data_dir)
     summary, lines = reports.salvage(data.partner_blocks(), data.config)
-    data.save(output, recovered_lines=lines)
+    data.save(output, batch_id, recovered_lines=lines)
     return summary
 
 
@@ -116,5 +121,12 @@ def refused_files_with_new_orders(spark: SparkSession, data_dir: str) -> DataFra
     """Find files that were refused for a reused name although they hold numbers never seen before."""
     data = Dataset(spark, data_dir)
     lines = materialize(validation.template_lines(data.partner_blocks()))
-    files = validation.file_verdicts(lines, data["file_ledger"])
+    files = validation.file_verdicts(validation.file_facts(lines), data["file_ledger"])
     return reports.reused_names_with_new_numbers(lines, files, data["file_items"])
+
+
+def stranded_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the uploads that no import will ever look at, say why, and count the orders that would be lost."""
+    data = Dataset(spark, data_dir)
+    seen = data["purchase_orders"].select(NUMBER).union(data.import_run().lines.select(NUMBER))
+    return reports.stranded_files(data["landing_files"], data.config, seen)

@@ -5,24 +5,62 @@ from contextlib import nullcontext, suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items, list_items, nest_items, with_item_totals
-from quayside.plans.import_run import import_landing_folder, import_uploads
+from quayside.operators.admission import QUARANTINED
+from quayside.operators.orders import (
+    BY_NUMBER,
+    BY_PARTNER_AND_NUMBER,
+    fold_headers,
+    fold_items,
+    list_items,
+    nest_items,
+    with_item_totals,
+)
+from quayside.plans.import_run import ImportOptions, import_landing_folder, import_uploads
+from quayside.plans.migration import create_order_tables
 from quayside.plans.recovery import Interrupted, InterruptingStore
 from quayside.plans.schedule import import_by_day
-from quayside.queries.dataset import HISTORY, RUN, RUN_TIME, Dataset
+from quayside.queries.dataset import RUN, RUN_TIME, Dataset
 from quayside.reports import audits
+from quayside.reports.receipts import line_receipts
 from quayside.scaling.scratch import materialize
 from quayside.schemas import CONFIG_SCHEMAS, NUMBER
-from quayside.sinks.database import Connection, DatabaseStore, embedded_database
+from quayside.sinks.database import TOO_LONG, DatabaseStore
+from quayside.sinks.jdbc import Connection, embedded_database
 from quayside.sinks.store import Store
 
 
-def import_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_orders(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Run the whole import on the restored landing folders, and list each stored item with its order."""
     data = Dataset(spark, data_dir)
     output = data.store(output, "file_ledger").folder.path
-    store = import_landing_folder(spark, data.landing_folder(), output, RUN_TIME, RUN, data.config)
-    return items_of_run(store).drop("purchase_order_id")
+    store = import_landing_folder(spark, data.landing_folder(), output, RUN_TIME, batch_id, data.config)
+    return items_of_run(store, batch_id).drop("purchase_order_id")
+
+
+def import_orders_with_options(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_id: str = RUN,
+    per_partner: bool = True,
+    multiword_places: bool = True,
+    fold_sku_aliases: bool = True,
+    skip_known_numbers: bool = True,
+) -> DataFrame:
+    """Run the import with its optional rules on, and list each stored item with its order and that order's sender."""
+    data = Dataset(spark, data_dir)
+    options = ImportOptions(
+        order_key=BY_PARTNER_AND_NUMBER if per_partner else BY_NUMBER,
+        multiword_places=multiword_places,
+        fold_sku_aliases=fold_sku_aliases,
+        skip_known_numbers=skip_known_numbers,
+        record_senders=True,
+    )
+    output = data.store(output, "file_ledger", "purchase_orders").folder.path
+    store = import_landing_folder(spark, data.landing_folder(), output, RUN_TIME, batch_id, data.config, options)
+    items = items_of_run(store, batch_id)
+    sent = items.join(store.read("order_senders", [batch_id]), F.expr("id = purchase_order_id"))
+    return sent.select("source_partner_id", *items.columns).drop("purchase_order_id")
 
 
 def import_orders_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,20 +73,24 @@ def import_orders_incremental(spark: SparkSession, data_dir: str, output: str |
     )
 
 
-def import_orders_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_orders_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Rehearse recovery: stop an import between orders and items, restart it, repeat it, and count what it stored."""
     data = Dataset(spark, data_dir, many_batches=True)
     store = data.store(output, "file_ledger")
     failing = InterruptingStore(spark, store.folder.path, before="purchase_order_items")
     with suppress(Interrupted):
-        import_uploads(data.uploads(), data.config, failing, RUN_TIME, RUN)
-    batches = [RUN, "repeat"]
-    for batch_id in batches:
-        import_uploads(data.uploads(), data.config, store, RUN_TIME, batch_id)
+        import_uploads(data.uploads(), data.config, failing, RUN_TIME, batch_id)
+    batches = [batch_id, f"{batch_id}.repeat"]
+    for batch in batches:
+        import_uploads(data.uploads(), data.config, store, RUN_TIME, batch)
     return audits.stored_by_partner(store, batches)
 
 
-def import_orders_database(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+def import_orders_database(
+    spark: SparkSession, data_dir: str, connection: Connection | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Load configuration and ledger into a database, run the import against it, and list the orders it stored.
 
     Without a ``connection``, a temporary embedded database is used, which works on a local session only.
@@ -56,15 +98,35 @@ def import_orders_database(spark: SparkSession, data_dir: str, connection: Conne
     data = Dataset(spark, data_dir)
     with nullcontext(connection) if connection else embedded_database(spark) as database:
         store = DatabaseStore(spark, database)
-        store.load({table: data[table] for table in CONFIG_SCHEMAS})
-        store.commit(HISTORY, {"file_ledger": data["file_ledger"]})
-        import_uploads(data.uploads(), store.config(), store, RUN_TIME, RUN)
+        store.load({table: data[table] for table in (*CONFIG_SCHEMAS, "file_ledger")})
+        import_uploads(data.uploads(), store.config(), store, RUN_TIME, batch_id)
         recipient = ("customer_first_name", "customer_last_name", "address", "state_id", "zip", "country_id")
-        orders = orders_with_totals(store, [RUN]).select(NUMBER, "partner_id", *recipient, "n_items", "total_quantity")
+        orders = orders_with_totals(store, [batch_id]).select(NUMBER, "partner_id", *recipient, "n_items", "total_quantity")
         return materialize(orders)
 
 
-def parse_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_into_existing_tables(
+    spark: SparkSession, data_dir: str, connection: Connection | None = None, batch_id: str = RUN
+) -> DataFrame:
+    """Import into tables that hold history, generate ids and limit their text; list the items stored or refused.
+
+    The tables are created first unless they exist. The ``connection`` is as in :func:`import_orders_database`.
+    """
+    data = Dataset(spark, data_dir)
+    with nullcontext(connection) if connection else embedded_database(spark) as database:
+        store = DatabaseStore(spark, database)
+        create_order_tables(store, lambda table: data[table])
+        import_uploads(data.uploads(), data.config, store, RUN_TIME, batch_id, ImportOptions(constraints=()))
+
+        item = (NUMBER, "sku", "quantity")
+        stored = items_of_run(store, batch_id).select(*item, "partner_id", "address", "purchase_order_id")
+        held = store.read("quarantined_orders", [batch_id]).where(F.col("outcome") == QUARANTINED)
+        refused_column = f"replace(reason, '{TOO_LONG}') AS refused_column"
+        refused = held.selectExpr(*item, "account_id AS partner_id", "address", refused_column)
+        return materialize(refused.unionByName(stored, allowMissingColumns=True))
+
+
+def parse_orders(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Turn the valid files into ``parsed_orders``, with their items nested, and ``rejected_lines``."""
     data = Dataset(spark, data_dir)
     run = data.import_run()
@@ -82,28 +144,36 @@ def parse_orders(spark: SparkSession, data_dir: str, output: str | None = None)
         "phone",
     )
     nested = nest_items(headers, materialize(fold_items(run.accepted_lines, BY_NUMBER)), BY_NUMBER)
-    orders, _ = data.save(output, parsed_orders=nested, rejected_lines=run.rejected_lines())
+    orders, _ = data.save(output, batch_id, parsed_orders=nested, rejected_lines=run.rejected_lines())
     return list_items(orders, headers.columns)
 
 
-def sink_file_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sink_file_ledger(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Add the valid files and their numbers to copies of the ledger tables, and list the new rows."""
     data = Dataset(spark, data_dir)
     store = data.store(output, "file_ledger", "file_items")
     run, last_id = data.import_run(), store.last_id("file_ledger")
-    store.commit(RUN, {"file_items": run.file_item_rows(last_id)}, {"file_ledger": run.ledger_rows(last_id)})
-    items = store.read("file_items", [RUN]).withColumnRenamed("purchase_order_file_id", "id")
-    recorded = store.read("file_ledger", [RUN]).join(items, "id", "left")
+    store.commit(batch_id, {"file_items": run.file_item_rows(last_id)}, {"file_ledger": run.ledger_rows(last_id)})
+    items = store.read("file_items", [batch_id]).withColumnRenamed("purchase_order_file_id", "id")
+    recorded = store.read("file_ledger", [batch_id]).join(items, "id", "left")
     return recorded.selectExpr("file_name", "coalesce(row_no, 0) AS row_no", "partner_id", "loaded_at", NUMBER)
 
 
-def import_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_alerts(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Write ``alerts``: the unshippable orders, quarantined orders and unrecorded files of an import."""
     data = Dataset(spark, data_dir)
-    (alerts,) = data.save(output, alerts=data.import_run().alerts())
+    (alerts,) = data.save(output, batch_id, alerts=data.import_run().alerts())
     return alerts
 
 
+def acknowledge_order_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each partner, into a new folder of its own, a receipt for every line it sent, and list the receipts."""
+    data = Dataset(spark, data_dir)
+    receipts, folder = line_receipts(data.import_run()), data.output_folder(output)
+    receipts.hint("rebalance", "partner_id").write.partitionBy("partner_id").parquet(folder)
+    return spark.read.schema(receipts.schema).parquet(folder).select(receipts.columns)
+
+
 def import_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every file, line and order of an import, partner by partner."""
     return audits.reconcile_import(Dataset(spark, data_dir).import_run())
@@ -114,9 +184,9 @@ def orders_with_totals(store: Store, batches: list[str] | None = None) -> DataFr
     return with_item_totals(store.read("purchase_orders", batches), store.read("purchase_order_items", batches))
 
 
-def items_of_run(store: Store) -> DataFrame:
+def items_of_run(store: Store, batch_id: str) -> DataFrame:
     """The items that the run stored, each with its order's columns."""
-    orders, items = store.read("purchase_orders", [RUN]), store.read("purchase_order_items", [RUN])
+    orders, items = store.read("purchase_orders", [batch_id]), store.read("purchase_order_items", [batch_id])
     return orders.join(items, F.expr("id = purchase_order_id")).selectExpr(
         NUMBER,
         "sku",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.learning import columns, demand, states, unusual_orders
 from quayside.operators import validation
-from quayside.queries.dataset import Dataset
+from quayside.queries.dataset import RUN, Dataset
 from quayside.reports.demand import sales
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.scratch import materialize
@@ -19,7 +19,7 @@ def learn_column_mapping(spark: SparkSession, data_dir: str, train_before: date
     """Learn the canonical columns from the values in earlier valid files, and name the columns of the later ones."""
     data = Dataset(spark, data_dir)
     blocks = materialize(data.partner_blocks())
-    files = validation.file_verdicts(validation.template_lines(blocks), data["file_ledger"])
+    files = validation.file_verdicts(validation.file_facts(validation.template_lines(blocks)), data["file_ledger"])
     valid = broadcast_if_small(materialize(files.where("is_valid").select("file_path")))
     values = columns.labelled_values(blocks.join(valid, "file_path", "left_semi"))
     is_past = F.col("landed_at").cast("date") < train_before
@@ -39,11 +39,13 @@ def forecast_sku_demand(spark: SparkSession, data_dir: str, first_week: date = d
     return demand.backtest(sales(data["purchase_orders"], data["purchase_order_items"]), first_week)
 
 
-def flag_unusual_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flag_unusual_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Score each storable staged order against its account's habits, and write the unusual ones to ``held_orders``."""
     data = Dataset(spark, data_dir)
     learn_habits = partial(unusual_orders.learn_habits, data["purchase_orders"], data["purchase_order_items"])
     book, habits = run_together(spark, data.staged_orders, learn_habits)
     scores = materialize(unusual_orders.score_orders(book.order_rows(0), book.item_rows(0), habits))
-    data.save(output, held_orders=scores.where("is_held"))
+    data.save(output, batch_id, held_orders=scores.where("is_held"))
     return scores

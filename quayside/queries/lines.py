@@ -1,6 +1,7 @@
 """Queries that clean, check and profile the staged order lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.contact import format_prefixed_phone
 from quayside.functions.items import base_sku
@@ -8,7 +9,7 @@ from quayside.functions.text import clean_city
 from quayside.functions.times import clock_text
 from quayside.operators import lines
 from quayside.operators.geography import resolve_places, with_state_id
-from quayside.queries.dataset import RUN_TIME, Dataset
+from quayside.queries.dataset import RUN, RUN_TIME, Dataset
 from quayside.reports import lines as reports
 from quayside.sinks.partner_csv import export_rejects, read_rejects
 
@@ -60,13 +61,14 @@ def resolve_geography_multiword(spark: SparkSession, data_dir: str) -> DataFrame
     return places.selectExpr("line_id", "country_code AS country", "state_code AS state")
 
 
-def split_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def split_rejected_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Write ``accepted_lines`` and ``quarantined_lines``, and list every line's verdict."""
     data = Dataset(spark, data_dir)
-    screened = data.screened_lines()
-    good, bad = data.save(output, accepted_lines=lines.accepted(screened), quarantined_lines=lines.rejected(screened))
-    verdicts = bad.select("line_id", "partner_id", "reason", "missing_columns")
-    return verdicts.union(good.selectExpr("line_id", "partner_id", "NULL", "''"))
+    tables = {"accepted_lines": F.col("reason").isNull(), "quarantined_lines": F.lit(True)}
+    verdicts = data.split(output, batch_id, data.screened_lines(), **tables)
+    return verdicts.select("line_id", "partner_id", "reason", "missing_columns")
 
 
 def rejects_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.contact import format_zip, join_address
 from quayside.functions.text import title_case
-from quayside.operators.admission import QUARANTINED, TABLE_CONSTRAINTS, admit_orders
+from quayside.operators.admission import QUARANTINED, TABLE_CONSTRAINTS
 from quayside.operators.allow_list import NOT_ALLOWED, check_items
 from quayside.operators.orders import BY_NUMBER, BY_PARTNER_AND_NUMBER, fold_headers, fold_items, summarize_orders
 from quayside.operators.routing import UNABLE
@@ -16,7 +16,6 @@ from quayside.plans.merges import append_orders
 from quayside.plans.staged_lines import foldable_lines, shipping_plan
 from quayside.queries.dataset import RUN, RUN_TIME, Dataset
 from quayside.reports import incoming_orders as reports
-from quayside.scaling.scratch import materialize
 from quayside.schemas import NUMBER
 
 
@@ -58,21 +57,21 @@ def orders_per_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_shipping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def route_shipping(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Answer which orders can ship and under which account: ``shippable_orders`` and ``unshippable_orders``."""
     data = Dataset(spark, data_dir)
-    plan = materialize(shipping_plan(data.foldable_lines(), data.config))
-    is_stuck = F.col("route") == UNABLE
-    data.save(output, shippable_orders=plan.where(~is_stuck), unshippable_orders=plan.where(is_stuck))
-    return plan
+    plan = shipping_plan(data.foldable_lines(), data.config)
+    return data.split(output, batch_id, plan, unshippable_orders=F.col("route") == UNABLE, shippable_orders=F.lit(True))
 
 
-def filter_allowed_skus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def filter_allowed_skus(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Check every item against its partner's allow-list, and write those that fail to ``removed_items``."""
     data = Dataset(spark, data_dir)
     items = check_items(data.foldable_lines(), BY_NUMBER, data.config.allow_list)
     removed = items.where("NOT is_allowed").drop("is_allowed")
-    data.save(output, removed_items=removed.withColumn("reason", F.lit(NOT_ALLOWED)))
+    data.save(output, batch_id, removed_items=removed.withColumn("reason", F.lit(NOT_ALLOWED)))
     return items
 
 
@@ -84,15 +83,19 @@ def allow_list_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_failed_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None, constraints: Sequence[Rule] = TABLE_CONSTRAINTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_id: str = RUN,
+    constraints: Sequence[Rule] = TABLE_CONSTRAINTS,
 ) -> DataFrame:
     """Store the shippable orders that keep the constraints, and list those that went to ``quarantined_orders``."""
     data = Dataset(spark, data_dir)
-    book = admit_orders(data.foldable_lines(), data.config, constraints=constraints, use_allow_list=False)
+    book = data.staged_orders(constraints=constraints)
     store = data.store(output)
-    append_orders(book, store, RUN, quarantined_orders=book.held(QUARANTINED))
-    held = store.read("quarantined_orders").groupBy(NUMBER, F.col("account_id").alias("partner_id"), "reason")
-    return held.agg(F.count("*").alias("n_items"))
+    append_orders(book, store, batch_id, quarantined_orders=book.held(QUARANTINED))
+    held = store.read("quarantined_orders", [batch_id])
+    return held.groupBy(NUMBER, F.col("account_id").alias("partner_id"), "reason").agg(F.count("*").alias("n_items"))
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:

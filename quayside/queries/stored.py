@@ -1,13 +1,17 @@
 """Queries that add to, repair, archive and audit the stored tables. Changes go to copies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.items import exact_sum
 from quayside.operators.orders import list_items
 from quayside.plans import maintenance, merges
 from quayside.queries.dataset import RUN, Dataset
 from quayside.queries.imports import items_of_run, orders_with_totals
 from quayside.reports import audits
+from quayside.reports.receipts import amendment_preview
 from quayside.reports.versions import version_history
 from quayside.schemas import NUMBER
 from quayside.sinks.store import BATCH
@@ -15,39 +19,39 @@ from quayside.sinks.store import BATCH
 _ORDER_TABLES = ("purchase_orders", "purchase_order_items")
 
 
-def sink_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sink_orders(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Append the storable orders of the staged lines, and list each new item with its order."""
     data = Dataset(spark, data_dir)
     store = data.store(output, *_ORDER_TABLES)
-    merges.append_orders(data.staged_orders(), store, RUN)
-    return items_of_run(store)
+    merges.append_orders(data.staged_orders(), store, batch_id)
+    return items_of_run(store, batch_id)
 
 
-def append_new_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_new_orders(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Append only the staged orders whose number isn't stored yet, and summarise the merged tables by number."""
     data = Dataset(spark, data_dir)
     store = data.store(output, *_ORDER_TABLES)
-    merges.append_unknown_orders(data.staged_orders(known_orders=store.read("purchase_orders")), store, RUN)
+    merges.append_unknown_orders(data.staged_orders(known_orders=store.read("purchase_orders")), store, batch_id)
     return (
         orders_with_totals(store)
         .groupBy(NUMBER)
         .agg(
-            F.bool_or(F.col(BATCH) == RUN).alias("is_new"),
+            F.bool_or(F.col(BATCH) == batch_id).alias("is_new"),
             F.count("*").alias("n_orders"),
             F.sum("n_items").alias("n_items"),
-            F.try_sum("total_quantity").alias("total_quantity"),
+            exact_sum("total_quantity").alias("total_quantity"),
         )
     )
 
 
-def upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Apply the staged orders as amendments or insert them, and list every order with what happened to it."""
     data = Dataset(spark, data_dir)
     store = data.store(output, *_ORDER_TABLES)
-    merges.amend_orders(data.staged_orders(), store, RUN)
+    merges.amend_orders(data.staged_orders(), store, batch_id)
     return (
         orders_with_totals(store)
-        .join(store.read("merge_log", [RUN]), "id", "left")
+        .join(store.read("merge_log", [batch_id]), "id", "left")
         .selectExpr(
             NUMBER,
             "IF(action = 'inserted', NULL, id) AS stored_id",
@@ -63,48 +67,63 @@ def upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def dedupe_stored_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resent_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each resent order would change in its stored version, to tell amendments from plain repeats."""
+    data = Dataset(spark, data_dir)
+    return amendment_preview(data.staged_orders(), data["purchase_orders"], data["purchase_order_items"])
+
+
+def dedupe_stored_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Remove the orders that were stored more than once, and list those that remain."""
     data = Dataset(spark, data_dir)
     store = data.store(output)
-    maintenance.dedupe_orders(data["purchase_orders"], data["purchase_order_items"], store, RUN)
-    removed = store.read("removed_orders").groupBy(F.col("kept_id").alias("id")).count()
-    kept = orders_with_totals(store).join(removed, "id", "left")
+    maintenance.dedupe_orders(data["purchase_orders"], data["purchase_order_items"], store, batch_id)
+    removed = store.read("removed_orders", [batch_id]).groupBy(F.col("kept_id").alias("id")).count()
+    kept = orders_with_totals(store, [batch_id]).join(removed, "id", "left")
     return kept.selectExpr("id", "partner_id", NUMBER, "coalesce(count, 0) AS n_removed", "n_items", "total_quantity")
 
 
-def dedupe_file_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dedupe_file_ledger(spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN) -> DataFrame:
     """Back repeated loads of a file out of the ledger, and list the loads that remain."""
     data = Dataset(spark, data_dir)
     store = data.store(output)
-    maintenance.dedupe_ledger(data["file_ledger"], data["file_items"], store, RUN)
-    removed = store.read("removed_files").groupBy("kept_id").count().toDF("id", "n_removed")
-    items = store.read("file_items").groupBy("purchase_order_file_id").count().toDF("id", "n_file_items")
-    kept = store.read("file_ledger").join(removed, "id", "left").join(items, "id", "left").fillna(0)
+    maintenance.dedupe_ledger(data["file_ledger"], data["file_items"], store, batch_id)
+    written = partial(store.read, batches=[batch_id])
+    removed = written("removed_files").groupBy("kept_id").count().toDF("id", "n_removed")
+    items = written("file_items").groupBy("purchase_order_file_id").count().toDF("id", "n_file_items")
+    kept = written("file_ledger").join(removed, "id", "left").join(items, "id", "left").fillna(0)
     return kept.select("file_name", "id", "partner_id", "loaded_at", "n_removed", "n_file_items")
 
 
-def order_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def order_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Write ``order_versions``: each order's successive contents with their periods of validity."""
     data = Dataset(spark, data_dir)
     versions = version_history(data["purchase_orders"], data["purchase_order_items"])
-    (written,) = data.save(output, order_versions=versions)
+    (written,) = data.save(output, batch_id, order_versions=versions)
     return written
 
 
-def reroute_stored_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reroute_stored_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Apply the current exclusion list to the stored orders, and list those that it affects."""
     data = Dataset(spark, data_dir)
     store = data.store(output)
-    maintenance.reroute_orders(data["purchase_orders"], data.config, store, RUN)
-    return store.read("reroutes").drop(BATCH)
+    maintenance.reroute_orders(data["purchase_orders"], data.config, store, batch_id)
+    return store.read("reroutes", [batch_id]).drop(BATCH)
 
 
-def archive_order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_order_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Archive the stored orders, with their items nested, in one folder per month, and list the archive."""
     data = Dataset(spark, data_dir)
     archive = maintenance.open_archive(spark, data.output_folder(output))
-    maintenance.archive_orders(data["purchase_orders"], data["purchase_order_items"], archive, RUN)
+    maintenance.archive_orders(data["purchase_orders"], data["purchase_order_items"], archive, batch_id)
     return list_items(archive.read("orders"), ["id", "month", "partner_id", NUMBER])
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from quayside.config import Config
 from quayside.operators.headers import normalize_header, standardize_columns
 from quayside.operators.lines import accepted, screen_lines
+from quayside.operators.partners import is_in_orders_folder
 from quayside.operators.validation import DUPLICATE, OFF_TEMPLATE, first_empty_column
 from quayside.scaling.groups import with_group_facts
-from quayside.scaling.joins import matching_rows
+from quayside.scaling.joins import mark_matches, matching_rows
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.schemas import NUMBER
-from quayside.sources.landing import CSV_SUFFIX
+from quayside.sources.csv_files import read_blocks
+from quayside.sources.landing import CSV_SUFFIX, uploads_from_table
 
 
 def file_shapes(blocks: DataFrame) -> DataFrame:
@@ -103,3 +105,29 @@ def reused_names_with_new_numbers(lines: DataFrame, files: DataFrame, file_items
         .agg(F.count("*").alias("n_numbers"), F.expr("count_if(is_seen IS NULL) AS n_new"))
         .where("n_new > 0")
     )
+
+
+def stranded_files(files: DataFrame, config: Config, seen_numbers: DataFrame) -> DataFrame:
+    """The files outside every configured orders folder: the ``cause``, their lines, and their numbers, seen or not.
+
+    A file is 'misplaced' in a configured partner's folder, 'not_configured' in that of a partner whose set-up is
+    unfinished, and otherwise in an 'unknown_folder'.
+    """
+    owners = config.derive(lambda partners: partners.groupBy("folder").agg(F.min("id").alias("owner_id")), "partners")
+    cause = "nvl2(partner_id, 'misplaced', nvl2(owner_id, 'not_configured', 'unknown_folder')) AS cause"
+    stranded = materialize(
+        files.withColumn("folder", F.substring_index("file_path", "/", 1))
+        .join(config.folders.select("folder", "partner_id"), "folder", "left")
+        .where(F.col("partner_id").isNull() | ~is_in_orders_folder())
+        .join(owners, "folder", "left")
+        .selectExpr("file_path", "landed_at", "file_bytes", cause, "coalesce(partner_id, owner_id) AS partner_id")
+    )
+    blocks = read_blocks(uploads_from_table(stranded)).withColumn("partner_id", F.lit(None).cast("bigint"))
+    per_number = standardize_columns(blocks, config.header_variants).groupBy("file_path", NUMBER).count()
+    counts = mark_matches(per_number, seen_numbers, NUMBER, "is_seen").groupBy("file_path").agg(
+        F.sum("count").alias("n_lines"),
+        F.expr(f"count_if({NUMBER} != '') AS n_numbers"),
+        F.expr(f"count_if({NUMBER} != '' AND NOT is_seen) AS n_unseen"),
+    )
+    listed = stranded.select("file_path", "cause", "partner_id")
+    return listed.join(counts, "file_path", "left").fillna(0, counts.columns)

@@ -65,6 +65,13 @@ DATA_SCHEMAS = {
     "file_items": "purchase_order_file_id bigint, purchase_order_number string, row_no bigint",
 }
 
+_HELD_ORDERS = (
+    "purchase_order_number string, partner_id bigint, account_id bigint, route string, outcome string, "
+    "reason string, sku string, quantity bigint, purchase_order_date string, customer_first_name string, "
+    "customer_last_name string, address string, city string, country_code string, country_id bigint, "
+    "state_code string, state_id bigint, zip string, phone string, run_time string, file_path string"
+)
+
 # What an import set aside, and why. An order has a file_path only where each file was a run of its own.
 AUDIT_SCHEMAS = {
     "dispositions": "source_path string, landed_at timestamp_ntz, destination_path string, reason string",
@@ -75,14 +82,11 @@ AUDIT_SCHEMAS = {
     "removed_items": (
         "purchase_order_number string, partner_id bigint, sku string, quantity bigint, reason string, file_path string"
     ),
-    "quarantined_orders": (
-        "purchase_order_number string, partner_id bigint, account_id bigint, route string, outcome string, "
-        "reason string, sku string, quantity bigint, purchase_order_date string, customer_first_name string, "
-        "customer_last_name string, address string, city string, country_code string, country_id bigint, "
-        "state_code string, state_id bigint, zip string, phone string, run_time string, file_path string"
-    ),
+    "quarantined_orders": _HELD_ORDERS,
+    "duplicate_orders": _HELD_ORDERS,
     "alerts": "subject string, alert_key string, partner_id bigint, body string",
     "order_files": "id bigint, file_path string",
+    "order_senders": "id bigint, source_partner_id bigint",
 }
 
 SCHEMAS = CONFIG_SCHEMAS | DATA_SCHEMAS | AUDIT_SCHEMAS

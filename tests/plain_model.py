@@ -100,11 +100,15 @@ class Model:
         self.accounts = dict(run_sql(folder, statement("international_accounts"))[1])
         columns, senders = run_sql(folder, statement("partner_config"))
         senders = {f"{row[0]}/orders": dict(zip(columns, row)) for row in senders}
-        self.files = []
+        self.files, self.stranded_files = [], []
         for row in load_table(folder, "landing_files"):
             inbox, _, name = row["file_path"].rpartition("/")
             if name and inbox in senders:
                 self.files.append(self._open(row, name, senders[inbox]))
+            else:
+                nobody = {"partner_id": None, "partner_name": None}
+                sender = senders.get(f"{row['file_path'].split('/')[0]}/orders", nobody)
+                self.stranded_files.append(self._open(row, name, sender))
         self.files.sort(key=lambda file: (file.sender["partner_name"], file.partner_id))
         self.reasons = self.verdicts(self.files, set(self.ledger))
         self.valid_files = self.files_with(None)

@@ -1,5 +1,6 @@
 """The queries over landed files agree with the brute-force import."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
 from itertools import zip_longest
@@ -42,7 +43,8 @@ def check(spark, data_dir):
         assert expected
         assert_same_rows(rows, expected)
 
-    with running_ahead(spark, data_dir, [name for name in all_queries() if "import_orders" in name]) as run:
+    slow = [name for name in all_queries() if re.search("import_orders(?!_with)|acknowledge|stranded", name)]
+    with running_ahead(spark, data_dir, slow) as run:
         yield compare
 
 
@@ -220,3 +222,68 @@ def test_columns_are_recognised_from_their_values(spark, data_dir, model):
     rows = rows_of(learning.learn_column_mapping(spark, data_dir, train_before=last_day))
     assert_same_rows([row[:3] for row in rows], expected)
     assert sum(actual == predicted for *_, actual, predicted in rows) >= 0.85 * len(rows)
+
+
+def test_receipts(check, model, orders):
+    by_number = {order[NUMBER]: order for order in orders}
+    lines = sorted((line for file in model.valid_files for line in file.lines), key=itemgetter("place"))
+    last = {(line[NUMBER], line["sku"].replace(" ", "")): line for line in lines if line["is_accepted"]}
+
+    def rejection(line):
+        cells = itemgetter(NUMBER, "customer_first_name", "address_1", "sku", "quantity")(line)
+        if "" in (*cells, line["where"]["state"]) or not re.search("[A-Za-z ]", line["city"]):
+            return "Missing required columns"
+        has_odd_sku = re.search("[^A-Za-z0-9/ -]", line["sku"])
+        return "Sku has invalid characters" if has_odd_sku else "Quantity is not an integer"
+
+    def fate(line):
+        if not line["is_accepted"]:
+            return "rejected", rejection(line), None
+        order, sku = by_number[line[NUMBER]], line["sku"].replace(" ", "")
+        if sku not in order["items"]:
+            return "not_allowed", None, None
+        if order["outcome"] == "stored":
+            return "stored" if last[line[NUMBER], sku] is line else "overwritten", None, order["account"]
+        broken = "Address is too long" if len(order["address"]) > 255 else "Quantity is out of range"
+        return order["outcome"], broken if order["outcome"] == "quarantined" else None, None
+
+    refused = [(f.path, 0, f.partner_id, "", "file_refused", model.reasons[f.path], None) for f in model.files]
+    place = itemgetter("file_path", "row_no", "partner_id", NUMBER)
+    expected = [place(line) + fate(line) for line in lines] + [row for row in refused if row[5]]
+    check(imports.acknowledge_order_lines, expected)
+
+
+def test_stranded_files(check, model, data_dir):
+    seen = {row[NUMBER] for row in load_table(data_dir, "purchase_orders")}
+    seen |= {line[NUMBER] for file in model.valid_files for line in file.lines}
+    partners = load_table(data_dir, "partners")
+
+    def described(file):
+        owner = min((row["id"] for row in partners if row["folder"] == file.path.split("/")[0]), default=None)
+        cause = "misplaced" if file.partner_id else "not_configured" if owner else "unknown_folder"
+        numbers = {line[NUMBER] for line in file.lines} - {""}
+        return file.path, cause, file.partner_id or owner, len(file.lines), len(numbers), len(numbers - seen)
+
+    check(files.stranded_order_files, map(described, model.stranded_files))
+
+
+def test_import_into_existing_tables(spark, data_dir, orders):
+    def units(text):
+        return len((text or "").encode("utf-16-le")) // 2
+
+    history = load_table(data_dir, "purchase_orders")
+    texts = [name for name in history[0] if name != "date_added" and not name.endswith("id")]
+    widths = {name: max(15, *(units(row[name]) for row in history)) for name in texts}
+    expected = [
+        (o[NUMBER], *item, o["account"], o["address"], next((n for n in texts if units(o[n]) > widths[n]), None))
+        for o in orders
+        for item in o["items"].items()
+        if o["outcome"] != "unable"
+    ]
+    rows = rows_of(imports.import_into_existing_tables(spark, data_dir))
+    assert_same_rows([row[:-1] for row in rows], expected)
+
+    ids = {(row[0], row[-1]) for row in rows if row[-2] is None}
+    used = max(row["purchase_order_id"] for row in load_table(data_dir, "purchase_order_items"))
+    assert len(ids) == len(dict(ids)) == len(set(dict(ids).values())) and min(dict(ids).values()) > used
+    assert all(row[-1] is None for row in rows if row[-2])

@@ -17,12 +17,15 @@ from quayside.operators.rules import ItemRule, Rule
 from quayside.plans.import_run import ImportOptions, ImportRun, import_landing_folder, import_uploads, read_records
 from quayside.plans.recovery import Interrupted, InterruptingStore
 from quayside.plans.schedule import import_by_day
-from quayside.scaling.scratch import materialize
+from quayside.queries import files as file_queries
+from quayside.queries import imports
 from quayside.schemas import CONFIG_SCHEMAS, NUMBER, SCHEMAS
-from quayside.sinks.database import DatabaseStore, embedded_database
+from quayside.sinks.database import DatabaseStore
 from quayside.sinks.file_archive import archive_files
+from quayside.sinks.jdbc import embedded_database
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sources.landing import uploads_from_table
+from tests.odd_tables import CONFIG, write_tables
 from tests.support import assert_same_rows, rows_of
 
 RUN_TIME = datetime(2024, 2, 1)
@@ -135,6 +138,38 @@ def test_every_file_is_archived_and_left_unchanged(imported, landing, tmp_path):
         assert copy.read_bytes() == (landing / path).read_bytes() == content
 
 
+def test_a_new_upload_of_the_same_size_is_archived_with_its_new_bytes(spark, tmp_path):
+    paths = spark.createDataFrame([("a.csv", "order_logs/a.csv")], "source_path string, destination_path string")
+    for content in (b"old", b"new"):
+        (tmp_path / "a.csv").write_bytes(content)
+        archive_files(paths, str(tmp_path), str(tmp_path / "logs"))
+    assert [path.read_bytes() for path in tmp_path.glob("logs/order_logs/*")] == [b"new"]
+
+
+def test_a_file_with_a_name_of_256_bytes_is_listed_imported_and_archived(spark, tmp_path):
+    name = "注" * 84 + ".csv"
+    path, content = f"birch/orders/{name}", narrow("N1,X,1,a,b,c,TX,1,US")
+    folder = write_tables(tmp_path, **CONFIG, landing_files=[(path, RUN_TIME, content)])
+    assert rows_of(file_queries.scan_landing_files(spark, folder), "file_path") == [(path,)]
+
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    assert rows_of(imports.import_orders(spark, folder, store.folder.path), NUMBER) == [("N1",)]
+    assert rows_of(store.read("dispositions"), "destination_path") == [(f"order_logs/birch/{name}",)]
+
+    file_queries.archive_landed_files(spark, folder, str(tmp_path / "logs"))
+    (copy,) = tmp_path.glob("logs/order_logs/birch/*")
+    assert copy.read_bytes() == content and (tmp_path / "logs/_names" / copy.name).read_bytes() == name.encode()
+
+
+def test_files_that_are_read_in_pieces_are_imported_like_the_others(spark, config, tmp_path):
+    files = landed(spark, {path: content for path, (content, _) in FILES.items()})
+    store = ParquetStore(spark, str(tmp_path))
+    import_uploads(uploads_from_table(files, piece_bytes=40), config, store, RUN_TIME, "a")
+    assert len(NARROW) < 8 * 40 < len(WIDE)
+    assert_same_rows(stored_items(store), STORED_ITEMS)
+    assert_same_rows(rows_of(store.read("dispositions"), "reason"), [(reason,) for _, reason in FILES.values()])
+
+
 def test_command_line_import_takes_no_file_twice(imported, landing, odd_dir):
     cli.main(["import", str(landing), "--config", odd_dir, "--output", imported.folder.path, "--batch-id", "second"])
     assert imported.read("dispositions").count() == len(FILES)
@@ -212,7 +247,7 @@ def test_known_numbers_can_be_held_back(spark, config, tmp_path):
         files = {f"birch/orders/{name}.csv": narrow(*(f"{number},X,1,a,b,c,TX,1,US" for number in numbers))}
         import_uploads(uploads_from_table(landed(spark, files)), config, store, RUN_TIME, name, options)
     assert_same_rows(stored_items(store), [("N1", "X", 1), ("n1", "X", 1)])
-    assert rows_of(store.read("quarantined_orders"), NUMBER, "reason") == [("N1", "Order is already stored")]
+    assert rows_of(store.read("duplicate_orders"), NUMBER, "reason") == [("N1", "Order is already stored")]
 
 
 STRICT = (ItemRule("Too many", "quantity < 2"), Rule("No surname", "customer_last_name != ''"))
@@ -241,6 +276,46 @@ def test_options(spark, config, case):
         "birch/orders/1.csv": narrow("N,SX-R,1,a,b,c,Puerto Rico,1,United States"),
         "twin/orders/2.csv": narrow("N,SX-R,2,a,b,c,TX,1,US", "N,NA,3,a,b,c,TX,1,US"),
     }
-    records = materialize(read_records(uploads_from_table(landed(spark, files)), config, options))
+    records = read_records(uploads_from_table(landed(spark, files)), config, options)
     run = ImportRun(records, config, spark.createDataFrame([], SCHEMAS["file_ledger"]), RUN_TIME, options)
     assert_same_rows(rows_of(run.book.items, "partner_id", "sku", "quantity", "outcome", "reason"), expected)
+
+
+# What each option alone takes out of the plain result, and what it puts in: (sender, number, sku, quantity, state).
+PLAIN_RESULT = {
+    (2, "BOTH", "X", 2, 1),
+    (2, "NY", "X", 1, None),
+    (2, "ALIAS", "X", 1, 1),
+    (2, "ALIAS", "X-FBA", 5, 1),
+    (2, "ALIAS", "SKU1", 7, 1),
+    (2, "OLD", "X", 1, 1),
+}
+OPTION_EFFECTS = {
+    "per_partner": ({(2, "BOTH", "X", 2, 1)}, {(2, "BOTH", "X", 1, 1), (9, "BOTH", "X", 2, 1)}),
+    "multiword_places": ({(2, "NY", "X", 1, None)}, {(2, "NY", "X", 1, 2)}),
+    "fold_sku_aliases": (
+        {row for row in PLAIN_RESULT if row[1] == "ALIAS"},
+        {(2, "ALIAS", "X", 5, 1), (9, "LISTED", "Y", 3, 1)},
+    ),
+    "skip_known_numbers": ({(2, "OLD", "X", 1, 1)}, set()),
+}
+
+
+@pytest.mark.parametrize("switched_on", [*zip(OPTION_EFFECTS), tuple(OPTION_EFFECTS)], ids="+".join)
+def test_each_option_of_the_query_has_its_own_effect(spark, tmp_path, switched_on):
+    def to_texas(*items):
+        return [f"{item},a,b,c,TX,1,US" for item in items]
+
+    birch = to_texas("BOTH,X,1", "ALIAS,X,1", "ALIAS,X-FBA,5", "ALIAS,SKU 1,7", "OLD,X,1")
+    files = [
+        ("birch/orders/1.csv", RUN_TIME, narrow(*birch, "NY,X,1,a,b,c,New York,1,US")),
+        ("twin/orders/2.csv", RUN_TIME, narrow(*to_texas("BOTH,X,2", "LISTED,Y-P,3"))),
+    ]
+    tables = CONFIG | {"allowed_skus": [(9, "X"), (9, "SY-R")], "landing_files": files}
+    folder = write_tables(tmp_path, **tables, purchase_orders=[(1, "OLD", None, RUN_TIME, *[None] * 8, 77)])
+    result = imports.import_orders_with_options(spark, folder, **{name: name in switched_on for name in OPTION_EFFECTS})
+
+    expected = set(PLAIN_RESULT)
+    for taken_out, put_in in map(OPTION_EFFECTS.get, switched_on):
+        expected = expected - taken_out | put_in
+    assert_same_rows(rows_of(result, "source_partner_id", NUMBER, "sku", "quantity", "state_id"), expected)
