@@ -71,7 +71,8 @@ def choose_coverage(weeks: DataFrame, n_weeks: int) -> float:
 def backtest(sales: DataFrame, first_week: date, n_weeks: int = 4) -> DataFrame:
     """Forecast ``n_weeks`` from the Monday ``first_week``, next to the units that were actually sold."""
     weeks = materialize(weekly_sales(sales, first_week))
-    ahead = forecast(weeks, [choose_coverage(weeks, n_weeks)]).withColumn("week", F.explode(F.lit(list(range(n_weeks)))))
+    coverage = choose_coverage(weeks, n_weeks)
+    ahead = forecast(weeks, [coverage]).withColumn("week", F.explode(F.lit(list(range(n_weeks)))))
     return ahead.join(weeks.where("week >= 0"), ["sku", "week"], "left").select(
         "sku",
         F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),

@@ -12,7 +12,7 @@ from quayside.operators.geography import with_state_id
 from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items
 from quayside.operators.routing import UNABLE, route_orders
 from quayside.operators.rules import ItemRule, Rule
-from quayside.scaling.joins import mark_matches, reusable_join
+from quayside.scaling.joins import mark_matches, reusable_joins
 from quayside.scaling.scratch import materialize, materialize_numbered
 from quayside.schemas import NUMBER
 
@@ -97,9 +97,8 @@ def admit_orders(
     items = materialize(items)
 
     findings = materialize(_held_by_their_items(items, constraints))
-    return OrderBook(
-        _with_outcome(orders, findings, constraints), _with_outcome(items, findings, constraints).drop("route")
-    )
+    orders, items = reusable_joins(findings, "serial", "left", orders, items)
+    return OrderBook(_with_outcome(orders, constraints), _with_outcome(items, constraints).drop("route"))
 
 
 def _first_broken_index(constraints: Sequence[Rule], on_items: bool) -> Column:
@@ -123,7 +122,7 @@ def _held_by_their_items(items: DataFrame, constraints: Sequence[Rule]) -> DataF
     return orders.where("is_emptied OR item_breaks IS NOT NULL")
 
 
-def _with_outcome(rows: DataFrame, findings: DataFrame, constraints: Sequence[Rule]) -> DataFrame:
+def _with_outcome(rows: DataFrame, constraints: Sequence[Rule]) -> DataFrame:
     outcome = f"""CASE
         WHEN is_emptied THEN '{EMPTIED}'
         WHEN route = '{UNABLE}' THEN '{UNABLE}'
@@ -137,8 +136,7 @@ def _with_outcome(rows: DataFrame, findings: DataFrame, constraints: Sequence[Ru
         ELSE broken_constraint END"""
     broken = F.get(F.array(*(F.lit(rule.reason) for rule in constraints)), F.least("order_breaks", "item_breaks"))
     return (
-        reusable_join(rows, findings, "serial", "left")
-        .withColumns({"outcome": F.expr(outcome), "broken_constraint": broken})
+        rows.withColumns({"outcome": F.expr(outcome), "broken_constraint": broken})
         .withColumn("reason", F.expr(reason))
         .drop("is_emptied", "is_known", "order_breaks", "item_breaks", "broken_constraint")
     )

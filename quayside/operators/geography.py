@@ -27,7 +27,7 @@ def country_spellings(countries: DataFrame, states: DataFrame, multiword: bool =
     Only countries with states are known. Unless ``multiword``, a name or code is found only if it is a single
     ASCII word, in capitals or capitalised.
     """
-    served = countries.join(states.selectExpr("country_id AS id"), "id", "left_semi")
+    served = countries.join(states.selectExpr("country_id AS id").hint("merge"), "id", "left_semi")
     aliases = served.selectExpr("*", "explode(array(name, two_letter_code, three_letter_code)) AS alias")
     usable = F.col("alias").rlike("[A-Za-z]" if multiword else r"\A(?:[A-Z]*|[A-Z][a-z]*)\z")
     return (

@@ -1,4 +1,7 @@
-"""Partner set-ups: who sends from which folder in which layout, and which accounts they ship under."""
+"""Partner set-ups: who sends from which folder in which layout, and which accounts they ship under.
+
+Small tables arrive here as one partition each. A merge join of those runs in place, where a broadcast is a job.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,8 @@ def format_templates(format_details: DataFrame) -> DataFrame:
     names = format_details.select(
         "format_id", F.struct("header_order", "id").alias("place"), without_spaces("header_name").alias("name")
     )
-    return map_headers(names, "format_id", header_variants(format_details)).withColumnRenamed("header", "template")
+    variants = header_variants(format_details).hint("merge")
+    return map_headers(names, "format_id", variants).withColumnRenamed("header", "template")
 
 
 def partner_folders(partners: DataFrame, partner_formats: DataFrame, format_details: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def partner_folders(partners: DataFrame, partner_formats: DataFrame, format_deta
         F.col("id").alias("po_header_format_detail_id"), without_spaces("header_name").alias("po_header")
     )
     set_ups = (
-        senders.join(partner_formats.where("format_type = 'order'"), "partner_id")
+        senders.join(partner_formats.where("format_type = 'order'").hint("merge"), "partner_id")
         .join(format_templates(format_details), "format_id")
         .join(po_headers, "po_header_format_detail_id", "left")
     )
@@ -59,7 +63,7 @@ def partner_accounts(partners: DataFrame) -> DataFrame:
             F.expr("max(partner_id) FILTER (WHERE is_international) AS international_id"),
         )
     )
-    return accounts.drop("code").join(pairs.drop("code"), "partner_id", "left")
+    return accounts.drop("code").join(pairs.drop("code").hint("merge"), "partner_id", "left")
 
 
 def is_in_orders_folder() -> Column:

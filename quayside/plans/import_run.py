@@ -19,9 +19,9 @@ from quayside.operators.orders import BY_NUMBER
 from quayside.operators.routing import UNABLE
 from quayside.operators.rules import Rule
 from quayside.scaling.concurrency import run_together
-from quayside.scaling.joins import reusable_join
+from quayside.scaling.joins import reusable_joins
 from quayside.scaling.scratch import materialize_numbered
-from quayside.scaling.sizing import broadcast_if_small
+from quayside.scaling.sizing import broadcast_if_small, gather_if_tiny
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.sinks.store import Store
@@ -93,7 +93,8 @@ class ImportRun:
         """The screened lines of the valid files."""
         # Most files are valid, so the refused ones make the smaller side of the join.
         refused = self.files.where("NOT is_valid AND n_lines > 0").select("file_path")
-        return self._with_run_time(reusable_join(self.records.where("is_line"), refused, "file_path", "left_anti"))
+        (lines,) = reusable_joins(refused, "file_path", "left_anti", self.records.where("is_line"))
+        return self._with_run_time(lines)
 
     @cached_property
     def accepted_lines(self) -> DataFrame:
@@ -155,7 +156,7 @@ def screen_blocks(blocks: DataFrame, config: Config, options: ImportOptions = DE
 
 def read_records(uploads: DataFrame, config: Config, options: ImportOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The one pass over the files' bytes. Verdicts, orders, rejects and file items are all drawn from its result."""
-    return store_from_blocks(uploads, partial(screen_blocks, config=config, options=options))
+    return gather_if_tiny(store_from_blocks(uploads, partial(screen_blocks, config=config, options=options)))
 
 
 def import_uploads(

@@ -101,8 +101,8 @@ def import_orders_database(
         store.load({table: data[table] for table in (*CONFIG_SCHEMAS, "file_ledger")})
         import_uploads(data.uploads(), store.config(), store, RUN_TIME, batch_id)
         recipient = ("customer_first_name", "customer_last_name", "address", "state_id", "zip", "country_id")
-        orders = orders_with_totals(store, [batch_id]).select(NUMBER, "partner_id", *recipient, "n_items", "total_quantity")
-        return materialize(orders)
+        orders = orders_with_totals(store, [batch_id])
+        return materialize(orders.select(NUMBER, "partner_id", *recipient, "n_items", "total_quantity"))
 
 
 def import_into_existing_tables(

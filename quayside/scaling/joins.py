@@ -1,12 +1,13 @@
 """Joins that avoid shuffling a large table while the other side is small, and stay balanced when it isn't."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.scaling.scratch import materialize
-from quayside.scaling.sizing import broadcast_if_small, fits_lookup, is_small, lookup, task_count
+from quayside.scaling.sizing import broadcast_if_small, fits_lookup, is_small, lookup, small_size, task_count
 
 TILE_ROWS = 256
 ROWS_PER_SALT = 50_000
@@ -54,13 +55,16 @@ def mark_matches(rows: DataFrame, history: DataFrame, key: str, flag: str) -> Da
     return rows.join(found, key, "left").fillna({flag: False})
 
 
-def reusable_join(rows: DataFrame, side: DataFrame, on: str, how: str) -> DataFrame:
-    """A join of materialized inputs whose result is read several times.
+def reusable_joins(side: DataFrame, on: str, how: Literal["left", "left_anti"], *tables: DataFrame) -> list[DataFrame]:
+    """Each of the materialized tables joined to one materialized ``side``, for results that are read several times.
 
-    While ``side`` is small, each reader repeats a broadcast join, which is cheaper than storing the result. Beyond
-    that the rows are shuffled once and kept.
+    While the side is small, each reader repeats a broadcast join, which is cheaper than storing the result; an empty
+    one needs no join at all. Beyond that the rows are shuffled once and kept.
     """
-    return rows.join(F.broadcast(side), on, how) if is_small(side) else materialize(rows.join(side, on, how))
+    size = small_size(side)
+    if size is None:
+        return [materialize(rows.join(side, on, how)) for rows in tables]
+    return [rows.join(F.broadcast(side) if size else side.limit(0), on, how) for rows in tables]
 
 
 def skew_safe_join(

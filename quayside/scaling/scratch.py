@@ -46,6 +46,8 @@ def materialize_numbered(rows: DataFrame) -> DataFrame:
     """
     frozen = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     turns = frozen.rdd.getNumPartitions()
+    # A checkpoint forgets that it has a single partition, on which nothing needs a shuffle.
+    frozen = frozen.coalesce(1) if turns == 1 else frozen
     return frozen.withColumn("serial", F.expr(f"serial % {1 << _ROW_BITS} * {turns} + (serial >> {_ROW_BITS}) + 1"))
 
 

@@ -37,15 +37,21 @@ def lookup(derive: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     return F.broadcast(derive(*(table.coalesce(1) for table in tables)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows may be broadcast.
+def small_size(rows: DataFrame) -> int | None:
+    """The bytes that a broadcast of the rows would take, or None if that is too many.
 
     They are measured, so they should be materialized or drawn straight from something that is. A task stops reading
     once it has seen more rows than could fit.
     """
     sizes = rows.select((_bytes_of(F.struct("*"), rows.schema) + _BYTES_PER_HASHED_ROW).alias("size"))
     too_many = max(BROADCAST_BYTES, 0) // _BYTES_PER_HASHED_ROW + 1
-    return (sizes.limit(too_many).agg(F.sum("size")).first()[0] or 0) <= BROADCAST_BYTES
+    size = sizes.limit(too_many).agg(F.sum("size")).first()[0] or 0
+    return size if size <= BROADCAST_BYTES else None
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows have a :func:`small_size`, and so may be broadcast."""
+    return small_size(rows) is not None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -64,6 +70,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
+def gather_if_tiny(stored: DataFrame) -> DataFrame:
+    """Read a tiny stored table as one partition, so that grouping it takes neither a shuffle nor a further job."""
+    return stored.coalesce(1) if estimated_bytes(stored) <= LOOKUP_SOURCE_BYTES // 16 else stored
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About what a value takes in a row: a word of eight bytes, and whatever that points to."""
     word = F.lit(8).cast("long")
