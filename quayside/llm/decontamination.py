@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.bloom import BlockedBloomFilter
-from quayside.llm.frames import document_key, join_documents, let, positions, skew_safe_join, words_of
+from quayside.llm.frames import document_key, join_documents, let, positions, words_of
+from quayside.scaling.joins import skew_safe_join
 from quayside.scaling.scratch import materialize, scratch_table
 from quayside.scaling.sizing import broadcast_if_small
 

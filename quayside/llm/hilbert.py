@@ -11,7 +11,7 @@ _SLACK = 0.5
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """How far along the curve each row of integer coordinates lies (Skilling, "Programming the Hilbert curve", 2004)."""
+    """How far along the curve each row of coordinates lies (Skilling, "Programming the Hilbert curve", 2004)."""
     axes = np.array(cells.T, np.int64, order="C")
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
@@ -29,32 +29,38 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def on_sphere(vectors: np.ndarray, is_query: np.ndarray, max_norm: float) -> np.ndarray:
+def on_sphere(vectors: np.ndarray, is_query: np.ndarray | bool, max_norm: float | None) -> np.ndarray:
     """Unit vectors with one more component, among which a query's nearest are those of largest inner product.
 
-    See Neyshabur and Srebro, "On symmetric and asymmetric LSHs for inner product search", 2015.
+    See Neyshabur and Srebro, "On symmetric and asymmetric LSHs for inner product search", 2015. Without a
+    ``max_norm``, only their directions count.
     """
     with np.errstate(all="ignore"):
-        scaled = vectors / np.where(is_query, np.linalg.norm(vectors, axis=1), max_norm)[:, None]
+        norms = np.linalg.norm(vectors, axis=1)
+        scaled = vectors / (norms if max_norm is None else np.where(is_query, norms, max_norm))[:, None]
     scaled = np.nan_to_num(scaled, posinf=0, neginf=0)
     return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))])
 
 
 @dataclass(frozen=True)
 class Curve:
-    """Projects points, spreads them evenly over a shifted grid, and orders its cells."""
+    """Puts vectors :func:`on_sphere`, projects them, spreads them evenly over a shifted grid and orders its cells."""
 
+    max_norm: float | None
     projection: np.ndarray
     centre: np.ndarray
     shift: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, random: np.random.Generator) -> "Curve":
-        projection = np.linalg.qr(random.standard_normal((sample.shape[1], AXES)))[0]
-        projection /= np.maximum((sample @ projection).std(axis=0), 1e-6)
-        return cls(projection, (sample @ projection).mean(axis=0), random.uniform(0, _SLACK, projection.shape[1]))
+    def fit(cls, sample: np.ndarray, max_norm: float | None, random: np.random.Generator) -> "Curve":
+        points = on_sphere(sample, False, max_norm)
+        projection = np.linalg.qr(random.standard_normal((points.shape[1], AXES)))[0]
+        projection /= np.maximum((points @ projection).std(axis=0), 1e-6)
+        shift = random.uniform(0, _SLACK, projection.shape[1])
+        return cls(max_norm, projection, (points @ projection).mean(axis=0), shift)
 
-    def keys(self, points: np.ndarray) -> np.ndarray:
+    def keys(self, vectors: np.ndarray, is_query: np.ndarray) -> np.ndarray:
+        standardised = on_sphere(vectors, is_query, self.max_norm) @ self.projection - self.centre
         # This is close to the normal distribution function.
-        spread = (1 + np.tanh(0.85 * (points @ self.projection - self.centre))) / 2
+        spread = (1 + np.tanh(0.85 * standardised)) / 2
         return hilbert_keys((spread + self.shift) / (1 + _SLACK) * (1 << BITS_PER_AXIS), BITS_PER_AXIS)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import document_key, join_documents, let, skew_safe_join
+from quayside.llm.frames import document_key, join_documents, let
+from quayside.scaling.joins import skew_safe_join
 from quayside.scaling.scratch import materialize, scratch_table
 
 MAX_RATIO = 0.02

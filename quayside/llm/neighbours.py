@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import offsets_of, ranges, runs, unpack_lists
-from quayside.llm.frames import skew_safe_join
-from quayside.llm.hilbert import Curve, on_sphere
-from quayside.scaling.scratch import materialize, materialize_numbered, scratch_table
+from quayside.llm.hilbert import Curve
+from quayside.scaling.joins import skew_safe_join
+from quayside.scaling.scratch import materialize, materialize_counted, materialize_numbered, scratch_table
 from quayside.scaling.sizing import task_count
 
 _FOUND = "probe long, ids array<long>, scores array<double>"
@@ -78,12 +78,12 @@ def nearest_neighbours(
 
     places = _places(_curve_keys(nodes, search, width, max_norm), n_nodes)
     placed = scratch_table(nodes.join(places, "serial"), "curve-places")
-    window, trial_recall = _window_for_recall(placed, search, width)
+    as_asked = F.col("vector").cast(dict(asked.dtypes)["vector"])
+    probes = placed.where("is_probe").select(F.col("serial").alias("probe"), as_asked, "places")
+    window, trial_recall = _window_for_recall(placed.where("NOT is_probe"), probes, asked, search, width)
     found = _merge(_search_windows(placed, window, n_nodes, search, width), search.k + 1)
 
-    as_asked = F.col("vector").cast(dict(asked.dtypes)["vector"])
-    probes = placed.where("is_probe").select(F.col("serial").alias("probe"), as_asked)
-    answers = materialize(found.join(probes, "probe").drop("probe"))
+    answers = materialize(found.join(probes, "probe").drop("probe", "places"))
     others = f"slice(filter(arrays_zip(ids, scores), found -> found.ids != id), 1, {search.k})"
     ranked = skew_safe_join(asked.distinct(), answers, ["vector"], "id").selectExpr("id", f"posexplode({others})")
     rows = ranked.selectExpr("id AS query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
@@ -105,14 +105,15 @@ def _points_and_probes(vectors: DataFrame, asked: DataFrame, k: int) -> DataFram
 
 def _curve_keys(nodes: DataFrame, search: CurveSearch, width: int, max_norm: float) -> DataFrame:
     """Each node's ``key`` on each ``curve``, and a ``tie`` that orders equal keys."""
-    sample = _matrix(_sample(nodes.where("NOT is_probe"), search.fit_rows)["vector"], width)
+    sample = _matrix(_fetch(_sample(nodes.where("NOT is_probe"), search.fit_rows))["vector"], width)
     random = np.random.default_rng(search.seed)
-    curves = [Curve.fit(on_sphere(sample, np.zeros(len(sample)), max_norm), random) for _ in range(search.curves)]
+    # Every other curve ignores the vectors' lengths, which keeps a query next to its own cluster.
+    curves = [Curve.fit(sample, max_norm if n % 2 else None, random) for n in range(search.curves)]
 
     @F.arrow_udf("array<long>")
     def hilbert_keys(vectors: pa.Array, is_probe: pa.Array) -> pa.Array:
-        points = on_sphere(_matrix(vectors, width), is_probe.to_numpy(zero_copy_only=False), max_norm)
-        keys = np.column_stack([curve.keys(points) for curve in curves])
+        matrix, is_query = _matrix(vectors, width), is_probe.to_numpy(zero_copy_only=False)
+        keys = np.column_stack([curve.keys(matrix, is_query) for curve in curves])
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * len(curves), keys.ravel())
 
     keys = F.posexplode(hilbert_keys("vector", "is_probe")).alias("curve", "key")
@@ -120,22 +121,24 @@ def _curve_keys(nodes: DataFrame, search: CurveSearch, width: int, max_norm: flo
 
 
 def _places(keys: DataFrame, n_nodes: int) -> DataFrame:
-    """Each node's ``places``: its row number on every curve, from its number in a range and the sizes of the ranges."""
+    """Each node's ``places``: its row number on every curve."""
     order = ("curve", "key", "tie")
     ranged = keys.repartitionByRange(task_count(keys.sparkSession), *order).sortWithinPartitions(*order)
-    numbered = materialize(
-        ranged.selectExpr("serial", "spark_partition_id() AS range", "monotonically_increasing_id() AS number")
-    )
-    sizes = numbered.groupBy("range").agg(F.count("*").alias("size"), F.min("number").alias("first"))
-    one_row_per_range = sizes.selectExpr("range", "sum(size) OVER (ORDER BY range) - size - first AS shift")
-    rows = numbered.join(F.broadcast(one_row_per_range), "range").groupBy("serial")
-    return rows.agg(F.expr(f"transform(sort_array(collect_list(number + shift)), n -> n % {n_nodes}) AS places"))
+    nodes = materialize_counted(ranged.select("serial"), "number").groupBy("serial")
+    return nodes.agg(F.expr(f"transform(sort_array(collect_list(number)), n -> (n - 1) % {n_nodes}) AS places"))
 
 
-def _window_for_recall(placed: DataFrame, search: CurveSearch, width: int) -> tuple[int, float]:
-    """The least window that holds the target share of the trial's true neighbours, and the share that it holds."""
-    trial = _sample(placed.where("is_probe"), search.trial_queries)
-    serials, matrix, wanted = trial["serial"].to_numpy(), _matrix(trial["vector"], width), search.k + 1
+def _window_for_recall(
+    points: DataFrame, probes: DataFrame, asked: DataFrame, search: CurveSearch, width: int
+) -> tuple[int, float]:
+    """The least window that holds the target share of the trial's true neighbours, and the share that it holds.
+
+    The trial draws queries, not probes, so that a vector which many ask for weighs accordingly.
+    """
+    drawn = F.broadcast(_sample(asked, search.trial_queries))
+    trial = materialize(probes.join(drawn, "vector").withColumnsRenamed({"id": "own_id", "places": "own_places"}))
+    distinct = _fetch(trial.select("probe", "vector").distinct())
+    serials, matrix, wanted = distinct["probe"].to_numpy(), _matrix(distinct["vector"], width), search.k + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
@@ -144,12 +147,10 @@ def _window_for_recall(placed: DataFrame, search: CurveSearch, width: int) -> tu
             best = [_best_of([*best, *found], wanted)]
         yield from best
 
-    points = placed.where("NOT is_probe")
     truth = _merge(points.select("id", "vector").mapInArrow(scan, _FOUND), wanted)
-    probes = placed.where("is_probe").selectExpr("serial AS probe", "id AS own_id", "places AS own_places")
     others = f"explode(slice(array_remove(ids, own_id), 1, {search.k})) AS id"
-    # Both broadcasts hold at most k + 1 neighbours for each trial query.
-    pairs = probes.join(F.broadcast(materialize(truth)), "probe").selectExpr("own_places", others)
+    # This broadcast holds at most k neighbours for each trial query.
+    pairs = materialize(trial.join(truth, "probe").selectExpr("own_places", others))
     apart = points.join(F.broadcast(pairs), "id").selectExpr(
         "array_min(zip_with(places, own_places, (a, b) -> abs(a - b))) AS gap"
     )
@@ -196,9 +197,12 @@ def _merge(found: DataFrame, wanted: int) -> DataFrame:
     return found.repartition("probe").sortWithinPartitions("probe").mapInArrow(merge, _FOUND)
 
 
-def _sample(nodes: DataFrame, size: int) -> pa.RecordBatch:
-    chosen = nodes.orderBy(F.xxhash64("id", "vector")).limit(size).select("serial", "vector")
-    return pa.concat_batches(chosen.toArrow().to_batches())
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    return rows.select("id", "vector").orderBy(F.xxhash64("id", "vector")).limit(size)
+
+
+def _fetch(sample: DataFrame) -> pa.RecordBatch:
+    return pa.concat_batches(sample.toArrow().to_batches())
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

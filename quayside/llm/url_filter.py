@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
-from quayside.llm.frames import ascii_lower, document_key, skew_safe_join
+from quayside.llm.frames import ascii_lower, document_key
+from quayside.scaling.joins import skew_safe_join
 from quayside.scaling.scratch import materialize
 from quayside.scaling.sizing import broadcast_if_small
 
