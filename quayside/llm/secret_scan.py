@@ -17,11 +17,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import document_key, let, words_of
+from quayside.llm.frames import document_key, let
 from quayside.scaling.scratch import materialize, scratch_folder
 
 # Sixteen or more key characters, or eight or more that are assigned to something, with any Base64 padding.
-CANDIDATE = r"""(?<![\w+/-])(?=[\w+/-]{8})(?:[\w+/-]{16,}+|(?<=[=:] ?["']?)[\w+/-]++)(?:={1,2}(?![\w+/"'-]))?"""
+CANDIDATE = r"""(?<![\w+/-])(?=[\w+/-]{8})(?:[\w+/-]{16,}+|(?<=[=:] ?["']?)[\w+/-]++)(?:={1,2}+(?!["']?\w))?"""
 CONTEXT_CHARS = 48
 SHORTEST_WORD, LONGEST_WORD = 3, 10
 
@@ -50,7 +50,7 @@ _FOREST_TYPE = "array<array<struct<feature: int, threshold: double, left: int, r
 
 @dataclass(frozen=True)
 class SecretClassifier:
-    """A forest as plain data. Each tree lists its nodes, the root first; both children of a leaf are the leaf itself."""
+    """A forest as plain data. Each tree lists its nodes, the root first; a leaf is both of its own children."""
 
     dictionary: Sequence[str]
     trees: list[list[dict[str, float]]]
@@ -75,8 +75,9 @@ class SecretClassifier:
 
 def corpus_dictionary(docs: DataFrame, size: int = 8_000, text_col: str = "text") -> list[str]:
     """The ``size`` most frequent words of ASCII letters in all the texts; among equals, the first in the alphabet."""
-    pattern = f"(?<![a-z0-9])[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+(?![a-z0-9])"
-    counts = docs.select(F.explode(words_of(F.col(text_col), pattern)).alias("word")).groupBy("word").count()
+    pattern = f"(?<![A-Za-z0-9])[A-Za-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+(?![A-Za-z0-9])"
+    words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(pattern), 0)).alias("word"))
+    counts = words.groupBy(F.lower("word").alias("word")).count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").head(size)]
 
 
@@ -139,10 +140,14 @@ def train_secret_classifier(
     if examples.isEmpty():
         return SecretClassifier(dictionary, [[{"feature": 0, "threshold": 0, "left": 0, "right": 0, "share": 1}]], 0)
 
+    # A node ends where none of its drawn features splits it, and most signs are constant, so it draws half of them.
+    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
     # Saving is MLlib's public way to hand out the nodes of a forest.
     folder = scratch_folder(findings.sparkSession, "forest")
-    RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed).fit(examples).save(folder)
-    nodes = findings.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(
+    forest.fit(examples).save(folder)
+    saved = findings.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    # Of very few findings, a tree may have drawn none.
+    nodes = saved.where("array_max(impurityStats) > 0").selectExpr(
         "treeID",
         "id",
         """struct(
