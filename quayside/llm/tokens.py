@@ -1,8 +1,9 @@
 """Turning texts into token ids inside tasks."""
 
 import os
+import string
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quayside.llm.batches import bounded_slices, offsets_of
+from quayside.llm.batches import bounded_slices
 
 _SLICE_BYTES = 4 << 20
-_LIBRARY_CALL_BYTES = 64 << 10
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 400_000
 _SPACING_PROBE = " It's  one\ttest,\r\nof 12 \x0b\x0c spaces .\n\n"
+# A plain word consists of these letters, and may be followed by these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&)*,.:;?'
 
 
 class Encoder:
@@ -52,7 +55,11 @@ def append_id(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Codec:
-    """A tokenizer that, if it discards white space, encodes each distinct word once and remembers the result."""
+    """A tokenizer with two short cuts, each taken only if a probe shows that it gives this tokenizer's own ids.
+
+    If white space is discarded, each distinct word is encoded once and remembered. And if letters are prepared one by
+    one, a plain word goes straight to the tokenizer's model, which is ten times as fast as its whole pipeline.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -64,6 +71,11 @@ class _Codec:
         self._word_ids = self._encode_each(self._words)
         self._by_word = self._word_ids.flatten() == self._encode_each(pa.array([_SPACING_PROBE])).flatten()
 
+        self._prepared = {ord(letter): self._prepare(letter) for letter in _LETTERS}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_LETTERS + _MARKS, *_LETTERS, *(f"Word{mark}" for mark in _MARKS), *added])
+        self._by_model = self._encode_by_model(probe) == self._encode_each(probe)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
             return self._encode_each(texts)
@@ -78,18 +90,41 @@ class _Codec:
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
-        new_ids = self._encode_each(new_words)
+        new_ids = self._encode_by_model(new_words) if self._by_model else self._encode_each(new_words)
         ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
         if len(self._words) < _REMEMBERED_WORDS and self._word_ids.nbytes < 64 * _REMEMBERED_WORDS:
             self._words = pa.concat_arrays([self._words, new_words])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, new])))
+        order = np.empty(len(words), np.int32)
+        order[np.concatenate([known, new])] = np.arange(len(words))
+        return ids.take(order)
+
+    def _encode_by_model(self, words: pa.Array) -> pa.ListArray:
+        """The letters of plain words by the model; their marks, and all other words, by the whole pipeline."""
+        rests = pc.replace_substring_regex(words, f"^[{_LETTERS}]+([{_MARKS}]*)$", r"\1")
+        stems = pc.if_else(pc.equal(rests, words), "", pc.ascii_rtrim(words, _MARKS)).dictionary_encode()
+        rests, tokenize = rests.dictionary_encode(), self._tokenizer.model.tokenize
+        prepared = (stem.translate(self._prepared) for stem in stems.dictionary.to_numpy(zero_copy_only=False))
+        stem_ids = _as_lists([token.id for token in tokenize(stem)] for stem in prepared)
+
+        parts = pa.concat_arrays([stem_ids, self._encode_each(rests.dictionary)])
+        in_turn = parts.take(np.column_stack([stems.indices, pc.add(rests.indices, len(stem_ids))]).ravel())
+        return pa.ListArray.from_arrays(in_turn.offsets[::2], in_turn.values)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for rows in bounded_slices(pc.binary_length(texts).to_numpy(), _LIBRARY_CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int32))
-            parts.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32)))
-        return pa.concat_arrays(parts)
+        encode = self._tokenizer.encode_batch_fast
+        return _as_lists(encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
+
+    def _prepare(self, letter: str) -> str:
+        """What the model is given for a text of one letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+
+def _as_lists(id_lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = array("i"), array("i", [0])
+    for some in id_lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
