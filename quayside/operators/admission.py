@@ -13,7 +13,7 @@ from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items
 from quayside.operators.routing import UNABLE, route_orders
 from quayside.operators.rules import ItemRule, Rule
 from quayside.scaling.joins import mark_matches, reusable_joins
-from quayside.scaling.scratch import materialize, materialize_numbered
+from quayside.scaling.scratch import materialize_for_grouping, materialize_numbered
 from quayside.schemas import NUMBER
 
 # What becomes of an order, besides being 'unable' to ship.
@@ -94,9 +94,9 @@ def admit_orders(
     order_facts = dict.fromkeys([*key, "partner_id", "serial", "route", "order_breaks", "is_known"])
     items = fold_items(lines, key).join(orders.select(*order_facts), list(key))
     items = mark_allowed(items, allow_list) if allow_list else items.withColumn("is_allowed", F.lit(True))
-    items = materialize(items)
+    items = materialize_for_grouping(items)
 
-    findings = materialize(_held_by_their_items(items, constraints))
+    findings = materialize_for_grouping(_held_by_their_items(items, constraints))
     orders, items = reusable_joins(findings, "serial", "left", orders, items)
     return OrderBook(_with_outcome(orders, constraints), _with_outcome(items, constraints).drop("route"))
 

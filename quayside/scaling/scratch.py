@@ -27,6 +27,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_for_grouping(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but Spark is told if the result is one partition, which it can group in place."""
+    frozen = materialize(rows)
+    return frozen.coalesce(1) if frozen.rdd.getNumPartitions() == 1 else frozen
+
+
 def scratch_table(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute the rows once and read them back from Parquet, written with the given ``options``.
 
@@ -44,10 +50,8 @@ def materialize_numbered(rows: DataFrame) -> DataFrame:
 
     The partitions take turns, so the numbers are nearly dense without a global sort or count.
     """
-    frozen = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    frozen = materialize_for_grouping(rows.withColumn("serial", F.monotonically_increasing_id()))
     turns = frozen.rdd.getNumPartitions()
-    # A checkpoint forgets that it has a single partition, on which nothing needs a shuffle.
-    frozen = frozen.coalesce(1) if turns == 1 else frozen
     return frozen.withColumn("serial", F.expr(f"serial % {1 << _ROW_BITS} * {turns} + (serial >> {_ROW_BITS}) + 1"))
 
 

@@ -16,7 +16,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.scaling.sizing import fits_lookup
+from quayside.scaling.sizing import fits_lookup, gather_if_tiny
 from quayside.schemas import SCHEMAS
 from quayside.sinks.store import BATCH, Step, Store
 from quayside.sources.folders import Folder
@@ -134,4 +134,4 @@ class ParquetStore(Store):
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", f"{self.folder.path}/{table}")
-        return reader.parquet(*paths).drop("attempt")
+        return gather_if_tiny(reader.parquet(*paths)).drop("attempt")
