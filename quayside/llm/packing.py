@@ -26,6 +26,7 @@ from quayside.scaling.sizing import task_count
 # A shorter document fills a shard as if it had this many tokens, which bounds a shard's documents as well.
 _LEAST_LOAD = 64
 _SEQUENCES_PER_SHARD = 1 << 32
+_SHARDS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ def pack_documents(
 
     n_shards = max(1, math.ceil((load or 0) / packing.shard_tokens))
     sharded = _with_shards(encoded, shard_load=math.ceil((load or 1) / n_shards))
-    ordered = sharded.repartition(task_count(docs.sparkSession), "shard").sortWithinPartitions("shard", "doc_id", "ids")
+    tasks = max(task_count(docs.sparkSession), n_shards // _SHARDS_PER_TASK)
+    ordered = sharded.repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id", "ids")
     numbers = "start long, length long, doc_tokens long, sequence_id long, offset long"
     return ordered.mapInArrow(pack, f"doc_id {texts.dtypes[0][1]}, {numbers}, ids binary")
 
