@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import bounded_slices
@@ -32,14 +32,14 @@ class LanguageModel:
     languages: list[str]
     references: Broadcast
 
-    def predict(self, text: Column) -> Column:
-        """A struct of the ``language`` and a ``score`` from 0 to 1.
+    def predict(self, docs: DataFrame, text_col: str = "text", guess_col: str = "guess") -> DataFrame:
+        """Every row, with ``guess_col`` added or replaced: a struct of the ``language`` and a ``score`` from 0 to 1.
 
         The score is the winner's share when each further phrase makes a language e times less likely. A tie goes to
         the first language. A null text, one without a letter, and any text if nothing was learnt, is ``und`` with 0.
         """
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+            return docs.withColumn(guess_col, F.expr(f"struct('{UNDETERMINED}' AS language, 0D AS score)"))
         names, references = np.array([*self.languages, UNDETERMINED], dtype=object), self.references
 
         @F.arrow_udf("language string, score double")
@@ -49,7 +49,9 @@ class LanguageModel:
             languages = pa.array(names[np.where(is_judged, winners, -1)], pa.string())
             return pa.StructArray.from_arrays([languages, pa.array(scores * is_judged)], ["language", "score"])
 
-        return cross_parse(text, text.rlike(_LETTER))
+        # Spark cannot run a Python function whose argument holds a lambda. A generator keeps any such out of it.
+        texts = docs.withColumn(guess_col, F.explode(F.array(text_col)))
+        return texts.withColumn(guess_col, cross_parse(guess_col, F.col(guess_col).rlike(_LETTER)))
 
 
 def train_language_model(
@@ -90,7 +92,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     Texts that are null or have no letter always go. A model that has learnt nothing rejects no others.
     """
     lettered = docs.where(F.col(text_col).rlike(_LETTER))
-    return lettered.where(model.predict(F.col(text_col))["score"] >= min_score) if model.languages else lettered
+    guessed = model.predict(lettered.select(F.struct("*").alias("row")), f"row.{text_col}")
+    return guessed.where(F.col("guess.score") >= min_score).select("row.*") if model.languages else lettered
 
 
 def _cheapest(texts: pa.Array, references: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -59,8 +59,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learnt from three quarters of them; the others are ``held_out``."""
     docs = load(spark, data_dir, "documents").selectExpr("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
-    guess = train_language_model(docs.where("NOT held_out")).predict(F.col("text")).alias("guess")
-    guessed = docs.select("doc_id", "held_out", guess)
+    guessed = train_language_model(docs.where("NOT held_out")).predict(docs)
     return guessed.selectExpr("doc_id", "held_out", "guess.language AS lang_pred", "guess.score")
 
 

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.cross_parsing import SEGMENT_SYMBOLS, PhraseCounter, Segments, suffix_automaton
@@ -30,7 +29,7 @@ def lessons(n=20):
 
 
 def predictions(model, docs):
-    return rows_of(docs.withColumn("guess", model.predict(F.col("text"))), "doc_id", "guess.*")
+    return rows_of(model.predict(docs), "doc_id", "guess.*")
 
 
 @pytest.fixture(scope="module")
