@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Config
-from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, disposed_files, import_records, read_records
+from quayside.plans.import_run import DEFAULT_OPTIONS, ImportOptions, disposed_files, import_records, screen_blocks
 from quayside.scaling.joins import unmatched_rows
 from quayside.scaling.scratch import scratch_folder
 from quayside.sinks.store import Store
+from quayside.sources.csv_files import read_blocks
 from quayside.sources.folders import Folder
 from quayside.sources.landing import uploads_from_table
 
@@ -25,7 +26,7 @@ def import_by_day(
     """
     day = F.col("landed_at").cast("date")
     due = unmatched_rows(files.where(day <= until), disposed_files(store))
-    records = read_records(uploads_from_table(due), config, options)
+    records = screen_blocks(read_blocks(uploads_from_table(due)), config, options)
     backlog = Folder(store.spark, scratch_folder(store.spark, "backlog"))
     records.withColumn("day", day).write.partitionBy("day").parquet(backlog.path)
 

@@ -166,10 +166,12 @@ def import_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
     return alerts
 
 
-def acknowledge_order_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def acknowledge_order_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_id: str = RUN
+) -> DataFrame:
     """Write each partner, into a new folder of its own, a receipt for every line it sent, and list the receipts."""
     data = Dataset(spark, data_dir)
-    receipts, folder = line_receipts(data.import_run()), data.output_folder(output)
+    receipts, folder = line_receipts(data.import_run()), f"{data.output_folder(output)}/receipts/{batch_id}"
     receipts.hint("rebalance", "partner_id").write.partitionBy("partner_id").parquet(folder)
     return spark.read.schema(receipts.schema).parquet(folder).select(receipts.columns)
 

@@ -68,12 +68,13 @@ def reusable_joins(side: DataFrame, on: str, how: Literal["left", "left_anti"],
 
 
 def skew_safe_join(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner", strategy: str = "merge"
 ) -> DataFrame:
     """Join a stored ``side`` to rows of which any share may have the same key.
 
     A side that measures small is broadcast. Otherwise the rows are counted first, those of each hot key are salted
-    by their column ``spread_by``, and the side's rows for that key are repeated for every salt.
+    by their column ``spread_by``, and the side's rows for that key are repeated for every salt. The two are then
+    shuffled and joined by the ``strategy`` that a join hint names.
     """
     on = list(on)
     if is_small(side):
@@ -91,7 +92,7 @@ def skew_safe_join(
 
     rows = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     side = salted(side, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return rows.join(side, [*on, "_salt"], how).drop("_salt")
+    return rows.join(side.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, member: str) -> DataFrame:

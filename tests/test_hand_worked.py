@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from quayside.queries import analytics, dataset, files, learning, lines, orders, stored
+from quayside.queries import analytics, dataset, files, imports, learning, lines, orders, stored
 from quayside.schemas import CANONICAL_COLUMNS, NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from tests.odd_tables import CONFIG, write_tables
@@ -99,6 +99,13 @@ def test_held_orders(written_by):
     assert held["BULK"] == "Unusual quantity: at least 4096" and "HOME" not in held
 
 
+def test_each_partners_receipts_lie_in_its_own_folder(spark, odd_dir, tmp_path):
+    receipts = rows_of(imports.acknowledge_order_lines(spark, odd_dir, str(tmp_path), "a"), "partner_id", "file_path")
+    of_birch = rows_of(spark.read.parquet(str(tmp_path / "receipts/a/partner_id=2")), "2", "file_path")
+    assert of_birch and all(path.startswith("birch/") for _, path in of_birch)
+    assert_same_rows(of_birch, [row for row in receipts if row[0] == 2])
+
+
 def test_a_new_batch_id_stores_and_returns_new_input(spark, folder, tmp_path):
     later = write_tables(tmp_path, **CONFIG, order_lines=staged([(1, "LATER", {})]))
     orders.route_shipping(spark, folder, str(tmp_path / "store"))
