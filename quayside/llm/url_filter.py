@@ -72,7 +72,7 @@ def judge_urls(
     )
     tried = parsed.select("key", F.explode(_lookup_keys(entries)).alias("entry"))
     possible = BlockedBloomFilter.of(entries, "entry", max_blocks).probe(tried, "entry", "may_hit").where("may_hit")
-    hits = skew_safe_join(possible, entries.hint("shuffle_hash"), ["entry"], "key")
+    hits = skew_safe_join(possible, entries, ["entry"], "key", strategy="shuffle_hash")
 
     strength = F.struct(F.length("entry"), F.col("verdict") == "block", "n_labels", "entry", "verdict")
     decided = hits.groupBy("key").agg(
