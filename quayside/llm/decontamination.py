@@ -97,21 +97,38 @@ def drop_contaminated(
     return join_documents(docs, document_key(id_col, text_col), materialize(contaminated), "left_anti").select("row.*")
 
 
-def winnow(words: Column, span: int, gram: int) -> Column:
-    """The (place, fingerprint) of the least k-gram hash in every ``span`` consecutive words; the first of equals."""
-    gram = min(gram, span)
-    width = span - gram + 1
+def winnow(texts: DataFrame, spans: Sequence[int], gram: int) -> DataFrame:
+    """For each ``span``: the least k-gram hash (the first of equals) in every so many consecutive ``words`` of a text.
 
-    def least_of_each(hashes: Column) -> Column:
-        def least_from(first: Column) -> Column:
-            rivals = F.slice(hashes, first + 1, width)
-            return first + F.array_position(rivals, F.array_min(rivals)).cast("int") - 1
+    It is the row's ``fingerprint``; its k-gram starts at word ``place``, and the span at word ``first``. A span that
+    surely keeps the same k-gram as the one before gives no row. A text that is too short gives one row of nulls.
+    """
+
+    def scheme(span: int) -> Column:
+        hashes = _gram_hashes(F.col("words"), min(gram, span)).alias("hashes")
+        return F.struct(F.lit(span).alias("span"), F.lit(max(span - gram, 0) + 1).alias("width"), hashes)
+
+    first, width = F.col("first"), F.col("width")
+    hashed = texts.select("*", F.inline(F.array(*map(scheme, spans))))
+    # Lambdas are interpreted, so the spans become rows, on which all further steps are compiled.
+    each = hashed.withColumn("first", F.explode_outer(positions(0, F.size("words") - F.col("span"))))
+    left_or_entered = F.least(F.get("hashes", first - 1), F.get("hashes", first + width - 1))
+    is_unchanged = (first > 0) & (F.array_min(F.slice("hashes", first + 1, width - 1)) < left_or_entered)
+    rivals = F.slice("hashes", first + 1, width)
+    place = first + F.array_position(rivals, F.array_min(rivals)).cast("int") - 1
+    kept = each.where(~is_unchanged.eqNullSafe(True)).withColumns({"fingerprint": F.array_min(rivals), "place": place})
+    return kept.drop("width", "hashes")
 
-        kept = F.array_distinct(F.transform(positions(0, F.size(hashes) - width), least_from))
-        return F.transform(kept, lambda place: F.struct(place.alias("place"), hashes[place].alias("fingerprint")))
 
-    firsts = positions(1, F.size(words) - gram + 1)
-    return let(F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, gram))), least_of_each)
+def _gram_hashes(words: Column, gram: int) -> Column:
+    """A hash of the ``gram`` words from each word on, made of those of its two halves, which may overlap."""
+    if gram == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def pair_up(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, gram // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(words if gram == 2 else _gram_hashes(words, gram - gram // 2), pair_up)
 
 
 def _verdicts(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, id_col: str, text_col: str) -> DataFrame:
@@ -150,25 +167,23 @@ def _benchmark_windows(benchmark: DataFrame, rule: ContaminationRule) -> tuple[D
 
     first = F.explode(F.expr("sequence(1, size(words) - length + 1)")).alias("first")
     windows = items.select("*", first).selectExpr("item_id", "length", "slice(words, first, length) AS words")
-    kept = (F.when(F.col("length") == n, winnow(F.col("words"), rule.span(n), rule.gram)) for n in lengths)
-    anchored = windows.withColumn("anchor", F.coalesce(*kept)[0]).selectExpr(
-        "item_id", "length", "array_join(words, ' ') AS passage", "anchor.place AS lead", "anchor.fingerprint"
-    )
-    return materialize(anchored), sorted(set(map(rule.span, lengths)))
+    spans = sorted(set(map(rule.span, lengths)))
+    own_span = F.element_at(F.lit([rule.span(n + 1) for n in range(rule.window)]), F.col("length"))
+    anchored = winnow(windows, spans, rule.gram).where((F.col("span") == own_span) & (F.col("first") == 0))
+    columns = ("item_id", "length", "array_join(words, ' ') AS passage", "place AS lead", "fingerprint")
+    return materialize(anchored.selectExpr(*columns)), spans
 
 
 def _scan(texts: DataFrame, known: BlockedBloomFilter, spans: Sequence[int], rule: ContaminationRule) -> DataFrame:
     """One row ``is_first`` for each text, and its fingerprints that may be known with the words around them."""
-    kept = F.concat(*(winnow(F.col("words"), span, rule.gram) for span in spans))
-    each = texts.withColumn("all_kept", kept).select("key", "words", F.posexplode_outer("all_kept").alias("n", "kept"))
-    flat = each.selectExpr("key", "words", "kept.*", "coalesce(n, 0) = 0 AS is_first")
+    kept = winnow(texts, spans, rule.gram).selectExpr("*", f"span = {spans[0]} AND coalesce(first, 0) = 0 AS is_first")
     context_start = F.greatest(F.col("place") - (rule.window - 1), F.lit(0))
     context = F.when(F.col("may_hit"), F.slice("words", context_start + 1, 2 * rule.window - 1))
     return (
-        known.probe(flat, "fingerprint", "may_hit")
+        known.probe(kept, "fingerprint", "may_hit")
         .where("may_hit OR is_first")
         .withColumns({"n_words": F.size("words").cast("long"), "context_start": context_start, "context": context})
-        .drop("words", "may_hit")
+        .drop("words", "span", "first", "may_hit")
     )
 
 
