@@ -1,5 +1,7 @@
 """Queries that add to, repair, archive and audit the stored tables. Changes go to copies."""
 
+import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.items import exact_sum
 from quayside.operators.orders import list_items
-from quayside.plans import maintenance, merges
-from quayside.queries.dataset import RUN, Dataset
+from quayside.plans import maintenance, merges, retention
+from quayside.queries.dataset import HISTORY, RUN, Dataset
 from quayside.queries.imports import items_of_run, orders_with_totals
 from quayside.reports import audits
 from quayside.reports.receipts import amendment_preview
@@ -16,6 +18,7 @@ from quayside.reports.versions import version_history
 from quayside.schemas import NUMBER
 from quayside.sinks.store import BATCH
 
+RETENTION_CUTOFF = datetime(2023, 8, 1)
 _ORDER_TABLES = ("purchase_orders", "purchase_order_items")
 
 
@@ -127,6 +130,25 @@ def archive_order_history(
     return list_items(archive.read("orders"), ["id", "month", "partner_id", NUMBER])
 
 
+def expire_recipient_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Erase the names, addresses and phones of the orders stored before the cutoff, and list all orders.
+
+    A new ``output`` never holds them. In one that an earlier run filled, a warning names the folders left to delete.
+    """
+    data = Dataset(spark, data_dir)
+    store = data.store(output)
+    if HISTORY not in store.batches():
+        retention.copy_retained(data["purchase_orders"], data["purchase_order_items"], cutoff, store, HISTORY)
+    if replaced := retention.expire_recipients(store, cutoff):
+        logging.getLogger(__name__).warning("To complete the erasure, delete these folders: %s", ", ".join(replaced))
+    items = store.read("purchase_order_items").groupBy(F.col("purchase_order_id").alias("id")).count()
+    orders = store.read("purchase_orders").withColumn("is_expired", retention.is_expired(cutoff))
+    columns = ("id", NUMBER, "partner_id", "date_added", "is_expired", *retention.PERSONAL_COLUMNS, "city", "zip")
+    return orders.join(items, "id", "left").selectExpr(*columns, "coalesce(count, 0) AS n_items")
+
+
 def ledger_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the numbers that were received but never stored, or stored but never recorded."""
     data = Dataset(spark, data_dir)

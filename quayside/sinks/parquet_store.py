@@ -44,8 +44,7 @@ class ParquetStore(Store):
         return list(self._published().values())
 
     def read(self, table: str, batches: Collection[str] | None = None) -> DataFrame:
-        current = self._current_folders(table)
-        rows = self._read_folders(table, [path for name, path in current.items() if batches is None or name in batches])
+        rows = self.read_with_retracted(table, batches)
         if folders := self._current_folders(_RETRACTED.format(table)):
             listed = self._read_folders(_RETRACTED.format(table), folders.values())
             gone = listed.drop(self._partition_column).withColumnRenamed(_OLD_PARTITION, self._partition_column)
@@ -53,6 +52,11 @@ class ParquetStore(Store):
             return kept.select(rows.columns)
         return rows
 
+    def read_with_retracted(self, table: str, batches: Collection[str] | None = None) -> DataFrame:
+        """All that the published files hold, including the rows that later batches have withdrawn."""
+        current = self._current_folders(table)
+        return self._read_folders(table, [path for name, path in current.items() if batches is None or name in batches])
+
     def partitions(self, table: str) -> set[str]:
         """The published partitions of a table. For a table that is only appended to, the batches that wrote it."""
         return set(self._current_folders(table))
