@@ -40,6 +40,7 @@ def remove_boilerplate(
     id_col: str = "doc_id",
     text_col: str = "text",
     count_col: str | None = None,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """All rows and columns, with each text rid of the lines that more than ``max_ratio`` of its host's pages have.
 
@@ -50,13 +51,19 @@ def remove_boilerplate(
     Every row is a page, also a repeated one or one without an id, and a page counts once for a line that it repeats.
     A line at exactly the ratio stays, as do blank lines. Null hosts are one host. A null text stays null, a page of
     nothing but boilerplate becomes empty, and an empty table stays empty.
+
+    So many copies of one text make their own lines boilerplate, and that text is lost. With ``copies_count_once``,
+    the rows of a host that have the same text are one page in both counts, and a later step can keep one of them.
     """
     key = document_key(id_col, host_col, text_col)
     hashes = F.transform(F.split(text_col, "\n"), _line_hash).alias("lines")
     pages = scratch_table(docs.select(key, F.xxhash64(host_col).alias("host"), hashes), "page-lines")
 
     lines = pages.select("key", "host", F.posexplode("lines").alias("place", "line"))
-    boilerplate = materialize(_boilerplate(pages, max_ratio, min_pages))
+    counted = pages
+    if copies_count_once:
+        counted = scratch_table(pages.select("key.digest", "host", "lines").distinct(), "distinct-pages")
+    boilerplate = materialize(_boilerplate(counted, max_ratio, min_pages))
     dropped = skew_safe_join(lines.dropna(subset="line"), boilerplate, ["host", "line"], "key", "left_semi")
     gaps = materialize(dropped.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("gaps")))
 

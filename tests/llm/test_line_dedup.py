@@ -31,10 +31,19 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     assert_same_rows(rows_of(cleaned), [(n, host, text, *untouched, dropped) for n, host, _, text, dropped in cases])
 
 
-def test_odd_rows_and_empty_tables_stay_as_they_are(spark):
+def test_copies_can_count_as_one_page_in_both_counts(spark):
+    cases = [(n, "a", "menu\nstory", "story") for n in range(20)]
+    cases += [(20, "a", "menu\nnews", "news"), (21, "a", "sport", "sport"), (22, "b", "menu\nstory", "menu\nstory")]
+    docs = documents(spark, [case[:3] for case in cases], PAGES)
+    cleaned = remove_boilerplate(docs, max_ratio=0.5, min_pages=2, copies_count_once=True)
+    assert_same_rows(rows_of(cleaned, "doc_id", "text"), [(case[0], case[3]) for case in cases])
+
+
+@pytest.mark.parametrize("copies_count_once", [False, True])
+def test_odd_rows_and_empty_tables_stay_as_they_are(spark, copies_count_once):
     for rows in ([(n, "a", text) for n, text in ODD_ROWS], []):
         docs = documents(spark, rows, PAGES)
-        assert_same_rows(rows_of(remove_boilerplate(docs)), rows_of(docs))
+        assert_same_rows(rows_of(remove_boilerplate(docs, copies_count_once=copies_count_once)), rows_of(docs))
 
 
 def test_very_long_pages_that_share_half_their_lines(spark):
