@@ -3,6 +3,7 @@
 Vectors and queries are projected, keyed by several Hilbert curves and range-partitioned into one order per curve (Liao,
 Lopez and Leutenegger, "High dimensional similarity search with space filling curves", 2001). A query visits the blocks
 of rows within a window around its own place on each curve. What it finds there is merged and ranked by exact scores.
+A task holds a stretch of neighbouring blocks, so a query is shuffled once per stretch and not once per block.
 
 The window is not guessed. A bounded sample of the queries is answered by brute force, and the window is made as wide as
 the wanted share of their true neighbours requires. Clustered vectors get a narrow one; vectors without any structure
@@ -27,7 +28,8 @@ from quayside.scaling.sizing import task_count
 _FOUND = "probe long, ids array<long>, scores array<double>"
 _FOUND_IN_ARROW = pa.schema({"probe": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 20
+_STRETCH_COMPONENTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,25 @@ class Neighbours:
     trial_recall: float
 
 
+@dataclass(frozen=True)
+class _Points:
+    """The vectors that a task searches. ``shares_id`` marks those whose id has several."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    norms: np.ndarray
+    shares_id: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, width: int) -> "_Points":
+        ids, matrix = rows["id"].to_numpy(), _matrix(rows["vector"], width)
+        _, kinds, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        return cls(ids, matrix, np.linalg.norm(matrix, axis=1), counts[kinds] > 1)
+
+    def __getitem__(self, rows: slice) -> "_Points":
+        return _Points(self.ids[rows], self.matrix[rows], self.norms[rows], self.shares_id[rows])
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -143,7 +164,7 @@ def _window_for_recall(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
         for batch in batches:
-            found = _nearest(serials, matrix, batch["id"].to_numpy(), _matrix(batch["vector"], width), wanted)
+            found = _nearest(serials, matrix, _Points.of(batch, width), wanted)
             best = [_best_of([*best, *found], wanted)]
         yield from best
 
@@ -162,25 +183,46 @@ def _window_for_recall(
 
 
 def _search_windows(placed: DataFrame, window: int, n_nodes: int, search: CurveSearch, width: int) -> DataFrame:
-    """Each probe's best in every block that its windows touch. A task holds one block and streams its visitors."""
+    """Each probe's best in every stretch, from the ``first`` to the ``last`` block that its window touches."""
+    tasks = task_count(placed.sparkSession)
+    # A stretch need not exceed a window, must fit into a task's memory, and should leave no task idle.
+    stretch_rows = min(2 * window, _STRETCH_COMPONENTS // width, n_nodes * search.curves // tasks)
+    blocks = max(1, stretch_rows // search.block_rows)
+
     on_curves = placed.selectExpr("*", f"if(is_probe, {window}, 0) AS reach", "posexplode(places) AS (curve, place)")
-    first, last = "greatest(place - reach, 0)", f"least(place + reach, {n_nodes - 1})"
-    blocks = f"explode(sequence({first} div {search.block_rows}, {last} div {search.block_rows})) AS on_curve"
-    visits = on_curves.selectExpr("*", blocks).selectExpr(
-        f"on_curve * {search.curves} + curve AS block", "is_probe", "if(is_probe, serial, id) AS id", "vector"
+    reaching = on_curves.selectExpr(
+        "*",
+        f"greatest(place - reach, 0) div {search.block_rows} AS first",
+        f"least(place + reach, {n_nodes - 1}) div {search.block_rows} AS last",
+    )
+    visits = reaching.selectExpr("*", f"explode(sequence(first div {blocks}, last div {blocks})) AS nth").selectExpr(
+        f"nth * {search.curves} + curve AS stretch",
+        "if(is_probe, first + last, -1) AS turn",
+        "first",
+        "last",
+        "if(is_probe, serial, id) AS id",
+        "vector",
     )
-    wanted = search.k + 1
 
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in runs(batches, "block"):
-            ids, points = np.empty(0, np.int64), np.empty((0, width))
-            for part in parts:
-                own, visitors = part.filter(pc.invert(part["is_probe"])), part.filter(part["is_probe"])
-                ids, points = np.append(ids, own["id"]), np.vstack([points, _matrix(own["vector"], width)])
-                yield from _nearest(visitors["id"].to_numpy(), _matrix(visitors["vector"], width), ids, points, wanted)
+    def search_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in runs(batches, "stretch"):
+            yield from _search_stretch(parts, width, search.k + 1)
+
+    dealt = visits.repartitionById(tasks, (F.col("stretch") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("stretch", "turn", "first").mapInArrow(search_stretches, _FOUND)
+
 
-    by_block = visits.repartition(task_count(placed.sparkSession), "block").sortWithinPartitions("block", "is_probe")
-    return by_block.mapInArrow(search_blocks, _FOUND)
+def _search_stretch(parts: Iterable[pa.RecordBatch], width: int, wanted: int) -> Iterator[pa.RecordBatch]:
+    """The points come first and are held. The visitors stream by, in one ``turn`` for each range of blocks."""
+    points = None
+    for turn, batches in runs(parts, "turn"):
+        if turn < 0:
+            own = pa.concat_batches(list(batches))
+            points, blocks = _Points.of(own, width), own["first"].to_numpy()
+        elif points is not None:
+            for visitors in batches:
+                seen = slice(*np.searchsorted(blocks, [visitors["first"][0].as_py(), visitors["last"][0].as_py() + 1]))
+                yield from _nearest(visitors["id"].to_numpy(), _matrix(visitors["vector"], width), points[seen], wanted)
 
 
 def _merge(found: DataFrame, wanted: int) -> DataFrame:
@@ -212,27 +254,25 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
-def _nearest(
-    probes: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, wanted: int
-) -> Iterator[pa.RecordBatch]:
+def _nearest(probes: np.ndarray, queries: np.ndarray, points: _Points, wanted: int) -> Iterator[pa.RecordBatch]:
     """Each query's best points.
 
     A matrix product, whose rounding varies, shortlists them with a margin. They are then scored from left to right,
     so that a pair has the very same score wherever it meets.
     """
-    if not len(points):
+    if not (n_points := len(points.ids)):
         return
-    step, last = max(1, _SCORES_AT_ONCE // len(points)), min(wanted, len(points))
-    rounding = 4 * points.shape[1] * np.finfo(float).eps * np.linalg.norm(points, axis=1).max()
+    step, last = max(1, _SCORES_AT_ONCE // n_points), min(wanted + points.shares_id.sum(), n_points)
+    rounding = 4 * points.matrix.shape[1] * np.finfo(float).eps * points.norms.max()
     for start in range(0, len(probes), step):
         some = queries[start : start + step]
-        rough = some @ points.T
+        rough = some @ points.matrix.T
         bar = np.partition(rough, -last, axis=1)[:, -last] - rounding * np.linalg.norm(some, axis=1)
         rows, columns = np.nonzero(~(rough < bar[:, None]))
         scores = np.zeros(len(rows))
-        for of_queries, of_points in zip(some.T, points.T):
+        for of_queries, of_points in zip(some.T, points.matrix.T):
             scores += of_queries[rows] * of_points[columns]
-        yield _top(probes[start + rows], ids[columns], scores, wanted)
+        yield _top(probes[start + rows], points.ids[columns], scores, wanted)
 
 
 def _best_of(found: Iterable[pa.RecordBatch], wanted: int) -> pa.RecordBatch:

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import neighbours, queries
 from quayside.llm.hilbert import hilbert_keys
 from quayside.llm.neighbours import CurveSearch, nearest_neighbours
 from tests.llm.corpus import documents
@@ -68,6 +68,24 @@ def test_vectors_without_structure_get_a_window_wide_enough(spark):
     assert 0.9 <= recall_of(rows_of(found.rows), vectors, 20) < 1
 
 
+def test_the_result_does_not_depend_on_how_many_blocks_a_task_holds(spark, monkeypatch, tiny_batches):
+    table = documents(spark, list(enumerate(np.random.default_rng(2).normal(size=(1_000, 24)).tolist())), VECTORS)
+
+    def found():
+        return rows_of(nearest_neighbours(table, table.where("vec_id % 20 = 0"), CurveSearch(block_rows=8)).rows)
+
+    in_long_stretches = found()
+    monkeypatch.setattr(neighbours, "_STRETCH_COMPONENTS", 0)
+    assert_same_rows(in_long_stretches, found())
+
+
+def test_an_id_with_many_vectors_crowds_out_no_other(spark):
+    rows = [(0, [1.0]), (2, [3.0]), (3, [2.0]), *((1, [10.0 + n]) for n in range(10))]
+    table = documents(spark, rows, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), CurveSearch(k=2))
+    assert_same_rows(rows_of(found.rows), [(0, 1, 1, 19.0), (0, 2, 2, 3.0)])
+
+
 def test_query_finds_the_true_neighbours(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in load_table(sample_dir, "embeddings")}
     assert recall_of(rows_of(queries.embedding_neighbours(spark, sample_dir)), vectors, 20) >= 0.9
