@@ -29,6 +29,12 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would else stay as large as at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def unpack_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of non-null lists end to end, and the length of each list."""
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quayside.llm.batches import bounded_slices
+from quayside.llm.batches import bounded_slices, release_memory
 
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 400_000
@@ -46,6 +46,7 @@ class Encoder:
             texts = batch["text"].fill_null("")
             for rows in bounded_slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
                 yield batch[rows], state["codec"].encode(texts[rows])
+            release_memory()
 
 
 def append_id(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
