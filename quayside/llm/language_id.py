@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import bounded_slices
+from quayside.llm.batches import bounded_slices, release_memory
 from quayside.llm.cross_parsing import PhraseCounter, Segments, suffix_automaton, symbols_of
 from quayside.scaling.scratch import materialize
 
@@ -45,6 +45,7 @@ class LanguageModel:
         @F.arrow_udf("language string, score double")
         def cross_parse(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
             winners, scores = _cheapest(texts, references.value)
+            release_memory()
             is_judged = has_letter.fill_null(False).to_numpy(zero_copy_only=False)
             languages = pa.array(names[np.where(is_judged, winners, -1)], pa.string())
             return pa.StructArray.from_arrays([languages, pa.array(scores * is_judged)], ["language", "score"])

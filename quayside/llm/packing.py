@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import bounded_slices, offsets_of, runs, unpack_bytes
+from quayside.llm.batches import bounded_slices, offsets_of, release_memory, runs, unpack_bytes
 from quayside.llm.bm25 import CorpusStatistics, InvertedIndex, postings_of
 from quayside.llm.tokens import Encoder, append_id
 from quayside.scaling.scratch import scratch_table
@@ -67,6 +67,7 @@ def pack_documents(
                 order = retrieval_order(InvertedIndex(ids, lengths, corpus), lengths, packing.window, filled)
                 yield _cut(rows.take(order), id_type, packing.window, filled, shard * _SEQUENCES_PER_SHARD)
                 filled += len(ids)
+                release_memory()
 
     n_shards = max(1, math.ceil((load or 0) / packing.shard_tokens))
     sharded = _with_shards(encoded, shard_load=math.ceil((load or 1) / n_shards))

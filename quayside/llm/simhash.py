@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import bounded_slices, unpack_lists
+from quayside.llm.batches import bounded_slices, release_memory, unpack_lists
 from quayside.llm.frames import document_key, join_documents, let, positions, words_of
 from quayside.scaling.components import connected_components
 from quayside.scaling.joins import skew_safe_join
@@ -61,6 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"key": batch["key"], "fingerprint": _majority_bits(batch["hashes"])})
+            release_memory()
 
     hashes = let(words_of(F.col(text_col), WORD), shingle_hashes).alias("hashes")
     hashed = docs.select(document_key(id_col, text_col), hashes)
