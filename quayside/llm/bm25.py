@@ -1,14 +1,17 @@
 """One shard of a BM25 inverted index (Robertson and Zaragoza, "The probabilistic relevance framework", 2009)."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from quayside.llm.batches import offsets_of, ranges
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 _DENSE_SHARE = 1 / 12
+_STORED_TYPES = {"positions": "<i8", "lengths": "<u4", "per_term": "<i4", "docs": "<i4", "weights": "<f4"}
 
 
 class CorpusStatistics(NamedTuple):
@@ -27,6 +30,14 @@ def postings_of(terms: np.ndarray, lengths: np.ndarray, n_terms: int) -> tuple[n
     return *np.divmod(distinct, n_terms), frequencies
 
 
+def _weights(
+    docs: np.ndarray, terms: np.ndarray, frequencies: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics
+) -> np.ndarray:
+    rarity = np.log1p((corpus.n_docs - corpus.docs_with_term + 0.5) / (corpus.docs_with_term + 0.5))
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths * (corpus.n_docs / corpus.n_tokens))
+    return rarity[terms] * frequencies * (SATURATION + 1) / (frequencies + damping[docs])
+
+
 class InvertedIndex:
     """The weight of each term in each of the documents whose ``terms`` are given end to end.
 
@@ -37,10 +48,7 @@ class InvertedIndex:
         n_terms, self._n_docs = len(corpus.docs_with_term), len(lengths)
         docs, self._terms, frequencies = postings_of(terms, lengths, n_terms)
         self._term_offsets = offsets_of(np.bincount(docs, minlength=self._n_docs))
-
-        rarity = np.log1p((corpus.n_docs - corpus.docs_with_term + 0.5) / (corpus.docs_with_term + 0.5))
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths * (corpus.n_docs / corpus.n_tokens))
-        weights = rarity[self._terms] * frequencies * (SATURATION + 1) / (frequencies + damping[docs])
+        weights = _weights(docs, self._terms, frequencies, lengths, corpus)
 
         in_shard = np.bincount(self._terms, minlength=n_terms)
         self._is_common = in_shard > self._n_docs * _DENSE_SHARE
@@ -60,3 +68,59 @@ class InvertedIndex:
         listed = ranges(self._list_starts[query], self._list_lengths[query])
         from_lists = np.bincount(self._list_docs[listed], self._list_weights[listed], self._n_docs)
         return from_lists + self._rows[self._row_of[query[self._is_common[query]]]].sum(axis=0)
+
+
+class PostingLists(NamedTuple):
+    """A shard that is stored as one row and answers queries from outside.
+
+    Its documents have their ``positions`` in the corpus. ``docs`` and ``weights`` hold the terms' lists end to end.
+    """
+
+    positions: np.ndarray
+    lengths: np.ndarray
+    per_term: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(
+        cls, positions: np.ndarray, ids: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics
+    ) -> "PostingLists":
+        n_terms = len(corpus.docs_with_term)
+        docs, terms, frequencies = postings_of(ids, lengths, n_terms)
+        weights, by_term = _weights(docs, terms, frequencies, lengths, corpus), np.argsort(terms, kind="stable")
+        return cls(positions, lengths, np.bincount(terms, minlength=n_terms), docs[by_term], weights[by_term])
+
+    @classmethod
+    def from_row(cls, batch: pa.RecordBatch, row: int) -> "PostingLists":
+        return cls(*(np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _STORED_TYPES.items()))
+
+    def as_row(self) -> pa.RecordBatch:
+        stored = {name: [getattr(self, name).astype(kind).tobytes()] for name, kind in _STORED_TYPES.items()}
+        return pa.record_batch(stored)
+
+    def scorer(self, wanted: np.ndarray) -> Callable[[list[np.ndarray]], np.ndarray]:
+        """A function from queries of distinct terms to the scores of the ``wanted`` documents, one row per query.
+
+        Sums are taken in double precision and then rounded, so that equal documents tie across shards.
+        """
+        n_docs, kept = int(wanted.sum()), np.flatnonzero(wanted.take(self.docs))
+        docs, weights = (np.cumsum(wanted) - 1).take(self.docs.take(kept)), self.weights.take(kept).astype(float)
+        starts = np.searchsorted(kept, offsets_of(self.per_term))
+        sizes = np.diff(starts)
+        # A matrix product serves many queries at once, so it pays for rarer terms than it would for one.
+        common = np.flatnonzero(sizes > max(n_docs * _DENSE_SHARE / 2, 1))
+        rows, listed = np.zeros((len(common), n_docs)), ranges(starts[common], sizes[common])
+        rows.ravel()[np.repeat(np.arange(len(common)) * n_docs, sizes[common]) + docs[listed]] = weights[listed]
+        row_of = np.full(len(sizes), len(common))
+        row_of[common], sizes[common] = np.arange(len(common)), 0
+
+        def scores(queries: list[np.ndarray]) -> np.ndarray:
+            asked, from_lists = np.zeros((len(queries), len(common) + 1)), np.empty((len(queries), n_docs))
+            for i, query in enumerate(queries):
+                asked[i, row_of.take(query)] = 1
+                entries = ranges(starts.take(query), sizes.take(query))
+                from_lists[i] = np.bincount(docs.take(entries), weights.take(entries), n_docs)
+            return (from_lists + asked[:, :-1] @ rows).astype(np.float32)
+
+        return scores

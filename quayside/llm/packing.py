@@ -1,11 +1,11 @@
 """Packing related documents into the same training sequence, by lexical retrieval.
 
-The terms are token ids, so the statistics of the whole corpus fit in one array the size of the vocabulary. Documents
-are dealt into shards of bounded size along their MinHash, which tends to put similar ones together. Each shard builds
-a BM25 inverted index. The document that opens a window is its seed: with all its terms as the query, its best unused
-neighbours fill the window. The last of them is cut there, and its remainder seeds the next window.
+The document that opens a window is its seed: with all its terms as the query, its best unused BM25 neighbours in the
+whole corpus fill the window. The last of them is cut there, and its remainder seeds the next window of that lane.
 
-The texts are encoded once and the ids shuffled once. Only the last sequence of a shard needs padding.
+The terms are token ids, so the statistics of the whole corpus fit in one array the size of the vocabulary. A corpus
+that fits one index shard is one lane, ordered in one task. A larger one is searched by :mod:`quayside.llm.retrieval`,
+which sends each seed to every shard. Only the last sequence of a lane needs padding.
 """
 
 import math
@@ -14,24 +14,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import bounded_slices, offsets_of, release_memory, runs, unpack_bytes
-from quayside.llm.bm25 import CorpusStatistics, InvertedIndex, postings_of
+from quayside.llm.bm25 import CorpusStatistics, InvertedIndex, PostingLists, postings_of
+from quayside.llm.retrieval import LAST_POSITION, place_documents
 from quayside.llm.tokens import Encoder, append_id
-from quayside.scaling.scratch import scratch_table
-from quayside.scaling.sizing import task_count
+from quayside.scaling.scratch import materialize_counted, scratch_table
+from quayside.scaling.sizing import broadcast_if_small, task_count
 
 # A shorter document fills a shard as if it had this many tokens, which bounds a shard's documents as well.
 _LEAST_LOAD = 64
-_SEQUENCES_PER_SHARD = 1 << 32
-_SHARDS_PER_TASK = 64
+_SEQUENCES_PER_LANE = 1 << 32
+# Keeps the padding under one hundredth.
+_WINDOWS_PER_LANE = 100
+_MOST_LANES = 512
+# One shard to a row group, so that a reader never loads many at once.
+_ONE_ROW_A_GROUP = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
 class Packing:
-    """Sequences hold ``window`` tokens. Larger shards offer more neighbours and less padding, at more work per seed."""
+    """Sequences hold ``window`` tokens. A task indexes about ``shard_tokens`` at a time; all shards are searched."""
 
     end_id: int
     window: int = 2048
@@ -53,26 +58,30 @@ def pack_documents(
     n_terms = max(encoder.n_ids, packing.end_id + 1)
     id_type = np.dtype("<u2" if n_terms <= 1 << 16 else "<u4")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = scratch_table(_encode(texts, encoder, packing.end_id, id_type), "token-ids", {"compression": "zstd"})
+    encoded = _encode(texts, encoder, packing.end_id, id_type).withColumn("serial", F.monotonically_increasing_id())
+    encoded = scratch_table(encoded, "token-ids", {"compression": "zstd"})
     encoded = encoded.withColumn("load", F.greatest("n_tokens", F.lit(_LEAST_LOAD)))
 
     n_docs, n_tokens, load = encoded.agg(F.count("*"), F.sum("n_tokens"), F.sum("load")).first()
     corpus = CorpusStatistics(n_docs, n_tokens or 0, _document_frequencies(encoded, n_terms, id_type))
+    n_shards = math.ceil((load or 0) / packing.shard_tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in runs(batches, "shard"):
+        for lane, parts in runs(batches, "lane"):
             filled = 0
-            for rows in _bounded_tables(parts, 2 * packing.shard_tokens):
+            for rows in _bounded_tables(parts, packing.shard_tokens):
                 ids, lengths = unpack_bytes(rows["ids"])[0].view(id_type), rows["n_tokens"].to_numpy()
-                order = retrieval_order(InvertedIndex(ids, lengths, corpus), lengths, packing.window, filled)
-                yield _cut(rows.take(order), id_type, packing.window, filled, shard * _SEQUENCES_PER_SHARD)
+                if n_shards == 1:
+                    rows = rows.take(retrieval_order(InvertedIndex(ids, lengths, corpus), lengths, packing.window))
+                yield _cut(rows, id_type, packing.window, filled, lane * _SEQUENCES_PER_LANE)
                 filled += len(ids)
                 release_memory()
 
-    n_shards = max(1, math.ceil((load or 0) / packing.shard_tokens))
-    sharded = _with_shards(encoded, shard_load=math.ceil((load or 1) / n_shards))
-    tasks = max(task_count(docs.sparkSession), n_shards // _SHARDS_PER_TASK)
-    ordered = sharded.repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id", "ids")
+    if n_shards > 1:
+        placed, order = _with_lanes(encoded, corpus, packing, n_shards, id_type), ["ahead"]
+    else:
+        placed, order = encoded.withColumn("lane", F.lit(0)), ["doc_id", "ids"]
+    ordered = placed.repartition(task_count(docs.sparkSession), "lane").sortWithinPartitions("lane", *order)
     numbers = "start long, length long, doc_tokens long, sequence_id long, offset long"
     return ordered.mapInArrow(pack, f"doc_id {texts.dtypes[0][1]}, {numbers}, ids binary")
 
@@ -93,19 +102,15 @@ def retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int, fill
 
 
 def _encode(texts: DataFrame, encoder: Encoder, end_id: int, id_type: np.dtype) -> DataFrame:
-    """Each document's ``ids`` as bytes, and its ``topic``: the least hash of a term other than the end id."""
+    """Each document's ``ids`` as bytes."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, text_ids in encoder.encode(batches):
             ids, lengths = append_id(text_ids, end_id)
-            offsets = offsets_of(lengths)
-            # Fibonacci hashing, shifted so that the end id gets the greatest value.
-            hashes = (ids - end_id).astype(np.uint32) * np.uint32(0x9E3779B1) - np.uint32(1)
-            topics = np.minimum.reduceat(hashes, offsets[:-1]).astype(np.int64)
-            stored = _binaries(ids.astype(id_type), offsets)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": lengths, "topic": topics, "ids": stored})
+            stored = _binaries(ids.astype(id_type), offsets_of(lengths))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": lengths, "ids": stored})
 
-    return texts.mapInArrow(encode, f"doc_id {texts.dtypes[0][1]}, n_tokens long, topic long, ids binary")
+    return texts.mapInArrow(encode, f"doc_id {texts.dtypes[0][1]}, n_tokens long, ids binary")
 
 
 def _document_frequencies(encoded: DataFrame, n_terms: int, id_type: np.dtype) -> np.ndarray:
@@ -127,19 +132,47 @@ def _document_frequencies(encoded: DataFrame, n_terms: int, id_type: np.dtype) -
     return frequencies
 
 
-def _with_shards(encoded: DataFrame, shard_load: int) -> DataFrame:
-    """Lay the topics end to end, each as long as its load, scatter a topic's documents over its stretch, and cut.
+def _with_lanes(
+    encoded: DataFrame, corpus: CorpusStatistics, packing: Packing, n_shards: int, id_type: np.dtype
+) -> DataFrame:
+    """The documents with their ``lane`` and the tokens ``ahead`` of them in it, from a search of all shards."""
+    if corpus.n_docs > LAST_POSITION:
+        raise ValueError(f"{corpus.n_docs} documents are too many to number in 32 bits.")
 
-    So a hot topic spans many shards. There are no more topics than terms, which bounds the window and the broadcast.
-    """
-    topics = encoded.groupBy("topic").agg(F.sum("load").alias("stretch"))
-    laid_out = topics.withColumn("begin", F.sum("stretch").over(Window.orderBy("topic")) - F.col("stretch"))
-    shard = f"(begin + pmod(xxhash64(doc_id, ids), stretch)) div {shard_load} AS shard"
-    return encoded.join(F.broadcast(laid_out), "topic").selectExpr(shard, "doc_id", "n_tokens", "load", "ids")
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in runs(batches, "shard"):
+            for rows in _bounded_tables(parts, 2 * packing.shard_tokens):
+                ids, lengths = unpack_bytes(rows["ids"])[0].view(id_type), rows["n_tokens"].to_numpy()
+                yield PostingLists.of(rows["position"].to_numpy(), ids, lengths, corpus).as_row()
+                release_memory()
+
+    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in bounded_slices(batch["n_tokens"].to_numpy(), 1 << 18)):
+                ids, lengths = unpack_bytes(rows["ids"])[0].view(id_type), rows["n_tokens"].to_numpy()
+                owners, terms, _ = postings_of(ids, lengths, len(corpus.docs_with_term))
+                stored = _binaries(terms.astype("<u4"), offsets_of(np.bincount(owners)))
+                yield rows.drop_columns("ids").append_column("terms", stored)
+
+    keys = encoded.select("serial", "doc_id", F.xxhash64("ids").alias("digest")).orderBy("doc_id", "digest")
+    counted = materialize_counted(keys.select("serial"), "position").withColumn("position", F.col("position") - 1)
+    numbered = encoded.join(broadcast_if_small(scratch_table(counted, "positions")), "serial").drop("serial")
+
+    dealt = numbered.withColumn("shard", (F.col("position") % n_shards).cast("int"))
+    dealt = dealt.repartitionById(min(n_shards, task_count(encoded.sparkSession)), "shard")
+    columns = ", ".join(f"{name} binary" for name in PostingLists._fields)
+    shards = dealt.sortWithinPartitions("shard", "position").mapInArrow(index, columns)
+    shards = scratch_table(shards, "index-shards", _ONE_ROW_A_GROUP)
+    queries = numbered.select("position", "n_tokens", "ids")
+    queries = scratch_table(queries.mapInArrow(distinct_terms, "position long, n_tokens long, terms binary"), "terms")
+
+    n_lanes = min(max(corpus.n_tokens // (packing.window * _WINDOWS_PER_LANE), 1), _MOST_LANES)
+    places = place_documents(shards, queries, corpus.n_docs, n_lanes, packing.window)
+    return numbered.join(broadcast_if_small(places), "position")
 
 
 def _bounded_tables(parts: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """A shard's rows as one batch; as several, one after the other, where repeated rows have swollen it."""
+    """The rows as one batch; as several, one after the other, where their load exceeds the limit."""
     held, load = [], 0
     for part in parts:
         loads = part["load"].to_numpy()

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import queries, retrieval
 from quayside.llm.bm25 import CorpusStatistics, InvertedIndex
 from quayside.llm.packing import Packing, pack_documents, retrieval_order
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -85,6 +85,32 @@ def test_documents_on_one_subject_share_a_window(spark, encoder):
     assert [len(found) for found in together.values()] == [1] * 8
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark, encoder, encode, monkeypatch, crowded):
+    monkeypatch.setattr("quayside.llm.packing._WINDOWS_PER_LANE", 4)
+    if crowded:
+        tight = {"_LEAST_CANDIDATES": 2, "_CANDIDATES_PER_LANE": 0, "_UNMERGED_TASKS": 0, "_PLACES_PER_WRITE": 40}
+        for name, value in tight.items():
+            monkeypatch.setattr(retrieval, name, value)
+    rows = [(n, prose(8 + n % 10, n % 50, vocabulary=150)) for n in range(60)]
+    docs = [[*encode(text), 1] for _, text in rows]
+    pieces = pack_documents(documents(spark, rows), encoder, Packing(end_id=1, window=100, shard_tokens=300)).collect()
+    assert_same_rows(unpacked(pieces), [(n, *ids) for n, ids in enumerate(docs)])
+
+    index, seed_of, seeds = index_of(docs, docs), {}, {}
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        seed_of.setdefault(piece.doc_id, seeds.get(piece.sequence_id >> 32))
+        if piece.offset == 0:
+            seeds[piece.sequence_id >> 32] = piece.doc_id
+    assert len(seeds) > 1
+
+    # There must be an order of the choices in which each was the best of all that were left.
+    left = {doc: index.scores(seed) for doc, seed in seed_of.items() if seed is not None}
+    while best := [doc for doc, scores in left.items() if scores[doc] >= scores[list(left)].max() - 1e-4]:
+        left = {doc: scores for doc, scores in left.items() if doc not in best}
+    assert not list(left)
+
+
 def test_empty_table_and_ids_beyond_sixteen_bits(spark, encoder, encode):
     assert rows_of(pack_documents(documents(spark, []), encoder, Packing(end_id=1))) == []
     pieces = pack_documents(documents(spark, [(1, "some text")]), encoder, Packing(end_id=70_000)).collect()
