@@ -33,6 +33,7 @@ class Segments:
 
     steps: np.ndarray
     per_text: np.ndarray
+    n_symbols: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Segments":
@@ -42,7 +43,7 @@ class Segments:
         is_symbol = np.repeat(np.tile([True, False], len(counts)), stretches)
         padded = np.full(len(is_symbol), _PAD, np.uint8)
         padded[is_symbol] = symbols
-        return cls(np.ascontiguousarray(padded.reshape(-1, SEGMENT_SYMBOLS).T), per_text)
+        return cls(np.ascontiguousarray(padded.reshape(-1, SEGMENT_SYMBOLS).T), per_text, counts)
 
 
 def suffix_automaton(reference: bytes) -> np.ndarray:

@@ -5,6 +5,8 @@ the cost of naming one estimates the cross-entropy (Ziv and Merhav, "A measure o
 sequences", 1993), and the cheapest language wins. Prediction reads every whole text once and shuffles nothing.
 """
 
+import math
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,30 +25,39 @@ MAX_SAMPLE_CHARS = 8 << 20
 _LETTER = r"\p{L}"
 _SLICE_BYTES = 4 << 20
 _OVERSAMPLING = 2
+_MOST_DEVIATION = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learnt ``languages`` in ascending order; for each, the length and the automaton of its reference text."""
+    """The learnt ``languages`` in ascending order; for each, the length and the automaton of its reference text.
+
+    ``max_rates`` has, for each, the most phrases per symbol that a text in that language takes.
+    """
 
     languages: list[str]
     references: Broadcast
+    max_rates: list[float]
 
-    def predict(self, docs: DataFrame, text_col: str = "text", guess_col: str = "guess") -> DataFrame:
+    def predict(
+        self, docs: DataFrame, text_col: str = "text", guess_col: str = "guess", reject_foreign: bool = False
+    ) -> DataFrame:
         """Every row, with ``guess_col`` added or replaced: a struct of the ``language`` and a ``score`` from 0 to 1.
 
         The score is the winner's share when each further phrase makes a language e times less likely. A tie goes to
         the first language. A null text, one without a letter, and any text if nothing was learnt, is ``und`` with 0.
+        With ``reject_foreign``, so is a text that takes more phrases per symbol than its winner's texts do.
         """
         if not self.languages:
             return docs.withColumn(guess_col, F.expr(f"struct('{UNDETERMINED}' AS language, 0D AS score)"))
         names, references = np.array([*self.languages, UNDETERMINED], dtype=object), self.references
+        max_rates = np.array(self.max_rates) if reject_foreign else np.ones(len(self.languages))
 
         @F.arrow_udf("language string, score double")
         def cross_parse(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-            winners, scores = _cheapest(texts, references.value)
+            winners, scores, fits = _cheapest(texts, references.value, max_rates)
             release_memory()
-            is_judged = has_letter.fill_null(False).to_numpy(zero_copy_only=False)
+            is_judged = fits & has_letter.fill_null(False).to_numpy(zero_copy_only=False)
             languages = pa.array(names[np.where(is_judged, winners, -1)], pa.string())
             return pa.StructArray.from_arrays([languages, pa.array(scores * is_judged)], ["language", "score"])
 
@@ -77,28 +88,53 @@ def train_language_model(
 
     def learn(group: pa.Table) -> pa.Table:
         chosen = group.sort_by([("lot", "ascending"), ("passage", "ascending")])["passage"][:passages]
-        reference, _ = symbols_of(pa.array([" ".join(chosen.to_pylist())]))
+        sample_text = " ".join(chosen.to_pylist())
+        reference, _ = symbols_of(pa.array([sample_text]))
         edges = suffix_automaton(reference.tobytes())
-        return pa.table({"language": group["language"][:1], "length": [len(reference)], "edges": [edges.tobytes()]})
+        learnt = {"length": [len(reference)], "edges": [edges.tobytes()], "max_rate": [_max_rate(sample_text, edges)]}
+        return pa.table({"language": group["language"][:1], **learnt})
 
-    automata = sample.distinct().groupBy("language").applyInArrow(learn, "language string, length long, edges binary")
+    columns = "language string, length long, edges binary, max_rate double"
+    automata = sample.distinct().groupBy("language").applyInArrow(learn, columns)
     learnt = sorted(automata.collect())
     references = [(row.length, np.frombuffer(row.edges, np.int32).reshape(-1, 3)) for row in learnt]
-    return LanguageModel([row.language for row in learnt], docs.sparkSession.sparkContext.broadcast(references))
+    shared = docs.sparkSession.sparkContext.broadcast(references)
+    return LanguageModel([row.language for row in learnt], shared, [row.max_rate for row in learnt])
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, unchanged, in which the model finds a language with at least ``min_score``.
 
+    The score only compares the learnt languages, so a text must also fit its winner in phrases per symbol.
     Texts that are null or have no letter always go. A model that has learnt nothing rejects no others.
     """
     lettered = docs.where(F.col(text_col).rlike(_LETTER))
-    guessed = model.predict(lettered.select(F.struct("*").alias("row")), f"row.{text_col}")
-    return guessed.where(F.col("guess.score") >= min_score).select("row.*") if model.languages else lettered
+    guessed = model.predict(lettered.select(F.struct("*").alias("row")), f"row.{text_col}", reject_foreign=True)
+    is_identified = F.col("guess.score") >= max(min_score, math.ulp(0))
+    return guessed.where(is_identified).select("row.*") if model.languages else lettered
+
 
+def _max_rate(sample: str, edges: np.ndarray) -> float:
+    """Halfway between the phrases per symbol of unseen text in a language and of its characters in random order.
+
+    The unseen text is the second half of the sample, parsed by the first.
+    """
 
-def _cheapest(texts: pa.Array, references: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's cheapest reference and its score. Only one language's table is in memory at a time."""
+    def rate(text: str, automaton: np.ndarray) -> float:
+        segments = Segments.of(pa.array([text]))
+        return PhraseCounter(automaton).count(segments)[0] / segments.n_symbols[0]
+
+    if not (half := len(sample) // 2):
+        return 1.0
+    unseen = rate(sample[half:], suffix_automaton(symbols_of(pa.array([sample[:half]]))[0].tobytes()))
+    shuffled = rate("".join(random.Random(0).sample(sample, len(sample))), edges)
+    return max(unseen, (unseen + shuffled) / 2)
+
+
+def _cheapest(
+    texts: pa.Array, references: list[tuple[int, np.ndarray]], max_rates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's cheapest reference, its score, and whether it fits. One language's table is in memory at a time."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     slices = [(rows, Segments.of(texts[rows])) for rows in bounded_slices(sizes, _SLICE_BYTES)]
     phrases = np.zeros((len(texts), len(references)))
@@ -110,4 +146,10 @@ def _cheapest(texts: pa.Array, references: list[tuple[int, np.ndarray]]) -> tupl
     # A phrase is named by a place in the reference and one byte for its length.
     bits_per_phrase = np.log2([length for length, _ in references]) + 8
     normalised = phrases * (bits_per_phrase / bits_per_phrase.mean())
-    return normalised.argmin(axis=1), 1 / np.exp(normalised.min(axis=1, keepdims=True) - normalised).sum(axis=1)
+    winners = normalised.argmin(axis=1)
+    scores = 1 / np.exp(normalised.min(axis=1, keepdims=True) - normalised).sum(axis=1)
+
+    # A count strays by chance with the root of the length, so a short text gets more leeway per symbol.
+    n_symbols = np.concatenate([[], *(segments.n_symbols for _, segments in slices)])
+    allowed = max_rates[winners] * n_symbols + _MOST_DEVIATION * np.sqrt(n_symbols)
+    return winners, scores, phrases[np.arange(len(texts)), winners] <= allowed

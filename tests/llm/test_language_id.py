@@ -74,6 +74,17 @@ def test_texts_without_letters_or_in_no_learnt_language_are_rejected(spark, mode
     assert_same_rows(rows_of(keep_identified(docs, model)), rows_of(documents(spark, clean)))
 
 
+@pytest.mark.parametrize("taught", [["ka"], list(SYLLABLES)])
+def test_long_foreign_texts_are_rejected_however_few_languages_are_learnt(spark, taught):
+    model = train_language_model(documents(spark, [row for row in lessons() if row[2] in taught], LABELLED))
+    # Words of random letters, made up for the test.
+    chance, alphabets = random.Random(0), ["абвгдежзиклмн", "αβγδεζηθικλμν", "abcdefghijklmnopqrstuvwxyz"]
+    foreign = [(-1, " ".join("".join(chance.choices(letters, k=5)) for _ in range(400))) for letters in alphabets]
+    clean = [(n, speak(language, n, 900 + n)) for language in taught for n in (5, 40, 400, 4_000)]
+    kept = keep_identified(documents(spark, clean + foreign), model)
+    assert_same_rows(rows_of(kept, "doc_id"), [(n,) for n, _ in clean])
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a")], LABELLED)
     assert_same_rows(predictions(train_language_model(docs), docs), [(1, "a", 0.5), (2, "a", 0.5)])
