@@ -14,14 +14,18 @@ _PADDING = " \t\r"
 # What remove_boilerplate gives for ``documents`` by default, in DuckDB's dialect.
 TEXTS_WITHOUT_BOILERPLATE_SQL = f"""
 WITH lines AS (
-    SELECT doc_id, source, place, line, nullif(trim(line, ' ' || chr(9) || chr(13)), '') AS bare
+    SELECT doc_id, source, digest, place, line, nullif(trim(line, ' ' || chr(9) || chr(13)), '') AS bare
     FROM (
-        SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-        FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+        SELECT doc_id, source, digest, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT doc_id, source, md5(text) AS digest, string_split(text, chr(10)) AS parts FROM documents)
     )
 ), judged AS (
-    SELECT l.*, bare IS NOT NULL AND n_pages >= {MIN_PAGES} AND n_pages / n_all > {MAX_RATIO}::DOUBLE AS is_dropped
-    FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS n_pages FROM lines) l
+    SELECT l.*, bare IS NOT NULL AND (n_texts > 1 OR n_pages >= {MIN_PAGES})
+                AND n_pages / n_all > {MAX_RATIO}::DOUBLE AS is_dropped
+    FROM (
+        SELECT *, count(DISTINCT doc_id) OVER same AS n_pages, count(DISTINCT digest) OVER same AS n_texts
+        FROM lines WINDOW same AS (PARTITION BY source, bare)
+    ) l
     JOIN (SELECT source, count(*) AS n_all FROM documents GROUP BY source) h ON l.source IS NOT DISTINCT FROM h.source
 ), rebuilt AS (
     SELECT doc_id, count(*) FILTER (is_dropped) AS n_dropped,
@@ -44,9 +48,9 @@ def remove_boilerplate(
 ) -> DataFrame:
     """All rows and columns, with each text rid of the lines that more than ``max_ratio`` of its host's pages have.
 
-    Such a line must also be on ``min_pages`` pages, or a small host would lose everything. Lines end at line feeds
-    and are compared, without surrounding blanks, by a 64-bit hash. The others keep their bytes and their order. If
-    ``count_col`` is given, that column is added or replaced with the number of lines dropped.
+    Such a line must also be in two different texts or on ``min_pages`` pages, or a small host would lose everything.
+    Lines end at line feeds and are compared, without surrounding blanks, by a 64-bit hash. The others keep their
+    bytes and their order. If ``count_col`` is given, that column is added or replaced with the number of lines dropped.
 
     Every row is a page, also a repeated one or one without an id, and a page counts once for a line that it repeats.
     A line at exactly the ratio stays, as do blank lines. Null hosts are one host. A null text stays null, a page of
@@ -60,9 +64,9 @@ def remove_boilerplate(
     pages = scratch_table(docs.select(key, F.xxhash64(host_col).alias("host"), hashes), "page-lines")
 
     lines = pages.select("key", "host", F.posexplode("lines").alias("place", "line"))
-    counted = pages
+    counted = pages.select("key.digest", "host", "lines")
     if copies_count_once:
-        counted = scratch_table(pages.select("key.digest", "host", "lines").distinct(), "distinct-pages")
+        counted = scratch_table(counted.distinct(), "distinct-pages")
     boilerplate = materialize(_boilerplate(counted, max_ratio, min_pages))
     dropped = skew_safe_join(lines.dropna(subset="line"), boilerplate, ["host", "line"], "key", "left_semi")
     gaps = materialize(dropped.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("gaps")))
@@ -81,9 +85,11 @@ def _line_hash(line: Column) -> Column:
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The (host, line) hashes to drop. Both counts combine before their shuffle, so a huge host costs no more."""
-    on_pages = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()
-    repeated = materialize(on_pages.groupBy("host", "line").count().where(F.col("count") >= min_pages))
-    totals = pages.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages)
+    on_pages = pages.select("host", "digest", F.explode(F.array_distinct("lines")).alias("line")).dropna()
+    texts_differ = (F.min("digest") != F.max("digest")).alias("texts_differ")
+    counts = on_pages.groupBy("host", "line").agg(F.count("*").alias("count"), texts_differ)
+    repeated = materialize(counts.where(F.col("texts_differ") | (F.col("count") >= min_pages)).drop("texts_differ"))
+    totals = pages.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= min(min_pages, 2))
     rated = skew_safe_join(repeated, materialize(totals), ["host"], "line")
     return rated.where(F.col("count") / F.col("total") > max_ratio).select("host", "line")
 

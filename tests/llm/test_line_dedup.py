@@ -31,6 +31,18 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     assert_same_rows(rows_of(cleaned), [(n, host, text, *untouched, dropped) for n, host, _, text, dropped in cases])
 
 
+@pytest.mark.parametrize("copies_count_once", [False, True])
+def test_the_ratio_holds_on_small_hosts_but_a_few_copies_keep_their_text(spark, copies_count_once):
+    cases = [(f"of {size}", f"own {n}\nfooter", f"own {n}") for size in range(3, 11) for n in range(size)]
+    for size, left in ((50, ""), (100, "\nbanner")):
+        cases += [(f"of {size}", f"own {n}\nbanner", f"own {n}{left}") for n in range(2)]
+        cases += [(f"of {size}", f"own {n}", f"own {n}") for n in range(2, size)]
+    cases += [("mirror", "story\nfooter", "story")] * 3 + [("mirror", "news\nfooter", "news")]
+    docs = documents(spark, [(n, host, text) for n, (host, text, _) in enumerate(cases)], PAGES)
+    cleaned = remove_boilerplate(docs, copies_count_once=copies_count_once)
+    assert_same_rows(rows_of(cleaned, "doc_id", "text"), [(n, case[2]) for n, case in enumerate(cases)])
+
+
 def test_copies_can_count_as_one_page_in_both_counts(spark):
     cases = [(n, "a", "menu\nstory", "story") for n in range(20)]
     cases += [(20, "a", "menu\nnews", "news"), (21, "a", "sport", "sport"), (22, "b", "menu\nstory", "menu\nstory")]
