@@ -1,6 +1,6 @@
 """Finding credentials in texts, with a random forest that removes the false positives.
 
-A broad pattern proposes every token that could be a key. Each is described by its length, its character transitions,
+Broad patterns propose key-like tokens and assigned values. Each is described by its length, its character transitions,
 how much of it dictionary words cover, the path of its document and the words next to it (Saha et al., "Secrets in
 source code: reducing false positives using machine learning", 2020). A forest learnt from labelled findings then
 judges it. The forest is applied as a column expression, so a scan uses built-in functions only.
@@ -22,6 +22,17 @@ from quayside.scaling.scratch import materialize, scratch_folder
 
 # Sixteen or more key characters, or eight or more that are assigned to something, with any Base64 padding.
 CANDIDATE = r"""(?<![\w+/-])(?=[\w+/-]{8})(?:[\w+/-]{16,}+|(?<=[=:] ?["']?)[\w+/-]++)(?:={1,2}+(?!["']?\w))?"""
+_QUOTED = r"""(?:"(?:[^"\\\n]++|\\.)*+(?=")|'(?:[^'\\\n]++|\\.)*+(?='))"""
+# Closing punctuation is no part of a value that has only key characters otherwise.
+_UNQUOTED = rf"""(?!{_QUOTED})["']?+(?:[\w+/-]{{8,}}+={{0,2}}+(?=[.,;)\]}}"']*+(?!\S))|\S{{8,}}+)"""
+# What follows a sign and any blanks: a whole quoted value, or eight or more non-blanks. Each is searched for on its
+# own, so that one match hides no other kind within it. A match starts with a lead that is no part of the value.
+_ASSIGNED = (
+    rf"""(?<=[=:]|=>)(?!\G)\h*+{_QUOTED}""",
+    rf"(?<==|=>)(?![=>])\h*+{_UNQUOTED}",
+    rf"(?<=:)(?![=:]|//)\h*+{_UNQUOTED}",
+)
+_LEAD = r"""^\h*["']?"""
 CONTEXT_CHARS = 48
 SHORTEST_WORD, LONGEST_WORD = 3, 10
 
@@ -86,28 +97,43 @@ def find_candidates(
 ) -> DataFrame:
     """Every token that could be a secret: ``doc_id``, ``start`` (characters before it), and the columns of a finding.
 
-    Those are its ``value``, its document's ``path``, and the text just ``before`` and ``after`` it.
+    Those are its ``value``, its document's ``path``, and the text just ``before`` and ``after`` it. An assigned value
+    and a key inside it are both proposed.
     """
     text = F.col(text_col)
 
-    def describe(values: Column, gaps: Column) -> Column:
-        def finding(value: Column, i: Column) -> Column:
-            # The name of a setting may be long enough to be a candidate itself.
-            before = F.right(F.concat_ws("", F.get(values, i - 1), gaps[i]), F.lit(CONTEXT_CHARS))
-            after = F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))
-            parts = {"n": i, "skipped": F.length(gaps[i]), "value": value, "before": before, "after": after}
+    def describe(kind: int, matches: Column, gaps: Column) -> Column:
+        def finding(match: Column, i: Column) -> Column:
+            lead = F.regexp_extract(match, _LEAD, 0)
+            parts = {
+                "kind": F.lit(kind),
+                "n": i,
+                "skipped": F.length(gaps[i]) + F.length(lead),
+                "value": F.substr(match, F.length(lead) + 1),
+                # The name of a setting may be long enough to be a candidate itself.
+                "before": F.right(F.concat_ws("", F.get(matches, i - 1), gaps[i], lead), F.lit(CONTEXT_CHARS)),
+                "after": F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)),
+            }
             return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-        return F.transform(values, finding)
+        return F.transform(matches, finding)
+
+    def findings(kind: int, pattern: str) -> Column:
+        def described(matches: Column) -> Column:
+            return F.when(F.size(matches) > 0, let(F.split(text, pattern), lambda gaps: describe(kind, matches, gaps)))
 
-    def findings(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, CANDIDATE), lambda gaps: describe(values, gaps)))
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), described)
 
+    has_sign = text.contains("=") | text.contains(":")
+    assigned = [F.when(has_sign, findings(kind, pattern)) for kind, pattern in enumerate(_ASSIGNED, 1)]
+    of_all_kinds = F.flatten(F.array_compact(F.array(findings(0, CANDIDATE), *assigned)))
     key, path = document_key(id_col, path_col, text_col), F.col(path_col).cast("string").alias("path")
-    found = docs.select(key, path, F.inline(let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), findings))).distinct()
-    passed = F.sum(F.col("skipped") + F.length("value")).over(Window.partitionBy("key").orderBy("n"))
-    start = (passed - F.length("value")).alias("start")
-    return found.select(F.col("key.id").alias("doc_id"), start, "value", "path", "before", "after")
+    found = docs.select(key, path, F.inline(of_all_kinds)).distinct()
+    passed = F.sum(F.col("skipped") + F.length("value")).over(Window.partitionBy("key", "kind").orderBy("n"))
+    placed = found.withColumn("start", passed - F.length("value")).where(F.col("value") != "")
+    turn = F.row_number().over(Window.partitionBy("key", "start", F.length("value")).orderBy("kind"))
+    once = placed.withColumn("turn", turn).where(F.col("turn") == 1)
+    return once.select(F.col("key.id").alias("doc_id"), "start", "value", "path", "before", "after")
 
 
 def features(dictionary: Sequence[str]) -> Column:

@@ -66,6 +66,20 @@ def test_candidates_with_their_places_and_neighbours(spark):
     )
 
 
+def test_whole_assigned_values_are_proposed_after_any_blanks(spark):
+    cases = [
+        ('password = "P@ssw0rd!2024"', ["P@ssw0rd!2024"]),
+        ("a =  abcd1234 b:\tefgh5678, c => ijkl9012 d := m#n$o%p&q", ["abcd1234", "efgh5678", "ijkl9012", "m#n$o%p&q"]),
+        (f"pwd ={' ' * 200}'two words' empty='' short='x!=='", ["two words", "x!=="]),
+        (r'{"pwd":"a\"b c","pin":"12"}', [r"a\"b c", "12"]),
+        ('auth = "Bearer 0123456789abcdef"', ["Bearer 0123456789abcdef", "0123456789abcdef"]),
+        ("http://a.b/?pwd=P@ss!2024 pwd='not#closed", ["P@ss!2024", "not#closed"]),
+    ]
+    found = find_candidates(documents(spark, [(n, None, text) for n, (text, _) in enumerate(cases)], FILES))
+    expected = [(n, text.index(value), value) for n, (text, values) in enumerate(cases) for value in values]
+    assert_same_rows(rows_of(found, "doc_id", "start", "value"), expected)
+
+
 def test_odd_rows_very_long_texts_and_empty_tables(spark, classifier):
     long_text = " ".join(f"{prose(40, n)} {n:020}" for n in range(3_000)) + " " + "Ab1" * 100_000
     rows = [(None, None, long_text), *((n, None, text) for n, text in ODD_ROWS)]
