@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quayside.llm import queries, retrieval
@@ -111,6 +112,22 @@ def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark, encoder, en
     assert not list(left)
 
 
+def test_a_searching_task_gets_one_shard_at_a_time(spark, encoder, monkeypatch):
+    search, sizes, settings = retrieval._search, [], spark.conf.getAll
+
+    def count_rows(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    def watched_search(shards, *request):
+        sizes[:] = [row.n for row in shards.coalesce(1).mapInArrow(count_rows, "n long").collect()]
+        return search(shards, *request)
+
+    monkeypatch.setattr(retrieval, "_search", watched_search)
+    docs = documents(spark, [(n, prose(5, n)) for n in range(8)])
+    assert pack_documents(docs, encoder, Packing(end_id=1, shard_tokens=128)).count() == 8
+    assert sizes == [1] * 4 and spark.conf.getAll == settings
+
+
 def test_empty_table_and_ids_beyond_sixteen_bits(spark, encoder, encode):
     assert rows_of(pack_documents(documents(spark, []), encoder, Packing(end_id=1))) == []
     pieces = pack_documents(documents(spark, [(1, "some text")]), encoder, Packing(end_id=70_000)).collect()
