@@ -7,30 +7,85 @@ what is left of them is cut again, until every bucket is small on one side.
 
 A bucket has an *indexed* side, whose remainders all have the length ``width``, and a *probing* side, whose
 remainders are up to ``k`` shorter.
+
+A cut makes many entries of each text, and most of them meet no other. So the first cut is made after the shuffle, in
+the task that holds the text's group. Only hot groups and buckets that stay large are shuffled entry by entry.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.scaling.groups import with_group_facts
+from quayside.scaling.groups import HOT_GROUP_ROWS, with_group_facts
 from quayside.scaling.joins import tiled_join
 from quayside.scaling.scratch import materialize, scratch_table
+from quayside.scaling.sizing import broadcast_if_small, task_count
 
 SMALL_SIDE = 32
+# The entries of this many texts are sorted in a task's memory, without spilling.
+_TEXTS_PER_TASK = 50_000
+_ENTRY = ("member", "is_indexed", "rest", "width", "bucket")
+_BUCKET_SIZES = {
+    "n_indexed": "count_if(is_indexed)",
+    "n_probing": "count_if(NOT is_indexed)",
+    "least_id": "min(member.id)",
+    "greatest_id": "max(member.id)",
+}
+_CAN_PAIR = "least_id < greatest_id AND n_indexed > 0 AND n_probing > 0"
 
 
 def similar_pairs(texts: DataFrame, group: str, max_edits: int, small_side: int = SMALL_SIDE) -> DataFrame:
     """All pairs of (id, text) rows of one ``group`` within ``max_edits``: left_id, right_id, the group and distance."""
-    roles = f"explode(sequence(-1, {max_edits})) AS shortfall"
-    entries = texts.selectExpr("*", roles).selectExpr(
-        f"struct(id, text, {group} AS group) AS member",
+    texts = scratch_table(texts.selectExpr("id", "text", f"{group} AS group").where("group IS NOT NULL"), "texts")
+    hot = texts.groupBy("group").count().where(F.col("count") > HOT_GROUP_ROWS).select("group")
+    hot = broadcast_if_small(materialize(hot))
+    tasks = max(task_count(texts.sparkSession), texts.count() // _TEXTS_PER_TASK)
+    by_group = texts.join(hot, "group", "left_anti").repartition(tasks, "group")
+    first_cut = scratch_table(_cut_in_place(by_group, max_edits, small_side), "first-cut")
+
+    entries = _entries(texts.join(hot, "group", "left_semi"), max_edits)
+    entries = entries.unionByName(first_cut.where("b IS NULL").select(*_ENTRY))
+    found = first_cut.where("b IS NOT NULL").selectExpr("member AS a", "b")
+    pairs = found.union(_compare(_small_buckets(entries, max_edits, small_side), max_edits)).selectExpr(
+        "least(a.id, b.id) AS left_id",
+        "greatest(a.id, b.id) AS right_id",
+        "a.group",
+        f"levenshtein(a.text, b.text, {max_edits}) AS distance",
+    )
+    return pairs.distinct().withColumnRenamed("group", group)
+
+
+def _entries(texts: DataFrame, max_edits: int, *kept: str) -> DataFrame:
+    """Each text on the indexed side for its own length, and on the probing side for every length that it can reach."""
+    return texts.selectExpr("*", f"explode(sequence(-1, {max_edits})) AS shortfall").selectExpr(
+        "struct(id, text, group) AS member",
         "shortfall < 0 AS is_indexed",
         "text AS rest",
         "length(text) + greatest(shortfall, 0) AS width",
-        f"xxhash64({group}, width) AS bucket",
+        "xxhash64(group, width) AS bucket",
+        *kept,
     )
+
+
+def _cut_in_place(texts: DataFrame, max_edits: int, small_side: int) -> DataFrame:
+    """Cut texts that are partitioned by group once and search the small buckets, all without a shuffle.
+
+    What remains are their entries with a close member ``b``, and the entries of the large buckets, whose ``b`` is null.
+    """
+    bucket = Window.partitionBy("bucket", "group")
+    sizes = {name: F.expr(size).over(bucket) for name, size in _BUCKET_SIZES.items()}
+    sized = _by_segment(_entries(texts, max_edits, "group"), max_edits).withColumns(sizes).where(_CAN_PAIR)
+    is_small = F.least("n_indexed", "n_probing") <= small_side
+    indexed = F.collect_list(F.when(is_small & F.col("is_indexed"), F.col("member"))).over(bucket)
+    met = sized.withColumn("indexed", indexed).selectExpr("*", "explode_outer(IF(is_indexed, NULL, indexed)) AS b")
+    remaining = met.where(~is_small | _is_close("member", "b", max_edits))
+    # Taking the text from the member keeps a second copy of it out of the sort.
+    return _without_segment(remaining.withColumn("rest", F.col("member.text"))).select(*_ENTRY, "b")
+
+
+def _small_buckets(entries: DataFrame, max_edits: int, small_side: int) -> DataFrame:
+    """Cut the entries across tasks until each bucket is small on one side, or its remainders are too short to cut."""
     settled = []
     while True:
         sized = _with_bucket_sizes(scratch_table(entries, "buckets"))
@@ -38,16 +93,15 @@ def similar_pairs(texts: DataFrame, group: str, max_edits: int, small_side: int
         settled.append(sized.where(is_small))
         large = sized.where(~is_small)
         if not large.count():
-            return _compare(reduce(DataFrame.union, settled), max_edits).withColumnRenamed("group", group)
-        entries = _split_by_segment(_without_common_ends(large), max_edits)
+            return reduce(DataFrame.union, settled)
+        entries = _without_segment(_by_segment(_without_common_ends(large), max_edits)).select(*_ENTRY)
 
 
 def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that can yield a pair."""
-    sizes = ("count_if(is_indexed) AS n_indexed", "count_if(NOT is_indexed) AS n_probing")
-    several = "min(member.id) < max(member.id) AS has_several"
-    can_pair = "has_several AND n_indexed > 0 AND n_probing > 0"
-    return materialize(with_group_facts(entries, ["bucket"], *sizes, several, having=can_pair).drop("n_rows"))
+    sizes = (f"{size} AS {name}" for name, size in _BUCKET_SIZES.items())
+    sized = with_group_facts(entries, ["bucket"], *sizes, having=_CAN_PAIR)
+    return materialize(sized.select(*_ENTRY, "n_indexed", "n_probing"))
 
 
 def _without_common_ends(entries: DataFrame) -> DataFrame:
@@ -68,38 +122,43 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
     )
 
 
-def _split_by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Send each entry to one smaller bucket per segment, and a probing one per place that the segment may have."""
+def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Send each entry to one smaller bucket per segment, and a probing one per place that the segment may have.
+
+    A remainder that is too short to cut has one empty segment, so its bucket stays whole.
+    """
     parts = max_edits + 1
     # Some unchanged segment has no more edits before it than segments, and no more after it either.
     cuts = ", ".join(f"({part}, {shift})" for part in range(parts) for shift in range(-part, part + 1))
     return (
-        entries.selectExpr("*", f"inline(array({cuts})) AS (part, shift)")
-        .where(f"IF(is_indexed, shift = 0, abs(length(rest) - width - shift) <= {max_edits} - part)")
+        entries.withColumn("shortfall", F.expr("width - length(rest)"))
+        .selectExpr("*", f"inline(array({cuts})) AS (part, shift)")
+        .where(f"IF(is_indexed, shift = 0, abs(shortfall + shift) <= {max_edits} - part)")
+        .where(f"part = 0 OR width > {max_edits}")
         .selectExpr(
             "*",
             f"int(width * part DIV {parts}) + shift AS start",
             f"int(width * (part + 1) DIV {parts} - width * part DIV {parts}) AS span",
         )
-        .where("start >= 0 AND start + span <= length(rest)")
-        .selectExpr(
-            "member",
-            "is_indexed",
-            "concat(left(rest, start), substr(rest, start + span + 1)) AS rest",
-            "width - span AS width",
-            "xxhash64(bucket, part, substr(rest, start + 1, span)) AS bucket",
-        )
+        .where("start >= 0 AND start + span <= width - shortfall")
+        .withColumn("bucket", F.expr("xxhash64(bucket, part, substr(rest, start + 1, span))"))
     )
 
 
+def _without_segment(entries: DataFrame) -> DataFrame:
+    """Remove the segment by which :func:`_by_segment` chose each entry's bucket."""
+    rest = F.expr("concat(left(rest, start), substr(rest, start + span + 1))")
+    return entries.withColumns({"rest": rest, "width": F.expr("width - span")})
+
+
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     probing = entries.where("NOT is_indexed").selectExpr("bucket", "n_indexed", "member AS a")
     indexed = entries.where("is_indexed").selectExpr("bucket", "n_indexed", "member AS b")
     candidates = tiled_join(probing, indexed, key="bucket", size="n_indexed", member="b.id")
-    measured = candidates.where("a.group = b.group AND (length(a.text) < length(b.text) OR a.id < b.id)").selectExpr(
-        "least(a.id, b.id) AS left_id",
-        "greatest(a.id, b.id) AS right_id",
-        "a.group",
-        f"levenshtein(a.text, b.text, {max_edits}) AS distance",
-    )
-    return measured.where("distance >= 0").distinct()
+    return candidates.where(_is_close("a", "b", max_edits)).select("a", "b")
+
+
+def _is_close(a: str, b: str, max_edits: int) -> Column:
+    """Whether the probing member ``a`` and the indexed member ``b`` make a pair."""
+    in_order = f"length({a}.text) < length({b}.text) OR {a}.id < {b}.id"
+    return F.expr(f"{a}.group = {b}.group AND ({in_order}) AND levenshtein({a}.text, {b}.text, {max_edits}) >= 0")

@@ -4,8 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.matching.edit_distance import similar_pairs
@@ -47,6 +48,25 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark, max_edits, small
     assert_same_rows(rows_of(pairs), close_pairs(texts, max_edits))
 
 
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_hot_groups_and_very_short_texts_lose_no_pair(spark, monkeypatch, max_edits):
+    monkeypatch.setattr("quayside.matching.edit_distance.HOT_GROUP_ROWS", 100)
+    chance = random.Random(max_edits)
+    texts = [(n, "xxy"[n % 3], "".join(chance.choices("abc", k=chance.randrange(9)))) for n in range(240)]
+    rows = spark.createDataFrame([*texts, (300, None, "a"), (301, None, "b")], "id bigint, zip string, text string")
+    assert_same_rows(rows_of(similar_pairs(rows, "zip", max_edits)), close_pairs(texts, max_edits))
+
+
+def test_a_crowded_zip_stores_its_texts_but_not_their_segments(spark, monkeypatch, tmp_path):
+    chance = random.Random(0)
+    texts = [(n, "x", "".join(chance.choices("abcdefghijklmnop", k=24))) for n in range(300)]
+    rows = spark.createDataFrame([*texts, (300, "x", texts[0][2][1:])], "id bigint, zip string, text string")
+    folders = (str(tmp_path / str(n)) for n in count())
+    monkeypatch.setattr("quayside.scaling.scratch.scratch_folder", lambda *_: next(folders))
+    assert rows_of(similar_pairs(rows, "zip", 2)) == [(0, 300, "x", 1)]
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("*/*.parquet")) < 2 * len(texts)
+
+
 def test_misspelt_recipients(spark, data_dir):
     first_ids = {}
     for order in sorted(load_table(data_dir, "purchase_orders"), key=lambda order: order["id"]):
