@@ -52,13 +52,17 @@ def fold_headers(lines: DataFrame, key: Sequence[str], extra: Sequence[str] = ()
     return cleanse_recipients(first, F.col("run_time")).drop("address_1", "address_2")
 
 
-def fold_items(lines: DataFrame, key: Sequence[str], first_line: Sequence[str] = ()) -> DataFrame:
+def fold_items(
+    lines: DataFrame, key: Sequence[str], first_line: Sequence[str] = (), keep_order: bool = False
+) -> DataFrame:
     """One row per order and ``sku``. A repeated SKU corrects the earlier line, so its last ``quantity`` counts.
 
     If ``first_line`` names columns, those of the item's first line come along in ``line``, behind its sort key.
+    With ``keep_order``, so does the ``line_order`` of its last line.
     """
     line = [F.expr(f"min(struct(line_order, {', '.join(first_line)})) AS line")] if first_line else []
-    return lines.groupBy(*key, "sku").agg(F.expr("max_by(quantity, line_order) AS quantity"), *line)
+    order = [F.expr("max(line_order) AS line_order")] if keep_order else []
+    return lines.groupBy(*key, "sku").agg(F.expr("max_by(quantity, line_order) AS quantity"), *line, *order)
 
 
 def summarize_orders(lines: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

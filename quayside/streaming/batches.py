@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -36,12 +36,17 @@ class KeyedTable:
 
     A batch writes only the rows that changed, and readers take the newest version of each key. After
     ``snapshot_every`` such batches the whole table goes to ``<name>_snapshots``, which bounds what readers merge.
+
+    If ``ranked_by`` names one of the rows' columns, a row replaces its key's current one only if its value there is
+    at least as great; with ``least_wins``, at least as small. Readers don't get that column.
     """
 
     store: ParquetStore
     name: str
     key: Sequence[str]
     snapshot_every: int = 32
+    ranked_by: str = "version"
+    least_wins: bool = False
 
     def versions(self) -> DataFrame:
         """The rows of the last snapshot and all rows since, superseded ones included."""
@@ -53,16 +58,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._newest(self.versions())
+        return self._current(self.versions()).drop(self.ranked_by)
 
     def upsert(self, changed: DataFrame) -> dict[str, DataFrame]:
-        """The commit step that makes ``changed`` the current rows of their keys."""
+        """The commit step that makes ``changed`` the current rows of their keys, unless they are outranked."""
         version = F.lit(len(self.store.batches()))
         rows = changed.withColumn("version", version)
         snapshot, since = self._history()
         if bool(snapshot) + len(since) < self.snapshot_every:
             return {self.name: rows}
-        whole = self._newest(self.versions().select(rows.columns).union(rows))
+        whole = self._current(self.versions().select(rows.columns).union(rows))
         return {self._snapshots: whole.withColumn("version", version)}
 
     @property
@@ -80,6 +85,8 @@ class KeyedTable:
                 since.append(batch_id)
         return None, since
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _current(self, versions: DataFrame) -> DataFrame:
         values = versions.drop(*self.key, "version", "batch_id").columns
-        return versions.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in values))
+        rank = F.asc(self.ranked_by) if self.least_wins else F.desc(self.ranked_by)
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(rank, F.desc("version")))
+        return versions.withColumn("_place", place).where("_place = 1").select(*self.key, *values)

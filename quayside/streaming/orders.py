@@ -7,10 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.config import Config
 from quayside.operators.lines import screen_lines
-from quayside.operators.orders import BY_NUMBER, fold_headers, fold_items, item_totals
+from quayside.operators.orders import BY_NUMBER, FOLDED_COLUMNS, fold_headers, fold_items, item_totals
 from quayside.operators.routing import route_orders
 from quayside.plans.staged_lines import foldable_lines
-from quayside.scaling.scratch import materialize
 from quayside.schemas import NUMBER
 from quayside.sinks.parquet_store import ParquetStore
 from quayside.streaming.batches import KeyedTable, into_store
@@ -19,21 +18,19 @@ from quayside.streaming.batches import KeyedTable, into_store
 def maintain_orders(lines: DataFrame, config: Config, store: ParquetStore, run_time: datetime) -> DataStreamWriter:
     """Upsert orders and items after each batch, so that they always equal a batch run over all lines so far.
 
-    The folds are those of the batch import. On a stream, Spark keeps each order's first line and each item's last
-    as state, so arrival order doesn't matter and a batch costs the same however many orders came before it.
+    The folds are those of the batch import, applied to each batch alone. The tables keep the place of each row's line,
+    and an order's first line and an item's last one win there. So arrival order doesn't matter, the stream holds no
+    state, and a batch costs the same however many orders came before it, unless it writes a snapshot.
     """
     foldable = foldable_lines(screen_lines(lines, config.gazetteer), run_time, config.partner_names)
-    orders = route_orders(fold_headers(foldable, BY_NUMBER, ["line_id"]), config.excluded_states, config.accounts)
-    items = fold_items(foldable, BY_NUMBER)
 
-    def upsert_batch(changes: DataFrame, batch_id: str) -> None:
-        changes = materialize(changes)
-        changed_orders = changes.where("sku IS NULL").selectExpr(*orders.columns)
-        changed_items = changes.where("sku IS NOT NULL").selectExpr(*items.columns)
-        store.commit(batch_id, _headers(store).upsert(changed_orders) | current_items(store).upsert(changed_items))
+    def upsert_batch(batch: DataFrame, batch_id: str) -> None:
+        headers = fold_headers(batch, BY_NUMBER, ["line_id", "line_order"])
+        orders = route_orders(headers, config.excluded_states, config.accounts)
+        items = fold_items(batch, BY_NUMBER, keep_order=True)
+        store.commit(batch_id, _headers(store).upsert(orders) | current_items(store).upsert(items))
 
-    both = orders.unionByName(items, allowMissingColumns=True)
-    return into_store(both, store, "orders", upsert_batch).outputMode("update")
+    return into_store(foldable.select("line_id", *FOLDED_COLUMNS), store, "orders", upsert_batch)
 
 
 def current_orders(store: ParquetStore) -> DataFrame:
@@ -43,8 +40,8 @@ def current_orders(store: ParquetStore) -> DataFrame:
 
 def current_items(store: ParquetStore) -> KeyedTable:
     """The items that :func:`maintain_orders` keeps."""
-    return KeyedTable(store, "current_items", (NUMBER, "sku"))
+    return KeyedTable(store, "current_items", (NUMBER, "sku"), ranked_by="line_order")
 
 
 def _headers(store: ParquetStore) -> KeyedTable:
-    return KeyedTable(store, "current_orders", BY_NUMBER)
+    return KeyedTable(store, "current_orders", BY_NUMBER, ranked_by="line_order", least_wins=True)

@@ -108,6 +108,13 @@ def test_the_resend_state_holds_each_file_of_an_order_once(spark, odd_dir, tmp_p
     assert_same_rows(rows_of(state, "key.*"), {(line["partner_id"], line[NUMBER], line["file_name"]) for line in lines})
 
 
+def test_current_orders_are_kept_in_the_tables_and_not_as_stream_state(spark, odd_dir, tmp_path):
+    orders = streams.stream_order_upsert(spark, odd_dir, output=str(tmp_path))
+    assert_same_rows(rows_of(orders), run_sql(odd_dir, statement("stream_order_upsert"))[1])
+    assert len(list(tmp_path.glob("_checkpoints/orders/commits/[0-9]*"))) == 3
+    assert not list(tmp_path.glob("_checkpoints/orders/state/*"))
+
+
 def test_a_late_file_joins_two_sessions(spark, tmp_path):
     noon, half_hour = datetime(2024, 1, 1, 12), timedelta(minutes=30)
     times = [noon, noon + 2 * half_hour, noon + 3 * half_hour + timedelta(microseconds=1), noon + half_hour]
@@ -139,6 +146,15 @@ def test_snapshots_bound_what_readers_merge(spark, tmp_path):
     assert table.versions().count() == len(expected)
 
 
+@pytest.mark.parametrize("least_wins, winners", [(False, [0, 0, 2, 2]), (True, [0, 1, 1, 1])])
+def test_an_outranked_row_replaces_nothing_before_or_after_a_snapshot(spark, tmp_path, least_wins, winners):
+    table = KeyedTable(ParquetStore(spark, str(tmp_path)), "best", ["id"], 2, "score", least_wins)
+    for batch, (score, winner) in enumerate(zip([5, 3, 8, 6], winners)):
+        changed = spark.range(1).withColumns({"batch": F.lit(batch), "score": F.lit(score)})
+        table.store.commit(str(batch), table.upsert(changed))
+        assert rows_of(table.read()) == [(0, winner)]
+
+
 def test_other_jobs_batches_cost_a_keyed_table_no_key(spark, tmp_path):
     table = KeyedTable(ParquetStore(spark, str(tmp_path)), "latest", ["id"])
     table.store.commit("first", table.upsert(spark.range(100).withColumn("value", F.lit(1))))
