@@ -17,14 +17,15 @@ def rows_of(frame, *columns):
 
 
 @contextmanager
-def running_ahead(spark, folder, names):
+def running_ahead(spark, folder, names, queries=None):
     """Gives a function from a query's name to its DataFrame and rows.
 
     On small tables a query leaves most cores idle, so the named ones are started side by side before they are due.
+    Names are looked up in ``queries``, by default in the library's catalogue.
     """
 
     def run(name):
-        result = all_queries()[name](spark, folder)
+        result = (queries or all_queries())[name](spark, folder)
         return result, rows_of(result)
 
     pool = ThreadPoolExecutor(4)
