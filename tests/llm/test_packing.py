@@ -128,6 +128,28 @@ def test_a_searching_task_gets_one_shard_at_a_time(spark, encoder, monkeypatch):
     assert sizes == [1] * 4 and spark.conf.getAll == settings
 
 
+def test_the_answers_for_a_seed_do_not_multiply_with_the_tasks(spark, encoder, monkeypatch):
+    docs = documents(spark, [(n, prose(4, n, vocabulary=150)) for n in range(1200)])
+    to_arrow, per_seed = type(docs).toArrow, []
+
+    def watched_to_arrow(rows):
+        answers = to_arrow(rows)
+        per_seed.append(sum(map(len, answers["found"].to_pylist())) / len(answers["seed"].unique()))
+        return answers
+
+    monkeypatch.setattr(type(docs), "toArrow", watched_to_arrow)
+    assert pack_documents(docs, encoder, Packing(end_id=1, window=1 << 16, shard_tokens=9_600)).count() == 1200
+    assert max(per_seed) <= 2 * retrieval._LEAST_CANDIDATES * retrieval._CANDIDATE.itemsize
+
+
+@pytest.mark.parametrize("unmerged_tasks", [0, 8])
+def test_no_neighbour_is_lost_when_one_shard_holds_all_the_best(spark, encoder, monkeypatch, unmerged_tasks):
+    monkeypatch.setattr(retrieval, "_UNMERGED_TASKS", unmerged_tasks)
+    docs = documents(spark, [(n, "sun moon" if n % 8 else "cat dog") for n in range(640)])
+    pieces = pack_documents(docs, encoder, Packing(end_id=1, window=1 << 16, shard_tokens=5_120)).collect()
+    assert [doc_id for doc_id, *_ in unpacked(pieces)] == sorted(range(640), key=lambda n: n % 8 > 0)
+
+
 def test_empty_table_and_ids_beyond_sixteen_bits(spark, encoder, encode):
     assert rows_of(pack_documents(documents(spark, []), encoder, Packing(end_id=1))) == []
     pieces = pack_documents(documents(spark, [(1, "some text")]), encoder, Packing(end_id=70_000)).collect()
