@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from quayside.llm import queries, retrieval
-from quayside.llm.bm25 import CorpusStatistics, InvertedIndex
+from quayside.llm.bm25 import CorpusStatistics, InvertedIndex, PostingLists, QueryBatch
 from quayside.llm.packing import Packing, pack_documents, retrieval_order
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, load_table, rows_of
@@ -59,6 +59,30 @@ def test_scores_follow_the_formula_with_the_statistics_of_all_shards():
         assert index_of(shard, corpus).scores(seed) == pytest.approx(expected, rel=1e-5)
 
 
+def test_only_documents_that_cannot_reach_the_least_score_go_unscored(monkeypatch):
+    monkeypatch.setattr("quayside.llm.bm25._POSTINGS_AT_ONCE", 5)
+    chance = random.Random(0)
+    corpus = [[int(chance.paretovariate(0.5)) % 500 for _ in range(chance.randint(1, 40))] for _ in range(300)]
+    lengths, with_term = np.array(list(map(len, corpus))), np.bincount([term for doc in corpus for term in set(doc)])
+    statistics = CorpusStatistics(300, lengths.sum(), with_term)
+    shard = PostingLists.of(np.arange(300), np.concatenate(corpus), lengths, statistics)
+    wanted, seeds = np.arange(300) % 3 > 0, [0, 3, 6]
+    scores_of = PostingLists.from_row(shard.as_row(), 0).scorer(wanted)
+    batch = QueryBatch.of([np.unique(corpus[seed]) for seed in seeds])
+
+    all_docs, all_scores = scores_of(batch, 0)
+    expected = np.array([index_of(corpus, corpus).scores(seed)[wanted] for seed in seeds])
+    assert list(all_docs) == list(np.flatnonzero(wanted)) and all_scores == pytest.approx(expected, rel=1e-5)
+    highest = all_scores.max(axis=0)
+    for least in highest:
+        docs, scores = scores_of(batch, least)
+        assert set(all_docs[highest >= least]) <= set(docs)
+        assert np.array_equal(scores, all_scores[:, np.isin(all_docs, docs)])
+    too_light = wanted & (np.bincount(shard.docs, shard.weights) < 0.999 * highest.max())
+    assert too_light.any() and not too_light[scores_of(batch, highest.max())[0]].any()
+    assert scores_of(batch, np.inf)[1].shape == (3, 0)
+
+
 def test_a_window_takes_its_seeds_neighbours_and_a_cut_document_seeds_the_next():
     docs = [[1, 2, 3], [8, 8, 8], [7, 7, 7], [3, 7, 9], [1, 2, 8]]
     assert retrieval_order(index_of(docs, docs), np.array([3] * 5), window=8) == [0, 4, 3, 2, 1]
