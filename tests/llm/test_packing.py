@@ -166,6 +166,41 @@ def test_the_answers_for_a_seed_do_not_multiply_with_the_tasks(spark, encoder, m
     assert max(per_seed) <= 2 * retrieval._LEAST_CANDIDATES * retrieval._CANDIDATE.itemsize
 
 
+def test_lanes_that_need_few_candidates_do_not_fetch_hundreds(spark, encoder, monkeypatch):
+    monkeypatch.setattr("quayside.llm.packing._WINDOWS_PER_LANE", 2)
+    ask, sizes = retrieval._ask, []
+
+    def watched_ask(*request):
+        found = ask(*request)
+        sizes.append(max(len(positions) for positions, _ in found.values()))
+        return found
+
+    monkeypatch.setattr(retrieval, "_ask", watched_ask)
+    docs = documents(spark, [(n, prose(20, n)) for n in range(400)])
+    pieces = pack_documents(docs, encoder, Packing(end_id=1, window=128, shard_tokens=8_000)).collect()
+    assert len(unpacked(pieces)) == 400 and sizes[0] < 100
+
+
+def test_small_requests_stay_within_their_bound_and_change_no_piece(spark, encoder, monkeypatch):
+    monkeypatch.setattr("quayside.llm.packing._WINDOWS_PER_LANE", 2)
+    docs = documents(spark, [(n, prose(8 + n % 10, n % 25, vocabulary=150)) for n in range(40)])
+    ask, sizes = retrieval._ask, []
+
+    def watched_ask(*request):
+        found = ask(*request)
+        sizes.append(sum(len(positions) for positions, _ in found.values()))
+        return found
+
+    def packed(**settings):
+        for name, value in settings.items():
+            monkeypatch.setattr(retrieval, name, value)
+        return rows_of(pack_documents(docs, encoder, Packing(end_id=1, window=100, shard_tokens=1_000)))
+
+    in_one_request = packed(_LEAST_CANDIDATES=12, _CANDIDATES_PER_LANE=0)
+    assert_same_rows(packed(_FIRST_CANDIDATES=1, _CANDIDATES_AT_ONCE=36, _ask=watched_ask), in_one_request)
+    assert max(sizes) <= 36
+
+
 @pytest.mark.parametrize("unmerged_tasks", [0, 8])
 def test_no_neighbour_is_lost_when_one_shard_holds_all_the_best(spark, encoder, monkeypatch, unmerged_tasks):
     monkeypatch.setattr(retrieval, "_UNMERGED_TASKS", unmerged_tasks)
