@@ -83,6 +83,25 @@ def test_only_documents_that_cannot_reach_the_least_score_go_unscored(monkeypatc
     assert scores_of(batch, np.inf)[1].shape == (3, 0)
 
 
+@pytest.mark.parametrize("own_least", [False, True])
+def test_exact_scores_are_taken_only_of_documents_that_some_query_can_use(own_least):
+    chance = random.Random(1)
+    corpus = [[int(chance.paretovariate(0.3)) % 500 for _ in range(chance.randint(20, 60))] for _ in range(300)]
+    lengths, with_term = np.array(list(map(len, corpus))), np.bincount([term for doc in corpus for term in set(doc)])
+    statistics = CorpusStatistics(300, lengths.sum(), with_term)
+    shard = PostingLists.of(np.arange(300), np.concatenate(corpus), lengths, statistics)
+    scores_of = PostingLists.from_row(shard.as_row(), 0).scorer(np.arange(300) >= 20)
+    batch = QueryBatch.of([np.unique(doc) for doc in corpus[:20]])
+
+    all_docs, all_scores = scores_of(batch, 0)
+    third_best = np.sort(all_scores)[:, -3]
+    least = third_best if own_least else third_best.max()
+    docs, scores = scores_of(batch, least)
+    usable, nearly_usable = (set(all_docs[(all_scores.T >= share * least).any(axis=1)]) for share in (1, 0.999))
+    assert usable <= set(docs) <= nearly_usable < set(all_docs)
+    assert np.array_equal(scores, all_scores[:, np.isin(all_docs, docs)])
+
+
 def test_a_window_takes_its_seeds_neighbours_and_a_cut_document_seeds_the_next():
     docs = [[1, 2, 3], [8, 8, 8], [7, 7, 7], [3, 7, 9], [1, 2, 8]]
     assert retrieval_order(index_of(docs, docs), np.array([3] * 5), window=8) == [0, 4, 3, 2, 1]
