@@ -228,6 +228,49 @@ def test_no_neighbour_is_lost_when_one_shard_holds_all_the_best(spark, encoder,
     assert [doc_id for doc_id, *_ in unpacked(pieces)] == sorted(range(640), key=lambda n: n % 8 > 0)
 
 
+def test_a_task_meets_its_heaviest_documents_first_and_the_order_stays(spark, encoder, encode, monkeypatch):
+    search, weights = retrieval._search, defaultdict(list)
+
+    def watched_search(shards, *request):
+        for shard in [] if weights else shards.selectExpr("*", "input_file_name() AS stripe").collect():
+            lists = PostingLists.from_row(pa.RecordBatch.from_pylist([shard.asDict()]), 0)
+            weights[shard.stripe].append(np.bincount(lists.docs, lists.weights).max())
+        return search(shards, *request)
+
+    monkeypatch.setattr(retrieval, "_search", watched_search)
+    rows = [(n, prose(6 + n * 7 % 15, n, vocabulary=150)) for n in range(200)]
+    docs = [[*encode(text), 1] for _, text in rows]
+    lengths = np.array(list(map(len, docs)))
+    packing = Packing(end_id=1, window=int(lengths.sum()) // 4, shard_tokens=128)
+    pieces = pack_documents(documents(spark, rows), encoder, packing).collect()
+    assert [n for n, *_ in unpacked(pieces)] == retrieval_order(index_of(docs, docs), lengths, packing.window)
+    assert max(map(len, weights.values())) > 1 and all(met == sorted(met, reverse=True) for met in weights.values())
+
+
+@pytest.mark.parametrize("heaviest_first", [True, False])
+def test_shards_go_unscored_only_if_they_cannot_improve_any_candidates(monkeypatch, heaviest_first):
+    chance = random.Random(2)
+    corpus = [[int(chance.paretovariate(0.3)) % 500 for _ in range(1 + (199 - n) // 3)] for n in range(200)]
+    corpus = [doc for doc in corpus for _ in range(3)]
+    lengths, with_term = np.array(list(map(len, corpus))), np.bincount([term for doc in corpus for term in set(doc)])
+    statistics = CorpusStatistics(600, lengths.sum(), with_term)
+
+    def stored(positions):
+        shard = PostingLists.of(positions, np.hstack([corpus[n] for n in positions]), lengths[positions], statistics)
+        return PostingLists.from_row(shard.as_row(), 0), positions % 7 > 0
+
+    seeds, (whole, unused) = [np.unique(doc) for doc in corpus[:150:5]], stored(np.arange(600))
+    docs, scores = whole.scorer(unused)(QueryBatch.of(seeds), 0)
+    scorer, scored = PostingLists.scorer, []
+    monkeypatch.setattr(PostingLists, "scorer", lambda *given: scored.append(given) or scorer(*given))
+    # Copies tie at their highest possible score, and some of them lie in different shards.
+    shards = [stored(positions) for positions in np.split(np.arange(600), 15)][:: 1 if heaviest_first else -1]
+    best = retrieval._best_in_shards(shards, seeds, np.arange(30) % 2, 2)
+    found = retrieval.LAST_POSITION - np.sort(best["rank"])[:, ::-1].astype(np.uint32)
+    assert np.array_equal(found, docs[np.argsort(-scores, kind="stable")[:, :2]])
+    assert (len(scored) < len(shards)) == heaviest_first
+
+
 def test_empty_table_and_ids_beyond_sixteen_bits(spark, encoder, encode):
     assert rows_of(pack_documents(documents(spark, []), encoder, Packing(end_id=1))) == []
     pieces = pack_documents(documents(spark, [(1, "some text")]), encoder, Packing(end_id=70_000)).collect()
